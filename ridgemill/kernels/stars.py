@@ -1,0 +1,57 @@
+"""Stars, the index keys that find a print's likely mates without comparing it with every print.
+
+A star is a minutia with three of its edges. Impressions of one finger share whole neighbourhoods,
+and with them dozens of stars, while two different fingers hardly ever share one. A template is
+indexed under its stars of lowest hash, so two templates tend to pick the same shared ones.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from ridgemill.kernels.arrays import expand_ranges, list_per_owner, offsets_of, run_starts
+from ridgemill.kernels.edges import Edges, edges_between
+
+# A print with more edges than this is mostly noise, and alike by chance rather than by its stars.
+MAX_EDGES = 500
+_KEY_BITS = 47
+
+
+class StarIndex(NamedTuple):
+    """How coarsely edges are described, and under how many stars a template is filed."""
+
+    length_step: float
+    angle_step: int
+    keys: int
+
+    def keys_of(self, edges: Edges) -> pa.Array:
+        """Each template's keys; none if it has too few stars, or too many, for them to vouch."""
+        sound = edges.counts()[edges.owner] <= MAX_EDGES
+        a, b = np.r_[edges.a[sound], edges.b[sound]], np.r_[edges.b[sound], edges.a[sound]]
+        by_centre = np.argsort(a)
+        rays = edges_between(edges.templates, edges.minutiae, a[by_centre], b[by_centre])
+        length = (rays.lengths() / self.length_step).astype(np.int64)
+        near, far = rays.angle_a // self.angle_step, rays.angle_b // self.angle_step
+        codes = _scrambled((length * 360 + near) * 360 + far)
+
+        following = np.arange(len(codes)) + 1
+        remaining = np.searchsorted(rays.a, rays.a, side="right") - following
+        first, second = expand_ranges(following, remaining)
+        pair, third = expand_ranges(following[second], remaining[second])
+        mask = (1 << _KEY_BITS) - 1
+        hashes = ((codes[first] + codes[second])[pair] + codes[third]) & mask
+        stars = np.sort(rays.owner[third] << _KEY_BITS | hashes)
+        stars = stars[run_starts(stars)]
+
+        starts = offsets_of(stars >> _KEY_BITS, edges.templates)
+        owner, lowest = expand_ranges(starts[:-1], (np.diff(starts) >= self.keys) * self.keys)
+        return list_per_owner(stars[lowest] & mask, owner, edges.templates)
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser, cut to the width of a key."""
+    bits = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits = (bits ^ bits >> shift) * np.uint64(factor)
+    return ((bits ^ bits >> 31) >> (64 - _KEY_BITS)).astype(np.int64)
