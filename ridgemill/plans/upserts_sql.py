@@ -6,8 +6,10 @@ _WRITES = """
 writes AS (
     SELECT DISTINCT image_id, put_at AS written_at, put_id, position,
            lower(cell.qualifier) AS qualifier, cell.cell_value AS content
-    FROM (SELECT *, unnest(cells) AS cell, generate_subscripts(cells, 1) AS position FROM image_puts)
-    WHERE lower(cell.qualifier) IN ('gender', 'class', 'history', 'png') AND content IS NOT NULL
+    FROM (
+        SELECT *, unnest(cells) AS cell, generate_subscripts(cells, 1) AS position FROM image_puts)
+    WHERE lower(cell.qualifier) IN ('gender', 'class', 'history', 'png')
+      AND regexp_full_match(cell.qualifier, '[A-Za-z]+') AND content IS NOT NULL
     UNION ALL
     SELECT image_id, loaded_at, NULL, 0, unnest(['gender', 'class', 'history', 'png']),
            unnest([encode(gender), encode(pattern_class), encode(history), png])
