@@ -14,14 +14,14 @@ SCORED = f"""{EDGES}, hits AS (
 )"""
 
 
-def all_pairs(probe_name: str = "probe", members: str = "group_members") -> str:
+def all_pairs(members: str = "group_members") -> str:
     return f"""
 sets AS (
     SELECT DISTINCT group_name, template_id, t.image_id
     FROM {members} JOIN templates t USING (template_id)
 ), pairs AS (
     SELECT a.template_id AS p, b.template_id AS g, a.image_id AS probe_id, b.image_id AS gallery_id
-    FROM sets a, sets b WHERE a.group_name = '{probe_name}' AND b.group_name = 'gallery'
+    FROM sets a, sets b WHERE a.group_name = 'probe' AND b.group_name = 'gallery'
 ), {SCORED}"""
 
 

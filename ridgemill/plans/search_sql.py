@@ -63,12 +63,19 @@ GROUP BY p, g, score HAVING shared_features >= 6
 """
 
 # Every pair that the approximate identification should find.
-ALL_STRONG_MATCHES = f"""WITH {all_pairs("audit")}, sizes AS (
-    SELECT template_id, count(*) AS n FROM edges GROUP BY ALL HAVING n BETWEEN 20 AND 500
+ALL_STRONG_MATCHES = f"""WITH {EDGES}, sized AS (
+    SELECT *, count(*) OVER (PARTITION BY group_name, template_id) AS n
+    FROM edges JOIN (SELECT DISTINCT group_name, template_id FROM group_members) USING (template_id)
+    QUALIFY n BETWEEN 20 AND 500
+), widened AS (
+    SELECT * REPLACE ((angle_a + 360 + unnest(range(-11, 12))) % 360 AS angle_a)
+    FROM sized WHERE group_name = 'audit'
 )
-SELECT {IDS}, score
-FROM scored JOIN sizes a ON a.template_id = p JOIN sizes b ON b.template_id = g
-WHERE score * 100 >= 40 * greatest(a.n, b.n)
+SELECT a.template_id AS probe_template_id, b.template_id AS gallery_template_id,
+       count(*)::INT AS score
+FROM widened a JOIN sized b USING (length_class, angle_a)
+WHERE b.group_name = 'gallery' AND (a.angle_b - b.angle_b + 371) % 360 <= 22
+GROUP BY a.template_id, b.template_id, a.n, b.n HAVING score * 100 >= 40 * greatest(a.n, b.n)
 """
 
 # Every pair that the search for duplicate enrolments should find.

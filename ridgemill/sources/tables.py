@@ -67,14 +67,16 @@ class Table:
         reader = self.spark.read.option("basePath", self.path)
         if self._schema:
             reader = reader.schema(self._schema)
-        return reader.parquet(*paths).drop("write")
+        rows = reader.parquet(*paths).drop("write")
+        # Spark reads an empty partition value back as null.
+        return rows.fillna("", self._partition_by) if self._partition_by else rows
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> int:
         """Make ``rows`` the whole table and return their number."""
         return self._write(rows, "replace", tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Add ``rows`` and return their number. A write whose ``tag`` is known is skipped."""
+        """Add ``rows`` and return their number. A write whose ``tag`` is known adds nothing."""
         return self._write(rows, "append", tag)
 
     def create_if_absent(self, like: DataFrame) -> None:
@@ -96,6 +98,8 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> int:
         if tag and self.has(tag):
+            # A stream's state advances only if its replayed batch is computed again.
+            rows.write.format("noop").mode("append").save()
             return 0
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))

@@ -6,6 +6,7 @@ import re
 import struct
 import zlib
 from collections import defaultdict
+from functools import cache
 from itertools import product
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
@@ -51,6 +52,7 @@ def audit(png: bytes | None) -> tuple[str, tuple, bytes]:
     return status, tuple(header), b"".join(body for kind, body in chunks if kind == b"IDAT")
 
 
+@cache
 def decode(png: bytes | None) -> list[list[int]] | None:
     status, (width, height, _, _), compressed = audit(png)
     try:
@@ -92,6 +94,7 @@ def thinned(pixels: set) -> set:
             return pixels
 
 
+@cache
 def extract(png: bytes | None) -> tuple[bool, int | None, str | None]:
     """Whether a picture can be read, its number of minutiae and their point list."""
     grey = decode(png)
@@ -141,6 +144,7 @@ def minutiae(xyt: str | None) -> set[tuple[int, ...]]:
     }
 
 
+@cache
 def edges(xyt: str | None) -> list[tuple[int, int, int]]:
     found = []
     for a, b in product(minutiae(xyt), repeat=2):
@@ -155,6 +159,7 @@ def degrees_apart(first: int, second: int) -> int:
     return min((first - second) % 360, (second - first) % 360)
 
 
+@cache
 def edge_score(probe_xyt: str | None, gallery_xyt: str | None) -> int:
     return sum(
         p[0] == g[0] and degrees_apart(p[1], g[1]) <= 11 and degrees_apart(p[2], g[2]) <= 11
