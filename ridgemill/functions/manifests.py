@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridgemill.functions.text import ascii_lower
-
 PICTURE_ENDING = ".png"
 SIDECAR_ENDING = ".txt"
 
@@ -19,7 +17,7 @@ def listed_path(manifest_path: Column | str, line: Column | str) -> Column:
 def listed_digest(line: Column | str) -> Column:
     """The MD5 that precedes the path, in lower case; null if the line has none."""
     digest = F.regexp_extract(line, r"\A *([0-9a-fA-F]{32}) +[^ ]", 1)
-    return F.nullif(ascii_lower(digest), F.lit(""))
+    return F.nullif(F.lower(digest), F.lit(""))
 
 
 def stem_of(path: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridgemill.functions.text import ascii_upper, lenient_text
+from ridgemill.functions.text import lenient_text
 
 SIDECAR_FIELDS = ("gender", "pattern_class", "history")
 GENDERS = ("M", "F")
@@ -33,7 +33,7 @@ def has_all_values() -> Column:
 
 def known_code(text: Column | str, codes: Sequence[str]) -> Column:
     """The code, whatever its case and padding; null if it is not one of ``codes``."""
-    code = ascii_upper(F.trim(text))
+    code = F.upper(F.trim(text))
     return F.when(code.isin(*codes), code)
 
 

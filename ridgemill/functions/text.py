@@ -1,6 +1,5 @@
 """Small text and expression helpers."""
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,14 +11,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def ascii_lower(text: Column | str) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def ascii_upper(text: Column | str) -> Column:
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
-
-
 def strict_text(raw: Column) -> Column:
     """Bytes as UTF-8 text; null if they aren't valid."""
     return F.try_validate_utf8(raw.cast("string"))

@@ -11,6 +11,7 @@ from ridgemill.plans import (
     learning,
     matching,
     records,
+    reports,
     scores,
     search,
     templates,
@@ -19,7 +20,8 @@ from ridgemill.plans import (
 )
 from ridgemill.streaming import images, monitoring, verification
 
-TOPICS = {
+# These need nothing but the folder of the input tables.
+ON_INPUT_TABLES = {
     "whole analysis": (
         workflow.run_all_stages,
         workflow.resume_stopped_run,
@@ -27,9 +29,7 @@ TOPICS = {
     ),
     "intake": (
         intake.unpack_archives,
-        intake.catalog_folder,
         intake.load_images,
-        intake.load_folder,
         intake.load_archives,
         intake.load_late_files,
         intake.load_rejects,
@@ -75,6 +75,7 @@ TOPICS = {
         search.verify_pairs,
         search.align_pairs,
         search.identify_probes,
+        search.identify_in_bins,
         search.cascade_identify,
         search.match_blocked,
         search.identify_approximate,
@@ -99,6 +100,7 @@ TOPICS = {
     "evaluation": (
         evaluation.error_rate_curve,
         evaluation.operating_thresholds,
+        evaluation.compare_scorers,
         evaluation.rank_accuracy_curve,
         evaluation.open_set_error_curve,
         evaluation.error_rates_by_cohort,
@@ -140,4 +142,9 @@ TOPICS = {
     ),
 }
 
+TOPICS = ON_INPUT_TABLES | {
+    "deliveries in folders": (intake.load_folder, intake.catalog_folder),
+    "written tables": (reports.report_matches, reports.query_tables, reports.record_match_run),
+}
+
 JOBS = {job.__name__: job for topic in TOPICS.values() for job in topic}

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from ridgemill.kernels import edges
-from ridgemill.kernels.arrays import component_roots, run_starts
+from ridgemill.kernels.arrays import component_roots
 from ridgemill.kernels.edges import Edges
 
 LENGTH_TOLERANCE = edges.LENGTH_STEP / 2
@@ -49,15 +49,19 @@ def _every_reading(table: Edges) -> Edges:
 
 
 def _sum_by(groups: np.ndarray, columns: list[np.ndarray]) -> list[np.ndarray]:
-    return [np.bincount(groups, c.real) + 1j * np.bincount(groups, c.imag) for c in columns]
+    sums = np.zeros((len(columns), groups.max() + 1), dtype=complex)
+    for total, column in zip(sums, columns):
+        np.add.at(total, groups, column)
+    return list(sums)
 
 
 def _fit(links: np.ndarray, sums: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     """The least-squares turn, and the centres on both prints, from sums over edge ends."""
     probe_sum, gallery_sum, products = sums
-    ends = 2 * links
-    turn = np.exp(1j * np.angle(products * ends - gallery_sum * probe_sum.conj()))
-    return turn, probe_sum / ends, gallery_sum / ends
+    per_end = 0.5 / links
+    probe_centre, gallery_centre = probe_sum * per_end, gallery_sum * per_end
+    turn = np.sign(products - gallery_sum * probe_centre.conj())
+    return np.where(turn == 0, 1, turn), probe_centre, gallery_centre
 
 
 def _place(probes: Edges, gallery: Edges, p: np.ndarray, g: np.ndarray) -> Placements:
@@ -73,9 +77,11 @@ def _place(probes: Edges, gallery: Edges, p: np.ndarray, g: np.ndarray) -> Place
 
     gallery_minutia, probe_minutia = np.divmod(claims[is_root], len(probes.minutiae.x))
     owners = probes.minutiae.owner[probe_minutia], gallery.minutiae.owner[gallery_minutia]
-    _, pair = np.unique(owners[1] * probes.templates + owners[0], return_inverse=True)
-    by_size = np.lexsort((-links, pair))
-    largest = by_size[run_starts(pair[by_size])]
+    slot = (owners[1] - owners[1].min()) * probes.templates + owners[0]
+    pair = (np.cumsum(np.bincount(slot) > 0) - 1)[slot]
+    standing = np.zeros(pair.max() + 1, dtype=np.int64)
+    np.maximum.at(standing, pair, links * len(links) + np.arange(len(links)))
+    largest = standing % len(links)
 
     lead = largest[pair]
     away = probe_centre - probe_centre[lead]

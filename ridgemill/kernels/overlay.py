@@ -1,44 +1,63 @@
 """A scorer for prints that are already aligned, and the model for scorers of your own."""
 
 import re
-
-import numpy as np
+from collections import defaultdict
+from itertools import product
 
 from ridgemill.functions.minutiae import MINUTIA_LINE
-from ridgemill.kernels.edges import within
 
-_REMEMBERED_TEXTS = 4096
+PIXELS = 20
+DEGREES = 20
+_REMEMBERED_TEXTS = 2048
+
+# Minutiae as (line, x, y, theta), by their cell in a grid over place and direction.
+Cells = dict[int, list[tuple[int, int, int, int]]]
 
 
 class OverlayScorer:
     """Counts the probe's lines that have a gallery line nearby, pointing about the same way.
 
-    It is strict: a missing text or a malformed line raises ValueError.
+    It is strict: a missing text or a malformed line raises ValueError. A task meets each text many
+    times, one probe after the other, so the current probe and the gallery are kept parsed.
     """
 
-    def __init__(self, pixels: int = 20, degrees: int = 20):
-        self._pixels, self._degrees = pixels, degrees
-        self._parsed: dict[str, tuple[np.ndarray, ...]] = {}
+    def __init__(self):
+        self._probes: dict[str, Cells] = {}
+        self._gallery: dict[str, Cells] = {}
 
     def __call__(self, probe: str | None, gallery: str | None) -> int:
-        x, y, theta = (values[:, None] for values in self._points(probe))
-        other_x, other_y, other_theta = self._points(gallery)
-        near = (x - other_x) ** 2 + (y - other_y) ** 2 <= self._pixels**2
-        return np.count_nonzero((near & within(theta, other_theta, self._degrees)).any(axis=1))
-
-    def _points(self, xyt: str | None) -> tuple[np.ndarray, ...]:
-        if xyt not in self._parsed:
-            if len(self._parsed) >= _REMEMBERED_TEXTS:
-                self._parsed.clear()
-            self._parsed[xyt] = _parse_strictly(xyt)
-        return self._parsed[xyt]
-
-
-def _parse_strictly(xyt: str | None) -> tuple[np.ndarray, ...]:
+        if probe not in self._probes:
+            self._probes = {probe: _by_cell(probe, steps=(-1, 0, 1))}
+        if gallery not in self._gallery:
+            if len(self._gallery) >= _REMEMBERED_TEXTS:
+                self._gallery.clear()
+            self._gallery[gallery] = _by_cell(gallery, steps=(0,))
+        reach, others = self._probes[probe], self._gallery[gallery]
+        coinciding = {
+            line
+            for cell in others.keys() & reach.keys()
+            for line, x, y, theta in reach[cell]
+            for _, other_x, other_y, other_theta in others[cell]
+            if (theta - other_theta + DEGREES) % 360 <= 2 * DEGREES
+            and (x - other_x) ** 2 + (y - other_y) ** 2 <= PIXELS**2
+        }
+        return len(coinciding)
+
+
+def _by_cell(xyt: str | None, steps: tuple[int, ...]) -> Cells:
+    """File each minutia under the cells that lie any of ``steps`` away along each axis."""
     if xyt is None:
         raise ValueError("the template has no point list")
-    for line_no, line in enumerate(xyt.split("\n"), 1):
-        if line.strip(" \t\r") and not re.fullmatch(MINUTIA_LINE, line):
-            raise ValueError(f"line {line_no} is not 'x y theta quality'")
-    x, y, theta, _ = np.array(xyt.split(), dtype=np.int32).reshape(-1, 4).T.copy()
-    return x, y, theta % 360
+    lines = [(n, line) for n, line in enumerate(xyt.split("\n"), 1) if line.strip(" \t\r")]
+    is_minutia = re.compile(MINUTIA_LINE).fullmatch
+    for number, line in lines:
+        if not is_minutia(line):
+            raise ValueError(f"line {number} is not 'x y theta quality'")
+    cells = defaultdict(list)
+    for number, line in lines:
+        x, y, theta, _ = map(int, line.split())
+        for right, down, turn in product(steps, repeat=3):
+            sector = (theta + turn * DEGREES) % 360 // DEGREES
+            cell = hash((x // PIXELS + right, y // PIXELS + down, sector))
+            cells[cell].append((number, x, y, theta))
+    return cells

@@ -20,6 +20,10 @@ def edge_scores_across(probe_texts: pa.Array, gallery_texts: pa.Array) -> list[n
     return [scores.reshape(gallery.templates, probes.templates).T]
 
 
+def edge_counts_in_pairs(probes: Edges, gallery: Edges) -> list[np.ndarray]:
+    return list(np.sort([probes.counts(), gallery.counts()], axis=0))
+
+
 def edge_scores_in_pairs(probes: Edges, gallery: Edges) -> list[np.ndarray]:
     scores = np.zeros(gallery.templates, dtype=np.int64)
     for _, g in hits_in_pairs(probes, gallery):

@@ -15,11 +15,13 @@ from ridgemill.kernels.edges import Edges, edges_between
 
 # A print with more edges than this is mostly noise, and alike by chance rather than by its stars.
 MAX_EDGES = 500
+# With fewer stars than this, a print and its mate too often share none.
+MIN_STARS = 64
 _KEY_BITS = 47
 
 
 class StarIndex(NamedTuple):
-    """How coarsely edges are described, and under how many stars a template is filed."""
+    """How coarsely edges are described, and under how many stars at most a template is filed."""
 
     length_step: float
     angle_step: int
@@ -45,7 +47,8 @@ class StarIndex(NamedTuple):
         stars = stars[run_starts(stars)]
 
         starts = offsets_of(stars >> _KEY_BITS, edges.templates)
-        owner, lowest = expand_ranges(starts[:-1], (np.diff(starts) >= self.keys) * self.keys)
+        filed = np.minimum(np.diff(starts), self.keys)
+        owner, lowest = expand_ranges(starts[:-1], np.where(filed >= MIN_STARS, filed, 0))
         return list_per_owner(stars[lowest] & mask, owner, edges.templates)
 
 

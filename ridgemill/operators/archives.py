@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ridgemill.functions.text import ascii_lower
 from ridgemill.sources.folders import Location
 
 # Names that could leave their folder, or that a file system may refuse, are filed here by hash.
@@ -92,7 +91,7 @@ def unpack(archives: DataFrame, intake: Location) -> DataFrame:
         return pa.array(unpacked, _MEMBERS)
 
     refusal = F.when(F.col("expected_sha512").isNull(), "unsigned").when(
-        ascii_lower("expected_sha512") != F.sha2("archive_bytes", 512), "bad_checksum"
+        F.lower("expected_sha512") != F.sha2("archive_bytes", 512), "bad_checksum"
     )
     verified = F.when(F.col("refusal").isNull(), F.col("archive_bytes"))
     opened = archives.withColumn("refusal", refusal).withColumn(

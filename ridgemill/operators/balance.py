@@ -1,6 +1,8 @@
 """Keeping work evenly spread: over all cores when inputs are small, and past hot keys."""
 
 import math
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,15 @@ from ridgemill import settings
 from ridgemill.sources.workspace import stage_counted
 
 _SPLIT_BYTES = 128 << 20
+_COSTLY_BYTES_PER_TASK = 1 << 20
 _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 8
 _SALTS_PER_TASK = 16
 _ROWS_PER_SALT = 200
 
+# Per column, its hot values, each with the number of salts that it is split by.
+HotKeys = dict[str, dict]
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's estimate, which errs on the large side after joins."""
@@ -25,67 +31,83 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str, at_most: DataFrame | None = None) -> DataFrame:
     """Deal rows over all cores by their unique ``key``, ahead of costly per-row work.
 
-    A large input already comes in more splits than there are cores, and is left where it is.
+    A large input already comes in more splits than that, and is left where it is. The size of a
+    join's result can't be told, so ``at_most`` names a table that it won't outgrow.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if estimated_bytes(rows) > cores * _SPLIT_BYTES else rows.repartition(cores, *key)
+    spark, size = rows.sparkSession, estimated_bytes(at_most or rows)
+    # An elastic cluster may have few cores so far, and grows only when tasks queue up.
+    deserved = min(shuffle_tasks(spark), size // _COSTLY_BYTES_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, deserved)
+    return rows if size > tasks * _SPLIT_BYTES else rows.repartition(tasks, *key)
+
 
+def _is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= settings.SMALL_BYTES.of(rows.sparkSession)
 
-def hot_keys(rows: DataFrame, *columns: str) -> dict:
-    """Values of ``columns`` that would fill half a task or more, with the salts each needs.
+
+def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
+    """The values of ``columns``, all of one type, that would fill half a task or more.
 
     They are estimated from a sample, which decides only how joins are split and not what they
     return. At most two values per task and column can be that frequent, so the result is small.
     """
-    spark = rows.sparkSession
-    if estimated_bytes(rows) <= settings.SKEW_FREE_BYTES.of(spark):
+    if not columns or _is_small(rows):
         return {}
-    tasks = shuffle_tasks(spark)
+    tasks = shuffle_tasks(rows.sparkSession)
+    keys = (F.struct(F.lit(name).alias("column"), F.col(name).alias("value")) for name in columns)
     total, *commonest = (
         rows.select(*columns)
         .sample(_SAMPLE_FRACTION, seed=1)
-        .select(F.explode(F.array(*columns)).alias("key"))
+        .select(F.explode(F.array(*keys)).alias("key"))
         .rollup("key")
-        .agg(F.grouping("key").alias("is_total"), F.count("*").alias("seen"))
-        .orderBy(F.desc("is_total"), F.desc("seen"))
+        .agg(F.count("*").alias("seen"))
+        .orderBy(F.isnotnull("key"), F.desc("seen"))
         .take(2 * tasks * len(columns) + 1)
     ) or [None]
-    loads = {
-        row.key: row.seen * len(columns) * tasks / total.seen
-        for row in commonest
-        if row.seen >= _MIN_SIGHTINGS
-    }
-    return {key: math.ceil(load * _SALTS_PER_TASK) for key, load in loads.items() if load >= 0.5}
+    hot = defaultdict(dict)
+    for key, seen in commonest:
+        load = seen * len(columns) * tasks / total.seen
+        if seen >= _MIN_SIGHTINGS and load >= 0.5:
+            hot[key.column][key.value] = math.ceil(load * _SALTS_PER_TASK)
+    return dict(hot)
 
 
-def salted_join(
+def look_up(
     facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    split_by: str,
+    lookups: Mapping[str, DataFrame],
     how: str = "inner",
-    hot: dict | None = None,
+    split_by: str | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` that has one row per ``key``, splitting hot keys over tasks.
+    """Join ``facts`` to lookups, each named by the key that it has one row for, whatever the skew.
 
     The facts of a hot key are salted by ``split_by``, a column that varies among them, and its
-    lookup row is repeated once per salt. ``how`` is inner, left, semi or anti. Pass ``hot`` when
-    the hot keys are cheaper to find in a table that the facts derive from.
+    lookup row is repeated once per salt. Facts that differ in their keys need no such column.
+    ``how`` is inner, left, semi or anti. Hot keys are sought in ``sample_from``, a table that the
+    facts derive from, if that is cheaper, and not at all for a lookup that Spark will broadcast.
     """
-    hot = hot_keys(facts, key) if hot is None else hot
-    if not hot:
-        return facts.join(lookup, key, how)
-
+    shuffled = [key for key, lookup in lookups.items() if not _is_small(lookup)]
+    hot = hot_keys(sample_from or facts, *shuffled)
+    scatter = F.xxhash64(split_by) if split_by else F.xxhash64(*lookups)
+    for key, lookup in lookups.items():
+        if key in hot:
+            facts = _join_salted(facts, lookup, key, how, scatter, _salts(facts, key, hot[key]))
+        else:
+            facts = facts.join(lookup, key, how)
+    return facts
+
+
+def _salts(facts: DataFrame, key: str, hot: dict) -> Column:
     named = {value: salts for value, salts in hot.items() if value is not None}
     salts = F.when(F.col(key).isNull(), hot.get(None, 1))
     if named:
         values = F.lit(list(named)).cast(f"array<{facts.schema[key].dataType.simpleString()}>")
         salts_of = F.map_from_arrays(values, F.lit(list(named.values())))
         salts = salts.when(F.col(key).isin(*named), salts_of[F.col(key)])
-    return _join_with_salts(facts, lookup, key, split_by, salts.otherwise(1), how)
+    return salts.otherwise(1)
 
 
 def join_crowded(left: DataFrame, right: DataFrame, key: str, split_by: str) -> DataFrame:
@@ -94,8 +116,7 @@ def join_crowded(left: DataFrame, right: DataFrame, key: str, split_by: str) ->
     Such a key multiplies its rows long before it is hot. So every key with some hundreds of left
     rows is salted by ``split_by`` into blocks of bounded size, and the blocks go to all tasks.
     """
-    spark = left.sparkSession
-    if estimated_bytes(left) <= settings.SKEW_FREE_BYTES.of(spark):
+    if _is_small(left):
         return left.join(right, key)
     seen = left.select(key).sample(_SAMPLE_FRACTION, seed=1).groupBy(key).count()
     blocks = F.ceil(F.col("count") / (_SAMPLE_FRACTION * _ROWS_PER_SALT)).cast("int")
@@ -105,21 +126,21 @@ def join_crowded(left: DataFrame, right: DataFrame, key: str, split_by: str) ->
     if not found:
         return left.join(right, key)
     left, right = (side.join(crowded, key, "left") for side in (left, right))
-    salts = F.coalesce("_blocks", F.lit(1))
-    return _join_with_salts(left, right, key, split_by, salts, "inner", shuffle_tasks(spark))
+    salts, tasks = F.coalesce("_blocks", F.lit(1)), shuffle_tasks(left.sparkSession)
+    return _join_salted(left, right, key, "inner", F.xxhash64(split_by), salts, tasks)
 
 
-def _join_with_salts(
+def _join_salted(
     facts: DataFrame,
     lookup: DataFrame,
     key: str,
-    split_by: str,
-    salts: Column,
     how: str,
+    scatter: Column,
+    salts: Column,
     tasks: int | None = None,
 ) -> DataFrame:
     on = [key, "_salt"]
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(split_by), salts).cast("int"))
+    salted = facts.withColumn("_salt", F.pmod(scatter, salts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     if tasks:
         salted, repeated = salted.repartition(tasks, *on), repeated.repartition(tasks, *on)

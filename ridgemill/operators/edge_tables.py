@@ -15,6 +15,7 @@ from ridgemill.kernels.edges import (
     distinct_features,
     per_template,
 )
+from ridgemill.operators.balance import shuffle_tasks
 from ridgemill.operators.tiling import Grid, Sides
 
 EDGE_COLUMNS = ("line_a", "line_b", "length_class", "direction", "angle_a", "angle_b")
@@ -65,12 +66,17 @@ def feature_parts(feature: Column) -> list[Column]:
     ]
 
 
+def by_template(gallery: DataFrame) -> DataFrame:
+    """Partition a gallery by its key, so that its pairs with broadcast probes need no shuffle."""
+    return gallery.repartition(shuffle_tasks(gallery.sparkSession), gallery.columns[0])
+
+
 def join_on_feature(sides: Sides, probe_rows: int) -> DataFrame:
     """Equi-join two sides that have a row per template and ``feature``; prefix their columns.
 
-    The counts of ``sides`` are of templates, and ``probe_rows`` bounds the probe side's rows. A
-    probe side within the broadcast limit is broadcast. A larger one is joined tile by tile, which
-    spreads even a feature that every template holds.
+    The first column is the template's key. The counts of ``sides`` are of templates, and
+    ``probe_rows`` bounds the probe side's rows. A probe side within the broadcast limit is
+    broadcast. A larger one is joined tile by tile, which spreads even a feature that all hold.
     """
 
     def named(side: DataFrame, prefix: str) -> DataFrame:
@@ -80,9 +86,7 @@ def join_on_feature(sides: Sides, probe_rows: int) -> DataFrame:
         probes = F.broadcast(named(sides.probes, "probe_"))
         return named(sides.gallery, "gallery_").join(probes, "feature")
     grid, keys = Grid.fitting(sides), ["_tile", "feature"]
-    probes, gallery = (
-        side.repartition(grid.tasks, *keys) for side in grid.place(sides, "template_id")
-    )
+    probes, gallery = (side.repartition(grid.tasks, *keys) for side in grid.place(sides))
     return named(gallery, "gallery_").join(named(probes, "probe_"), keys).drop("_tile")
 
 

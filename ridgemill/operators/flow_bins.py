@@ -25,17 +25,17 @@ _MAX_PASSES = 20
 _MIN_GAIN = 0.005
 
 
+def _vectors(maps: pa.Array) -> np.ndarray:
+    return _POINTS[as_matrix(maps) - NO_DIRECTION].reshape(-1, WIDTH)
+
+
 def flow_vector(directions: Column) -> Column:
-    cosines, sines = (F.lit(values.tolist()) for values in _POINTS.T)
-    return F.flatten(
-        F.transform(
-            directions, lambda v: F.array(cosines[v - NO_DIRECTION], sines[v - NO_DIRECTION])
-        )
-    )
+    """The cosines of all blocks, then their sines."""
 
+    def coordinates(table: Column) -> Column:
+        return F.transform(directions, lambda value: F.get(table, value - NO_DIRECTION))
 
-def _vectors(maps: pa.Array) -> np.ndarray:
-    return _POINTS[as_matrix(maps) - NO_DIRECTION].reshape(-1, WIDTH)
+    return F.concat(*(coordinates(F.lit(table.tolist())) for table in _POINTS.T))
 
 
 def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -52,10 +52,10 @@ def _seeds(maps: DataFrame, bins: int) -> np.ndarray:
         return np.zeros((1, WIDTH))
     vectors = _vectors(candidates.combine_chunks())
     distances = _squared_distances(vectors, vectors)
-    nearest, chosen = np.full(len(vectors), np.inf), []
+    shortest, chosen = np.full(len(vectors), np.inf), []
     for _ in range(bins):
-        chosen.append(np.minimum(distances, nearest).sum(axis=1).argmin())
-        nearest = np.minimum(nearest, distances[chosen[-1]])
+        chosen.append(np.minimum(distances, shortest).sum(axis=1).argmin())
+        shortest = np.minimum(shortest, distances[chosen[-1]])
     return vectors[chosen]
 
 
@@ -66,8 +66,8 @@ def _tally(maps: DataFrame, centres: np.ndarray) -> np.ndarray:
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(np.prod(shape), dtype=np.int64)
         for batch in batches:
-            nearest = _squared_distances(_vectors(batch[0]), centres).argmin(axis=1)
-            blocks = nearest[:, None] * MAP_BLOCKS + np.arange(MAP_BLOCKS)
+            bins = _squared_distances(_vectors(batch[0]), centres).argmin(axis=1)
+            blocks = bins[:, None] * MAP_BLOCKS + np.arange(MAP_BLOCKS)
             cells = blocks * len(_POINTS) + as_matrix(batch[0]) - NO_DIRECTION
             counts += np.bincount(cells.ravel(), minlength=len(counts))
         yield pa.record_batch({"cell": np.flatnonzero(counts), "maps": counts[counts > 0]})
@@ -102,13 +102,25 @@ def assign(maps: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame
     @F.arrow_udf("bin_no int, squared_distance double")
     def place(batch: pa.Array) -> pa.Array:
         vectors = _vectors(batch)
-        nearest = _squared_distances(vectors, centres).argmin(axis=1)
-        columns = [nearest.astype(np.int32), ((vectors - means[nearest]) ** 2).sum(axis=1)]
+        bins = _squared_distances(vectors, centres).argmin(axis=1)
+        columns = [bins.astype(np.int32), ((vectors - means[bins]) ** 2).sum(axis=1)]
         return pa.StructArray.from_arrays(columns, ["bin_no", "squared_distance"])
 
     return maps.withColumn("placed", place("directions")).select("template_id", "placed.*")
 
 
+def nearest(directions: Column | str, centres: np.ndarray, count: int) -> Column:
+    """The ``count`` bins whose centres lie nearest to a map; null for a null map."""
+
+    @F.arrow_udf("array<int>")
+    def rank(batch: pa.Array) -> pa.Array:
+        distances = _squared_distances(_vectors(batch.fill_null([0] * MAP_BLOCKS)), centres)
+        ranked = distances.argsort(axis=1, kind="stable")[:, :count]
+        return pa.array(ranked.tolist(), pa.list_(pa.int32()), mask=batch.is_null())
+
+    return rank(directions)
+
+
 def centre_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
     numbers = np.arange(len(centres), dtype=np.int32)
     return spark.createDataFrame(pa.table({"bin_no": numbers, "centre": centres.tolist()}))

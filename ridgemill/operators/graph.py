@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ridgemill import settings
 from ridgemill.kernels.arrays import component_roots
-from ridgemill.operators.balance import hot_keys, salted_join
+from ridgemill.operators.balance import look_up
 from ridgemill.operators.ranking import first_per_group
 from ridgemill.sources.workspace import stage, stage_counted
 
@@ -63,11 +63,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = F.min(F.least(*ranked))["id"].alias("root")
         roots = stage(both_ways(links).groupBy(F.col("a").alias("node")).agg(lowest))
         merges.append(roots)
-        hot = hot_keys(links, "a", "b")
-        for end, other in ("ab", "ba"):
-            links = salted_join(links, roots.toDF(end, f"root_{end}"), end, other, hot=hot)
         links, open_links = stage_counted(
-            links.where("root_a != root_b")
+            look_up(links, {end: roots.toDF(end, f"root_{end}") for end in "ab"})
+            .where("root_a != root_b")
             .selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b")
             .distinct()
         )
@@ -77,7 +75,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges.append(_finish(links, _local_components, roots))
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = salted_join(earlier, later.toDF("root", "final"), "root", "node", "left")
+        joined = look_up(earlier, {"root": later.toDF("root", "final")}, "left", split_by="node")
         return stage(joined.select("node", F.coalesce("final", "root").alias("root")))
 
     return reduce(follow, reversed(merges))
@@ -112,11 +110,11 @@ def nearest_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
     frontier = seeds.selectExpr("node", "0 AS hops", "label AS lowest", "label AS highest")
 
     def from_frontier(arcs: DataFrame, how: str) -> DataFrame:
-        return salted_join(arcs, frontier.withColumnRenamed("node", "a"), "a", "b", how)
+        return look_up(arcs, {"a": frontier.withColumnRenamed("node", "a")}, how, split_by="b")
 
     def still_open(arcs: DataFrame) -> DataFrame:
         reached = frontier.select(F.col("node").alias("b"))
-        return salted_join(arcs, reached, "b", "a", "anti").select("a", "b")
+        return look_up(arcs, {"b": reached}, "anti", split_by="a").select("a", "b")
 
     arcs, levels = stage(still_open(both_ways(stage(links)))), []
     while True:
@@ -158,9 +156,7 @@ def greedy_matching(links: DataFrame) -> DataFrame:
         first_at_a, first_at_b = (first_per_group(links, [end], order) for end in "ab")
         picked = stage(first_at_a.join(first_at_b, columns))
         picks.append(picked)
-        hot = hot_keys(links, "a", "b")
-        for end, other in ("ab", "ba"):
-            links = salted_join(links, picked.select(end), end, other, "anti", hot)
-        links, open_links = stage_counted(links.select(columns))
+        untouched = look_up(links, {end: picked.select(end) for end in "ab"}, "anti")
+        links, open_links = stage_counted(untouched.select(columns))
         if _fits_one_task(links, open_links):
             return reduce(DataFrame.union, [*picks, _finish(links, _local_matching, links)])

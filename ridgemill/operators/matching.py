@@ -2,6 +2,8 @@
 
 import operator
 from collections.abc import Callable
+from itertools import product, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +14,16 @@ from pyspark.sql.types import StructType
 
 from ridgemill.kernels import linking, scoring
 from ridgemill.kernels.edges import Edges, build_edges, text_slices
-from ridgemill.operators.balance import hot_keys, salted_join, spread
+from ridgemill.operators.balance import look_up, spread
+from ridgemill.operators.ranking import top_per_group
 from ridgemill.operators.tiling import Comparer, Keep, Sides, compare_all, split_sides
+from ridgemill.sources.workspace import stage
 
 ACCEPT_SCORE = 30
 PAIR = ["probe_template_id", "gallery_template_id"]
+SCORE_COLUMNS = [*PAIR, "probe_id", "gallery_id", "score"]
 CLAIM = ["probe_template_id", "claimed_template_id"]
+TEXTS = ["probe_xyt", "other_xyt"]
 
 EDGE_SCORE = Comparer("xyt", "score int", scoring.edge_scores_across)
 LINKED_SCORE = Comparer("xyt", "score int", linking.linked_scores_across)
@@ -28,16 +34,16 @@ FLOW_LIKENESS = Comparer("directions", "likeness int", scoring.flow_likeness_acr
 def one_by_one(scorer: Callable[[str | None, str | None], int]) -> Comparer:
     """A comparer from a function of two ``xyt`` texts. A pair on which it raises fails alone."""
 
+    def attempt(probe: str | None, other: str | None) -> tuple[int | None, str | None]:
+        try:
+            score = operator.index(scorer(probe, other))
+        except Exception as error:
+            return None, repr(error)
+        return (score, None) if -(2**31) <= score < 2**31 else (None, f"{score} is out of range")
+
     def compare(probes: pa.Array, gallery: pa.Array) -> list[np.ndarray]:
-        scores, reasons = np.full((2, len(probes), len(gallery)), None)
-        gallery_texts = gallery.to_pylist()
-        for row, probe in enumerate(probes.to_pylist()):
-            for col, other in enumerate(gallery_texts):
-                try:
-                    scores[row, col] = np.int32(operator.index(scorer(probe, other)))
-                except Exception as error:
-                    reasons[row, col] = repr(error)
-        return [scores, reasons]
+        outcomes = starmap(attempt, product(probes.to_pylist(), gallery.to_pylist()))
+        return [np.array(column, object).reshape(len(probes), -1) for column in zip(*outcomes)]
 
     return Comparer("xyt", "score int, failure_reason string", compare)
 
@@ -58,12 +64,12 @@ def group_roles(members: DataFrame, probe_name: str, gallery_name: str) -> DataF
     )
 
 
-def group_sides(
+def in_groups(
     members: DataFrame, templates: DataFrame, probe_name: str, gallery_name: str
-) -> Sides:
-    """The rows of ``templates`` in the two named groups; an unknown name gives an empty side."""
+) -> DataFrame:
+    """The rows of ``templates`` in the two named groups, with ``is_probe`` and ``is_gallery``."""
     roles = group_roles(members, probe_name, gallery_name).drop("probe_since", "gallery_since")
-    return split_sides(templates.join(roles, "template_id"))
+    return templates.join(roles, "template_id")
 
 
 def match(
@@ -75,78 +81,102 @@ def match(
     )
 
 
-def _pair_measures(
-    measure: Callable[[Edges, Edges], list[np.ndarray]], gives: str, *texts: Column | str
-) -> Column:
-    record = StructType.fromDDL(gives)
+def best_images(sides: Sides, top: int, lane: str | None = None) -> DataFrame:
+    """Each probe's ``top`` gallery images, its own aside; an image scores as its best template.
+
+    Each tile hands on only its own best images, so the full score table is never shuffled.
+    """
+    per_image = (
+        match(sides, keep=Keep(differing="image_id", best=top, best_of="image_id"), lane=lane)
+        .groupBy("probe_template_id", "gallery_id")
+        .agg(F.max("score").alias("score"))
+    )
+    ranked = top_per_group(per_image, ["probe_template_id"], [F.desc("score"), "gallery_id"], top)
+    return ranked.select("probe_template_id", "place", "gallery_id", "score")
+
+
+class Measure(NamedTuple):
+    """``take`` maps the edges of two equally long batches to one array per column of ``gives``."""
+
+    gives: str
+    take: Callable[[Edges, Edges], list[np.ndarray]]
+
+
+EDGE_COUNTS = Measure("fewer_edges int, more_edges int", scoring.edge_counts_in_pairs)
+# The number of compatible edge pairs; 0 if either template has no edges.
+SCORE = Measure("score int", scoring.edge_scores_in_pairs)
+# The same score, the rotation that most of those edge pairs agree on, and their number.
+ROTATION = Measure("score int, rotation int, consistent int", scoring.rotations_in_pairs)
+# The linked score, and the turn and shift that lay the probe onto the other print.
+PLACEMENT = Measure(
+    "linked int, degrees double, shift_x double, shift_y double", linking.placements_in_pairs
+)
+
+
+def measured(probe_xyt: Column | str, other_xyt: Column | str, *measures: Measure) -> Column:
+    """A struct of the given measures of two templates, which are parsed once for all of them."""
+    record = StructType.fromDDL(", ".join(measure.gives for measure in measures))
     fields = list(to_arrow_type(record))
 
     @F.arrow_udf(record)
     def measure_batch(probes: pa.Array, others: pa.Array) -> pa.Array:
         parts = []
         for part in text_slices(probes, others):
-            columns = measure(build_edges(probes[part]), build_edges(others[part]))
+            edges = build_edges(probes[part]), build_edges(others[part])
+            columns = [column for measure in measures for column in measure.take(*edges)]
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields)]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
         return pa.concat_arrays(parts)
 
     # Marked so, the function is not run a second time for a filter on its result.
-    return measure_batch.asNondeterministic()(*texts)
-
-
-def edge_score(probe_xyt: Column | str, other_xyt: Column | str) -> Column:
-    """The number of compatible edge pairs of two templates; 0 if either has no edges."""
-    return _pair_measures(scoring.edge_scores_in_pairs, "score int", probe_xyt, other_xyt)["score"]
-
-
-def rotation_estimate(probe_xyt: Column | str, other_xyt: Column | str) -> Column:
-    """A struct of the edge score, the best supported rotation and its support."""
-    gives = "score int, rotation int, consistent int"
-    return _pair_measures(scoring.rotations_in_pairs, gives, probe_xyt, other_xyt)
-
-
-def placement(probe_xyt: Column | str, other_xyt: Column | str) -> Column:
-    """A struct of the linked score and the turn and shift that lay the probe onto the other."""
-    gives = "linked int, degrees double, shift_x double, shift_y double"
-    return _pair_measures(linking.placements_in_pairs, gives, probe_xyt, other_xyt)
+    return measure_batch.asNondeterministic()(probe_xyt, other_xyt)
 
 
 def with_texts(
-    pairs: DataFrame, templates: DataFrame, ids: list[str], hot: dict | None = None
+    pairs: DataFrame, texts: DataFrame, ids: list[str], sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Add ``probe_xyt`` and ``other_xyt`` for the two templates that the columns ``ids`` name.
 
-    A text is null only if its template is not stored. The rows of ``pairs`` must be distinct.
+    The first column of ``texts`` is their key. A text is null only if its template is not stored.
+    The rows of ``pairs`` must be distinct.
     """
-    hot = hot_keys(pairs, *ids) if hot is None else hot
-    texts = templates.select("template_id", F.coalesce("xyt", F.lit("")))
-    pairs = spread(pairs.withColumn("_row", F.xxhash64(*pairs.columns)), "_row")
-    for key, text in zip(ids, ("probe_xyt", "other_xyt")):
-        pairs = salted_join(pairs, texts.toDF(key, text), key, "_row", "left", hot)
-    return pairs.drop("_row")
+    texts = texts.select(texts.columns[0], F.coalesce("xyt", F.lit("")))
+    lookups = {key: texts.toDF(key, text) for key, text in zip(ids, TEXTS)}
+    dealt = spread(pairs.withColumn("_row", F.xxhash64(*pairs.columns)), "_row")
+    return look_up(dealt, lookups, "left", "_row", sample_from or pairs).drop("_row")
 
 
 def score_listed(
-    pairs: DataFrame, templates: DataFrame, ids: list[str], hot: dict | None = None
+    pairs: DataFrame, texts: DataFrame, ids: list[str], sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the edge ``score`` of each listed pair; null if either template is not stored."""
-    scored = with_texts(pairs, templates, ids, hot).select(
+    scored = with_texts(pairs, texts, ids, sample_from).select(
         *pairs.columns,
         (F.isnotnull("probe_xyt") & F.isnotnull("other_xyt")).alias("stored"),
-        edge_score("probe_xyt", "other_xyt").alias("score"),
+        measured(*TEXTS, SCORE)["score"].alias("score"),
     )
     return scored.select(*pairs.columns, F.when(F.col("stored"), F.col("score")).alias("score"))
 
 
-def claimed_pairs(requests: DataFrame, templates: DataFrame) -> DataFrame:
-    """The distinct pairs of stored templates that requests name, with their texts."""
-    pairs = requests.select(CLAIM).dropna()
-    return with_texts(pairs.distinct(), templates, CLAIM, hot_keys(pairs, *CLAIM)).dropna()
+def measure_claims(requests: DataFrame, templates: DataFrame, *measures: Measure) -> DataFrame:
+    """The distinct pairs of stored templates that requests name, with the given measures."""
+    claims = requests.select(CLAIM).dropna()
+    pairs = with_texts(claims.distinct(), templates, CLAIM, sample_from=claims).dropna()
+    return pairs.withColumn("measures", measured(*TEXTS, *measures)).select(*CLAIM, "measures.*")
+
+
+def with_truth(claims: DataFrame, templates: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add whether each distinct claim is ``genuine``; null if either print has no label."""
+    fingers = look_up(templates, {"image_id": labels}, split_by="template_id")
+    fingers = stage(fingers.select("template_id", "finger_id"))
+    both = {key: fingers.toDF(key, name) for key, name in zip(CLAIM, ("shown", "claimed"))}
+    genuine = (F.col("shown") == F.col("claimed")).alias("genuine")
+    return look_up(claims, both, "left").select(*claims.columns, genuine)
 
 
 def decide(requests: DataFrame, templates: DataFrame, accept_score: int) -> DataFrame:
     """Each distinct request with its ``score`` and ``decision``: accept, reject or unknown."""
-    scored = score_listed(requests.distinct(), templates, CLAIM, hot_keys(requests, *CLAIM))
+    scored = score_listed(requests.distinct(), templates, CLAIM, sample_from=requests)
     decision = (
         F.when(F.isnull("score"), "unknown")
         .when(F.col("score") >= accept_score, "accept")

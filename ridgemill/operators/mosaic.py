@@ -9,8 +9,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from ridgemill.functions import minutiae
 from ridgemill.kernels.arrays import component_roots, list_per_owner
 from ridgemill.kernels.edges import nearby_pairs, within
-from ridgemill.operators.balance import salted_join
-from ridgemill.operators.matching import placement
+from ridgemill.operators.balance import look_up
+from ridgemill.operators.matching import PLACEMENT, measured
 from ridgemill.operators.templates import best_per_finger
 
 # Different fingers practically never link this many edges, so a wrong label is kept out.
@@ -29,12 +29,12 @@ def align_to_anchors(prints: DataFrame) -> DataFrame:
     anchors = best_per_finger(prints).select(
         "finger_id", F.col("template_id").alias("anchor_id"), F.col("xyt").alias("anchor_xyt")
     )
-    placed = salted_join(prints, anchors, "finger_id", split_by="template_id").select(
+    placed = look_up(prints, {"finger_id": anchors}, split_by="template_id").select(
         "finger_id",
         "template_id",
         "anchor_id",
         "xyt",
-        placement("xyt", "anchor_xyt").alias("placement"),
+        measured("xyt", "anchor_xyt", PLACEMENT).alias("placement"),
     )
     fits = (F.col("template_id") == F.col("anchor_id")) | (F.col("placement.linked") >= MIN_LINKED)
     return placed.select("*", "placement.*", fits.alias("fits")).drop("placement")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridgemill.functions.cells import cell_to_int
 from ridgemill.functions.text import strict_text
-from ridgemill.operators.balance import hot_keys, salted_join
+from ridgemill.operators.balance import look_up
 
 # The stored score from which two prints are taken to show the same finger.
 MATCH_SCORE = 40
@@ -26,11 +26,15 @@ def best_per_pair(scores: DataFrame) -> DataFrame:
     return scores.where(is_comparison()).groupBy(IMAGE_PAIR).agg(F.max("score").alias("score"))
 
 
-def best_per_link(scores: DataFrame) -> DataFrame:
-    """Like ``best_per_pair``, but regardless of direction; the smaller id is the probe."""
+def undirected(scores: DataFrame) -> DataFrame:
+    """The comparisons, turned so that the smaller id is the probe."""
     ordered = {"probe_id": F.least(*IMAGE_PAIR), "gallery_id": F.greatest(*IMAGE_PAIR)}
-    links = scores.where(is_comparison()).withColumns(ordered)
-    return links.groupBy(IMAGE_PAIR).agg(F.max("score").alias("score"))
+    return scores.where(is_comparison()).withColumns(ordered)
+
+
+def best_per_link(scores: DataFrame) -> DataFrame:
+    """Like ``best_per_pair``, but regardless of direction."""
+    return undirected(scores).groupBy(IMAGE_PAIR).agg(F.max("score").alias("score"))
 
 
 def from_both_ends(pairs: DataFrame, *fields: str) -> DataFrame:
@@ -47,8 +51,14 @@ def from_both_ends(pairs: DataFrame, *fields: str) -> DataFrame:
     return pairs.select("*", F.inline(ends))
 
 
-def hot_images(scores: DataFrame) -> dict:
-    return hot_keys(scores.where(is_comparison()), *IMAGE_PAIR)
+def _with_labels(rows: DataFrame, labels: DataFrame, **skew) -> DataFrame:
+    labels = labels.select("image_id", "finger_id", "subject_id")
+    both = {
+        f"{side}_id": labels.toDF(f"{side}_id", f"{side}_finger", f"{side}_subject")
+        for side in ("probe", "gallery")
+    }
+    genuine = F.col("probe_finger") == F.col("gallery_finger")
+    return look_up(rows, both, **skew).withColumn("genuine", genuine)
 
 
 def labelled_pairs(scores: DataFrame, labels: DataFrame) -> DataFrame:
@@ -56,12 +66,16 @@ def labelled_pairs(scores: DataFrame, labels: DataFrame) -> DataFrame:
 
     A pair is ``genuine`` if both show the same finger, and an impostor pair otherwise.
     """
-    pairs, hot = best_per_pair(scores), hot_images(scores)
-    labels = labels.select("image_id", "finger_id", "subject_id")
-    for side, other in (("probe", "gallery"), ("gallery", "probe")):
-        named = labels.toDF(f"{side}_id", f"{side}_finger", f"{side}_subject")
-        pairs = salted_join(pairs, named, f"{side}_id", split_by=f"{other}_id", hot=hot)
-    return pairs.withColumn("genuine", F.col("probe_finger") == F.col("gallery_finger"))
+    return _with_labels(best_per_pair(scores), labels, sample_from=scores.where(is_comparison()))
+
+
+def labelled_comparisons(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Like ``labelled_pairs``, but with a pair's repeats, which spares a shuffle of all scores."""
+    return _with_labels(scores.where(is_comparison()), labels, split_by="score_id")
+
+
+def genuine_pairs(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    return best_per_pair(labelled_comparisons(scores, labels).where("genuine"))
 
 
 def decode_cells(cells: DataFrame) -> DataFrame:

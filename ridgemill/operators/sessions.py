@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgemill.operators.balance import salted_join
+from ridgemill.operators.balance import look_up
 
 KEY = "claimed_template_id"
 ATTEMPT_COLUMNS = ["request_id", KEY, "probe_template_id", "requested_at"]
@@ -31,7 +31,7 @@ def sessions_of(attempts: DataFrame, gap_seconds: int) -> DataFrame:
         .select("slot", F.max("opens_at").over(in_time).alias("first_at"))
     )
     return (
-        salted_join(slotted, slots, "slot", split_by="request_id")
+        look_up(slotted, {"slot": slots}, split_by="request_id")
         .groupBy(KEY, "first_at")
         .agg(
             F.max("requested_at").alias("last_at"),
@@ -52,7 +52,7 @@ def around(new: DataFrame, attempts: DataFrame, sessions: DataFrame, gap_seconds
         (F.col("last_at") + gap > F.col("since")) & (F.col("first_at") - gap < F.col("until"))
     )
     spans = spanned(reach.union(touched.select(KEY, "first_at", "last_at")), "since", "until")
-    nearby = salted_join(attempts, spans, KEY, split_by="request_id")
+    nearby = look_up(attempts, {KEY: spans}, split_by="request_id")
     return nearby.where("requested_at BETWEEN since AND until").select(attempts.columns)
 
 

@@ -1,12 +1,13 @@
 """Finding similar templates through the star index instead of comparing all pairs.
 
 Candidates come from an equi-join on stars and are then measured exactly, so every pair returned
-qualifies and only a few may be missed. Templates that the index can't vouch for, very sparse or
-very noisy ones, are not left out: they are compared exhaustively, tile by tile.
+qualifies and only a few may be missed. The rare templates that the index can't vouch for, nearly
+starless or very noisy ones, are not left out: they are compared exhaustively, tile by tile.
 """
 
 from fractions import Fraction
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from ridgemill.kernels import scoring
 from ridgemill.kernels.arrays import list_per_owner
 from ridgemill.kernels.edges import Edges, distinct_features, per_template
 from ridgemill.kernels.stars import StarIndex
-from ridgemill.operators.balance import join_crowded, salted_join
+from ridgemill.operators.balance import join_crowded, look_up
 from ridgemill.operators.matching import PAIR, match, score_listed
-from ridgemill.operators.tiling import Comparer, Keep, Sides, compare_all, split_sides
+from ridgemill.operators.tiling import Comparer, Keep, Sides, compare_all
 from ridgemill.sources.workspace import stage, stage_measured
 
 # Scores forgive some jitter, so their index is coarser than the features that sets consist of.
@@ -28,9 +29,12 @@ FEATURE_INDEX = StarIndex(length_step=6, angle_step=12, keys=160)
 
 SET_SIMILARITY = Comparer("features", "similarity double", scoring.set_similarities_across)
 
+_LANES_PER_DOUBLING = 2
+_SERIALS = {"probe_serial": "a", "gallery_serial": "b"}
+
 
 def indexed(templates: DataFrame, index: StarIndex) -> DataFrame:
-    """Add each template's number of ``edges``, its ``features`` and its ``stars``."""
+    """Add each template's number of ``edges``, ``features`` and ``stars``, or flag it unindexed."""
 
     def describe(edges: Edges) -> pa.Array:
         owner, features, _ = distinct_features(edges)
@@ -45,12 +49,45 @@ def indexed(templates: DataFrame, index: StarIndex) -> DataFrame:
     def index_batch(texts: pa.Array) -> pa.Array:
         return per_template(texts, describe)
 
-    found = index_batch.asNondeterministic()("xyt")
-    return templates.withColumn("_found", found).select(*templates.columns, "_found.*")
+    described = templates.withColumn("_found", index_batch.asNondeterministic()("xyt"))
+    unindexed = (F.size("_found.stars") == 0).alias("unindexed")
+    return described.select(*templates.columns, "_found.*", unindexed)
+
+
+class Families(NamedTuple):
+    """Templates of equal content. Only the head of a family is searched, for all its copies.
+
+    ``templates`` have a ``serial``, a short stand-in for their key, and ``copies`` gives the
+    serial of the ``head`` for those that aren't one.
+    """
+
+    templates: DataFrame
+    copies: DataFrame
+    counts: dict
+
+    @staticmethod
+    def of(templates: DataFrame, content: Column, **counts: Column) -> "Families":
+        numbered = {"serial": F.monotonically_increasing_id(), "digest": F.md5(content)}
+        templates, counts = stage_measured(templates.withColumns(numbered), **counts)
+        digests = templates.select(*numbered)
+        heads = digests.groupBy("digest").agg(F.min("serial").alias("head"))
+        members = look_up(digests, {"digest": heads}, split_by="serial")
+        return Families(templates, stage(members.where("serial != head").drop("digest")), counts)
+
+    def heads(self) -> DataFrame:
+        return self.templates.join(self.copies, "serial", "anti")
+
+    def between_members(self, pairs: DataFrame, *columns: str) -> DataFrame:
+        """Repeat pairs of heads ``a``, ``b`` for their members, as structs ``one`` and ``other``."""
+        members = self.templates.join(self.copies, "serial", "left").select(
+            F.coalesce("head", "serial"), F.struct(*columns)
+        )
+        halves = join_crowded(members.toDF("a", "one"), stage(pairs), "a", split_by="one")
+        return join_crowded(halves, members.toDF("b", "other"), "b", split_by="one")
 
 
 def _sharing_a_star(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of the two sides' ``serial`` numbers, once per star that they share."""
+    """Pairs ``a``, ``b`` of the two sides' serials, once per star that they share."""
     first, second = (
         side.select(F.col("serial").alias(name), F.explode("stars").alias("star"))
         for side, name in ((left, "a"), (right, "b"))
@@ -58,11 +95,6 @@ def _sharing_a_star(left: DataFrame, right: DataFrame) -> DataFrame:
     return join_crowded(first, second, "star", split_by="a").select("a", "b")
 
 
-def _numbered(templates: DataFrame) -> DataFrame:
-    """Add ``serial``, a short stand-in for the key. It is stable only once the rows are staged."""
-    return templates.withColumn("serial", F.monotonically_increasing_id())
-
-
 def strong_matches(
     templates: DataFrame, min_share: Fraction, min_edges: int, max_edges: int
 ) -> DataFrame:
@@ -71,91 +103,80 @@ def strong_matches(
     ``templates`` has the columns template_id, xyt, is_probe and is_gallery.
     """
     usable = indexed(templates, SCORE_INDEX).where(F.col("edges").between(min_edges, max_edges))
-    sides = split_sides(_numbered(usable.drop("features")))
-    measured = [*PAIR, "probe_edges", "gallery_edges", "score"]
+    families = Families.of(
+        usable.drop("features"),
+        F.struct("is_probe", "is_gallery", "xyt").cast("string"),
+        **{flag: F.count_if(flag) for flag in ("is_probe", "is_gallery", "unindexed")},
+    )
+    heads, counts = families.heads(), families.counts
+    sides = Sides.flagged_in(heads, counts["is_probe"], counts["is_gallery"])
 
-    texts = sides.either("serial", "xyt")
     candidates = stage(_sharing_a_star(sides.probes, sides.gallery).distinct())
-    found = score_listed(candidates, texts.toDF("template_id", "xyt"), ["a", "b"])
-    for side, serial, role in ((sides.probes, "a", "probe"), (sides.gallery, "b", "gallery")):
-        known = side.select("serial", "template_id", "edges")
-        found = found.join(known.toDF(serial, f"{role}_template_id", f"{role}_edges"), serial)
-
-    sides = sides.select("template_id", "edges", "xyt", (F.size("stars") == 0).alias("unindexed"))
-    keep = Keep(min_score=float(min_share * min_edges))
-    parts = [found, *(match(part, keep=keep) for part in sides.involving("unindexed"))]
-    needed = F.greatest("probe_edges", "gallery_edges").cast("bigint") * min_share.numerator
+    parts = [score_listed(candidates, families.templates.select("serial", "xyt"), ["a", "b"])]
+    lowest_strong = float(min_share * min_edges)
+    if counts["unindexed"]:
+        parts += [
+            match(rest, keep=Keep(min_score=lowest_strong)).withColumnsRenamed(_SERIALS)
+            for rest in sides.select("serial", "xyt", "unindexed").involving("unindexed")
+        ]
+    scored = reduce(DataFrame.unionByName, parts).where(F.col("score") >= lowest_strong)
+    needed = F.greatest("one.edges", "other.edges").cast("bigint") * min_share.numerator
     return (
-        reduce(DataFrame.union, (part.select(measured) for part in parts))
+        families.between_members(scored, "template_id", "edges")
         .where(F.col("score").cast("bigint") * min_share.denominator >= needed)
-        .select(*PAIR, "score")
+        .select("one.template_id", "other.template_id", "score")
+        .toDF(*PAIR, "score")
     )
 
 
-def _similar_by_stars(sets: DataFrame) -> DataFrame:
-    pairs = stage(_sharing_a_star(sets, sets).where("a < b").distinct())
-    for serial, other in ("ab", "ba"):
-        features = sets.select("serial", "features").toDF(serial, f"features_{serial}")
-        pairs = salted_join(pairs, features, serial, split_by=other)
+def _similar_by_stars(families: Families) -> DataFrame:
+    heads, sets = families.heads(), families.templates.select("serial", "features")
+    candidates = stage(_sharing_a_star(heads, heads).where("a < b").distinct())
+    pairs = look_up(candidates, {end: sets.toDF(end, f"features_{end}") for end in "ab"})
     shared = F.size(F.array_intersect("features_a", "features_b"))
     either = F.size("features_a") + F.size("features_b") - shared
     return pairs.select("a", "b", (shared / either).alias("similarity"))
 
 
-def _similar_to_unindexed(sides: Sides, threshold: float) -> DataFrame:
-    """Compare the probes with every set whose size leaves room for ``threshold``."""
+def _similar_to_unindexed(families: Families, threshold: float) -> DataFrame:
+    """Compare the unindexed sets with every set whose size leaves room for ``threshold``."""
 
-    def octave(size: Column) -> Column:
-        return F.floor(F.log2(size))
+    def lane(size: Column) -> Column:
+        return F.floor(F.log2(size) * _LANES_PER_DOUBLING)
 
-    size = F.size("features")
-    reachable = F.sequence(octave(size * threshold), octave(size / threshold + 1))
+    heads, size = families.heads(), F.size("features")
+    reachable = F.sequence(lane(size * threshold), lane(size / threshold + 1))
     laned = Sides(
-        sides.probes.select("serial", "features", F.explode(reachable).alias("lane")),
-        sides.gallery.select("serial", "unindexed", "features", octave(size).alias("lane")),
-        sides.probe_count,
-        sides.gallery_count,
+        heads.where("unindexed").select("serial", "features", F.explode(reachable).alias("lane")),
+        heads.select("serial", "unindexed", "features", lane(size).alias("lane")),
+        families.counts["unindexed"],
+        families.counts["usable"],
     )
     return (
         compare_all(laned, SET_SIMILARITY, Keep(min_score=threshold), "lane")
-        .where("NOT gallery_unindexed OR probe_serial < gallery_serial")
-        .selectExpr("probe_serial AS a", "gallery_serial AS b", "similarity")
+        .withColumnsRenamed(_SERIALS)
+        .where("NOT gallery_unindexed OR a < b")
+        .select("a", "b", "similarity")
     )
 
 
 def similar_templates(templates: DataFrame, threshold: float, min_features: int) -> DataFrame:
-    """Pairs of templates whose feature sets have a Jaccard similarity of ``threshold`` or more.
-
-    Templates with equal sets form a family that is searched once, however many copies it has.
-    """
-    usable = indexed(templates, FEATURE_INDEX).where(F.size("features") >= max(1, min_features))
-    usable = usable.drop("xyt", "edges").withColumns(
-        {"unindexed": F.size("stars") == 0, "digest": F.md5(F.col("features").cast("string"))}
+    """Pairs of templates whose feature sets have a Jaccard similarity of ``threshold`` or more."""
+    families = Families.of(
+        indexed(templates, FEATURE_INDEX)
+        .where(F.size("features") >= max(1, min_features))
+        .drop("xyt", "edges"),
+        F.col("features").cast("string"),
+        unindexed=F.count_if("unindexed"),
+        usable=F.count("*"),
     )
-    described, counts = stage_measured(
-        _numbered(usable), unindexed=F.count_if("unindexed"), templates=F.count("*")
-    )
-    digests = described.select("serial", "digest")
-    families = digests.groupBy("digest").agg(F.min("serial").alias("family"))
-    copies = stage(
-        salted_join(digests, families, "digest", split_by="serial")
-        .where("serial != family")
-        .drop("digest")
-    )
-    sets = described.join(copies, "serial", "anti")
-    rest = Sides(sets.where("unindexed"), sets, counts["unindexed"], counts["templates"])
-    similar = stage(
-        _similar_by_stars(sets)
+    similar = (
+        _similar_by_stars(families)
         .where(F.col("similarity") >= threshold)
-        .union(_similar_to_unindexed(rest, threshold))
-        .union(copies.select("family").distinct().select("family", "family", F.lit(1.0)))
-    )
-
-    members = described.join(copies, "serial", "left").select(
-        F.coalesce("family", "serial"), F.struct("template_id", "image_id")
+        .union(_similar_to_unindexed(families, threshold))
+        .union(families.copies.select("head").distinct().select("head", "head", F.lit(1.0)))
     )
-    halves = join_crowded(members.toDF("a", "one"), similar, "a", split_by="one")
-    pairs = join_crowded(halves, members.toDF("b", "other"), "b", split_by="one")
+    pairs = families.between_members(similar, "template_id", "image_id")
     return pairs.where("a != b OR one.template_id < other.template_id").select(
         F.least("one.template_id", "other.template_id").alias("template_a"),
         F.greatest("one.template_id", "other.template_id").alias("template_b"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridgemill.functions import block_maps
 from ridgemill.functions.metadata import PATTERN_CLASSES, UNKNOWN, known_code
 from ridgemill.functions.minutiae import count_reliable, distinct_minutiae, quality_of
-from ridgemill.operators.balance import salted_join, spread
+from ridgemill.operators.balance import look_up, spread
 from ridgemill.operators.ranking import first_per_group
 
 
@@ -20,7 +20,7 @@ def with_pattern_class(templates: DataFrame, images: DataFrame) -> DataFrame:
     classes = images.select(
         "image_id", known_code("pattern_class", PATTERN_CLASSES).alias("pattern_class")
     )
-    joined = salted_join(templates, classes, "image_id", split_by="template_id", how="left")
+    joined = look_up(templates, {"image_id": classes}, "left", split_by="template_id")
     return joined.select(*templates.columns, "pattern_class").fillna({"pattern_class": UNKNOWN})
 
 

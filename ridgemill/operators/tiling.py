@@ -22,6 +22,7 @@ from ridgemill.kernels.arrays import run_starts
 from ridgemill.operators.balance import shuffle_tasks
 from ridgemill.sources.workspace import stage_measured
 
+_FLAGS = ("is_probe", "is_gallery")
 _MIN_PAIRS_PER_TASK = 4096
 _TILES_PER_TASK = 64
 _MAX_TASKS = 100_000
@@ -30,13 +31,19 @@ _COPIES_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class Sides:
-    """The two sides of a match. The counts size the tiles; upper bounds will do."""
+    """The two sides of a match, keyed by their first column. The counts may be upper bounds."""
 
     probes: DataFrame
     gallery: DataFrame
     probe_count: int
     gallery_count: int
 
+    @staticmethod
+    def flagged_in(rows: DataFrame, probe_count: int, gallery_count: int) -> "Sides":
+        """The sides that the columns ``is_probe`` and ``is_gallery`` pick from one table."""
+        probes, gallery = (rows.where(flag).drop(*_FLAGS) for flag in _FLAGS)
+        return Sides(probes, gallery, probe_count, gallery_count)
+
     def each(self, step: Callable[[DataFrame], DataFrame]) -> "Sides":
         return replace(self, probes=step(self.probes), gallery=step(self.gallery))
 
@@ -64,10 +71,7 @@ def split_sides(rows: DataFrame) -> Sides:
         probes=F.count_if("is_probe"),
         gallery=F.count_if("is_gallery"),
     )
-    sides = Sides(
-        chosen.where("is_probe"), chosen.where("is_gallery"), counts["probes"], counts["gallery"]
-    )
-    return sides.each(lambda side: side.drop("is_probe", "is_gallery"))
+    return Sides.flagged_in(chosen, counts["probes"], counts["gallery"])
 
 
 @dataclass(frozen=True)
@@ -140,20 +144,20 @@ class Grid:
         tasks = min(_MAX_TASKS, wave * math.ceil(rows * cols / (wave * _TILES_PER_TASK)))
         return Grid(rows, max(cols, math.ceil(tasks / rows)), tasks)
 
-    def place(self, sides: Sides, key: str) -> tuple[DataFrame, DataFrame]:
+    def place(self, sides: Sides) -> tuple[DataFrame, DataFrame]:
         """Both sides with a column ``_tile``; any probe and gallery row share exactly one."""
         rows, cols = self.probe_blocks, self.gallery_blocks
         return (
-            _in_tiles(sides.probes, sides.probe_count, key, (rows, cols), (cols, 1)),
-            _in_tiles(sides.gallery, sides.gallery_count, key, (cols, 1), (rows, cols)),
+            _in_tiles(sides.probes, sides.probe_count, (rows, cols), (cols, 1)),
+            _in_tiles(sides.gallery, sides.gallery_count, (cols, 1), (rows, cols)),
         )
 
 
 def _in_tiles(
-    side: DataFrame, count: int, key: str, own: tuple[int, int], other: tuple[int, int]
+    side: DataFrame, count: int, own: tuple[int, int], other: tuple[int, int]
 ) -> DataFrame:
     """Copy each row once per block of the other side. Axes are given as (blocks, tile stride)."""
-    (blocks, stride), (copies, copy_stride) = own, other
+    key, (blocks, stride), (copies, copy_stride) = side.columns[0], own, other
     if copies > 1 and count * copies > _COPIES_PER_TASK:
         side = side.repartition(min(_MAX_TASKS, math.ceil(count * copies / _COPIES_PER_TASK)), key)
     first = F.pmod(F.xxhash64(key), F.lit(blocks)) * stride
@@ -166,8 +170,8 @@ def compare_all(
 ) -> DataFrame:
     """Compare each probe with each gallery row, or with those that share its ``lane`` value.
 
-    The first column of both sides is their key. The result has each side's columns, apart from
-    the compared one and the lane, prefixed with ``probe_`` and ``gallery_``, then the comparer's.
+    The result has each side's columns, apart from the compared one and the lane, prefixed with
+    ``probe_`` and ``gallery_``, and then the comparer's.
     """
 
     def carried(side: DataFrame) -> list[str]:
@@ -203,6 +207,6 @@ def compare_all(
         side.select(*(F.col(name).alias(name) for name in side.columns), task)
         .repartitionById(grid.tasks, "_task")
         .groupBy("_task", "_tile", *([lane] if lane else []))
-        for side in grid.place(sides, sides.probes.columns[0])
+        for side in grid.place(sides)
     )
     return probes.cogroup(gallery).applyInArrow(compare_tile, schema)

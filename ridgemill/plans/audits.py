@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgemill.operators.balance import salted_join
+from ridgemill.operators.balance import look_up
 from ridgemill.operators.ranking import top_rows
 from ridgemill.sources.inputs import read_table
 from ridgemill.sources.workspace import stage
@@ -102,6 +102,6 @@ def duplicate_scans(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min(stored)["picture_key"].alias("first_image_id"))
         .where(F.col("copies") > 1)
     )
-    return salted_join(digests, repeated, "content", split_by="picture_key").select(
+    return look_up(digests, {"content": repeated}, split_by="picture_key").select(
         "origin", "picture_key", "png_md5", "copies", "first_image_id"
     )

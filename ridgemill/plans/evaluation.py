@@ -10,36 +10,41 @@ from pyspark.sql import functions as F
 
 from ridgemill.functions.metadata import GENDERS, PATTERN_CLASSES, UNKNOWN, code_or_unknown
 from ridgemill.functions.minutiae import count_reliable, distinct_minutiae
-from ridgemill.operators.balance import salted_join
+from ridgemill.operators import matching, scores
+from ridgemill.operators.balance import look_up
 from ridgemill.operators.ranking import running_totals, sweep, top_per_group
-from ridgemill.operators.scores import MATCH_SCORE, from_both_ends, labelled_pairs
+from ridgemill.operators.scores import MATCH_SCORE, from_both_ends
 from ridgemill.operators.templates import for_parsing, latest_per_image
 from ridgemill.sources.inputs import read_table
 from ridgemill.sources.workspace import stage, stage_measured
 
 FALSE_MATCH_ODDS = (100, 1000, 10_000)
+_KINDS = ("genuine", "impostor")
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("score_history", "finger_labels")]
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = read_table(spark, data_dir, "score_history")
-    return labelled_pairs(history, read_table(spark, data_dir, "finger_labels"))
+    return scores.labelled_pairs(*_inputs(spark, data_dir))
 
 
 def _genuine() -> Column:
     return F.col("genuine")
 
 
-def _histogram(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(F.col("score").alias("threshold")).agg(
+def _histogram(pairs: DataFrame, *group: str) -> DataFrame:
+    return pairs.groupBy(*group, F.col("score").alias("threshold")).agg(
         F.count_if(_genuine()).alias("genuine_at"), F.count_if(~_genuine()).alias("impostor_at")
     )
 
 
-def _with_errors(histogram: DataFrame) -> DataFrame:
+def _with_errors(histogram: DataFrame, *group: str) -> DataFrame:
     """Add the counts and rates of both errors at each threshold."""
     # The upper half of a score's 32 bits is its band, so both levels are bounded by 65,536.
     band = F.shiftright("threshold", 16)
-    totals = running_totals(histogram, ["genuine_at", "impostor_at"], ["threshold"], band)
+    totals = running_totals(histogram, ["genuine_at", "impostor_at"], ["threshold"], band, group)
     return totals.selectExpr(
         *histogram.columns,
         "genuine_at_total AS genuine_pairs",
@@ -56,6 +61,12 @@ def _error_rates() -> dict[str, Column]:
     }
 
 
+def _rate_gap() -> Column:
+    """How far the two error rates are apart, as a whole number over their common denominator."""
+    genuine, impostors = (F.col(f"{kind}_pairs").cast("decimal(18)") for kind in _KINDS)
+    return F.abs(F.col("false_matches") * genuine - F.col("false_non_matches") * impostors)
+
+
 def error_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure both error rates at every threshold, alongside the two score histograms."""
     histogram = stage(_histogram(_pairs(spark, data_dir)))
@@ -72,14 +83,10 @@ def operating_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     rejecting = spark.range(above_all, above_all + 1).select("id", F.lit(0), F.lit(0))
     candidates = _with_errors(histogram.union(rejecting))
 
-    false_matches, false_non_matches, genuine, impostors = (
-        F.col(name).cast("decimal(18, 0)")
-        for name in ("false_matches", "false_non_matches", "genuine_pairs", "impostor_pairs")
-    )
     gaps = {
-        f"fmr_{odds}": F.when(false_matches * odds <= impostors, 0) for odds in FALSE_MATCH_ODDS
-    }
-    gaps["equal_error"] = F.abs(false_matches * genuine - false_non_matches * impostors)
+        f"fmr_{odds}": F.when(F.col("false_matches") * odds <= F.col("impostor_pairs"), 0)
+        for odds in FALSE_MATCH_ODDS
+    } | {"equal_error": _rate_gap()}
     goals = F.map_from_arrays(F.lit(list(gaps)), F.array(*gaps.values()))
     chosen = F.min_by(F.struct("threshold", *_error_rates()), F.struct("gap", "threshold"))
     return (
@@ -92,6 +99,36 @@ def operating_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the built-in scorers on the labelled pairs among the verification requests.
+
+    For the plain edge count, its part that agrees on a rotation, and the linked score, it gives
+    the area under the ROC curve and the threshold at which the two error rates are closest.
+    """
+    templates = read_table(spark, data_dir, "templates")
+    requests = read_table(spark, data_dir, "verify_requests")
+    claims = matching.measure_claims(requests, templates, matching.ROTATION, matching.PLACEMENT)
+    scored = (
+        matching.with_truth(stage(claims), templates, read_table(spark, data_dir, "finger_labels"))
+        .dropna(subset="genuine")
+        .withColumnRenamed("score", "edge_count")
+        .unpivot("genuine", ["edge_count", "consistent", "linked"], "scorer", "score")
+    )
+    curves = _with_errors(stage(_histogram(scored, "scorer")), "scorer")
+    beaten = F.expr("(impostor_pairs - false_matches + impostor_at / 2) / impostor_pairs")
+    balanced = F.min_by(F.struct("threshold", *_error_rates()), F.struct(_rate_gap(), "threshold"))
+    sizes = ["scorer", "genuine_pairs", "impostor_pairs"]
+    return (
+        curves.where("genuine_pairs > 0 AND impostor_pairs > 0")
+        .groupBy(sizes)
+        .agg(
+            F.sum(beaten * F.col("genuine_at") / F.col("genuine_pairs")).alias("area_under_roc"),
+            balanced.alias("balanced"),
+        )
+        .select(*sizes, "area_under_roc", "balanced.*")
+    )
+
+
 def rank_accuracy_curve(spark: SparkSession, data_dir: str, max_rank: int = 20) -> DataFrame:
     """Measure how often a search has the right finger among its first k candidates.
 
@@ -227,7 +264,8 @@ def false_match_hubs(
 
 def label_conflicts(spark: SparkSession, data_dir: str, conflict_score: int = 60) -> DataFrame:
     """List likely mislabels: images that match another finger over twice as well as their own."""
-    telling = _pairs(spark, data_dir).where(_genuine() | (F.col("score") >= conflict_score))
+    comparisons = scores.labelled_comparisons(*_inputs(spark, data_dir))
+    telling = comparisons.where(_genuine() | (F.col("score") >= conflict_score))
     best_first = F.struct(-F.col("score").cast("bigint"), "other_id", "other_finger", "score")
     return (
         from_both_ends(telling, "id", "finger")
@@ -296,11 +334,9 @@ def quality_reject_curve(
         read_table(spark, data_dir, "templates"), "image_id", "extracted_at", "xyt"
     ).withColumn("grade", count_reliable(distinct_minutiae(F.col("xyt"))))
     grades = stage(latest_per_image(graded).select("image_id", "grade"))
-    pairs = stage(_pairs(spark, data_dir).where(_genuine()))
-    for side, other in (("probe", "gallery"), ("gallery", "probe")):
-        named = grades.toDF(f"{side}_id", f"{side}_grade")
-        pairs = salted_join(pairs, named, f"{side}_id", split_by=f"{other}_id", how="left")
-    pairs = pairs.fillna(0).withColumn("grade", F.least("probe_grade", "gallery_grade"))
+    both = {f"{side}_id": grades.toDF(f"{side}_id", side) for side in ("probe", "gallery")}
+    pairs = look_up(stage(scores.genuine_pairs(*_inputs(spark, data_dir))), both, "left")
+    pairs = pairs.fillna(0).withColumn("grade", F.least("probe", "gallery"))
 
     def outcome(min_grade: int) -> dict[str, Column]:
         kept = F.col("grade") >= min_grade

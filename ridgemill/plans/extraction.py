@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridgemill.functions.keys import template_key
 from ridgemill.operators import extraction
-from ridgemill.operators.balance import salted_join, spread
+from ridgemill.operators.balance import look_up, spread
 from ridgemill.operators.extraction import Extractor, extract
 from ridgemill.sources.inputs import read_table
 from ridgemill.sources.workspace import Workspace, stage
@@ -97,7 +97,7 @@ def extract_missing_templates(
         "xyt",
         F.greatest(F.localtimestamp(), "loaded_at").alias("extracted_at"),
     )
-    kept = salted_join(templates, fresh.select("image_id"), "image_id", "template_id", "anti")
+    kept = look_up(templates, {"image_id": fresh.select("image_id")}, "anti", "template_id")
     table.replace(kept.select(*templates.columns).unionByName(fresh, allowMissingColumns=True))
     return attempts.select("image_id", "reason", "ok", "minutiae", "xyt")
 

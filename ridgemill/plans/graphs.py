@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.operators import graph, scores
-from ridgemill.operators.balance import salted_join
-from ridgemill.operators.scores import MATCH_SCORE
+from ridgemill.operators.balance import look_up
+from ridgemill.operators.scores import IMAGE_PAIR, MATCH_SCORE
 from ridgemill.sources.inputs import read_table
 
 
@@ -15,11 +15,9 @@ def _matches(spark: SparkSession, data_dir: str, match_score: int) -> DataFrame:
 
 def _links(matches: DataFrame, images: DataFrame) -> DataFrame:
     """The distinct pairs ``a`` < ``b`` of stored images that match in either direction."""
-    links = scores.best_per_link(matches).drop("score").toDF("a", "b")
-    hot = scores.hot_images(matches)
-    for end, other in ("ab", "ba"):
-        links = salted_join(links, images.toDF(end), end, split_by=other, hot=hot)
-    return links
+    links, stored = scores.best_per_link(matches), {end: images.toDF(end) for end in IMAGE_PAIR}
+    between_stored = look_up(links, stored, sample_from=scores.undirected(matches))
+    return between_stored.select(IMAGE_PAIR).toDF("a", "b")
 
 
 def identity_clusters(
@@ -32,7 +30,7 @@ def identity_clusters(
     images = read_table(spark, data_dir, "images").select("image_id")
     members = graph.connected_components(_links(_matches(spark, data_dir, match_score), images))
     clusters = members.groupBy("root").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    clustered = salted_join(members, clusters, "root", split_by="node")
+    clustered = look_up(members, {"root": clusters}, split_by="node")
     return images.join(clustered.withColumnRenamed("node", "image_id"), "image_id", "left").select(
         "image_id",
         F.coalesce("first", "image_id").alias("cluster_id"),

@@ -4,7 +4,7 @@ import logging
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.functions.keys import exact_fraction, ticket
@@ -35,13 +35,12 @@ def write_groups(
     workspace: Workspace, templates: DataFrame, fractions: Mapping[str, float], key: str
 ) -> DataFrame:
     """Replace the group table by a draw whose tickets are made from ``key``; return its rows."""
-    table = workspace.table("group_members")
-    table.replace(sampling.as_members(sampling.draw(templates, key, fractions)))
-    members = table.read()
-    if log.isEnabledFor(logging.INFO):
-        sizes = dict.fromkeys(fractions, 0) | dict(members.groupBy("group_name").count().collect())
-        log.info("drew groups of %s from %d templates", sizes, templates.count())
-    return members
+    table, offered, sizes = workspace.table("group_members"), Observation(), Observation()
+    drawn = sampling.draw(templates.observe(offered, F.count("*").alias("rows")), key, fractions)
+    counts = (F.count_if(F.col("group_name") == name).alias(name) for name in fractions)
+    table.replace(sampling.as_members(drawn.observe(sizes, *counts)))
+    log.info("drew groups of %s from %d templates", sizes.get, offered.get["rows"])
+    return table.read()
 
 
 def draw_groups(
@@ -137,7 +136,7 @@ def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     members = stage(members.distinct())
     sizes, groups = stage_counted(members.groupBy("group_name").count())
     sides = Sides(sizes, sizes, groups, groups)
-    first, second = Grid.fitting(sides).place(sides, "group_name")
+    first, second = Grid.fitting(sides).place(sides)
     in_order = F.col("group_a") < F.col("group_b")
     pairs = first.toDF("group_a", "size_a", "tile").join(
         second.toDF("group_b", "size_b", "tile"), "tile"

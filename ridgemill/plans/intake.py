@@ -10,7 +10,7 @@ from ridgemill.functions import metadata
 from ridgemill.functions.manifests import SIDECAR_ENDING, stem_of
 from ridgemill.functions.metadata import SIDECAR_FIELDS
 from ridgemill.operators import archives, ingest
-from ridgemill.operators.balance import salted_join, shuffle_tasks, spread
+from ridgemill.operators.balance import look_up, shuffle_tasks, spread
 from ridgemill.sources import folders
 from ridgemill.sources.folders import Location
 from ridgemill.sources.inputs import read_table
@@ -155,7 +155,7 @@ def manifest_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("digest") == F.col("actual_md5"), "ok")
         .otherwise("mismatch")
     )
-    return salted_join(entries, digests, "file_path", split_by="line", how="left").select(
+    return look_up(entries, {"file_path": digests}, "left", split_by="line").select(
         "manifest_path", "line_no", "file_path", status.alias("status"), "actual_md5"
     )
 

@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 
 from ridgemill.functions.keys import is_held_out
 from ridgemill.functions.metadata import PATTERN_CLASSES, UNKNOWN
-from ridgemill.functions.minutiae import distinct_minutiae
 from ridgemill.operators import flow_bins, matching
-from ridgemill.operators.balance import salted_join
+from ridgemill.operators.balance import look_up
 from ridgemill.operators.matching import CLAIM
-from ridgemill.operators.scores import labelled_pairs
+from ridgemill.operators.scores import genuine_pairs, labelled_pairs
 from ridgemill.operators.templates import (
     for_parsing,
     quality_summary,
@@ -147,30 +146,23 @@ def learn_pair_verifier(
 ) -> DataFrame:
     """Learn a one-to-one verifier from the labelled pairs among the verification requests.
 
-    The model is a logistic regression on the linked score, the plain edge score, and the numbers
-    of minutiae, which tell how high either score could have been.
+    The model is a logistic regression on the edge score, the part of it that agrees on a rotation,
+    and the numbers of edges, which tell how high either could have been.
     """
     templates = read_table(spark, data_dir, "templates")
-    pairs = matching.claimed_pairs(read_table(spark, data_dir, "verify_requests"), templates)
-    texts = F.col("probe_xyt"), F.col("other_xyt")
-    sizes = F.sort_array(F.array(*(F.size(distinct_minutiae(text)) for text in texts)))
-    evidence = F.array(matching.placement(*texts)["linked"], matching.edge_score(*texts))
-    rows = stage(pairs.select(*CLAIM, F.concat(evidence, sizes).alias("evidence")))
-
+    requests = read_table(spark, data_dir, "verify_requests")
+    claims = matching.measure_claims(requests, templates, matching.ROTATION, matching.EDGE_COUNTS)
+    terms = [F.log1p(name) for name in ("score", "consistent", "fewer_edges", "more_edges")]
     labels = read_table(spark, data_dir, "finger_labels")
-    fingers = salted_join(templates, labels, "image_id", split_by="template_id")
-    for key, other in (CLAIM, CLAIM[::-1]):
-        named = fingers.select("template_id", "finger_id").toDF(key, f"{key}_finger")
-        rows = salted_join(rows, named, key, split_by=other, how="left")
-    rows = rows.select(
+    rows = matching.with_truth(stage(claims), templates, labels).select(
         *CLAIM,
-        (F.col(f"{CLAIM[0]}_finger") == F.col(f"{CLAIM[1]}_finger")).alias("genuine"),
+        "genuine",
         is_held_out("claimed_template_id").alias("held_out"),
-        array_to_vector(F.transform("evidence", lambda count: F.log1p(count))).alias("features"),
+        array_to_vector(F.array(*terms)).alias("features"),
     )
 
     def train() -> Model:
-        examples = _training_set(rows, F.col("genuine"), width=4, labels=2)
+        examples = _training_set(rows, F.col("genuine"), len(terms), labels=2)
         return LogisticRegression(weightCol="weight", regParam=0.003, tol=1e-4).fit(examples)
 
     model = _saved_model(spark, "verifier", LogisticRegressionModel, train, out_dir, model_dir)
@@ -187,14 +179,13 @@ def learn_template_quality(
     """
     history = read_table(spark, data_dir, "score_history")
     achieved = (
-        labelled_pairs(history, read_table(spark, data_dir, "finger_labels"))
-        .where("genuine")
+        genuine_pairs(history, read_table(spark, data_dir, "finger_labels"))
         .groupBy(F.col("probe_id").alias("image_id"))
         .agg(F.avg("score").alias("mean_genuine_score"))
     )
     summary = quality_summary(read_table(spark, data_dir, "templates"), "image_id")
     figures = summary.columns[2:]
-    rows = stage(salted_join(summary, achieved, "image_id", split_by="template_id", how="left"))
+    rows = stage(look_up(summary, {"image_id": achieved}, "left", split_by="template_id"))
     terms = [term for name in figures for term in (F.col(name), F.sqrt(name))]
     rows = rows.fillna(0, figures).select(
         "template_id",

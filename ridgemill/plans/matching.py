@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.functions.keys import is_drawn
@@ -12,29 +12,35 @@ from ridgemill.functions.metadata import PATTERN_CLASSES, UNKNOWN
 from ridgemill.kernels.overlay import OverlayScorer
 from ridgemill.operators import edge_tables, matching
 from ridgemill.operators.balance import spread
-from ridgemill.operators.matching import PAIR, group_roles, group_sides, match
+from ridgemill.operators.matching import PAIR, SCORE_COLUMNS, group_roles, in_groups, match
 from ridgemill.operators.templates import with_pattern_class
 from ridgemill.operators.tiling import Comparer, Keep, Sides, compare_all, split_sides
 from ridgemill.plans.groups import GALLERY, PROBE
 from ridgemill.sources.inputs import read_table
 from ridgemill.sources.tables import Table
-from ridgemill.sources.workspace import Workspace, stage, stage_measured
+from ridgemill.sources.workspace import Workspace, stage, stage_counted, stage_measured
 
 log = logging.getLogger(__name__)
 
-SCORE_COLUMNS = [*PAIR, "probe_id", "gallery_id", "score"]
 
+def point_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "templates").select("template_id", "image_id", "xyt")
 
-def point_lists(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    return read_table(spark, data_dir, "templates").select("template_id", "image_id", "xyt", *more)
+
+def stored_sides(spark: SparkSession, data_dir: str, probe_name: str, gallery_name: str) -> Sides:
+    """The point lists of two stored groups; an unknown name gives an empty side."""
+    members = read_table(spark, data_dir, "group_members")
+    return split_sides(in_groups(members, point_lists(spark, data_dir), probe_name, gallery_name))
 
 
-def stored_sides(
-    spark: SparkSession, data_dir: str, probe_name: str, gallery_name: str, *more: str
-) -> Sides:
-    """The two stored groups' point lists, with any ``more`` columns of their templates."""
+def grouped_for_parsing(
+    spark: SparkSession, data_dir: str, probe_name: str, gallery_name: str, *columns: str
+) -> DataFrame:
+    """The given columns of two groups' templates, with their roles, spread over all cores."""
+    templates = read_table(spark, data_dir, "templates").select("template_id", *columns)
     members = read_table(spark, data_dir, "group_members")
-    return group_sides(members, point_lists(spark, data_dir, *more), probe_name, gallery_name)
+    chosen = in_groups(members, templates, probe_name, gallery_name)
+    return spread(chosen, "template_id", at_most=templates)
 
 
 def write_scores(
@@ -95,21 +101,18 @@ def match_edge_tables(
     Scores equal those of ``match_probe_gallery``. ``turn_agreement`` is the length of the mean
     turn between compatible edges: near 1 if one rotation explains them, lower for chance.
     """
-    members = read_table(spark, data_dir, "group_members")
-    roles = group_roles(members, probe_name, gallery_name).drop("probe_since", "gallery_since")
-    roles, sizes = stage_measured(
-        roles, probes=F.count_if("is_probe"), gallery=F.count_if("is_gallery")
-    )
-    texts = spread(point_lists(spark, data_dir).drop("image_id"), "template_id")
-    edges, found = stage_measured(
-        edge_tables.edge_rows(texts.join(roles, "template_id")), probe_edges=F.count_if("is_probe")
-    )
-    sides = Sides(
-        edges.where("is_probe"), edges.where("is_gallery"), sizes["probes"], sizes["gallery"]
+    texts, sizes = stage_measured(
+        grouped_for_parsing(spark, data_dir, probe_name, gallery_name, "xyt"),
+        probes=F.count_if("is_probe"),
+        gallery=F.count_if("is_gallery"),
     )
+    sides = Sides.flagged_in(texts, sizes["probes"], sizes["gallery"])
+    probe_edges, edge_count = stage_counted(edge_tables.edge_rows(sides.probes))
+    gallery_edges = edge_tables.edge_rows(edge_tables.by_template(sides.gallery))
+    sides = replace(sides, probes=probe_edges, gallery=gallery_edges)
     turn = F.radians(F.col("gallery_direction") - F.col("probe_direction"))
     return (
-        edge_tables.compatible_edges(sides, found["probe_edges"])
+        edge_tables.compatible_edges(sides, edge_count)
         .groupBy(PAIR)
         .agg(
             F.count("*").cast("int").alias("score"),
@@ -123,9 +126,7 @@ def match_within_class(
 ) -> DataFrame:
     """Score only the pairs whose pattern classes are equal, or where either is unknown."""
     members = read_table(spark, data_dir, "group_members")
-    chosen = point_lists(spark, data_dir).join(
-        group_roles(members, probe_name, gallery_name), "template_id"
-    )
+    chosen = in_groups(members, point_lists(spark, data_dir), probe_name, gallery_name)
     sides = split_sides(with_pattern_class(chosen, read_table(spark, data_dir, "images")))
     sides = sides.select("template_id", "xyt", F.col("pattern_class").alias("class"))
     searched = F.when(F.col("class") == UNKNOWN, F.lit([*PATTERN_CLASSES, UNKNOWN])).otherwise(
@@ -182,39 +183,29 @@ def match_new_members(
     """Bring a score table up to date, scoring only the pairs that involve a new member.
 
     If ``out_dir`` has no score table, it first gets the one for the groups as they were before
-    ``since``. Returns the pairs with a member added from then on, and which side that is.
+    ``since``. Returns the rows added for members that joined from then on, and which side is new.
     """
-    members = read_table(spark, data_dir, "group_members")
-    sides = split_sides(
-        point_lists(spark, data_dir).join(
-            group_roles(members, probe_name, gallery_name), "template_id"
-        )
-    )
+    roles = group_roles(read_table(spark, data_dir, "group_members"), probe_name, gallery_name)
+    sides = split_sides(point_lists(spark, data_dir).join(roles, "template_id"))
 
-    def is_new(added_at: str) -> Column:
-        return F.col(added_at) >= F.lit(since).cast("timestamp_ntz")
+    def dated(side: DataFrame, joined_at: str) -> DataFrame:
+        is_new = F.col(joined_at) >= F.lit(since).cast("timestamp_ntz")
+        return side.select("template_id", "image_id", "xyt", is_new.alias("is_new"))
 
+    probes, gallery = dated(sides.probes, "probe_since"), dated(sides.gallery, "gallery_since")
+    sides = replace(sides, probes=probes, gallery=gallery)
     table = Workspace(spark, out_dir).table("scores")
-    compared = ["template_id", "image_id", "xyt"]
     if not table.exists():
-        earlier = replace(
-            sides,
-            probes=sides.probes.where(~is_new("probe_since")),
-            gallery=sides.gallery.where(~is_new("gallery_since")),
-        )
-        table.replace(match(earlier.select(*compared)))
-    log.info("added %d pairs", append_missing_scores(table, sides.select(*compared)))
+        table.replace(match(sides.each(lambda side: side.where("NOT is_new"))))
+    log.info("added %d pairs", append_missing_scores(table, sides))
 
     cause = (
-        F.when(is_new("probe_since") & is_new("gallery_since"), "both")
-        .when(is_new("probe_since"), "new_probe")
-        .when(is_new("gallery_since"), "new_gallery")
+        F.when(~F.col("gallery_is_new"), "new_probe")
+        .when(~F.col("probe_is_new"), "new_gallery")
+        .otherwise("both")
     )
-    scores = table.read()
-    for side, role in ((sides.probes, "probe"), (sides.gallery, "gallery")):
-        key = f"{role}_template_id"
-        scores = scores.join(side.select(F.col("template_id").alias(key), f"{role}_since"), key)
-    return scores.select(*PAIR, cause.alias("cause"), "score").dropna(subset="cause")
+    added = table.read().where("probe_is_new OR gallery_is_new")
+    return added.select(*PAIR, cause.alias("cause"), "score")
 
 
 def match_dense_vectors(

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgemill.operators import scores
-from ridgemill.operators.balance import salted_join
+from ridgemill.operators.balance import look_up
 from ridgemill.operators.ranking import top_per_group
 from ridgemill.operators.scores import IMAGE_PAIR, MATCH_SCORE
 from ridgemill.sources.inputs import read_table
+from ridgemill.sources.workspace import stage
 
 PER_MILLES = (500, 900, 990, 999)
 # Quantiles are off by at most one rank in this many.
@@ -41,21 +42,21 @@ def normalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Some prints score high against everything; z-scores make them comparable with the rest. A
     z-score is null where all the scores it is taken among are equal.
     """
-    history = _history(spark, data_dir)
-    pairs, hot = scores.best_per_pair(history), scores.hot_images(history)
-    varies = F.min("score") < F.max("score")
-    # In whole numbers, a score that equals the mean comes out as exactly 0.
-    z_score = (F.col("score") * F.col("pairs") - F.col("total")) / F.col("pairs") / F.col("spread")
-    standardised = pairs
-    for side, other in (("probe", "gallery"), ("gallery", "probe")):
-        moments = pairs.groupBy(f"{side}_id").agg(
-            F.count("*").alias("pairs"),
-            F.sum("score").alias("total"),
-            F.when(varies, F.stddev_pop("score")).alias("spread"),
-        )
-        joined = salted_join(standardised, moments, f"{side}_id", f"{other}_id", hot=hot)
-        standardised = joined.select(*standardised.columns, z_score.alias(f"{side}_z"))
-    return standardised
+    pairs, sides = stage(scores.best_per_pair(_history(spark, data_dir))), ("probe", "gallery")
+    moments = F.struct(
+        F.count("*").alias("pairs"),
+        F.sum("score").alias("total"),
+        F.when(F.min("score") < F.max("score"), F.stddev_pop("score")).alias("spread"),
+    )
+
+    def z_score(side: str) -> Column:
+        among = F.col(side)
+        # In whole numbers, a score that equals the mean comes out as exactly 0.
+        excess = (F.col("score") * among["pairs"] - among["total"]) / among["pairs"]
+        return (excess / among["spread"]).alias(f"{side}_z")
+
+    both = {f"{side}_id": pairs.groupBy(f"{side}_id").agg(moments.alias(side)) for side in sides}
+    return look_up(pairs, both).select(*pairs.columns, *map(z_score, sides))
 
 
 def mutual_best_matches(

@@ -5,15 +5,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgemill.functions.block_maps import map_values
 from ridgemill.functions.keys import exact_fraction
-from ridgemill.operators import edge_tables, matching, similarity
-from ridgemill.operators.balance import spread
-from ridgemill.operators.matching import CLAIM, PAIR, group_roles, match, score_listed
+from ridgemill.operators import edge_tables, flow_bins, matching, similarity
+from ridgemill.operators.balance import look_up, spread
+from ridgemill.operators.matching import CLAIM, PAIR, match, score_listed
 from ridgemill.operators.ranking import top_per_group
-from ridgemill.operators.templates import for_parsing, with_directions
+from ridgemill.operators.templates import with_directions
 from ridgemill.operators.tiling import Keep, Sides, split_sides
 from ridgemill.plans.groups import GALLERY, PROBE
-from ridgemill.plans.matching import point_lists, stored_sides
+from ridgemill.plans.matching import grouped_for_parsing, point_lists, stored_sides
 from ridgemill.sources.inputs import read_table
 from ridgemill.sources.workspace import stage, stage_measured
 
@@ -38,9 +39,7 @@ def align_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     within 5 degrees of the winner, and tells mates from strangers better than ``score`` does.
     """
     requests = read_table(spark, data_dir, "verify_requests")
-    pairs = matching.claimed_pairs(requests, point_lists(spark, data_dir))
-    estimate = matching.rotation_estimate("probe_xyt", "other_xyt")
-    return pairs.withColumn("estimate", estimate).select(*CLAIM, "estimate.*")
+    return matching.measure_claims(requests, point_lists(spark, data_dir), matching.ROTATION)
 
 
 def identify_probes(
@@ -50,28 +49,44 @@ def identify_probes(
     gallery_name: str = GALLERY,
     top: int = 5,
 ) -> DataFrame:
-    """List each probe's best gallery images, its own image aside.
-
-    An image scores as its best template does. Each tile hands on only its own best images, so the
-    full score table is neither written nor shuffled.
-    """
-    sides = stored_sides(spark, data_dir, probe_name, gallery_name)
-    per_image = (
-        match(sides, keep=Keep(differing="image_id", best=top, best_of="image_id"))
-        .groupBy("probe_template_id", "gallery_id")
-        .agg(F.max("score").alias("score"))
-    )
-    ranked = top_per_group(per_image, ["probe_template_id"], [F.desc("score"), "gallery_id"], top)
-    return ranked.select("probe_template_id", "place", "gallery_id", "score")
+    """List each probe's best gallery images, its own image aside, from a full search."""
+    return matching.best_images(stored_sides(spark, data_dir, probe_name, gallery_name), top)
 
 
-def _grouped_templates(
-    spark: SparkSession, data_dir: str, probe_name: str, gallery_name: str, *columns: str
+def identify_in_bins(
+    spark: SparkSession,
+    data_dir: str,
+    probe_name: str = PROBE,
+    gallery_name: str = GALLERY,
+    top: int = 5,
+    bins: int = 16,
+    visited: int = 6,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """The templates of two groups with their roles, spread for parsing."""
-    roles = group_roles(read_table(spark, data_dir, "group_members"), probe_name, gallery_name)
-    templates = for_parsing(read_table(spark, data_dir, "templates"), *columns)
-    return templates.join(roles.select("template_id", "is_probe", "is_gallery"), "template_id")
+    """List each probe's best gallery images, searching only the bins of ridge flow nearest to it.
+
+    Bins are learnt from the gallery, unless ``model_dir`` holds those of ``learn_gallery_bins``.
+    A template without a valid direction map can't be ruled out, and meets the whole other side.
+    """
+    chosen = grouped_for_parsing(spark, data_dir, probe_name, gallery_name, "image_id", "dm", "xyt")
+    sides = split_sides(chosen.withColumn("directions", map_values("dm")).drop("dm"))
+    if model_dir:
+        centres = flow_bins.centres_from(read_table(spark, model_dir, "bin_centres"))
+    else:
+        _, centres = flow_bins.fit(sides.gallery.dropna(subset="directions"), bins)
+
+    def routed(side: DataFrame, count: int, without_map: list[int], always: list[int]) -> DataFrame:
+        nearest = F.coalesce(flow_bins.nearest("directions", centres, count), F.lit(without_map))
+        lanes = F.concat(nearest, F.lit(always))
+        return side.withColumn("lane", F.explode(lanes)).drop("directions")
+
+    every_bin, unbinned = list(range(len(centres))), [-1]
+    sides = replace(
+        sides,
+        probes=routed(sides.probes, visited, without_map=every_bin, always=unbinned),
+        gallery=routed(sides.gallery, 1, without_map=unbinned, always=[]),
+    )
+    return matching.best_images(sides, top, "lane")
 
 
 def cascade_identify(
@@ -85,7 +100,7 @@ def cascade_identify(
 
     Templates without a valid direction map take no part, nor do pairs from one image.
     """
-    chosen = _grouped_templates(spark, data_dir, probe_name, gallery_name, "image_id", "dm", "xyt")
+    chosen = grouped_for_parsing(spark, data_dir, probe_name, gallery_name, "image_id", "dm", "xyt")
     sides = split_sides(with_directions(chosen))
     distances = match(
         sides.select("template_id", "image_id", "directions"),
@@ -114,31 +129,36 @@ def match_blocked(
     ``common_holders`` templates and more than ``common_share`` of the gallery hold it. The pairs
     that remain get their full score, the same as in ``match_probe_gallery``.
     """
-    chosen = _grouped_templates(spark, data_dir, probe_name, gallery_name, "xyt")
+    chosen = grouped_for_parsing(spark, data_dir, probe_name, gallery_name, "xyt")
+    numbered = chosen.withColumn("serial", F.monotonically_increasing_id())
     described, counts = stage_measured(
-        edge_tables.with_features(chosen).drop("edge_counts"),
+        edge_tables.with_features(numbered).drop("edge_counts"),
         probes=F.count_if("is_probe"),
         gallery=F.count_if("is_gallery"),
         probe_features=F.sum(F.when(F.col("is_probe"), F.size("features"))),
     )
-    sides = Sides(
-        described.where("is_probe"),
-        described.where("is_gallery"),
-        counts["probes"],
-        counts["gallery"],
-    ).select("template_id", F.explode("features").alias("feature"))
+    sides = Sides.flagged_in(described, counts["probes"], counts["gallery"])
+    sides = sides.select("serial", "features")
+    sides = replace(sides, gallery=edge_tables.by_template(sides.gallery))
+    sides = sides.select("serial", F.explode("features").alias("feature"))
 
     most_holders = max(common_holders, int(exact_fraction(common_share) * sides.gallery_count))
     # There are only 11,700 features, so the common ones can be broadcast.
     common = sides.gallery.groupBy("feature").count().where(F.col("count") > most_holders)
     sides = replace(sides, probes=sides.probes.join(F.broadcast(common), "feature", "anti"))
-    candidates = (
+    named = described.select("serial", "template_id", "xyt")
+    both = {
+        f"{side}_serial": named.toDF(*(f"{side}_{column}" for column in named.columns))
+        for side in ("probe", "gallery")
+    }
+    candidates = stage(
         edge_tables.join_on_feature(sides, counts["probe_features"] or 0)
-        .groupBy(PAIR)
+        .groupBy(*both)
         .agg(F.count("*").cast("int").alias("shared_features"))
         .where(F.col("shared_features") >= min_shared)
     )
-    return score_listed(stage(candidates), described, PAIR)
+    score = matching.measured("probe_xyt", "gallery_xyt", matching.SCORE)["score"].alias("score")
+    return look_up(spread(candidates, *both), both).select(*PAIR, "shared_features", score)
 
 
 def identify_approximate(
@@ -156,7 +176,7 @@ def identify_approximate(
     the range of edge counts match by chance and take no part. Scores are exact and self pairs are
     always found; of the other strong pairs a few per cent may be missed.
     """
-    chosen = _grouped_templates(spark, data_dir, probe_name, gallery_name, "xyt")
+    chosen = grouped_for_parsing(spark, data_dir, probe_name, gallery_name, "xyt")
     return similarity.strong_matches(chosen, exact_fraction(min_share), min_edges, max_edges)
 
 

@@ -1,6 +1,6 @@
 """Parsing, cleaning, indexing and describing stored templates."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgemill.functions import block_maps, minutiae
@@ -15,7 +15,7 @@ from ridgemill.operators.templates import (
     with_pattern_class,
 )
 from ridgemill.sources.inputs import read_table
-from ridgemill.sources.workspace import Workspace, stage, stage_measured
+from ridgemill.sources.workspace import Workspace, stage
 
 # A line of min_text, "x,y:E" for a ridge end or "x,y:B" for a fork.
 _TYPED_MINUTIA = r"(?md)^[ \t\r]*([0-9]{1,4},[0-9]{1,4}:[EB])[ \t\r]*$"
@@ -94,12 +94,13 @@ def edge_feature_index(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     A feature's weight is its inverse document frequency: the rarer it is, the more it says.
     """
-    described, counts = stage_measured(
-        edge_tables.with_features(_texts(spark, data_dir, "xyt")).drop("xyt"),
-        templates=F.count_if(F.size("features") > 0),
+    indexed = Observation()
+    postings = (
+        edge_tables.with_features(_texts(spark, data_dir, "xyt"))
+        .observe(indexed, F.count_if(F.size("features") > 0).alias("templates"))
+        .select("template_id", F.inline(F.arrays_zip("features", "edge_counts")))
+        .toDF("template_id", "feature", "edges")
     )
-    postings = described.select("template_id", F.inline(F.arrays_zip("features", "edge_counts")))
-    postings = postings.toDF("template_id", "feature", "edges")
     # Sorted files let a lookup skip the pages of other features, at the cost of no shuffle.
     index = Workspace(spark, out_dir).save("edge_index", postings.sortWithinPartitions("feature"))
     return (
@@ -109,7 +110,7 @@ def edge_feature_index(spark: SparkSession, data_dir: str, out_dir: str | None =
             *edge_tables.feature_parts(F.col("feature")),
             "edges",
             "holders",
-            F.log(counts["templates"] / F.col("holders")).alias("weight"),
+            F.log(indexed.get["templates"] / F.col("holders")).alias("weight"),
         )
     )
 

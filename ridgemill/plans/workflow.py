@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.operators.extraction import POINT_LIST
-from ridgemill.operators.matching import PAIR, group_sides
+from ridgemill.operators.matching import in_groups
 from ridgemill.operators.ranking import top_rows
-from ridgemill.operators.tiling import Keep
+from ridgemill.operators.tiling import Keep, split_sides
 from ridgemill.plans.extraction import write_templates
 from ridgemill.plans.groups import GALLERY, GALLERY_FRACTION, PROBE, PROBE_FRACTION, write_groups
 from ridgemill.plans.intake import write_images
-from ridgemill.plans.matching import SCORE_COLUMNS, point_lists, write_scores
+from ridgemill.plans.matching import point_lists, write_scores
+from ridgemill.plans.reports import report_matches
 from ridgemill.sources.inputs import read_table
 from ridgemill.sources.workspace import Workspace
 
@@ -47,7 +48,7 @@ class Analysis:
                 continue
             steps[stage]()
             before_marking(stage)
-            self.finished.add(stage)
+            self.finished.mark(stage)
             yield stage, "ran"
 
     def _load(self) -> None:
@@ -67,7 +68,8 @@ class Analysis:
         templates = self.output("extract").select(
             "template_id", "image_id", F.col("png_path").alias("path"), "xyt"
         )
-        write_scores(self._workspace, group_sides(self.output("draw"), templates, PROBE, GALLERY))
+        chosen = in_groups(self.output("draw"), templates, PROBE, GALLERY)
+        write_scores(self._workspace, split_sides(chosen))
 
 
 def run_all_stages(
@@ -151,6 +153,6 @@ def draw_match_report(
     workspace, templates = Workspace(spark, out_dir), point_lists(spark, data_dir)
     fractions = {PROBE: probe_fraction, GALLERY: gallery_fraction}
     members = write_groups(workspace, templates.drop("xyt"), fractions, "template_id")
-    sides = group_sides(members, templates, PROBE, GALLERY)
-    scores = write_scores(workspace, sides, keep=Keep(differing="image_id"))
-    return top_rows(scores.select(SCORE_COLUMNS), [F.desc("score"), *PAIR], top)
+    sides = split_sides(in_groups(members, templates, PROBE, GALLERY))
+    write_scores(workspace, sides, keep=Keep(differing="image_id"))
+    return report_matches(spark, workspace.folder, top)

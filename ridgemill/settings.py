@@ -20,8 +20,9 @@ TILE_GALLERY = Setting("spark.ridgemill.tile.gallery", 1024)
 # The most rows that a counted side of a join may have and still be broadcast.
 BROADCAST_ROWS = Setting("spark.ridgemill.broadcast.rows", 500_000)
 
-# Inputs up to this size can't overload a task, so they aren't searched for hot keys.
-SKEW_FREE_BYTES = Setting("spark.ridgemill.skew.freeBytes", 8 << 20)
+# A join with a side up to this size isn't searched for hot keys: so few rows can't overload a
+# task, and so small a lookup is broadcast. Keep it below spark.sql.autoBroadcastJoinThreshold.
+SMALL_BYTES = Setting("spark.ridgemill.skew.smallBytes", 8 << 20)
 
 # Graph jobs stop their distributed passes at this many open links and finish them in one task.
 GRAPH_TAIL_LINKS = Setting("spark.ridgemill.graph.tailLinks", 200_000)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.functions.text import lenient_text
+from ridgemill.sources.storage import Folder
 
 LIST_ENDING = ".lst"
 
@@ -21,10 +22,7 @@ class Location(NamedTuple):
 
     @staticmethod
     def of(spark: SparkSession, path: str) -> "Location":
-        """Resolve a path as Spark does, against the default file system and working folder."""
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        uri = given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toUri()
-        return Location(uri.getScheme(), uri.getAuthority() or "", uri.getPath())
+        return Location(*Folder(spark, path).address())
 
     def open(self) -> tuple[fs.FileSystem, str]:
         """The file system, and what precedes absolute paths on it (a bucket's name, or nothing)."""

@@ -2,16 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgemill.sources.schemas import SCHEMAS
+from ridgemill.sources.schemas import PARTITIONING, SCHEMAS
+from ridgemill.sources.storage import Folder
 from ridgemill.sources.tables import Table
 
 
+def table_names(spark: SparkSession, data_dir: str) -> set[str]:
+    return {
+        name.removesuffix(".parquet")
+        for name in Folder(spark, data_dir).names()
+        if name.endswith(".parquet") or Table(spark, f"{data_dir}/{name}").exists()
+    }
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that an earlier job wrote to ``data_dir``, or else ``<name>.parquet`` there."""
-    written = Table(spark, f"{data_dir}/{name}", SCHEMAS[name])
+    written = Table(spark, f"{data_dir}/{name}", SCHEMAS.get(name), PARTITIONING.get(name, ()))
     if written.exists():
         return written.read()
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_stream(

@@ -17,6 +17,9 @@ SCHEMAS = {
             image: struct<image_id: string, gender: string, pattern_class: string, history: string>
         >,
         added_at timestamp_ntz""",
+    "scores": """
+        probe_template_id string, gallery_template_id string, probe_id string, gallery_id string,
+        score int""",
     "image_puts": """
         put_id bigint, image_id string, put_at timestamp_ntz,
         cells array<struct<qualifier: string, cell_value: binary>>""",

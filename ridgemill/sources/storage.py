@@ -1,22 +1,32 @@
-"""Marker files on whatever file system Spark itself writes to."""
+"""Folder listings and marker files on whatever file system Spark itself writes to."""
 
 from pyspark.sql import SparkSession
 
 
-class Markers:
-    """A folder of empty files, each of which records that something is complete."""
+class Folder:
+    """The names in a folder. An empty file there serves to mark something as done."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._folder = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
-        if not self._files.exists(self._folder):
+        if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._folder))
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # Joined in the JVM, even a long listing takes a single call to fetch.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def __contains__(self, name: str) -> bool:
-        return self._files.exists(self._folder.suffix(f"/{name}"))
+        return self._files.exists(self._path.suffix(f"/{name}"))
 
-    def add(self, name: str) -> None:
-        self._files.createNewFile(self._folder.suffix(f"/{name}"))
+    def mark(self, name: str) -> None:
+        self._files.createNewFile(self._path.suffix(f"/{name}"))
+
+    def address(self) -> tuple[str, str, str]:
+        """Scheme, authority and absolute path, resolved against the defaults as Spark does."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()

@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ridgemill.sources.storage import Markers
+from ridgemill.sources.storage import Folder
 
 
 class Write(NamedTuple):
@@ -42,7 +42,7 @@ class Table:
         self.path = path
         self._schema = schema
         self._partition_by = list(partition_by)
-        self._markers = Markers(spark, f"{path}/_complete")
+        self._markers = Folder(spark, f"{path}/_complete")
 
     def exists(self) -> bool:
         return bool(self.live_paths())
@@ -94,12 +94,10 @@ class Table:
         number = max((int(write.number) for write in self._writes()), default=0) + 1
         write = Write(f"{number:09d}", kind, uuid4().hex[:8], tag or "untagged")
         fill(self._folder(write))
-        self._markers.add(write.name)
+        self._markers.mark(write.name)
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> int:
         if tag and self.has(tag):
-            # A stream's state advances only if its replayed batch is computed again.
-            rows.write.format("noop").mode("append").save()
             return 0
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))

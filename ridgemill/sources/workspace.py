@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.sources.schemas import PARTITIONING, SCHEMAS
-from ridgemill.sources.storage import Markers
+from ridgemill.sources.storage import Folder
 from ridgemill.sources.tables import Table
 
 
@@ -61,12 +61,13 @@ class Workspace:
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
-            layout = (SCHEMAS[name], PARTITIONING[name]) if name in PARTITIONING else ()
-            self._tables[name] = Table(self.spark, self.path(name), *layout)
+            partition_by = PARTITIONING.get(name, ())
+            schema = SCHEMAS[name] if partition_by else None
+            self._tables[name] = Table(self.spark, self.path(name), schema, partition_by)
         return self._tables[name]
 
-    def markers(self, name: str) -> Markers:
-        return Markers(self.spark, self.path(name))
+    def markers(self, name: str) -> Folder:
+        return Folder(self.spark, self.path(name))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table and return its rows as stored."""

@@ -1,9 +1,12 @@
 """Every job whose result plain SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from ridgemill import settings
-from ridgemill.jobs import JOBS
+from ridgemill.jobs import JOBS, ON_INPUT_TABLES
 from ridgemill.plans import (
     audits_sql,
     cells_sql,
@@ -44,47 +47,65 @@ STATEMENTS = {
     for name, statement in vars(module).items()
     if name.lower() in JOBS
 }
+ALL_JOBS = [job.__name__ for topic in ON_INPUT_TABLES.values() for job in topic]
+COLLECTIONS = ["sample", "awkward", "empty"]
 
-
-def check(spark, name: str, data_dir: str) -> None:
-    found, expected = JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
-    assert found.column_names == expected.column_names
-    assert_same_rows(found, expected)
+# Settings under which even the smallest tables are tiled, sampled for hot keys and shuffled.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    settings.BROADCAST_ROWS.key: 0,
+    settings.SMALL_BYTES.key: 0,
+    settings.TILE_PROBES.key: 9,
+    settings.TILE_GALLERY.key: 4,
+}
+SPLIT_WHEN_LARGE = [
+    "match_probe_gallery",
+    "match_edge_tables",
+    "match_within_class",
+    "match_blocked",
+    "identify_probes",
+    "cascade_identify",
+    "verify_pairs",
+    "group_overlap",
+    "error_rate_curve",
+    "false_match_hubs",
+    "load_images",
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_sql(spark, name, data_dir):
-    check(spark, name, data_dir)
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """A case's result. Small jobs leave most cores idle, so the selected ones run side by side."""
+    large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        large.conf.set(key, str(value))
+    setups = {name: (spark, request.getfixturevalue(f"{name}_dir")) for name in COLLECTIONS}
+    setups["as_if_large"] = large, request.getfixturevalue("awkward_dir")
 
+    def run(name: str, tables: str):
+        return JOBS[name](*setups[tables]).toArrow()
 
-@pytest.mark.parametrize("name", [name for name in JOBS if not name.endswith("_folder")])
-def test_job_copes_with_empty_tables(spark, name, empty_dir):
-    if name in STATEMENTS:
-        check(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).count() == (12 if name == "resume_stopped_run" else 0)
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    results = {case: pool.submit(run, *case) for case in cases}
+    yield lambda *case: (results[case].result(), setups[case[1]][1])
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(
-    "name",
-    [
-        "match_probe_gallery",
-        "match_edge_tables",
-        "match_within_class",
-        "match_blocked",
-        "identify_probes",
-        "cascade_identify",
-        "verify_pairs",
-        "group_overlap",
-        "error_rate_curve",
-        "false_match_hubs",
-        "load_images",
-    ],
+    ("tables", "name"),
+    [*product(COLLECTIONS, STATEMENTS), *product(["as_if_large"], SPLIT_WHEN_LARGE)],
 )
-def test_result_is_the_same_when_everything_counts_as_large(spark, name, awkward_dir, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(settings.BROADCAST_ROWS.key, 0)
-    configure(settings.SKEW_FREE_BYTES.key, 0)
-    configure(settings.TILE_PROBES.key, 9)
-    configure(settings.TILE_GALLERY.key, 4)
-    check(spark, name, awkward_dir)
+def test_job_equals_its_sql(result_of, name, tables):
+    found, data_dir = result_of(name, tables)
+    expected = run_sql(data_dir, STATEMENTS[name])
+    assert found.column_names == expected.column_names
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in ALL_JOBS if name not in STATEMENTS])
+def test_job_without_sql_copes_with_empty_tables(result_of, name, tables):
+    found, _ = result_of(name, tables)
+    assert len(found) == (12 if name == "resume_stopped_run" else 0)

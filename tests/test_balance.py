@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgemill import settings
-from ridgemill.operators.balance import hot_keys, join_crowded, salted_join
+from ridgemill.operators.balance import hot_keys, join_crowded, look_up
 from ridgemill.operators.ranking import running_totals, top_per_group
 from ridgemill.operators.tiling import Grid, Sides
 from tests.support import assert_same_rows, plan_of
@@ -17,7 +17,7 @@ ROWS = 60_000
 def as_if_large(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure(settings.SKEW_FREE_BYTES.key, 0)
+    configure(settings.SMALL_BYTES.key, 0)
 
 
 def _facts(spark, hot: str = "7") -> DataFrame:
@@ -30,21 +30,21 @@ def _largest_share(rows: DataFrame) -> float:
 
 
 def test_only_the_hot_key_is_found(spark):
-    assert set(hot_keys(_facts(spark), "key")) == {7}
-    assert hot_keys(_facts(spark), "id") == {}
+    hot = hot_keys(_facts(spark), "id", "key")
+    assert {column: list(values) for column, values in hot.items()} == {"key": [7]}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_the_plain_join(spark, how):
     facts, lookup = _facts(spark), spark.range(4000).selectExpr("id AS key", "-id AS value")
-    assert_same_rows(salted_join(facts, lookup, "key", "id", how), facts.join(lookup, "key", how))
+    assert_same_rows(look_up(facts, {"key": lookup}, how, "id"), facts.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize("hot", ["7", "NULL"])
 def test_salted_join_spreads_the_hot_key(spark, hot):
     facts, lookup = _facts(spark, hot), spark.range(5000).toDF("key")
     assert _largest_share(facts.join(lookup, "key", "left")) > 0.35
-    assert _largest_share(salted_join(facts, lookup, "key", "id", "left")) < 0.2
+    assert _largest_share(look_up(facts, {"key": lookup}, "left", "id")) < 0.2
 
 
 def test_crowded_join_is_whole_and_even(spark):

@@ -2,12 +2,21 @@
 
 import math
 import random
+from fractions import Fraction
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from ridgemill.plans import matching, matching_sql, search, search_sql, templates
+from ridgemill.plans import (
+    evaluation,
+    learning_sql,
+    matching,
+    matching_sql,
+    search,
+    search_sql,
+    templates,
+)
 from tests import brute_force, invented
 from tests.invented import at, xyt_of
 from tests.support import (
@@ -127,6 +136,43 @@ def test_linked_score_of_a_print_with_itself_counts_its_edges(spark, awkward_dir
         assert score >= edges[0] if probe == gallery else score == 0 or all(edges)
 
 
+def test_visiting_every_bin_is_the_full_search(spark, awkward_dir):
+    found = search.identify_in_bins(spark, awkward_dir, bins=3, visited=3)
+    assert_same_rows(found, run_sql(awkward_dir, search_sql.IDENTIFY_PROBES))
+
+
+def test_visiting_the_nearest_bins_finds_most_mates(spark, large_dir):
+    labels = {row["image_id"]: row["finger_id"] for row in input_rows(large_dir, "finger_labels")}
+    shown = {t["template_id"]: labels.get(t["image_id"]) for t in input_rows(large_dir, "templates")}
+
+    def mates(job) -> set[tuple]:
+        rows = tuples(job(spark, large_dir, "audit").drop("place"))
+        return {row for row in rows if row[1] in labels and labels[row[1]] == shown[row[0]]}
+
+    full, binned = mates(search.identify_probes), mates(search.identify_in_bins)
+    assert len(full & binned) >= 0.9 * len(full) > 20
+
+
+def test_scorers_are_compared_on_the_labelled_claims(spark, data_dir):
+    truth = {row[:2]: row[2] for row in tuples(run_sql(data_dir, learning_sql.LABELLED_CLAIMS))}
+    aligned = tuples(run_sql(data_dir, search_sql.ALIGN_PAIRS))
+    found = {row[0]: row[1:] for row in tuples(evaluation.compare_scorers(spark, data_dir))}
+    for scorer, column in (("edge_count", 2), ("consistent", 4)):
+        mates, others = ([r[column] for r in aligned if truth[r[:2]] is g] for g in (True, False))
+        rates = {
+            threshold: (
+                Fraction(sum(score >= threshold for score in others), len(others)),
+                Fraction(sum(score < threshold for score in mates), len(mates)),
+            )
+            for threshold in sorted({*mates, *others})
+        }
+        balanced = min(rates, key=lambda threshold: abs(rates[threshold][0] - rates[threshold][1]))
+        area = brute_force.area_under_roc(mates, others)
+        expected = len(mates), len(others), area, balanced, *map(float, rates[balanced])
+        assert_same_rows([found[scorer]], [expected])
+    assert found["linked"][:2] == found["edge_count"][:2]
+
+
 def _assert_nearly_all(found, expected, certain, missing_share: float) -> None:
     """Only true pairs are found: all the ``certain`` ones, and all but a share of the others."""
     found, expected = ({row[:2]: row for row in tuples(rows)} for rows in (found, expected))

@@ -3,15 +3,24 @@
 import logging
 import random
 from itertools import count, islice, product
+from pathlib import Path
 
 import pytest
 
 from ridgemill import cli
 from ridgemill.jobs import JOBS
-from ridgemill.plans import workflow
+from ridgemill.plans import matching, reports, workflow
 from tests import brute_force
 from tests.invented import at, png_of, ridge_picture, sidecar
-from tests.support import assert_same_rows, files_in, input_rows, stored, write_tables
+from tests.support import (
+    assert_same_rows,
+    files_in,
+    input_rows,
+    stored,
+    tuples,
+    write_rows,
+    write_tables,
+)
 
 FRACTIONS = {"probe": 0.001, "gallery": 0.01}
 
@@ -104,6 +113,21 @@ def test_jobs_chain_through_one_folder_from_the_command_line(spark, delivery_dir
     ]
 
 
+def test_a_match_can_be_reported_queried_and_recorded(spark, awkward_dir, out_dir):
+    scores = tuples(matching.match_probe_gallery(spark, awkward_dir, out_dir))
+    best = sorted(scores, key=lambda row: (-row[4], row))[:3]
+    report = reports.report_matches(spark, out_dir, top=3)
+    assert_same_rows(report, [(place, *row) for place, row in enumerate(best, 1)])
+
+    write_rows(Path(out_dir, "score_history.parquet"), "score_history", [("s", 1, "a", "b", 9, at())])
+    for run_id in (2, 2, 3):
+        recorded = reports.record_match_run(spark, out_dir, run_id)
+    assert_same_rows(recorded.select("probe_id", "gallery_id", "score"), [r[2:] for r in scores])
+    statement = "SELECT count(*), count(DISTINCT score_id), max(run_id) FROM score_history"
+    size = 1 + 2 * len(scores)
+    assert_same_rows(reports.query_tables(spark, out_dir, statement), [(size, size, 3)])
+
+
 def test_help_lists_every_job_and_an_unknown_job_is_refused(capsys):
     parser = cli.build_parser()
     assert all(name in parser.format_help() for name in JOBS)
