@@ -24,7 +24,11 @@ def if_valid(name: str) -> Column:
         complete = (F.size(values) == MAP_BLOCKS) & ~F.exists(values, lambda v: v.isNull())
         return complete & (F.array_min(values) >= lowest) & (F.array_max(values) <= highest)
 
-    tokens = F.split(F.btrim(F.col(name), F.lit(" \t\r\n\f\v")), r"\s+")
+    # Splitting at plain blanks is much faster than splitting by a pattern.
+    text = F.col(name)
+    for space in "\n\r\t\f\v":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    tokens = F.array_remove(F.split(text, " "), "")
     return F.filter(F.array(tokens.try_cast("array<int>")), is_valid)
 
 

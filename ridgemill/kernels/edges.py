@@ -23,21 +23,22 @@ ANGLE_BINS = 360 // ANGLE_STEP
 LENGTH_CLASSES = MAX_LENGTH // LENGTH_STEP + 1
 FEATURES = LENGTH_CLASSES * ANGLE_BINS * ANGLE_BINS
 
+CANDIDATES_AT_ONCE = 1 << 17
 _ADJACENT = (-1, 0, 1)
-_CANDIDATES_AT_ONCE = 1 << 17
 _TEXT_BYTES_AT_ONCE = 1 << 18
 
 Hits = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 class Minutiae(NamedTuple):
-    """The distinct minutiae of a batch of templates, ordered by template (``owner``), x and y."""
+    """The minutiae of a batch of templates, ordered by template (``owner``)."""
 
     owner: np.ndarray
     line_no: np.ndarray
     x: np.ndarray
     y: np.ndarray
     theta: np.ndarray
+    quality: np.ndarray
 
 
 class Edges(NamedTuple):
@@ -67,7 +68,8 @@ class Edges(NamedTuple):
         return np.bincount(self.owner, minlength=self.templates)
 
 
-def read_minutiae(texts: pa.Array) -> Minutiae:
+def read_lines(texts: pa.Array) -> Minutiae:
+    """Every well-formed line, repeats included."""
     lines = pc.split_pattern(texts.fill_null(""), "\n")
     first_lines = lines.offsets.to_numpy()
     well_formed = pc.match_substring_regex(lines.values, f"^{MINUTIA_LINE}$")
@@ -76,11 +78,16 @@ def read_minutiae(texts: pa.Array) -> Minutiae:
 
     line = np.flatnonzero(well_formed.to_numpy(zero_copy_only=False))
     owner = np.searchsorted(first_lines, line, side="right") - 1
-    packed = numbers @ (1 << np.array([48, 32, 16, 0]))
-    order = np.lexsort((packed, owner))
-    kept = order[run_starts(owner[order], packed[order])]
-    x, y, theta, _ = numbers[kept].T.copy()
-    return Minutiae(owner[kept], (line - first_lines[owner] + 1)[kept], x, y, theta)
+    return Minutiae(owner, line - first_lines[owner] + 1, *numbers.T)
+
+
+def read_minutiae(texts: pa.Array) -> Minutiae:
+    """Each template's distinct minutiae, under their first lines, ordered by x and y."""
+    lines = read_lines(texts)
+    packed = np.column_stack(lines[2:]) @ (1 << np.array([48, 32, 16, 0]))
+    order = np.lexsort((packed, lines.owner))
+    kept = order[run_starts(lines.owner[order], packed[order])]
+    return Minutiae(*(field[kept] for field in lines))
 
 
 def nearby_pairs(owner: np.ndarray, x: np.ndarray, y: np.ndarray, reach: int) -> np.ndarray:
@@ -92,7 +99,7 @@ def nearby_pairs(owner: np.ndarray, x: np.ndarray, y: np.ndarray, reach: int) ->
     first = np.arange(len(along)) + 1
     partners = np.searchsorted(along, along + reach, side="right") - first
     ends = [np.empty((2, 0), dtype=np.int64)]
-    for part in bounded_slices(partners, _CANDIDATES_AT_ONCE):
+    for part in bounded_slices(partners, CANDIDATES_AT_ONCE):
         a, b = expand_ranges(first[part], partners[part])
         a += part.start
         near = np.flatnonzero((x[b] - x[a]) ** 2 + (y[b] - y[a]) ** 2 <= reach**2)
@@ -173,10 +180,10 @@ def _hits(
     if whole_templates:
         first = offsets_of(gallery.owner, gallery.templates)
         costs = np.bincount(gallery.owner, sizes, gallery.templates)
-        runs = bounded_slices(costs, _CANDIDATES_AT_ONCE)
+        runs = bounded_slices(costs, CANDIDATES_AT_ONCE)
         parts = (slice(first[run.start], first[run.stop]) for run in runs)
     else:
-        parts = bounded_slices(sizes, _CANDIDATES_AT_ONCE)
+        parts = bounded_slices(sizes, CANDIDATES_AT_ONCE)
 
     for part in parts:
         edge, slot = expand_ranges(starts[part], sizes[part])

@@ -1,63 +1,53 @@
-"""A scorer for prints that are already aligned, and the model for scorers of your own."""
+"""A strict scorer for prints that are already aligned, and a model for tile scorers of your own."""
 
-import re
-from collections import defaultdict
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from ridgemill.functions.minutiae import MINUTIA_LINE
+from ridgemill.kernels.arrays import bounded_slices, expand_ranges
+from ridgemill.kernels.edges import CANDIDATES_AT_ONCE, Minutiae, read_lines, within
 
 PIXELS = 20
 DEGREES = 20
-_REMEMBERED_TEXTS = 2048
+_LINE = rf"(?:{MINUTIA_LINE}|[ \t\r]*)"
 
-# Minutiae as (line, x, y, theta), by their cell in a grid over place and direction.
-Cells = dict[int, list[tuple[int, int, int, int]]]
 
+def _faults(texts: pa.Array, side: str) -> np.ndarray:
+    sound = pc.match_substring_regex(texts, rf"^(?:{_LINE}\n)*{_LINE}$")
+    malformed = pc.if_else(sound, None, f"the {side} has a line that is not 'x y theta quality'")
+    faults = pc.if_else(texts.is_null(), f"the {side} has no point list", malformed)
+    return faults.to_numpy(zero_copy_only=False)
 
-class OverlayScorer:
-    """Counts the probe's lines that have a gallery line nearby, pointing about the same way.
 
-    It is strict: a missing text or a malformed line raises ValueError. A task meets each text many
-    times, one probe after the other, so the current probe and the gallery are kept parsed.
-    """
+def _cells(points: Minutiae, right: int = 0, down: int = 0, turn: int = 0) -> np.ndarray:
+    """Each minutia's cell in a grid over place and direction, or the given neighbour of it."""
+    col, row = points.x.astype(np.int64) // PIXELS + right, points.y // PIXELS + down
+    return (col << 32) + (row << 16) + (points.theta + turn * DEGREES) % 360 // DEGREES
+
 
-    def __init__(self):
-        self._probes: dict[str, Cells] = {}
-        self._gallery: dict[str, Cells] = {}
-
-    def __call__(self, probe: str | None, gallery: str | None) -> int:
-        if probe not in self._probes:
-            self._probes = {probe: _by_cell(probe, steps=(-1, 0, 1))}
-        if gallery not in self._gallery:
-            if len(self._gallery) >= _REMEMBERED_TEXTS:
-                self._gallery.clear()
-            self._gallery[gallery] = _by_cell(gallery, steps=(0,))
-        reach, others = self._probes[probe], self._gallery[gallery]
-        coinciding = {
-            line
-            for cell in others.keys() & reach.keys()
-            for line, x, y, theta in reach[cell]
-            for _, other_x, other_y, other_theta in others[cell]
-            if (theta - other_theta + DEGREES) % 360 <= 2 * DEGREES
-            and (x - other_x) ** 2 + (y - other_y) ** 2 <= PIXELS**2
-        }
-        return len(coinciding)
-
-
-def _by_cell(xyt: str | None, steps: tuple[int, ...]) -> Cells:
-    """File each minutia under the cells that lie any of ``steps`` away along each axis."""
-    if xyt is None:
-        raise ValueError("the template has no point list")
-    lines = [(n, line) for n, line in enumerate(xyt.split("\n"), 1) if line.strip(" \t\r")]
-    is_minutia = re.compile(MINUTIA_LINE).fullmatch
-    for number, line in lines:
-        if not is_minutia(line):
-            raise ValueError(f"line {number} is not 'x y theta quality'")
-    cells = defaultdict(list)
-    for number, line in lines:
-        x, y, theta, _ = map(int, line.split())
-        for right, down, turn in product(steps, repeat=3):
-            sector = (theta + turn * DEGREES) % 360 // DEGREES
-            cell = hash((x // PIXELS + right, y // PIXELS + down, sector))
-            cells[cell].append((number, x, y, theta))
-    return cells
+def coinciding_across(probe_texts: pa.Array, gallery_texts: pa.Array) -> list[np.ndarray]:
+    """How many of a probe's lines have a gallery line nearby that points about the same way.
+
+    The second matrix says why a pair fails: it does if either text is missing or malformed.
+    """
+    probes, gallery = read_lines(probe_texts), read_lines(gallery_texts)
+    reach = np.concatenate([_cells(probes, *step) for step in product((-1, 0, 1), repeat=3)])
+    filed = np.argsort(reach)
+    starts, stops = (reach[filed].searchsorted(_cells(gallery), end) for end in ("left", "right"))
+
+    covered = np.zeros((len(probes.x), len(gallery_texts)), dtype=bool)
+    for part in bounded_slices(stops - starts, CANDIDATES_AT_ONCE):
+        g, slot = expand_ranges(starts[part], stops[part] - starts[part])
+        p, g = filed[slot] % len(probes.x), g + part.start
+        near = (probes.x[p] - gallery.x[g]) ** 2 + (probes.y[p] - gallery.y[g]) ** 2 <= PIXELS**2
+        near &= within(probes.theta[p] % 360, gallery.theta[g] % 360, DEGREES)
+        covered[p[near], gallery.owner[g[near]]] = True
+
+    scores = np.zeros((len(probe_texts), len(gallery_texts)), dtype=np.int64)
+    line, template = np.nonzero(covered)
+    np.add.at(scores, (probes.owner[line], template), 1)
+    own, other = _faults(probe_texts, "probe")[:, None], _faults(gallery_texts, "gallery print")
+    return [scores, np.where(own.astype(bool), own, other)]

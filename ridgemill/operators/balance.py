@@ -12,10 +12,12 @@ from ridgemill.sources.workspace import stage_counted
 
 _SPLIT_BYTES = 128 << 20
 _COSTLY_BYTES_PER_TASK = 1 << 20
+_BROADCAST_SHARE_OF_FACTS = 1 / 4
+_BROADCAST_SHARE_OF_HEAP = 1 / 32
 _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 8
 _SALTS_PER_TASK = 16
-_ROWS_PER_SALT = 200
+_ROWS_PER_BLOCK = 800
 
 # Per column, its hot values, each with the number of salts that it is split by.
 HotKeys = dict[str, dict]
@@ -84,22 +86,38 @@ def look_up(
 ) -> DataFrame:
     """Join ``facts`` to lookups, each named by the key that it has one row for, whatever the skew.
 
-    The facts of a hot key are salted by ``split_by``, a column that varies among them, and its
-    lookup row is repeated once per salt. Facts that differ in their keys need no such column.
-    ``how`` is inner, left, semi or anti. Hot keys are sought in ``sample_from``, a table that the
-    facts derive from, if that is cheaper, and not at all for a lookup that Spark will broadcast.
+    A lookup of checked size is broadcast. With any other, the facts of a hot key are salted by
+    ``split_by``, a column that varies among them, and its lookup row is repeated once per salt.
+    Facts that differ in their keys need no such column. ``how`` is inner, left, semi or anti.
+    ``sample_from`` is a table that the facts derive from, in which hot keys are cheaper to find.
     """
-    shuffled = [key for key, lookup in lookups.items() if not _is_small(lookup)]
-    hot = hot_keys(sample_from or facts, *shuffled)
-    scatter = F.xxhash64(split_by) if split_by else F.xxhash64(*lookups)
+    origin = sample_from or facts
+    large = [key for key, lookup in lookups.items() if not _is_small(lookup)]
+    broadcast = [key for key in large if _deserves_broadcast(lookups[key], origin)]
+    hot = hot_keys(origin, *(key for key in large if key not in broadcast))
+    scatter = [split_by] if split_by else list(lookups)
     for key, lookup in lookups.items():
         if key in hot:
-            facts = _join_salted(facts, lookup, key, how, scatter, _salts(facts, key, hot[key]))
+            salts = _salts(facts, key, hot[key])
+            salted = facts.withColumn("_salt", _one_of(salts, scatter))
+            repeated = lookup.withColumn("_salt", _each_of(salts))
+            facts = salted.join(repeated, [key, "_salt"], how).drop("_salt")
         else:
-            facts = facts.join(lookup, key, how)
+            facts = facts.join(F.broadcast(lookup) if key in broadcast else lookup, key, how)
     return facts
 
 
+def _deserves_broadcast(lookup: DataFrame, facts: DataFrame) -> bool:
+    """Whether a lookup is far smaller than the facts, and its rows measure within the limit."""
+    spark = lookup.sparkSession
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    limit = min(settings.BROADCAST_BYTES.of(spark), heap * _BROADCAST_SHARE_OF_HEAP)
+    if estimated_bytes(lookup) > min(limit, estimated_bytes(facts) * _BROADCAST_SHARE_OF_FACTS):
+        return False
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(lookup.columns)
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
 def _salts(facts: DataFrame, key: str, hot: dict) -> Column:
     named = {value: salts for value, salts in hot.items() if value is not None}
     salts = F.when(F.col(key).isNull(), hot.get(None, 1))
@@ -110,38 +128,43 @@ def _salts(facts: DataFrame, key: str, hot: dict) -> Column:
     return salts.otherwise(1)
 
 
-def join_crowded(left: DataFrame, right: DataFrame, key: str, split_by: str) -> DataFrame:
-    """An inner join in which a key may have many rows on both sides.
+def _one_of(salts: Column, by: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*by), salts).cast("int")
+
+
+def _each_of(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
 
-    Such a key multiplies its rows long before it is hot. So every key with some hundreds of left
-    rows is salted by ``split_by`` into blocks of bounded size, and the blocks go to all tasks.
+def join_crowded(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of distinct rows in which a key may have many on either side, or on both.
+
+    Such a key multiplies its rows long before it is hot. So both its sides are cut into blocks of
+    bounded size, and the pairs of blocks are dealt over all tasks.
     """
-    if _is_small(left):
+    if _is_small(left) and _is_small(right):
         return left.join(right, key)
-    seen = left.select(key).sample(_SAMPLE_FRACTION, seed=1).groupBy(key).count()
-    blocks = F.ceil(F.col("count") / (_SAMPLE_FRACTION * _ROWS_PER_SALT)).cast("int")
+    sides = {"_left": left, "_right": right}
+    first, second = (side.select(key, F.lit(name).alias("side")) for name, side in sides.items())
+
+    def blocks(name: str) -> Column:
+        rows = F.count_if(F.col("side") == name) / _SAMPLE_FRACTION
+        return F.ceil(rows / _ROWS_PER_BLOCK).cast("int").alias(name)
+
+    sampled = first.union(second).sample(_SAMPLE_FRACTION, seed=1)
     crowded, found = stage_counted(
-        seen.where(F.col("count") >= _MIN_SIGHTINGS).select(key, blocks.alias("_blocks"))
+        sampled.groupBy(key).agg(*map(blocks, sides)).where(F.greatest(*sides) > 1)
     )
     if not found:
         return left.join(right, key)
-    left, right = (side.join(crowded, key, "left") for side in (left, right))
-    salts, tasks = F.coalesce("_blocks", F.lit(1)), shuffle_tasks(left.sparkSession)
-    return _join_salted(left, right, key, "inner", F.xxhash64(split_by), salts, tasks)
 
+    def in_blocks(own: str, other: str) -> DataFrame:
+        return (
+            sides[own]
+            .join(crowded, key, "left")
+            .withColumn(own, _one_of(F.greatest(own, F.lit(1)), sides[own].columns))
+            .withColumn(other, _each_of(F.greatest(other, F.lit(1))))
+            .repartition(shuffle_tasks(left.sparkSession), key, *sides)
+        )
 
-def _join_salted(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str,
-    scatter: Column,
-    salts: Column,
-    tasks: int | None = None,
-) -> DataFrame:
-    on = [key, "_salt"]
-    salted = facts.withColumn("_salt", F.pmod(scatter, salts).cast("int"))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    if tasks:
-        salted, repeated = salted.repartition(tasks, *on), repeated.repartition(tasks, *on)
-    return salted.join(repeated, on, how).drop("_salt", "_blocks")
+    return in_blocks(*sides).join(in_blocks(*reversed(sides)), [key, *sides]).drop(*sides)

@@ -46,8 +46,9 @@ def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _seeds(maps: DataFrame, bins: int) -> np.ndarray:
     """Starting centres: from a fixed number of maps, those that each cut the distances most."""
-    drawn = maps.orderBy(F.xxhash64("template_id"), "template_id").select("directions")
-    candidates = drawn.limit(bins * _SEED_CANDIDATES_PER_BIN).toArrow()["directions"]
+    wanted, ticket = bins * _SEED_CANDIDATES_PER_BIN, F.xxhash64("template_id")
+    drawn = maps.where(ticket % max(1, maps.count() // (2 * wanted)) == 0)
+    candidates = drawn.orderBy(ticket, "template_id").limit(wanted).toArrow()["directions"]
     if not len(candidates):
         return np.zeros((1, WIDTH))
     vectors = _vectors(candidates.combine_chunks())

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ridgemill.kernels import linking, scoring
+from ridgemill.functions.keys import pair_key
+from ridgemill.kernels import linking, overlay, scoring
 from ridgemill.kernels.edges import Edges, build_edges, text_slices
 from ridgemill.operators.balance import look_up, spread
 from ridgemill.operators.ranking import top_per_group
@@ -23,15 +24,19 @@ ACCEPT_SCORE = 30
 PAIR = ["probe_template_id", "gallery_template_id"]
 SCORE_COLUMNS = [*PAIR, "probe_id", "gallery_id", "score"]
 CLAIM = ["probe_template_id", "claimed_template_id"]
-TEXTS = ["probe_xyt", "other_xyt"]
 
 EDGE_SCORE = Comparer("xyt", "score int", scoring.edge_scores_across)
 LINKED_SCORE = Comparer("xyt", "score int", linking.linked_scores_across)
 DOT_PRODUCT = Comparer("embedding", "score double", scoring.dot_products_across)
 FLOW_LIKENESS = Comparer("directions", "likeness int", scoring.flow_likeness_across)
 
+_SCORE_OR_FAILURE = "score int, failure_reason string"
+OVERLAY = Comparer("xyt", _SCORE_OR_FAILURE, overlay.coinciding_across)
 
-def one_by_one(scorer: Callable[[str | None, str | None], int]) -> Comparer:
+Scorer = Callable[[str | None, str | None], int]
+
+
+def one_by_one(scorer: Scorer) -> Comparer:
     """A comparer from a function of two ``xyt`` texts. A pair on which it raises fails alone."""
 
     def attempt(probe: str | None, other: str | None) -> tuple[int | None, str | None]:
@@ -45,7 +50,7 @@ def one_by_one(scorer: Callable[[str | None, str | None], int]) -> Comparer:
         outcomes = starmap(attempt, product(probes.to_pylist(), gallery.to_pylist()))
         return [np.array(column, object).reshape(len(probes), -1) for column in zip(*outcomes)]
 
-    return Comparer("xyt", "score int, failure_reason string", compare)
+    return Comparer("xyt", _SCORE_OR_FAILURE, compare)
 
 
 def group_roles(members: DataFrame, probe_name: str, gallery_name: str) -> DataFrame:
@@ -132,37 +137,24 @@ def measured(probe_xyt: Column | str, other_xyt: Column | str, *measures: Measur
     return measure_batch.asNondeterministic()(probe_xyt, other_xyt)
 
 
-def with_texts(
-    pairs: DataFrame, texts: DataFrame, ids: list[str], sample_from: DataFrame | None = None
+def measure_pairs(
+    pairs: DataFrame, texts: DataFrame, *measures: Measure, sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``probe_xyt`` and ``other_xyt`` for the two templates that the columns ``ids`` name.
+    """Add measures to distinct ``pairs``, whose first two columns name two of the ``texts``.
 
-    The first column of ``texts`` is their key. A text is null only if its template is not stored.
-    The rows of ``pairs`` must be distinct.
+    The first column of ``texts`` is their key. A pair that names any other is left out.
     """
-    texts = texts.select(texts.columns[0], F.coalesce("xyt", F.lit("")))
-    lookups = {key: texts.toDF(key, text) for key, text in zip(ids, TEXTS)}
-    dealt = spread(pairs.withColumn("_row", F.xxhash64(*pairs.columns)), "_row")
-    return look_up(dealt, lookups, "left", "_row", sample_from or pairs).drop("_row")
-
-
-def score_listed(
-    pairs: DataFrame, texts: DataFrame, ids: list[str], sample_from: DataFrame | None = None
-) -> DataFrame:
-    """Add the edge ``score`` of each listed pair; null if either template is not stored."""
-    scored = with_texts(pairs, texts, ids, sample_from).select(
-        *pairs.columns,
-        (F.isnotnull("probe_xyt") & F.isnotnull("other_xyt")).alias("stored"),
-        measured(*TEXTS, SCORE)["score"].alias("score"),
-    )
-    return scored.select(*pairs.columns, F.when(F.col("stored"), F.col("score")).alias("score"))
+    ids, texts = pairs.columns[:2], texts.select(texts.columns[0], "xyt")
+    both = {key: texts.toDF(key, f"{key}_xyt") for key in ids}
+    joined = look_up(spread(pairs, *ids), both, sample_from=sample_from or pairs)
+    found = measured(*(f"{key}_xyt" for key in ids), *measures)
+    return joined.withColumn("_found", found).select(*pairs.columns, "_found.*")
 
 
 def measure_claims(requests: DataFrame, templates: DataFrame, *measures: Measure) -> DataFrame:
     """The distinct pairs of stored templates that requests name, with the given measures."""
-    claims = requests.select(CLAIM).dropna()
-    pairs = with_texts(claims.distinct(), templates, CLAIM, sample_from=claims).dropna()
-    return pairs.withColumn("measures", measured(*TEXTS, *measures)).select(*CLAIM, "measures.*")
+    claims = requests.select(CLAIM)
+    return measure_pairs(claims.distinct(), templates, *measures, sample_from=claims)
 
 
 def with_truth(claims: DataFrame, templates: DataFrame, labels: DataFrame) -> DataFrame:
@@ -175,8 +167,14 @@ def with_truth(claims: DataFrame, templates: DataFrame, labels: DataFrame) -> Da
 
 
 def decide(requests: DataFrame, templates: DataFrame, accept_score: int) -> DataFrame:
-    """Each distinct request with its ``score`` and ``decision``: accept, reject or unknown."""
-    scored = score_listed(requests.distinct(), templates, CLAIM, sample_from=requests)
+    """Each distinct request with its ``score`` and ``decision``: accept, reject or unknown.
+
+    A pair that is requested again and again is scored once.
+    """
+    keyed = requests.withColumn("pair", pair_key(*CLAIM))
+    scores = measure_claims(requests, templates, SCORE).select(pair_key(*CLAIM), "score")
+    lookup = {"pair": scores.toDF("pair", "score")}
+    scored = look_up(keyed.distinct(), lookup, "left", "request_id", sample_from=keyed).drop("pair")
     decision = (
         F.when(F.isnull("score"), "unknown")
         .when(F.col("score") >= accept_score, "accept")

@@ -29,15 +29,14 @@ def align_to_anchors(prints: DataFrame) -> DataFrame:
     anchors = best_per_finger(prints).select(
         "finger_id", F.col("template_id").alias("anchor_id"), F.col("xyt").alias("anchor_xyt")
     )
+    is_anchor = F.col("template_id") == F.col("anchor_id")
+    # Without texts to compare, an anchor is left where it is.
+    texts = (F.when(~is_anchor, F.col(name)) for name in ("xyt", "anchor_xyt"))
     placed = look_up(prints, {"finger_id": anchors}, split_by="template_id").select(
-        "finger_id",
-        "template_id",
-        "anchor_id",
-        "xyt",
-        measured("xyt", "anchor_xyt", PLACEMENT).alias("placement"),
+        "finger_id", "template_id", "anchor_id", "xyt", measured(*texts, PLACEMENT).alias("placed")
     )
-    fits = (F.col("template_id") == F.col("anchor_id")) | (F.col("placement.linked") >= MIN_LINKED)
-    return placed.select("*", "placement.*", fits.alias("fits")).drop("placement")
+    fits = is_anchor | (F.col("placed.linked") >= MIN_LINKED)
+    return placed.select("*", "placed.*", fits.alias("fits")).drop("placed")
 
 
 def _sightings_by_cell(aligned: DataFrame) -> DataFrame:

@@ -12,13 +12,13 @@ from ridgemill.operators.ranking import band_offsets
 _BAND_DIGITS = 4
 
 
-def draw(rows: DataFrame, key: str, fractions: Mapping[str, float]) -> DataFrame:
+def draw(rows: DataFrame, key: Column, fractions: Mapping[str, float]) -> DataFrame:
     """An independent Bernoulli sample per group, all in one scan, tagged with ``group_name``."""
-    names = [F.when(is_drawn(name, F.col(key), share), name) for name, share in fractions.items()]
+    names = [F.when(is_drawn(name, key, share), name) for name, share in fractions.items()]
     return rows.withColumn("group_name", F.explode(F.array(*names))).dropna(subset="group_name")
 
 
-def lowest_tickets(rows: DataFrame, group: str, key: str, quota: Column) -> DataFrame:
+def lowest_tickets(rows: DataFrame, group: str, key: Column, quota: Column) -> DataFrame:
     """Each group's ``quota`` rows with the lowest ``ticket``, with ``place`` and ``group_size``.
 
     Tickets are uniform, so their leading digits cut a group into 65,536 even bands. Counting the
@@ -36,13 +36,13 @@ def lowest_tickets(rows: DataFrame, group: str, key: str, quota: Column) -> Data
     return placed.where(F.col("place") <= quota)
 
 
-def draw_exactly(rows: DataFrame, key: str, fractions: Mapping[str, float]) -> DataFrame:
+def draw_exactly(rows: DataFrame, key: Column, fractions: Mapping[str, float]) -> DataFrame:
     """Like ``draw``, but each group has exactly its fraction of the rows, rounded up."""
     total, name = rows.count(), F.col("group_name")
     sizes = [math.ceil(exact_fraction(share) * total) for share in fractions.values()]
     quota = F.map_from_arrays(F.lit(list(fractions)), F.lit(sizes))[name]
     entered = rows.withColumn("group_name", F.explode(F.lit(list(fractions))))
-    entered = entered.withColumn("ticket", ticket(name, F.col(key)))
+    entered = entered.withColumn("ticket", ticket(name, key))
     return lowest_tickets(entered, "group_name", key, quota).drop("ticket", "group_size")
 
 

@@ -19,7 +19,7 @@ from ridgemill.kernels.arrays import list_per_owner
 from ridgemill.kernels.edges import Edges, distinct_features, per_template
 from ridgemill.kernels.stars import StarIndex
 from ridgemill.operators.balance import join_crowded, look_up
-from ridgemill.operators.matching import PAIR, match, score_listed
+from ridgemill.operators.matching import PAIR, SCORE, match, measure_pairs
 from ridgemill.operators.tiling import Comparer, Keep, Sides, compare_all
 from ridgemill.sources.workspace import stage, stage_measured
 
@@ -82,8 +82,8 @@ class Families(NamedTuple):
         members = self.templates.join(self.copies, "serial", "left").select(
             F.coalesce("head", "serial"), F.struct(*columns)
         )
-        halves = join_crowded(members.toDF("a", "one"), stage(pairs), "a", split_by="one")
-        return join_crowded(halves, members.toDF("b", "other"), "b", split_by="one")
+        halves = join_crowded(members.toDF("a", "one"), stage(pairs), "a")
+        return join_crowded(halves, members.toDF("b", "other"), "b")
 
 
 def _sharing_a_star(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def _sharing_a_star(left: DataFrame, right: DataFrame) -> DataFrame:
         side.select(F.col("serial").alias(name), F.explode("stars").alias("star"))
         for side, name in ((left, "a"), (right, "b"))
     )
-    return join_crowded(first, second, "star", split_by="a").select("a", "b")
+    return join_crowded(first, second, "star").select("a", "b")
 
 
 def strong_matches(
@@ -112,7 +112,7 @@ def strong_matches(
     sides = Sides.flagged_in(heads, counts["is_probe"], counts["is_gallery"])
 
     candidates = stage(_sharing_a_star(sides.probes, sides.gallery).distinct())
-    parts = [score_listed(candidates, families.templates.select("serial", "xyt"), ["a", "b"])]
+    parts = [measure_pairs(candidates, families.templates.select("serial", "xyt"), SCORE)]
     lowest_strong = float(min_share * min_edges)
     if counts["unindexed"]:
         parts += [

@@ -193,7 +193,8 @@ def compare_all(
             return arrow_schema.empty_table()
         compared = (block[comparer.reads].combine_chunks() for block in (probes, gallery))
         matrices = comparer.compare(*compared)
-        row, col = np.nonzero(keep.mask(probes, gallery, matrices[0]))
+        # The gallery has more keys, and with its rows in runs they take little room in a file.
+        col, row = np.nonzero(keep.mask(probes, gallery, matrices[0]).T)
         columns = [probes[name].take(row) for name in from_probes]
         columns += [gallery[name].take(col) for name in from_gallery]
         return pa.table(columns + [matrix[row, col] for matrix in matrices], schema=arrow_schema)

@@ -161,7 +161,7 @@ def open_set_error_curve(
     A probe without one raises a false alarm if anything reaches it.
     """
     searches = (
-        _pairs(spark, data_dir)
+        scores.labelled_comparisons(*_inputs(spark, data_dir))
         .groupBy("probe_id")
         .agg(
             F.max(F.when(_genuine(), F.col("score"))).alias("mate"),

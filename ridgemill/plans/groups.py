@@ -4,7 +4,7 @@ import logging
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.functions.keys import exact_fraction, ticket
@@ -31,8 +31,12 @@ def two_groups(
     return {probe_name: probe_fraction, gallery_name: gallery_fraction}
 
 
+def seeded_key(seed: str) -> Column:
+    return F.concat(F.lit(seed), "template_id")
+
+
 def write_groups(
-    workspace: Workspace, templates: DataFrame, fractions: Mapping[str, float], key: str
+    workspace: Workspace, templates: DataFrame, fractions: Mapping[str, float], key: Column
 ) -> DataFrame:
     """Replace the group table by a draw whose tickets are made from ``key``; return its rows."""
     table, offered, sizes = workspace.table("group_members"), Observation(), Observation()
@@ -51,15 +55,16 @@ def draw_groups(
     probe_fraction: float = PROBE_FRACTION,
     gallery_name: str = GALLERY,
     gallery_fraction: float = GALLERY_FRACTION,
+    seed: str = "",
 ) -> DataFrame:
     """Draw random probe and gallery sets from the templates and store them under their names.
 
     The draws are independent, so the sets may overlap, and their sizes are only near the
-    fractions. The name seeds the draw: the same name always selects the same templates.
+    fractions. The same name and ``seed`` always select the same templates.
     """
     fractions = two_groups(probe_name, probe_fraction, gallery_name, gallery_fraction)
     templates = read_table(spark, data_dir, "templates").select("template_id", "image_id")
-    members = write_groups(Workspace(spark, out_dir), templates, fractions, "template_id")
+    members = write_groups(Workspace(spark, out_dir), templates, fractions, seeded_key(seed))
     return members.select("group_name", "template_id", "image_id", "member_id")
 
 
@@ -71,12 +76,14 @@ def draw_exact_groups(
     probe_fraction: float = PROBE_FRACTION,
     gallery_name: str = GALLERY,
     gallery_fraction: float = GALLERY_FRACTION,
+    seed: str = "",
 ) -> DataFrame:
     """Draw and store probe and gallery sets of exactly the size that their fractions ask for."""
     fractions = two_groups(probe_name, probe_fraction, gallery_name, gallery_fraction)
     templates = read_table(spark, data_dir, "templates").select("template_id", "image_id")
     table = Workspace(spark, out_dir).table("group_members")
-    table.replace(sampling.as_members(sampling.draw_exactly(templates, "template_id", fractions)))
+    drawn = sampling.draw_exactly(templates, seeded_key(seed), fractions)
+    table.replace(sampling.as_members(drawn))
     return table.read().select("group_name", "template_id", "image_id", "place")
 
 
@@ -97,8 +104,10 @@ def draw_balanced_gallery(
         with_pattern_class(templates, read_table(spark, data_dir, "images"))
         .where(F.col("pattern_class") != UNKNOWN)
         .select("template_id", "pattern_class")
-    ).withColumn("ticket", ticket(F.lit(gallery_name), F.col("template_id")))
-    drawn = sampling.lowest_tickets(classified, "pattern_class", "template_id", F.lit(quota))
+    )
+    key = F.col("template_id")
+    entered = classified.withColumn("ticket", ticket(F.lit(gallery_name), key))
+    drawn = sampling.lowest_tickets(entered, "pattern_class", key, F.lit(quota))
     weight = F.col("group_size") / F.least("group_size", F.lit(quota))
     return drawn.select("template_id", "pattern_class", weight.alias("weight"))
 
@@ -141,12 +150,8 @@ def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = first.toDF("group_a", "size_a", "tile").join(
         second.toDF("group_b", "size_b", "tile"), "tile"
     )
-    in_both = join_crowded(
-        members.toDF("group_a", "template_id"),
-        members.toDF("group_b", "template_id"),
-        "template_id",
-        split_by="group_a",
-    )
+    in_a, in_b = (members.toDF(group, "template_id") for group in ("group_a", "group_b"))
+    in_both = join_crowded(in_a, in_b, "template_id")
     shared = in_both.where(in_order).groupBy("group_a", "group_b").agg(F.count("*").alias("shared"))
     share = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     return (

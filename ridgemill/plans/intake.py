@@ -42,29 +42,39 @@ def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return ledger.read()
 
 
-def write_images(workspace: Workspace, lines: DataFrame, files: DataFrame) -> DataFrame:
+def write_images(
+    workspace: Workspace, lines: DataFrame, files: DataFrame, strict: bool = False
+) -> DataFrame:
     """Replace the tables ``images`` and ``load_rejects``; return the images without pictures."""
     verdicts = stage(ingest.judge_records(ingest.listed_records(lines), files))
     images = workspace.table("images")
     refused = workspace.table("load_rejects").replace(ingest.rejected(verdicts))
+    if strict and refused:
+        raise ValueError(f"{refused} records can't be loaded; see {workspace.path('load_rejects')}")
     loaded = images.replace(ingest.assemble_images(verdicts, files))
     log.info("loaded %d images and set %d records aside", loaded, refused)
     return images.read().select("png_path", "image_id", *SIDECAR_FIELDS, "png_md5")
 
 
 def load_images(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, manifest: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    manifest: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the pictures and sidecars that checksum lists name into the image table.
 
     Lists and files come from the intake tables; ``manifest`` narrows the load to the list with
     that path. A record is loaded if both its files are listed and delivered and its sidecar has
-    all three values. The others go to ``load_rejects`` with their reason.
+    all three values. The others go to ``load_rejects`` with their reason; with ``strict``, any
+    such record stops the load and the image table stays as it was.
     """
     lines = read_table(spark, data_dir, "manifest_lines")
     if manifest:
         lines = lines.where(F.col("manifest_path") == manifest)
-    return write_images(Workspace(spark, out_dir), lines, read_table(spark, data_dir, "scan_files"))
+    files = read_table(spark, data_dir, "scan_files")
+    return write_images(Workspace(spark, out_dir), lines, files, strict)
 
 
 def _load_listed(workspace: Workspace, lines: DataFrame, location: Location) -> DataFrame:

@@ -1,7 +1,6 @@
 """Scoring a probe set against a gallery."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ridgemill.functions.keys import is_drawn
 from ridgemill.functions.metadata import PATTERN_CLASSES, UNKNOWN
-from ridgemill.kernels.overlay import OverlayScorer
 from ridgemill.operators import edge_tables, matching
 from ridgemill.operators.balance import spread
 from ridgemill.operators.matching import PAIR, SCORE_COLUMNS, group_roles, in_groups, match
@@ -145,17 +143,19 @@ def match_custom_scorer(
     data_dir: str,
     probe_name: str = PROBE,
     gallery_name: str = GALLERY,
-    scorer: Callable[[str | None, str | None], int] | None = None,
+    scorer: matching.Scorer | Comparer = matching.OVERLAY,
 ) -> DataFrame:
     """Match with a scorer of the caller's, recording failed pairs instead of aborting.
 
-    ``scorer`` takes two ``xyt`` texts and returns an integer. The default counts the minutiae that
-    coincide when one print is laid over the other as it is.
+    ``scorer`` takes two ``xyt`` texts and returns an integer or raises. For speed it may instead be
+    a ``Comparer`` that gives the scores and failure reasons of a whole tile. The default counts the
+    minutiae that coincide when one print is laid over the other as it is.
     """
+    comparer = scorer if isinstance(scorer, Comparer) else matching.one_by_one(scorer)
     sides = stored_sides(spark, data_dir, probe_name, gallery_name).select("template_id", "xyt")
-    return match(sides, matching.one_by_one(scorer or OverlayScorer())).select(
-        *PAIR, "score", F.isnotnull("failure_reason").alias("failed"), "failure_reason"
-    )
+    failed = F.isnotnull("failure_reason")
+    score = F.when(~failed, F.col("score")).alias("score")
+    return match(sides, comparer).select(*PAIR, score, failed.alias("failed"), "failure_reason")
 
 
 def append_missing_scores(table: Table, sides: Sides) -> int:

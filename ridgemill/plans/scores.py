@@ -118,7 +118,7 @@ def fuse_subject_scores(spark: SparkSession, data_dir: str, top: int = 3) -> Dat
     """Identify persons rather than prints, by adding up the best score of each of their fingers."""
     labels = read_table(spark, data_dir, "finger_labels")
     fused = (
-        scores.labelled_pairs(_history(spark, data_dir), labels)
+        scores.labelled_comparisons(_history(spark, data_dir), labels)
         .groupBy("probe_subject", "gallery_subject", "probe_finger")
         .agg(F.max("score").alias("score"))
         .groupBy(

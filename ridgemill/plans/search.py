@@ -9,7 +9,7 @@ from ridgemill.functions.block_maps import map_values
 from ridgemill.functions.keys import exact_fraction
 from ridgemill.operators import edge_tables, flow_bins, matching, similarity
 from ridgemill.operators.balance import look_up, spread
-from ridgemill.operators.matching import CLAIM, PAIR, match, score_listed
+from ridgemill.operators.matching import CLAIM, PAIR, SCORE, match, measure_pairs
 from ridgemill.operators.ranking import top_per_group
 from ridgemill.operators.templates import with_directions
 from ridgemill.operators.tiling import Keep, Sides, split_sides
@@ -109,7 +109,7 @@ def cascade_identify(
     ).select(*PAIR, (-F.col("likeness")).alias("map_distance"))
     nearest_first = ["map_distance", "gallery_template_id"]
     nearest = top_per_group(distances, ["probe_template_id"], nearest_first, shortlist)
-    scored = score_listed(stage(nearest.drop("place")), sides.either("template_id", "xyt"), PAIR)
+    scored = measure_pairs(stage(nearest.drop("place")), sides.either("template_id", "xyt"), SCORE)
     by_score = Window.partitionBy("probe_template_id").orderBy(F.desc("score"), *nearest_first)
     return scored.withColumn("place", F.row_number().over(by_score))
 
@@ -157,7 +157,7 @@ def match_blocked(
         .agg(F.count("*").cast("int").alias("shared_features"))
         .where(F.col("shared_features") >= min_shared)
     )
-    score = matching.measured("probe_xyt", "gallery_xyt", matching.SCORE)["score"].alias("score")
+    score = matching.measured("probe_xyt", "gallery_xyt", SCORE)["score"].alias("score")
     return look_up(spread(candidates, *both), both).select(*PAIR, "shared_features", score)
 
 

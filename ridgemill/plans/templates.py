@@ -92,17 +92,21 @@ def minutia_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def edge_feature_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write an index from quantised edge features to their templates, and weigh the features.
 
-    A feature's weight is its inverse document frequency: the rarer it is, the more it says.
+    ``template_features`` gives each template a short ``serial``, by which ``edge_index`` lists the
+    holders of each feature. The weight is the inverse document frequency: rare features say more.
     """
-    indexed = Observation()
-    postings = (
+    workspace, indexed = Workspace(spark, out_dir), Observation()
+    described = workspace.save(
+        "template_features",
         edge_tables.with_features(_texts(spark, data_dir, "xyt"))
-        .observe(indexed, F.count_if(F.size("features") > 0).alias("templates"))
-        .select("template_id", F.inline(F.arrays_zip("features", "edge_counts")))
-        .toDF("template_id", "feature", "edges")
+        .drop("xyt")
+        .withColumn("serial", F.monotonically_increasing_id())
+        .observe(indexed, F.count_if(F.size("features") > 0).alias("templates")),
     )
+    postings = described.select("serial", F.inline(F.arrays_zip("features", "edge_counts")))
+    postings = postings.toDF("serial", "feature", "edges")
     # Sorted files let a lookup skip the pages of other features, at the cost of no shuffle.
-    index = Workspace(spark, out_dir).save("edge_index", postings.sortWithinPartitions("feature"))
+    index = workspace.save("edge_index", postings.sortWithinPartitions("feature"))
     return (
         index.groupBy("feature")
         .agg(F.sum("edges").alias("edges"), F.count("*").alias("holders"))

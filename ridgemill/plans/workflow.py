@@ -62,7 +62,7 @@ class Analysis:
 
     def _draw(self) -> None:
         templates = self.output("extract").select("template_id", "image_id", "png_path")
-        write_groups(self._workspace, templates, self._fractions, "png_path")
+        write_groups(self._workspace, templates, self._fractions, F.col("png_path"))
 
     def _match(self) -> None:
         templates = self.output("extract").select(
@@ -152,7 +152,7 @@ def draw_match_report(
     """
     workspace, templates = Workspace(spark, out_dir), point_lists(spark, data_dir)
     fractions = {PROBE: probe_fraction, GALLERY: gallery_fraction}
-    members = write_groups(workspace, templates.drop("xyt"), fractions, "template_id")
+    members = write_groups(workspace, templates.drop("xyt"), fractions, F.col("template_id"))
     sides = split_sides(in_groups(members, templates, PROBE, GALLERY))
     write_scores(workspace, sides, keep=Keep(differing="image_id"))
     return report_matches(spark, workspace.folder, top)

@@ -17,9 +17,12 @@ class Setting(NamedTuple):
 TILE_PROBES = Setting("spark.ridgemill.tile.probes", 512)
 TILE_GALLERY = Setting("spark.ridgemill.tile.gallery", 1024)
 
-# The most rows that a counted side of a join may have and still be broadcast.
+# The most edges or features that a counted probe set may have and still be broadcast.
 BROADCAST_ROWS = Setting("spark.ridgemill.broadcast.rows", 500_000)
 
+# The most bytes that the measured rows of a lookup table may take and still be broadcast.
+BROADCAST_BYTES = Setting("spark.ridgemill.broadcast.bytes", 256 << 20)
+
 # A join with a side up to this size isn't searched for hot keys: so few rows can't overload a
 # task, and so small a lookup is broadcast. Keep it below spark.sql.autoBroadcastJoinThreshold.
 SMALL_BYTES = Setting("spark.ridgemill.skew.smallBytes", 8 << 20)

@@ -1,20 +1,33 @@
 """Deciding and watching verification requests as they arrive."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.operators import matching, sessions
 from ridgemill.sources.inputs import read_stream, read_table
-from ridgemill.sources.workspace import Workspace
+from ridgemill.sources.workspace import Workspace, stage
 from ridgemill.streaming.sinks import FoldedTable, run_stream
 
 _DECISION_COUNTS = {"accepted": "accept", "rejected": "reject", "unresolved": "unknown"}
 
 
+def _without_near_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+
 def _requests(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    """Each request once. The stream's state holds only the ids seen, spread over the cluster."""
+    """Each request once. The stream's state holds only the ids seen, spread over the cluster.
+
+    Repeats are thinned out where they are read, or a flood of one request would go to one task.
+    """
     requests = read_stream(spark, data_dir, "verify_requests", files_per_batch)
-    return requests.dropDuplicates(["request_id"])
+    thinned = requests.mapInArrow(_without_near_repeats, requests.schema)
+    return thinned.dropDuplicates(["request_id"])
 
 
 def _add_up_days(totals: DataFrame) -> DataFrame:
@@ -36,7 +49,7 @@ def stream_verify_requests(
     totals = FoldedTable(workspace.table("daily_totals"), _add_up_days)
 
     def decide(requests: DataFrame, tag: str) -> None:
-        decisions.append(matching.decide(requests, templates, accept_score), tag)
+        decisions.append(matching.decide(stage(requests), templates, accept_score), tag)
         counted = decisions.read(tag).select(
             "station_id",
             F.col("requested_at").cast("date").alias("request_day"),

@@ -54,6 +54,7 @@ COLLECTIONS = ["sample", "awkward", "empty"]
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     settings.BROADCAST_ROWS.key: 0,
+    settings.BROADCAST_BYTES.key: 0,
     settings.SMALL_BYTES.key: 0,
     settings.TILE_PROBES.key: 9,
     settings.TILE_GALLERY.key: 4,

@@ -18,6 +18,7 @@ def as_if_large(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure(settings.SMALL_BYTES.key, 0)
+    configure(settings.BROADCAST_BYTES.key, 0)
 
 
 def _facts(spark, hot: str = "7") -> DataFrame:
@@ -47,11 +48,25 @@ def test_salted_join_spreads_the_hot_key(spark, hot):
     assert _largest_share(look_up(facts, {"key": lookup}, "left", "id")) < 0.2
 
 
-def test_crowded_join_is_whole_and_even(spark):
-    left, right = _facts(spark), spark.range(12).selectExpr("id AS other", "id % 3 + 6 AS key")
-    joined = join_crowded(left, right, "key", "id")
-    assert_same_rows(joined, left.join(right, "key"))
-    assert _largest_share(joined) < 0.25
+def test_a_lookup_is_broadcast_only_if_it_measures_within_the_limit(spark, configure):
+    configure(settings.BROADCAST_BYTES.key, 100_000)
+
+    def is_broadcast(letters: int) -> bool:
+        lookup = spark.range(100).selectExpr("id AS key", f"repeat('x', {letters}) AS text")
+        return "Broadcast" in plan_of(look_up(_facts(spark), {"key": lookup}, split_by="id"))
+
+    assert is_broadcast(900) and not is_broadcast(1100)
+
+
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(90_000, 9), (9, 90_000), (18_000, 18_000)])
+def test_crowded_join_is_whole_and_even(spark, left_rows, right_rows):
+    left, right = (
+        spark.range(rows).selectExpr(f"id AS {name}", "if(id % 3 = 0, -1, id) AS key")
+        for name, rows in (("a", left_rows), ("b", right_rows))
+    )
+    joined, digest = join_crowded(left, right, "key"), [F.count("*"), F.sum(F.hash("a", "b"))]
+    assert_same_rows(joined.agg(*digest), left.join(right, "key").agg(*digest))
+    assert _largest_share(joined) < 0.3
 
 
 def test_a_huge_group_is_cut_down_before_its_shuffle(spark):

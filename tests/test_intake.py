@@ -5,6 +5,8 @@ import io
 import zipfile
 from pathlib import Path
 
+import pytest
+
 from ridgemill.plans import intake, intake_sql
 from tests.brute_force import md5
 from tests.invented import parcel, sidecar
@@ -75,6 +77,12 @@ def test_load_keeps_picture_bytes_and_writes_rejects(spark, awkward_dir, out_dir
     assert_same_rows(stored(spark, out_dir, "load_rejects"), rejects)
 
 
+def test_a_strict_load_names_its_rejects_and_writes_no_images(spark, awkward_dir, out_dir):
+    with pytest.raises(ValueError, match="load_rejects"):
+        intake.load_images(spark, awkward_dir, out_dir, strict=True)
+    assert files_in(out_dir) == files_in(f"{out_dir}/load_rejects") != {}
+
+
 def test_load_can_be_narrowed_to_one_list(spark, awkward_dir, tmp_path):
     chosen = "/in/v.1/more/other.lst"
     lines = [r for r in input_rows(awkward_dir, "manifest_lines") if r["manifest_path"] == chosen]

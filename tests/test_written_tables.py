@@ -124,6 +124,14 @@ def test_raising_a_fraction_only_adds_members(spark, sample_dir, job):
     assert sum(row[0] == "gallery" for row in more) == len(input_rows(sample_dir, "templates"))
 
 
+def test_another_seed_draws_other_members(spark, sample_dir):
+    first, second = (
+        set(tuples(groups.draw_groups(spark, sample_dir, gallery_fraction=0.5, seed=seed)))
+        for seed in ("one", "two")
+    )
+    assert 0.35 < len(first & second) / len(first) < 0.65
+
+
 @pytest.mark.parametrize("wrong", [{"probe_fraction": 1.5}, {"probe_name": "gallery"}])
 def test_a_draw_refuses_senseless_arguments(spark, empty_dir, wrong):
     with pytest.raises(ValueError):
@@ -156,4 +164,5 @@ def test_edge_index_lists_every_feature_of_every_template(spark, awkward_dir, ou
         for template in input_rows(awkward_dir, "templates")
         for length, a, b in brute_force.edges(template["xyt"])
     }
-    assert_same_rows(stored(spark, out_dir, "edge_index").select("template_id", "feature"), expected)
+    index, holders = (stored(spark, out_dir, name) for name in ("edge_index", "template_features"))
+    assert_same_rows(index.join(holders, "serial").select("template_id", "feature"), expected)
