@@ -18,7 +18,7 @@ from ridgemill.plans import (
     upserts,
     workflow,
 )
-from ridgemill.streaming import images, monitoring, verification
+from ridgemill.streaming import images, monitoring, results, verification
 
 # These need nothing but the folder of the input tables.
 ON_INPUT_TABLES = {
@@ -144,7 +144,12 @@ ON_INPUT_TABLES = {
 
 TOPICS = ON_INPUT_TABLES | {
     "deliveries in folders": (intake.load_folder, intake.catalog_folder),
-    "written tables": (reports.report_matches, reports.query_tables, reports.record_match_run),
+    "written tables": (
+        reports.report_matches,
+        reports.query_tables,
+        reports.record_match_run,
+        results.read_current,
+    ),
 }
 
 JOBS = {job.__name__: job for topic in TOPICS.values() for job in topic}

@@ -14,10 +14,12 @@ def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Order, k: int | Column
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered in ``place``.
 
-    Spark applies this form of limit before the shuffle too, so even a huge group arrives as at
+    Spark applies a constant limit before the shuffle too, so even a huge group arrives as at
     most ``k`` rows from each task.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

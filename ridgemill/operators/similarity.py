@@ -24,8 +24,10 @@ from ridgemill.operators.tiling import Comparer, Keep, Sides, compare_all
 from ridgemill.sources.workspace import stage, stage_measured
 
 # Scores forgive some jitter, so their index is coarser than the features that sets consist of.
-SCORE_INDEX = StarIndex(length_step=9.5, angle_step=18, keys=192)
-FEATURE_INDEX = StarIndex(length_step=6, angle_step=12, keys=160)
+SCORE_INDEX = StarIndex(length_step=9.5, angle_step=18, keys=256)
+FEATURE_INDEX = StarIndex(length_step=6, angle_step=12, keys=192)
+# In a large collection, most pairs that share a single star do so by chance.
+MIN_SHARED_STARS = 2
 
 SET_SIMILARITY = Comparer("features", "similarity double", scoring.set_similarities_across)
 
@@ -78,7 +80,7 @@ class Families(NamedTuple):
         return self.templates.join(self.copies, "serial", "anti")
 
     def between_members(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        """Repeat pairs of heads ``a``, ``b`` for their members, as structs ``one`` and ``other``."""
+        """Repeat pairs of heads ``a``, ``b`` for their members, named ``one`` and ``other``."""
         members = self.templates.join(self.copies, "serial", "left").select(
             F.coalesce("head", "serial"), F.struct(*columns)
         )
@@ -95,6 +97,11 @@ def _sharing_a_star(left: DataFrame, right: DataFrame) -> DataFrame:
     return join_crowded(first, second, "star").select("a", "b")
 
 
+def _candidates(sharing: DataFrame) -> DataFrame:
+    counted = sharing.groupBy("a", "b").count()
+    return stage(counted.where(F.col("count") >= MIN_SHARED_STARS).drop("count"))
+
+
 def strong_matches(
     templates: DataFrame, min_share: Fraction, min_edges: int, max_edges: int
 ) -> DataFrame:
@@ -111,7 +118,7 @@ def strong_matches(
     heads, counts = families.heads(), families.counts
     sides = Sides.flagged_in(heads, counts["is_probe"], counts["is_gallery"])
 
-    candidates = stage(_sharing_a_star(sides.probes, sides.gallery).distinct())
+    candidates = _candidates(_sharing_a_star(sides.probes, sides.gallery))
     parts = [measure_pairs(candidates, families.templates.select("serial", "xyt"), SCORE)]
     lowest_strong = float(min_share * min_edges)
     if counts["unindexed"]:
@@ -131,7 +138,7 @@ def strong_matches(
 
 def _similar_by_stars(families: Families) -> DataFrame:
     heads, sets = families.heads(), families.templates.select("serial", "features")
-    candidates = stage(_sharing_a_star(heads, heads).where("a < b").distinct())
+    candidates = _candidates(_sharing_a_star(heads, heads).where("a < b"))
     pairs = look_up(candidates, {end: sets.toDF(end, f"features_{end}") for end in "ab"})
     shared = F.size(F.array_intersect("features_a", "features_b"))
     either = F.size("features_a") + F.size("features_b") - shared

@@ -70,8 +70,8 @@ def extract_missing_templates(
     is. If ``out_dir`` holds the table of an earlier run, that table is the one brought up to
     date, so only the pictures that failed are tried again. Returns the attempts.
     """
-    table = Workspace(spark, out_dir).table("templates")
-    templates = table.read() if table.exists() else read_table(spark, data_dir, "templates")
+    workspace = Workspace(spark, out_dir)
+    table, templates = workspace.table("templates"), workspace.current("templates", data_dir)
     newest = templates.groupBy("image_id").agg(
         F.count("*").alias("stored"),
         F.max(F.when(F.col("xyt").isNotNull(), F.col("extracted_at"))).alias("usable_since"),

@@ -24,7 +24,9 @@ SELECT score, count(*) FILTER (NOT {_held_out("probe_id")}) AS training_pairs,
 FROM labelled GROUP BY score
 """
 
-HELD_OUT_PAIRS = f"WITH {LABELLED} SELECT score, genuine FROM labelled WHERE {_held_out('probe_id')}"
+HELD_OUT_PAIRS = f"""WITH {LABELLED}
+SELECT score, genuine FROM labelled WHERE {_held_out("probe_id")}
+"""
 
 LABELLED_CLAIMS = f"""
 WITH prints AS (FROM templates LEFT JOIN finger_labels USING (image_id))

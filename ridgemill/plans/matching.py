@@ -92,22 +92,32 @@ def match_linked_edges(
 
 
 def match_edge_tables(
-    spark: SparkSession, data_dir: str, probe_name: str = PROBE, gallery_name: str = GALLERY
+    spark: SparkSession,
+    data_dir: str,
+    probe_name: str = PROBE,
+    gallery_name: str = GALLERY,
+    edges_dir: str | None = None,
 ) -> DataFrame:
     """Score by a binned equi-join of edge rows, returning only pairs with a compatible edge.
 
     Scores equal those of ``match_probe_gallery``. ``turn_agreement`` is the length of the mean
-    turn between compatible edges: near 1 if one rotation explains them, lower for chance.
+    turn between compatible edges: near 1 if one rotation explains them, lower for chance. With
+    ``edges_dir``, the table that ``minutia_edges`` wrote there is read instead of being rebuilt.
     """
     texts, sizes = stage_measured(
         grouped_for_parsing(spark, data_dir, probe_name, gallery_name, "xyt"),
         probes=F.count_if("is_probe"),
         gallery=F.count_if("is_gallery"),
     )
-    sides = Sides.flagged_in(texts, sizes["probes"], sizes["gallery"])
-    probe_edges, edge_count = stage_counted(edge_tables.edge_rows(sides.probes))
-    gallery_edges = edge_tables.edge_rows(edge_tables.by_template(sides.gallery))
-    sides = replace(sides, probes=probe_edges, gallery=gallery_edges)
+
+    def edges_of(side: DataFrame) -> DataFrame:
+        if edges_dir:
+            return read_table(spark, edges_dir, "edges").join(side, "template_id", "semi")
+        return edge_tables.edge_rows(side)
+
+    sides = Sides.flagged_in(texts, sizes["probes"], sizes["gallery"]).each(edges_of)
+    probe_edges, edge_count = stage_counted(sides.probes)
+    sides = replace(sides, probes=probe_edges, gallery=edge_tables.by_template(sides.gallery))
     turn = F.radians(F.col("gallery_direction") - F.col("probe_direction"))
     return (
         edge_tables.compatible_edges(sides, edge_count)

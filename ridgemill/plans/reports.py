@@ -24,7 +24,7 @@ def report_matches(spark: SparkSession, data_dir: str, top: int = 10) -> DataFra
 def query_tables(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Run a Spark SQL statement over a folder's tables, which it names as they are stored."""
     for name in table_names(spark, data_dir) & set(re.findall(r"\w+", statement.lower())):
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        Workspace(spark, data_dir).current(name, data_dir).createOrReplaceTempView(name)
     return spark.sql(statement)
 
 

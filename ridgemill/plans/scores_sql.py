@@ -67,11 +67,18 @@ FUSE_SUBJECT_SCORES = f"""WITH {LABELLED}, by_finger AS (
     FROM labelled GROUP BY ALL
 )
 SELECT probe_subject_id, (row_number() OVER (
-           PARTITION BY probe_subject_id ORDER BY sum(score) DESC, gallery_subject_id))::INT AS place,
+           PARTITION BY probe_subject_id ORDER BY sum(score) DESC, gallery_subject_id
+       ))::INT AS place,
        gallery_subject_id, count(*) AS fingers, sum(score)::BIGINT AS fused_score
 FROM by_finger GROUP BY probe_subject_id, gallery_subject_id QUALIFY place <= 3
 """
 
+# The scores whose quantiles are estimated.
+SORTED_SCORES_BY_RUN = """
+SELECT run_id, list(score ORDER BY score) FROM score_history
+WHERE probe_id <> gallery_id AND score IS NOT NULL GROUP BY run_id
+"""
+
 # The true counts that the coverage job estimates.
 EXACT_COVERAGE = """
 WITH complete AS (

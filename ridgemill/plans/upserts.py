@@ -13,13 +13,13 @@ def upsert_image_cells(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     If ``out_dir`` holds the table of an earlier run, the writes are merged into that one.
     """
-    table = Workspace(spark, out_dir).table("images")
-    stored = table.read() if table.exists() else read_table(spark, data_dir, "images")
+    workspace = Workspace(spark, out_dir)
+    stored = workspace.current("images", data_dir)
     if "png_version" not in stored.columns:
         stored = upserts.as_cells(upserts.stored_versions(stored))
     written = upserts.as_cells(upserts.put_versions(read_table(spark, data_dir, "image_puts")))
-    table.replace(upserts.latest_cells(stored.unionByName(written)))
-    return upserts.summarise(table.read())
+    merged = upserts.latest_cells(stored.unionByName(written))
+    return upserts.summarise(workspace.save("images", merged))
 
 
 def upsert_image_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,13 +27,13 @@ def upsert_image_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     If ``out_dir`` holds the table of an earlier run, the writes are merged into that one.
     """
-    table = Workspace(spark, out_dir).table("images")
-    stored = table.read() if table.exists() else read_table(spark, data_dir, "images")
+    workspace = Workspace(spark, out_dir)
+    stored = workspace.current("images", data_dir)
     if "version" not in stored.columns:
         stored = upserts.stored_versions(stored)
     written = upserts.put_versions(read_table(spark, data_dir, "image_puts"))
-    table.replace(upserts.latest_rows(stored.select(written.columns).union(written)))
-    return upserts.summarise(table.read(), "version.put_id")
+    merged = upserts.latest_rows(stored.select(written.columns).union(written))
+    return upserts.summarise(workspace.save("images", merged), "version.put_id")
 
 
 def write_put_chunks(

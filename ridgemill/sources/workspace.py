@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ridgemill.sources.inputs import read_table
 from ridgemill.sources.schemas import PARTITIONING, SCHEMAS
 from ridgemill.sources.storage import Folder
 from ridgemill.sources.tables import Table
@@ -66,6 +67,11 @@ class Workspace:
             self._tables[name] = Table(self.spark, self.path(name), schema, partition_by)
         return self._tables[name]
 
+    def current(self, name: str, data_dir: str) -> DataFrame:
+        """A table as last written here, with all its columns, or else as ``data_dir`` has it."""
+        table = self.table(name)
+        return table.read() if table.exists() else read_table(self.spark, data_dir, name)
+
     def markers(self, name: str) -> Folder:
         return Folder(self.spark, self.path(name))
 

@@ -1,19 +1,17 @@
 """Watching templates and scores as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.operators import matching
-from ridgemill.operators.ranking import first_per_group, top_per_group
 from ridgemill.operators.scores import IMAGE_PAIR, MATCH_SCORE, is_comparison, is_complete
 from ridgemill.operators.tiling import Keep, Sides
 from ridgemill.plans.groups import PROBE
 from ridgemill.plans.matching import point_lists
 from ridgemill.sources.inputs import read_stream, read_table
 from ridgemill.sources.workspace import Workspace
-from ridgemill.streaming.sinks import FoldedTable, run_stream
+from ridgemill.streaming.results import FoldedTable, best_candidates
+from ridgemill.streaming.sinks import run_stream
 
 
 def stream_watchlist_hits(
@@ -57,13 +55,6 @@ def stream_watchlist_hits(
     return hits.read()
 
 
-def _best_candidates(top: int, scores: DataFrame) -> DataFrame:
-    """A pair that falls out can return only with a higher score, so nothing else need be kept."""
-    pairs = first_per_group(scores, IMAGE_PAIR, [F.desc("score"), "reached_at"])
-    ranked = top_per_group(pairs, ["probe_id"], [F.desc("score"), "gallery_id"], top)
-    return ranked.select("probe_id", "place", "gallery_id", "score", "reached_at")
-
-
 def stream_best_candidates(
     spark: SparkSession,
     data_dir: str,
@@ -73,21 +64,16 @@ def stream_best_candidates(
     top: int = 3,
 ) -> DataFrame:
     """Keep each probe's best candidates up to date, with the time each first had its score."""
-    workspace, rank = Workspace(spark, out_dir), partial(_best_candidates, top)
-    candidates = FoldedTable(workspace.table("best_candidates"), rank)
+    workspace = Workspace(spark, out_dir)
+    candidates = FoldedTable(workspace, "best_candidates")
 
     def update(scores: DataFrame, tag: str) -> None:
-        candidates.add(rank(scores), tag)
+        candidates.add(best_candidates(scores.withColumn("places", F.lit(top))), tag)
 
     scores = read_stream(spark, data_dir, "score_history", files_per_batch).where(is_comparison())
     scores = scores.select(*IMAGE_PAIR, "score", F.col("scored_at").alias("reached_at"))
     run_stream(scores, workspace, "best_candidates", update, every)
-    return candidates.read()
-
-
-def _fullest_hours(figures: DataFrame) -> DataFrame:
-    """An hour's figures only ever gain rows, so its latest version is its fullest."""
-    return first_per_group(figures, ["run_id", "hour_start"], [F.desc("comparisons")])
+    return candidates.read().select("probe_id", "place", "gallery_id", "score", "reached_at")
 
 
 def stream_score_windows(
@@ -100,7 +86,7 @@ def stream_score_windows(
 ) -> DataFrame:
     """Monitor match runs by the hour: throughput, failed comparisons, hits and score levels."""
     workspace = Workspace(spark, out_dir)
-    hours = FoldedTable(workspace.table("hourly_figures"), _fullest_hours)
+    hours = FoldedTable(workspace, "hourly_figures")
     score = F.when(is_comparison(), F.col("score"))
     figures = (
         read_stream(spark, data_dir, "score_history", files_per_batch)

@@ -1,0 +1,66 @@
+"""The keyed tables that streams keep current.
+
+A batch appends only its own part, so its cost doesn't grow with the table, and the table's fold
+combines the parts when it is read. Now and then they are folded into one for good.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ridgemill import settings
+from ridgemill.operators import sessions, upserts
+from ridgemill.operators.ranking import first_per_group, top_per_group
+from ridgemill.operators.scores import IMAGE_PAIR
+from ridgemill.sources.workspace import Workspace
+
+
+def newest_per_image(rows: DataFrame) -> DataFrame:
+    return first_per_group(rows, ["image_id"], [F.desc("version")])
+
+
+def best_candidates(scores: DataFrame) -> DataFrame:
+    """Each probe's first ``places`` pairs. One that falls out can return only by scoring higher."""
+    pairs = first_per_group(scores, IMAGE_PAIR, [F.desc("score"), "reached_at"])
+    return top_per_group(pairs, ["probe_id"], [F.desc("score"), "gallery_id"], F.col("places"))
+
+
+def fullest_hours(figures: DataFrame) -> DataFrame:
+    """An hour's figures only ever gain rows, so its latest version is its fullest."""
+    return first_per_group(figures, ["run_id", "hour_start"], [F.desc("comparisons")])
+
+
+def add_up_days(totals: DataFrame) -> DataFrame:
+    key = ["station_id", "request_day"]
+    return totals.groupBy(key).agg(*(F.sum(name).alias(name) for name in totals.drop(*key).columns))
+
+
+# A fold keeps the columns, and gives the same result however its input was folded before.
+FOLDS = {
+    "images": upserts.latest_cells,
+    "templates": newest_per_image,
+    "best_candidates": best_candidates,
+    "hourly_figures": fullest_hours,
+    "daily_totals": add_up_days,
+    "sessions": sessions.outermost,
+}
+
+
+class FoldedTable:
+    def __init__(self, workspace: Workspace, name: str):
+        self.parts = workspace.table(f"{name}_parts")
+        self._fold = FOLDS[name]
+
+    def add(self, part: DataFrame, tag: str) -> None:
+        self.parts.append(part, tag)
+        if len(self.parts.live_paths()) > settings.COMPACT_AFTER.of(self.parts.spark):
+            self.parts.replace(self.read())
+
+    def read(self) -> DataFrame:
+        return self._fold(self.parts.read())
+
+
+def read_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a keyed table that a stream keeps current, as of its last batch, even while it runs."""
+    if name not in FOLDS:
+        raise ValueError(f"unknown table {name!r}; streams keep {', '.join(FOLDS)}")
+    return FoldedTable(Workspace(spark, data_dir), name).read()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ridgemill.operators import matching, sessions
 from ridgemill.sources.inputs import read_stream, read_table
 from ridgemill.sources.workspace import Workspace, stage
-from ridgemill.streaming.sinks import FoldedTable, run_stream
+from ridgemill.streaming.results import FoldedTable, add_up_days
+from ridgemill.streaming.sinks import run_stream
 
 _DECISION_COUNTS = {"accepted": "accept", "rejected": "reject", "unresolved": "unknown"}
 
@@ -30,11 +31,6 @@ def _requests(spark: SparkSession, data_dir: str, files_per_batch: int | None) -
     return thinned.dropDuplicates(["request_id"])
 
 
-def _add_up_days(totals: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("requests", *_DECISION_COUNTS))
-    return totals.groupBy("station_id", "request_day").agg(*sums)
-
-
 def stream_verify_requests(
     spark: SparkSession,
     data_dir: str,
@@ -46,7 +42,7 @@ def stream_verify_requests(
     """Decide verification requests as they arrive, once each, and keep daily totals per station."""
     workspace, templates = Workspace(spark, out_dir), read_table(spark, data_dir, "templates")
     decisions = workspace.table("decisions")
-    totals = FoldedTable(workspace.table("daily_totals"), _add_up_days)
+    totals = FoldedTable(workspace, "daily_totals")
 
     def decide(requests: DataFrame, tag: str) -> None:
         decisions.append(matching.decide(stage(requests), templates, accept_score), tag)
@@ -56,7 +52,7 @@ def stream_verify_requests(
             F.lit(1).alias("requests"),
             *((F.col("decision") == d).cast("int").alias(n) for n, d in _DECISION_COUNTS.items()),
         )
-        totals.add(_add_up_days(counted), tag)
+        totals.add(add_up_days(counted), tag)
 
     requests = _requests(spark, data_dir, files_per_batch)
     run_stream(requests, workspace, "verify_requests", decide, every)
@@ -80,13 +76,13 @@ def stream_attempt_sessions(
     """
     workspace = Workspace(spark, out_dir)
     attempts = workspace.table("attempts")
-    known = FoldedTable(workspace.table("sessions"), sessions.outermost)
+    known = FoldedTable(workspace, "sessions")
 
     def update(requests: DataFrame, tag: str) -> None:
         attempts.append(requests.select(sessions.ATTEMPT_COLUMNS), tag)
         affected = attempts.read(tag)
-        if known.exists():
-            affected = sessions.around(affected, attempts.read(), known.parts(), gap_seconds)
+        if known.parts.exists():
+            affected = sessions.around(affected, attempts.read(), known.parts.read(), gap_seconds)
         known.add(sessions.sessions_of(affected, gap_seconds), tag)
 
     requests = _requests(spark, data_dir, files_per_batch)

@@ -55,7 +55,7 @@ def test_archives_load_by_their_own_lists_and_reach_no_other_parcel(spark, tmp_p
     prying = b"../one.zip/cards/b.png\n../one.zip/cards/b.txt\n"
     unlisted = [("cards/b.png", b"unlisted"), ("cards/b.txt", sidecar())]
     archives = [
-        _signed("one.zip", ("cards/x.lst", b"0  cards/a.png\r\n0  cards/a.txt"), *record, *unlisted),
+        _signed("one.zip", ("cards/x.lst", b"0 cards/a.png\r\n0 cards/a.txt"), *record, *unlisted),
         _signed("two.zip", ("cards/x.lst", prying + b"cards/a.png\n"), *record),
     ]
     data_dir = write_tables(tmp_path, delivery_archives=archives)

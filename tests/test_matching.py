@@ -75,6 +75,13 @@ def test_pairs_are_formed_without_a_cross_join(spark, awkward_dir, job):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_a_stored_edge_table_gives_the_same_scores(spark, awkward_dir, out_dir):
+    templates.minutia_edges(spark, awkward_dir, out_dir)
+    found = matching.match_edge_tables(spark, awkward_dir, edges_dir=out_dir)
+    assert "Python" not in plan_of(found)
+    assert_same_rows(found, run_sql(awkward_dir, matching_sql.MATCH_EDGE_TABLES))
+
+
 def test_default_custom_scorer_equals_its_sql(spark, data_dir):
     found = matching.match_custom_scorer(spark, data_dir).toArrow()
     expected = run_sql(data_dir, matching_sql.OVERLAY_SCORES)
@@ -143,7 +150,8 @@ def test_visiting_every_bin_is_the_full_search(spark, awkward_dir):
 
 def test_visiting_the_nearest_bins_finds_most_mates(spark, large_dir):
     labels = {row["image_id"]: row["finger_id"] for row in input_rows(large_dir, "finger_labels")}
-    shown = {t["template_id"]: labels.get(t["image_id"]) for t in input_rows(large_dir, "templates")}
+    prints = input_rows(large_dir, "templates")
+    shown = {row["template_id"]: labels.get(row["image_id"]) for row in prints}
 
     def mates(job) -> set[tuple]:
         rows = tuples(job(spark, large_dir, "audit").drop("place"))

@@ -1,12 +1,11 @@
 """Estimates stay within their stated errors."""
 
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
 
 import pytest
 
-from ridgemill.plans import scores
-from tests.support import input_rows, tuples
+from ridgemill.plans import scores, scores_sql
+from tests.support import run_sql, tuples
 
 
 @pytest.fixture(params=["awkward_dir", "large_dir"])
@@ -14,21 +13,10 @@ def history_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def _complete_rows_by_run(data_dir: str) -> dict[int, list[tuple]]:
-    runs = defaultdict(list)
-    for row in input_rows(data_dir, "score_history"):
-        if None not in (values := (row["probe_id"], row["gallery_id"], row["score"])):
-            runs[row["run_id"]].append(values)
-    return runs
-
-
 def test_quantiles_are_within_half_a_per_mille(spark, history_dir):
-    runs = {
-        run: sorted(score for probe, gallery, score in rows if probe != gallery)
-        for run, rows in _complete_rows_by_run(history_dir).items()
-    }
+    runs = dict(tuples(run_sql(history_dir, scores_sql.SORTED_SCORES_BY_RUN)))
     found = tuples(scores.score_quantiles_approximate(spark, history_dir))
-    assert len(found) == 4 * sum(map(bool, runs.values()))
+    assert len(found) == 4 * len(runs)
     for run, per_mille, size, quantile in found:
         assert size == len(runs[run]) and quantile in runs[run]
         assert bisect_left(runs[run], quantile) <= (per_mille + 0.5) / 1000 * size + 1
@@ -36,11 +24,8 @@ def test_quantiles_are_within_half_a_per_mille(spark, history_dir):
 
 
 def test_coverage_is_within_five_per_cent(spark, history_dir):
-    runs, so_far = _complete_rows_by_run(history_dir), set()
     found = sorted(tuples(scores.comparison_coverage_approximate(spark, history_dir)))
-    assert [row[:2] for row in found] == [(run, len(runs[run])) for run in sorted(runs)]
-    for run, _, *estimates in found:
-        pairs = {row[:2] for row in runs[run]}
-        so_far |= pairs
-        exact = len({probe for probe, _ in pairs}), len(pairs), len(so_far)
-        assert estimates == pytest.approx(exact, rel=0.05, abs=2)
+    exact = sorted(tuples(run_sql(history_dir, scores_sql.EXACT_COVERAGE)))
+    for estimates, counts in zip(found, exact, strict=True):
+        assert estimates[:2] == counts[:2]
+        assert estimates == pytest.approx(counts, rel=0.05, abs=2)

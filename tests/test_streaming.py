@@ -12,12 +12,13 @@ from ridgemill.streaming import (
     images_sql,
     monitoring,
     monitoring_sql,
+    results,
     verification,
     verification_sql,
 )
 from tests import awkward, brute_force
 from tests.invented import at, sidecar
-from tests.support import assert_same_rows, input_rows, run_sql, stored, write_rows
+from tests.support import assert_same_rows, input_rows, plan_of, run_sql, stored, write_rows
 
 
 def latest_templates(data_dir: str) -> list[tuple]:
@@ -98,6 +99,19 @@ def test_streamed_templates_equal_brute_force(spark, sample_dir):
     assert_same_rows(found, latest_templates(sample_dir))
 
 
+def test_a_kept_table_can_be_read_apart_from_its_stream(spark, awkward_dir, out_dir):
+    best = monitoring.stream_best_candidates(spark, awkward_dir, out_dir, top=2)
+    current = results.read_current(spark, out_dir, "best_candidates")
+    assert_same_rows(current.select(best.columns), best)
+    assert_same_rows(current.select("place").distinct(), [(1,), (2,)])
+
+
+def test_a_busy_probe_is_cut_down_before_its_shuffle(spark):
+    columns = ["id % 2 AS probe_id", "id AS gallery_id", "id AS score", "id AS reached_at"]
+    batch = spark.range(9).selectExpr(*columns, "3 AS places")
+    assert "row_number(), 3, Partial" in plan_of(results.best_candidates(batch))
+
+
 def test_a_file_waits_for_its_partner_across_restarts(spark, tmp_path, out_dir):
     arrivals = tmp_path / "scan_files.parquet"
     write_rows(arrivals / "0.parquet", "scan_files", [("/v/a.png", at(days=90), b"picture")])

@@ -2,7 +2,7 @@
 
 import logging
 import random
-from itertools import count, islice, product
+from itertools import count, islice
 from pathlib import Path
 
 import pytest
@@ -53,7 +53,7 @@ def by_hand(delivery_dir) -> dict[str, list]:
         [path for path in extracted if brute_force.is_drawn(name, path, fraction)]
         for name, fraction in FRACTIONS.items()
     )
-    scores = [(p, g, brute_force.edge_score(texts[p], texts[g])) for p, g in product(probes, gallery)]
+    scores = [(p, g, brute_force.edge_score(texts[p], texts[g])) for p in probes for g in gallery]
     return {"load": loaded, "extract": extracted, "draw": probes + gallery, "match": scores}
 
 
@@ -119,7 +119,8 @@ def test_a_match_can_be_reported_queried_and_recorded(spark, awkward_dir, out_di
     report = reports.report_matches(spark, out_dir, top=3)
     assert_same_rows(report, [(place, *row) for place, row in enumerate(best, 1)])
 
-    write_rows(Path(out_dir, "score_history.parquet"), "score_history", [("s", 1, "a", "b", 9, at())])
+    earlier = [("s", 1, "a", "b", 9, at())]
+    write_rows(Path(out_dir, "score_history.parquet"), "score_history", earlier)
     for run_id in (2, 2, 3):
         recorded = reports.record_match_run(spark, out_dir, run_id)
     assert_same_rows(recorded.select("probe_id", "gallery_id", "score"), [r[2:] for r in scores])
