@@ -3,11 +3,11 @@
 from ridgemill.plans.templates_sql import CLASSES, EDGES
 
 # Adds the score to every row of a relation "pairs" with distinct template ids p and g.
-SCORED = f"""{EDGES}, hits AS (
+SCORED = f"""{EDGES}, probe_edges AS MATERIALIZED (
+    SELECT p, g, edges.* FROM pairs JOIN edges ON template_id = p
+), hits AS (
     SELECT p, g, b.direction - a.direction AS turn
-    FROM pairs
-    JOIN edges a ON a.template_id = p
-    JOIN edges b ON b.template_id = g AND b.length_class = a.length_class
+    FROM probe_edges a JOIN edges b ON b.template_id = g AND b.length_class = a.length_class
     WHERE (a.angle_a - b.angle_a + 371) % 360 <= 22 AND (a.angle_b - b.angle_b + 371) % 360 <= 22
 ), scored AS (
     SELECT pairs.*, count(turn)::INT AS score FROM pairs LEFT JOIN hits USING (p, g) GROUP BY ALL

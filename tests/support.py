@@ -91,7 +91,7 @@ def files_in(folder: str | Path) -> dict[Path, int]:
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    with duckdb.connect() as db:
+    with duckdb.connect(config={"memory_limit": "4GB"}) as db:
         for name in COLUMNS:
             db.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return db.sql(statement).to_arrow_table()
