@@ -107,6 +107,13 @@ def look_up(
     return facts
 
 
+def broadcast_if_fitting(lookup: DataFrame, facts: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if its size allows, to spare bulky ``facts`` their shuffle."""
+    if _is_small(lookup) or not _deserves_broadcast(lookup, facts):
+        return lookup
+    return F.broadcast(lookup)
+
+
 def _deserves_broadcast(lookup: DataFrame, facts: DataFrame) -> bool:
     """Whether a lookup is far smaller than the facts, and its rows measure within the limit."""
     spark = lookup.sparkSession

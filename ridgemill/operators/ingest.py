@@ -11,6 +11,7 @@ from ridgemill.functions import manifests
 from ridgemill.functions.keys import image_key
 from ridgemill.functions.manifests import PICTURE_ENDING, SIDECAR_ENDING
 from ridgemill.functions.metadata import SIDECAR_FIELDS, has_all_values, sidecar_values
+from ridgemill.operators.balance import broadcast_if_fitting
 
 
 def listed_files(lines: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def as_images(records: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def assemble_images(verdicts: DataFrame, files: DataFrame) -> DataFrame:
-    """The accepted records with their pictures, bytes unchanged."""
-    accepted = verdicts.where(F.isnull("reason"))
-    return as_images(with_ending(files, PICTURE_ENDING).join(accepted, "stem"))
+def accepted_pictures(verdicts: DataFrame, files: DataFrame) -> DataFrame:
+    """The file rows of the accepted records' pictures, with their metadata."""
+    accepted = broadcast_if_fitting(verdicts.where(F.isnull("reason")), files)
+    return with_ending(files, PICTURE_ENDING).join(accepted, "stem")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from ridgemill.functions.keys import pair_key
 from ridgemill.kernels import linking, overlay, scoring
 from ridgemill.kernels.edges import Edges, build_edges, text_slices
-from ridgemill.operators.balance import look_up, spread
+from ridgemill.operators.balance import broadcast_if_fitting, look_up, spread
 from ridgemill.operators.ranking import top_per_group
 from ridgemill.operators.tiling import Comparer, Keep, Sides, compare_all
 from ridgemill.sources.workspace import stage
@@ -74,7 +74,7 @@ def in_groups(
 ) -> DataFrame:
     """The rows of ``templates`` in the two named groups, with ``is_probe`` and ``is_gallery``."""
     roles = group_roles(members, probe_name, gallery_name).drop("probe_since", "gallery_since")
-    return templates.join(roles, "template_id")
+    return templates.join(broadcast_if_fitting(roles, templates), "template_id")
 
 
 def match(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridgemill.functions.keys import template_key
 from ridgemill.operators import extraction
-from ridgemill.operators.balance import look_up, spread
+from ridgemill.operators.balance import broadcast_if_fitting, look_up, spread
 from ridgemill.operators.extraction import Extractor, extract
 from ridgemill.sources.inputs import read_table
 from ridgemill.sources.workspace import Workspace, stage
@@ -88,8 +88,8 @@ def extract_missing_templates(
         .select("image_id", reason.alias("reason"), "loaded_at")
         .where(F.col("reason").isNotNull())
     )
-    pictures = spread(images.select("image_id", "png"), "image_id")
-    attempts = stage(extract(pictures.join(due, "image_id")))
+    pictures = images.select("image_id", "png").join(broadcast_if_fitting(due, images), "image_id")
+    attempts = stage(extract(spread(pictures, "image_id", at_most=images)))
 
     fresh = attempts.where("ok").select(
         template_key("image_id").alias("template_id"),

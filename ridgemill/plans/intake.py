@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.functions import metadata
@@ -42,16 +42,32 @@ def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return ledger.read()
 
 
+def _fetched(paths: DataFrame, location: Location, wanted: Column | bool = True) -> DataFrame:
+    dealt = paths.repartition(shuffle_tasks(paths.sparkSession), "file_path")
+    return folders.fetch_files(dealt, location, wanted)
+
+
 def write_images(
-    workspace: Workspace, lines: DataFrame, files: DataFrame, strict: bool = False
+    workspace: Workspace,
+    lines: DataFrame,
+    files: DataFrame,
+    strict: bool = False,
+    pictures_in: Location | None = None,
 ) -> DataFrame:
-    """Replace the tables ``images`` and ``load_rejects``; return the images without pictures."""
+    """Replace the tables ``images`` and ``load_rejects``; return the images without pictures.
+
+    With ``pictures_in``, a picture is read from there by the task that writes its row, so its
+    bytes are never shuffled.
+    """
     verdicts = stage(ingest.judge_records(ingest.listed_records(lines), files))
     images = workspace.table("images")
     refused = workspace.table("load_rejects").replace(ingest.rejected(verdicts))
     if strict and refused:
         raise ValueError(f"{refused} records can't be loaded; see {workspace.path('load_rejects')}")
-    loaded = images.replace(ingest.assemble_images(verdicts, files))
+    pictures = ingest.accepted_pictures(verdicts, files)
+    if pictures_in:
+        pictures = _fetched(pictures, pictures_in)
+    loaded = images.replace(ingest.as_images(pictures))
     log.info("loaded %d images and set %d records aside", loaded, refused)
     return images.read().select("png_path", "image_id", *SIDECAR_FIELDS, "png_md5")
 
@@ -79,8 +95,8 @@ def load_images(
 
 def _load_listed(workspace: Workspace, lines: DataFrame, location: Location) -> DataFrame:
     paths = ingest.listed_files(lines).select("file_path").distinct()
-    paths = paths.repartition(shuffle_tasks(workspace.spark), "file_path")
-    return write_images(workspace, lines, stage(folders.fetch_files(paths, location)))
+    files = stage(_fetched(paths, location, wanted=F.col("file_path").endswith(SIDECAR_ENDING)))
+    return write_images(workspace, lines, files, pictures_in=location)
 
 
 def load_folder(spark: SparkSession, manifest: str, out_dir: str | None = None) -> DataFrame:
@@ -121,7 +137,7 @@ def append_complete_records(
     if images.exists():
         loaded = images.read().select(stem_of(F.col("png_path")).alias("stem"))
         listed = listed.join(loaded, "stem", "anti")
-    added = ingest.assemble_images(ingest.judge_records(listed, files), files)
+    added = ingest.as_images(ingest.accepted_pictures(ingest.judge_records(listed, files), files))
     return images.append(added.withColumn("load_round", F.lit(load_round)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridgemill.functions.keys import is_drawn
 from ridgemill.functions.metadata import PATTERN_CLASSES, UNKNOWN
 from ridgemill.operators import edge_tables, matching
-from ridgemill.operators.balance import spread
+from ridgemill.operators.balance import broadcast_if_fitting, spread
 from ridgemill.operators.matching import PAIR, SCORE_COLUMNS, group_roles, in_groups, match
 from ridgemill.operators.templates import with_pattern_class
 from ridgemill.operators.tiling import Comparer, Keep, Sides, compare_all, split_sides
@@ -196,7 +196,8 @@ def match_new_members(
     ``since``. Returns the rows added for members that joined from then on, and which side is new.
     """
     roles = group_roles(read_table(spark, data_dir, "group_members"), probe_name, gallery_name)
-    sides = split_sides(point_lists(spark, data_dir).join(roles, "template_id"))
+    templates = point_lists(spark, data_dir)
+    sides = split_sides(templates.join(broadcast_if_fitting(roles, templates), "template_id"))
 
     def dated(side: DataFrame, joined_at: str) -> DataFrame:
         is_new = F.col(joined_at) >= F.lit(since).cast("timestamp_ntz")

@@ -1,5 +1,6 @@
 """Deliveries that lie in folders, read into the shapes of the intake tables."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from ridgemill.functions.text import lenient_text
 from ridgemill.sources.storage import Folder
 
 LIST_ENDING = ".lst"
+_FILES_AT_ONCE = 64
 
 
 class Location(NamedTuple):
@@ -43,27 +45,33 @@ def read_lists(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def fetch_files(paths: DataFrame, location: Location) -> DataFrame:
-    """Add ``file_bytes`` to the rows whose ``file_path`` exists on the location's file system.
+def fetch_files(paths: DataFrame, location: Location, wanted: Column | bool = True) -> DataFrame:
+    """Set ``file_bytes`` in the rows whose ``file_path`` exists on the location's file system.
 
-    Tasks open the files by name, so no listing of a huge delivery is ever held in one place.
+    Tasks open the files by name, so no listing of a huge delivery is ever held in one place. A
+    file whose content isn't ``wanted`` is only looked for, and gets empty bytes.
     """
+    listed = paths.drop("file_bytes").withColumn("_wanted", F.lit(wanted))
 
-    @F.arrow_udf("binary")
-    def content(batch: pa.Array) -> pa.Array:
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = location.open()
 
-        def read(path: str) -> bytes | None:
+        def read(path: str, is_wanted: bool) -> bytes | None:
             if "\0" in path or not files.get_file_info(root + path).is_file:
                 return None
+            if not is_wanted:
+                return b""
             with files.open_input_stream(root + path, compression=None) as stream:
                 return stream.readall()
 
-        return pa.array([read(path) for path in batch.to_pylist()], pa.binary())
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_AT_ONCE):
+                rows = batch.slice(start, _FILES_AT_ONCE)
+                contents = map(read, rows["file_path"].to_pylist(), rows["_wanted"].to_pylist())
+                yield rows.append_column("file_bytes", pa.array(contents, pa.binary()))
 
-    # Marked so, the read is not repeated for the filter.
-    fetched = paths.withColumn("file_bytes", content.asNondeterministic()("file_path"))
-    return fetched.where(F.col("file_bytes").isNotNull())
+    schema = listed.withColumn("file_bytes", F.lit(None).cast("binary")).schema
+    return listed.mapInArrow(fetch, schema).drop("_wanted").dropna(subset="file_bytes")
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:

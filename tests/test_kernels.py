@@ -7,10 +7,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ridgemill.kernels import scoring
+from ridgemill.kernels import linking, scoring
 from ridgemill.kernels.arrays import bounded_slices
 from ridgemill.kernels.edges import build_edges
-from ridgemill.operators.extraction import FLOW_MAPS, POINT_LIST
+from ridgemill.operators.extraction import FLOW_MAPS, FULL_TEMPLATE, POINT_LIST
 from tests import brute_force, invented
 from tests.invented import png_of, xyt_of
 
@@ -44,7 +44,7 @@ def test_edge_scores_across_a_tile_and_in_pairs(texts):
 
 
 def test_a_dense_template_is_scored_whole():
-    dense = xyt_of([(x, y, 0, quality) for x in (0, 9) for y in (0,) for quality in range(40)])
+    dense = xyt_of([(x, 0, 0, quality) for x in (0, 9) for quality in range(40)])
     texts = pa.array([dense, xyt_of(invented.finger(random.Random(1)))])
     assert scoring.edge_scores_across(texts, texts)[0][0, 0] == 1600**2
     assert scoring.edge_scores_in_pairs(build_edges(texts), build_edges(texts))[0][0] == 1600**2
@@ -58,6 +58,27 @@ def test_a_picture_is_read_the_same_in_any_company(batch):
         grey = brute_force.decode(picture)
         if min(len(grey), len(grey[0])) >= 8:
             assert (maps["dm"], maps["lcm"]) == brute_force.flow_maps(grey)
+            assert FULL_TEMPLATE.run([picture])[0] in FULL_TEMPLATE.run(batch)
+
+
+def _scan(spots: np.ndarray, degrees: float, rng: np.random.Generator) -> bytes:
+    """A whorl with a minutia at each spot, laid on the scanner turned and a little off centre."""
+    y, x = np.mgrid[-80:80, -80:80]
+    on_finger = (x + 1j * y - complex(*rng.uniform(-5, 5, 2))) * np.exp(-1j * np.radians(degrees))
+    phase = sum((-1) ** n * np.angle(on_finger - spot) for n, spot in enumerate(spots))
+    shades = 128 + 90 * np.cos(0.75 * np.abs(on_finger) + phase) + rng.normal(0, 6, x.shape)
+    return png_of(shades.astype(int).tolist())
+
+
+def test_scans_of_one_finger_link_up_from_their_pixels():
+    rng = np.random.default_rng(8)
+    fingers = rng.uniform(-60, 60, (6, 24)) + 1j * rng.uniform(-60, 60, (6, 24))
+    upright, turned = (
+        pa.array([t["xyt"] for t in FULL_TEMPLATE.run([_scan(f, degrees, rng) for f in fingers])])
+        for degrees in (0, 35)
+    )
+    scores = linking.linked_scores_across(turned, upright)[0]
+    assert scores.diagonal().min() > scores[~np.eye(len(fingers), dtype=bool)].max()
 
 
 @repeatable

@@ -9,13 +9,14 @@ import pytest
 
 from ridgemill import cli
 from ridgemill.jobs import JOBS
-from ridgemill.plans import matching, reports, workflow
+from ridgemill.plans import intake_sql, matching, reports, workflow
 from tests import brute_force
 from tests.invented import at, png_of, ridge_picture, sidecar
 from tests.support import (
     assert_same_rows,
     files_in,
     input_rows,
+    run_sql,
     stored,
     tuples,
     write_rows,
@@ -42,25 +43,34 @@ def delivery_dir(tmp_path_factory) -> str:
     )
 
 
-@pytest.fixture(scope="module")
-def by_hand(delivery_dir) -> dict[str, list]:
+def _by_hand(data_dir: str) -> dict[str, list]:
     """The rows that each stage should write."""
-    files = {row["file_path"]: row["file_bytes"] for row in input_rows(delivery_dir, "scan_files")}
-    loaded = [path for path in files if path.endswith(".png") and path[:-3] + "txt" in files]
-    texts = {path: brute_force.extract(files[path])[2] for path in loaded}
-    extracted = [path for path in loaded if texts[path] is not None]
+    files = {row["file_path"]: row["file_bytes"] for row in input_rows(data_dir, "scan_files")}
+    loaded = run_sql(data_dir, intake_sql.LOAD_IMAGES)["png_path"].to_pylist()
+    extracted = [path for path in loaded if brute_force.decode(files[path])]
     probes, gallery = (
         [path for path in extracted if brute_force.is_drawn(name, path, fraction)]
         for name, fraction in FRACTIONS.items()
     )
+    texts = {path: brute_force.extract(files[path])[2] for path in probes + gallery}
     scores = [(p, g, brute_force.edge_score(texts[p], texts[g])) for p in probes for g in gallery]
     return {"load": loaded, "extract": extracted, "draw": probes + gallery, "match": scores}
 
 
-def test_stages_run_singly_or_together_and_never_twice(spark, delivery_dir, by_hand, out_dir):
-    best = sorted(by_hand["match"], key=lambda row: (-row[2], row))[:10]
-    expected = [(place, *row) for place, row in enumerate(best, 1)]
-    assert best[0][2] > 0 and len(by_hand["match"]) > 10
+def _report(scores: list[tuple]) -> list[tuple]:
+    best = sorted(scores, key=lambda row: (-row[2], row))[:10]
+    return [(place, *row) for place, row in enumerate(best, 1)]
+
+
+def test_whole_analysis_equals_brute_force(spark, sample_dir):
+    expected = _report(_by_hand(sample_dir)["match"])
+    assert expected
+    assert_same_rows(workflow.run_all_stages(spark, sample_dir), expected)
+
+
+def test_stages_run_singly_or_together_and_never_twice(spark, delivery_dir, out_dir):
+    expected = _report(_by_hand(delivery_dir)["match"])
+    assert expected[0][3] > 0 and len(expected) == 10
 
     assert workflow.run_all_stages(spark, delivery_dir, out_dir, "load").count() == 14
     after_load = files_in(out_dir)
@@ -79,7 +89,8 @@ def test_a_stage_that_fails_is_not_marked_finished(spark, delivery_dir, out_dir)
     assert not files_in(out_dir)
 
 
-def test_a_stopped_run_resumes_at_the_stopped_stage(spark, delivery_dir, by_hand):
+def test_a_stopped_run_resumes_at_the_stopped_stage(spark, delivery_dir):
+    by_hand = _by_hand(delivery_dir)
     outcomes = {
         1: ["ran", "stopped", "not_reached", "not_reached"],
         2: ["skipped", "ran", "ran", "ran"],
