@@ -12,10 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgemill.functions.block_maps import DIRECTIONS, MAP_BLOCKS, NO_DIRECTION
+from ridgemill.functions.block_maps import DIRECTIONS, MAP_BLOCKS, MAP_SIDE, NO_DIRECTION
 from ridgemill.kernels.scoring import as_matrix
 
 WIDTH = 2 * MAP_BLOCKS
+# Ridges turn slowly, so every second block of every second row is enough to show the pattern.
+_COARSE = np.arange(MAP_BLOCKS).reshape(MAP_SIDE, MAP_SIDE)[::2, ::2].ravel().tolist()
+COARSE_WIDTH = 2 * len(_COARSE)
 # The point for each map value, starting with "no direction".
 _ANGLES = np.arange(DIRECTIONS) * 2 * np.pi / DIRECTIONS
 _POINTS = np.vstack([(0, 0), np.column_stack([np.cos(_ANGLES), np.sin(_ANGLES)])])
@@ -29,11 +32,11 @@ def _vectors(maps: pa.Array) -> np.ndarray:
     return _POINTS[as_matrix(maps) - NO_DIRECTION].reshape(-1, WIDTH)
 
 
-def flow_vector(directions: Column) -> Column:
-    """The cosines of all blocks, then their sines."""
+def coarse_vector(directions: Column) -> Column:
+    """The cosines of the coarse blocks, then their sines."""
 
     def coordinates(table: Column) -> Column:
-        return F.transform(directions, lambda value: F.get(table, value - NO_DIRECTION))
+        return F.transform(F.lit(_COARSE), lambda block: table[directions[block] - NO_DIRECTION])
 
     return F.concat(*(coordinates(F.lit(table.tolist())) for table in _POINTS.T))
 

@@ -87,12 +87,12 @@ def learn_pattern_class(
             is_held_out("image_id").alias("held_out"),
             "directions",
         )
-    ).withColumn("features", array_to_vector(flow_bins.flow_vector(F.col("directions"))))
+    ).withColumn("features", array_to_vector(flow_bins.coarse_vector(F.col("directions"))))
     classes = F.lit(list(PATTERN_CLASSES))
 
     def train() -> Model:
         label = F.array_position(classes, F.col("known_class")) - 1
-        examples = _training_set(rows, label, flow_bins.WIDTH, len(PATTERN_CLASSES))
+        examples = _training_set(rows, label, flow_bins.COARSE_WIDTH, len(PATTERN_CLASSES))
         return LogisticRegression(
             family="multinomial",
             weightCol="weight",
