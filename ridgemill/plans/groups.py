@@ -140,7 +140,10 @@ def append_mated_groups(
 
 
 def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far any two groups overlap, since shared templates get matched with themselves."""
+    """Show how far any two groups overlap, since shared templates get matched with themselves.
+
+    Only group names are ever paired, never the members of a group.
+    """
     members = read_table(spark, data_dir, "group_members").select("group_name", "template_id")
     members = stage(members.distinct())
     sizes, groups = stage_counted(members.groupBy("group_name").count())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridgemill.operators import matching, sessions
 from ridgemill.sources.inputs import read_stream, read_table
-from ridgemill.sources.workspace import Workspace, stage
+from ridgemill.sources.workspace import Workspace
 from ridgemill.streaming.results import FoldedTable, add_up_days
 from ridgemill.streaming.sinks import run_stream
 
@@ -41,11 +41,12 @@ def stream_verify_requests(
 ) -> DataFrame:
     """Decide verification requests as they arrive, once each, and keep daily totals per station."""
     workspace, templates = Workspace(spark, out_dir), read_table(spark, data_dir, "templates")
-    decisions = workspace.table("decisions")
+    received, decisions = workspace.table("received_requests"), workspace.table("decisions")
     totals = FoldedTable(workspace, "daily_totals")
 
     def decide(requests: DataFrame, tag: str) -> None:
-        decisions.append(matching.decide(stage(requests), templates, accept_score), tag)
+        received.append(requests, tag)
+        decisions.append(matching.decide(received.read(tag), templates, accept_score), tag)
         counted = decisions.read(tag).select(
             "station_id",
             F.col("requested_at").cast("date").alias("request_day"),

@@ -302,6 +302,21 @@ def _embeddings(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def long_texts() -> dict[str, list]:
+    """Two templates of thousands of lines, one of them spoilt at its very end, in both groups."""
+    rng = random.Random(2)
+    points = [tuple(rng.randrange(top) for top in (9999, 9999, 360, 100)) for _ in range(4000)]
+    typed = "".join(f"{x},{y}:E\n" for x, y, _, _ in points)
+    texts = {"sound": xyt_of(points), "spoilt": xyt_of(points[::-1]) + "junk"}
+    same = {"image_id": "a", "min_text": typed, "extracted_at": at()}
+    return {
+        "templates": [{"template_id": key, "xyt": text, **same} for key, text in texts.items()],
+        "group_members": [
+            (key + name, key, name, None, at()) for key in texts for name in ("probe", "gallery")
+        ],
+    }
+
+
 def tables(seed: int = 1) -> dict[str, list]:
     rng = random.Random(seed)
     images, templates = _images(rng), _templates(rng)

@@ -11,6 +11,7 @@ from tests.support import write_tables
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -40,6 +41,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def long_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("long"), **awkward.long_texts())
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

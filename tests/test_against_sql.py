@@ -72,6 +72,12 @@ SPLIT_WHEN_LARGE = [
     "false_match_hubs",
     "load_images",
 ]
+READ_LONG_TEXTS = [
+    "parse_minutiae",
+    "render_clean_templates",
+    "minutia_density_by_class",
+    "match_probe_gallery",
+]
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +87,7 @@ def result_of(spark, request):
     for key, value in AS_IF_LARGE.items():
         large.conf.set(key, str(value))
     setups = {name: (spark, request.getfixturevalue(f"{name}_dir")) for name in COLLECTIONS}
+    setups["long"] = spark, request.getfixturevalue("long_dir")
     setups["as_if_large"] = large, request.getfixturevalue("awkward_dir")
 
     def run(name: str, tables: str):
@@ -96,7 +103,11 @@ def result_of(spark, request):
 
 @pytest.mark.parametrize(
     ("tables", "name"),
-    [*product(COLLECTIONS, STATEMENTS), *product(["as_if_large"], SPLIT_WHEN_LARGE)],
+    [
+        *product(COLLECTIONS, STATEMENTS),
+        *product(["as_if_large"], SPLIT_WHEN_LARGE),
+        *product(["long"], READ_LONG_TEXTS),
+    ],
 )
 def test_job_equals_its_sql(result_of, name, tables):
     found, data_dir = result_of(name, tables)

@@ -52,6 +52,7 @@ def test_good_archives_are_unpacked_once_and_stay_in_their_folders(spark, data_d
 
 def test_archives_load_by_their_own_lists_and_reach_no_other_parcel(spark, tmp_path, out_dir):
     record = [("cards/a.png", b"picture"), ("cards/a.txt", sidecar("F", "L", "first"))]
+    # A hostile list, made up for the test.
     prying = b"../one.zip/cards/b.png\n../one.zip/cards/b.txt\n"
     unlisted = [("cards/b.png", b"unlisted"), ("cards/b.txt", sidecar())]
     archives = [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridgemill.plans import (
     evaluation,
+    learning,
     learning_sql,
     matching,
     matching_sql,
@@ -114,6 +115,15 @@ def test_new_members_complete_the_score_table_once(spark, awkward_dir, out_dir):
     assert written.items() <= files_in(out_dir).items()
 
 
+def test_new_members_extend_the_table_of_a_plain_match(spark, awkward_dir, tmp_path, out_dir):
+    prints, members = (input_rows(awkward_dir, name) for name in ("templates", "group_members"))
+    earlier = write_tables(tmp_path, templates=prints, group_members=members[20:70])
+    matching.match_probe_gallery(spark, earlier, out_dir)
+    matching.match_new_members(spark, awkward_dir, out_dir)
+    full = run_sql(awkward_dir, matching_sql.MATCH_PROBE_GALLERY)
+    assert_same_rows(stored(spark, out_dir, "scores").select(full.column_names), full)
+
+
 def test_linked_score_finds_mates_at_any_rotation_and_ignores_noise(spark, tmp_path):
     rng = random.Random(2)
     fingers = [invented.finger(rng) for _ in range(12)]
@@ -143,8 +153,9 @@ def test_linked_score_of_a_print_with_itself_counts_its_edges(spark, awkward_dir
         assert score >= edges[0] if probe == gallery else score == 0 or all(edges)
 
 
-def test_visiting_every_bin_is_the_full_search(spark, awkward_dir):
-    found = search.identify_in_bins(spark, awkward_dir, bins=3, visited=3)
+def test_visiting_every_saved_bin_is_the_full_search(spark, awkward_dir, out_dir):
+    learning.learn_gallery_bins(spark, awkward_dir, out_dir, bins=3)
+    found = search.identify_in_bins(spark, awkward_dir, visited=3, model_dir=out_dir)
     assert_same_rows(found, run_sql(awkward_dir, search_sql.IDENTIFY_PROBES))
 
 

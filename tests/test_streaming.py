@@ -1,6 +1,9 @@
 """A stream's final result doesn't depend on order, batches, restarts or a stop half way."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -99,11 +102,28 @@ def test_streamed_templates_equal_brute_force(spark, sample_dir):
     assert_same_rows(found, latest_templates(sample_dir))
 
 
-def test_a_kept_table_can_be_read_apart_from_its_stream(spark, awkward_dir, out_dir):
-    best = monitoring.stream_best_candidates(spark, awkward_dir, out_dir, top=2)
-    current = results.read_current(spark, out_dir, "best_candidates")
-    assert_same_rows(current.select(best.columns), best)
-    assert_same_rows(current.select("place").distinct(), [(1,), (2,)])
+def test_a_kept_table_can_be_read_while_its_stream_runs(spark, tmp_path, out_dir):
+    def arrive(gallery_id: str, score: int) -> None:
+        draft = tmp_path / "score_history.parquet/_draft"
+        write_rows(draft, "score_history", [(gallery_id, 1, "probe", gallery_id, score, at())])
+        draft.rename(draft.with_name(f"{gallery_id}.parquet"))
+
+    arrive("first", 5)
+    job = partial(monitoring.stream_best_candidates, every="200 milliseconds", top=2)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, str(tmp_path), out_dir)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrive("best", 9)
+            arrive("worst", 1)
+            query.processAllAvailable()
+            current = results.read_current(spark, out_dir, "best_candidates")
+            assert_same_rows(current.select("place", "gallery_id"), [(1, "best"), (2, "first")])
+        finally:
+            query.stop()
 
 
 def test_a_busy_probe_is_cut_down_before_its_shuffle(spark):
