@@ -125,6 +125,7 @@ ON_INPUT_TABLES = {
     ),
     "learning": (
         learning.learn_pattern_class,
+        learning.fill_pattern_classes,
         learning.learn_score_calibration,
         learning.learn_pair_verifier,
         learning.learn_template_quality,

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from ridgemill.functions.keys import is_held_out
 from ridgemill.functions.metadata import PATTERN_CLASSES, UNKNOWN
 from ridgemill.operators import flow_bins, matching
-from ridgemill.operators.balance import look_up
+from ridgemill.operators.balance import broadcast_if_fitting, look_up
 from ridgemill.operators.matching import CLAIM
 from ridgemill.operators.scores import genuine_pairs, labelled_pairs
 from ridgemill.operators.templates import (
     for_parsing,
+    latest_per_image,
     quality_summary,
     with_directions,
     with_pattern_class,
@@ -107,6 +108,34 @@ def learn_pattern_class(
     return model.transform(rows).select("template_id", "known_class", "held_out", predicted)
 
 
+def fill_pattern_classes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Write the image table with lost or unreadable pattern classes replaced by predicted ones.
+
+    An image takes the class of its latest template with a valid direction map. Returns the
+    changes, which are also added to ``filled_classes`` to tell them from observed classes.
+    """
+    workspace = Workspace(spark, out_dir)
+    images = Workspace(spark, data_dir).current("images", data_dir)
+    predictions = learn_pattern_class(spark, data_dir, workspace.folder, model_dir)
+    unclassified = read_table(spark, data_dir, "templates").join(
+        predictions.where(F.isnull("known_class")), "template_id"
+    )
+    changes = stage(
+        latest_per_image(unclassified)
+        .join(images, "image_id")
+        .selectExpr("image_id", "pattern_class AS stored_class", "predicted_class")
+    )
+    workspace.table("filled_classes").append(changes)
+    workspace.table("images").replace(
+        images.join(broadcast_if_fitting(changes, images), "image_id", "left")
+        .withColumn("pattern_class", F.coalesce("predicted_class", "pattern_class"))
+        .select(images.columns)
+    )
+    return changes
+
+
 def learn_score_calibration(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

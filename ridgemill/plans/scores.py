@@ -55,7 +55,9 @@ def normalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         excess = (F.col("score") * among["pairs"] - among["total"]) / among["pairs"]
         return (excess / among["spread"]).alias(f"{side}_z")
 
-    both = {f"{side}_id": pairs.groupBy(f"{side}_id").agg(moments.alias(side)) for side in sides}
+    both = {
+        f"{side}_id": stage(pairs.groupBy(f"{side}_id").agg(moments.alias(side))) for side in sides
+    }
     return look_up(pairs, both).select(*pairs.columns, *map(z_score, sides))
 
 

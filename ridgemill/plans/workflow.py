@@ -13,10 +13,10 @@ from ridgemill.operators.ranking import top_rows
 from ridgemill.operators.tiling import Keep, split_sides
 from ridgemill.plans.extraction import write_templates
 from ridgemill.plans.groups import GALLERY, GALLERY_FRACTION, PROBE, PROBE_FRACTION, write_groups
-from ridgemill.plans.intake import write_images
+from ridgemill.plans.intake import load_folder, load_images
 from ridgemill.plans.matching import point_lists, write_scores
 from ridgemill.plans.reports import report_matches
-from ridgemill.sources.inputs import read_table
+from ridgemill.sources.folders import LIST_ENDING
 from ridgemill.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -52,9 +52,8 @@ class Analysis:
             yield stage, "ran"
 
     def _load(self) -> None:
-        spark = self._workspace.spark
-        lines = read_table(spark, self._data_dir, "manifest_lines")
-        write_images(self._workspace, lines, read_table(spark, self._data_dir, "scan_files"))
+        load = load_folder if str(self._data_dir).endswith(LIST_ENDING) else load_images
+        load(self._workspace.spark, self._data_dir, self._workspace.folder)
 
     def _extract(self) -> None:
         pictures = self.output("load").select("image_id", "png_path", "png")
@@ -83,6 +82,7 @@ def run_all_stages(
 ) -> DataFrame:
     """Run the analysis from delivered files to the best matches, skipping finished stages.
 
+    ``data_dir`` holds the intake tables, or is the path of a checksum list in a delivery folder.
     A stage is marked finished only once its table is complete, so a stopped run is resumed by
     starting it again on the same ``out_dir``. With ``stage``, only that one of load, extract, draw
     and match is run, and its table is returned instead of the report.

@@ -3,11 +3,14 @@
 import hashlib
 import io
 import zipfile
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from ridgemill.functions.metadata import SIDECAR_FIELDS
 from ridgemill.plans import intake, intake_sql
+from ridgemill.plans.workflow import run_all_stages
 from tests.brute_force import md5
 from tests.invented import parcel, sidecar
 from tests.support import assert_same_rows, files_in, input_rows, run_sql, stored, write_tables
@@ -117,10 +120,12 @@ def _deliver(volume: Path) -> tuple[Path, list[tuple]]:
     ]
 
 
-def test_folder_loads_from_the_path_of_its_list(spark, tmp_path, out_dir):
+@pytest.mark.parametrize("job", [intake.load_folder, partial(run_all_stages, stage="load")])
+def test_folder_loads_from_the_path_of_its_list(spark, tmp_path, out_dir, job):
     volume = tmp_path / "volume 1"
     manifest, expected = _deliver(volume)
-    assert_same_rows(intake.load_folder(spark, str(manifest), out_dir).drop("image_id"), expected)
+    loaded = job(spark, str(manifest), out_dir)
+    assert_same_rows(loaded.select("png_path", *SIDECAR_FIELDS, "png_md5"), expected)
     assert dict(stored(spark, out_dir, "load_rejects").collect()) == {
         f"{volume}/cards/lonely": "sidecar_missing",
         f"{volume}/cards/short": "bad_sidecar",

@@ -5,7 +5,7 @@ import pytest
 
 from ridgemill.plans import learning, learning_sql
 from tests import brute_force
-from tests.support import assert_same_rows, files_in, input_rows, run_sql
+from tests.support import assert_same_rows, files_in, input_rows, run_sql, stored, write_tables
 
 # Each job, with SQL for the columns of its result that don't come from the model.
 KNOWN_COLUMNS = {
@@ -41,6 +41,23 @@ def test_pattern_class_is_right_for_most_held_out_prints(spark, collection, requ
     assert (unseen.predicted_class == unseen.known_class).mean() >= 0.8
 
 
+def test_erased_classes_are_restored_and_nothing_else_changes(spark, sample_dir, tmp_path, out_dir):
+    images, prints = (input_rows(sample_dir, name) for name in ("images", "templates"))
+    known = [image for image in images if image["pattern_class"] in set("ALRTW")]
+    erased = {image["image_id"]: image["pattern_class"] for image in known[::6]}
+    for image in known[::6]:
+        image["pattern_class"] = None
+    data_dir = write_tables(tmp_path, images=images, templates=prints)
+
+    changes = learning.fill_pattern_classes(spark, data_dir, out_dir).collect()
+    assert not any((row.stored_class or "").strip(" ").upper() in set("ALRTW") for row in changes)
+    filled = {row.image_id: row.predicted_class for row in changes}
+    assert len(erased.items() & filled.items()) >= 0.8 * len(erased)
+    for image in images:
+        image["pattern_class"] = filled.get(image["image_id"], image["pattern_class"])
+    assert_same_rows(stored(spark, out_dir, "images"), [image.values() for image in images])
+
+
 def test_calibration_rises_with_the_score_and_beats_the_base_rate(spark, large_dir):
     curve = learning.learn_score_calibration(spark, large_dir).toPandas().sort_values("score")
     assert curve.probability.is_monotonic_increasing
