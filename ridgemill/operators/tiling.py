@@ -201,8 +201,13 @@ def compare_all(
 
     if not (sides.probe_count and sides.gallery_count):
         return sides.probes.sparkSession.createDataFrame(arrow_schema.empty_table(), schema)
+    if lane:
+        # A tile is compared lane by lane, so it is the largest lane that must fit one.
+        (largest,) = sides.gallery.groupBy(lane).count().agg(F.max("count")).first()
+        sides = replace(sides, gallery_count=largest or 0)
     grid = Grid.fitting(sides)
-    task = F.pmod("_tile", F.lit(grid.tasks)).cast("int").alias("_task")
+    piece = F.col("_tile") + (F.hash(lane) if lane else 0)
+    task = F.pmod(piece, F.lit(grid.tasks)).cast("int").alias("_task")
     # Without fresh aliases, a cogroup of two views of one table has the wrong columns pruned.
     probes, gallery = (
         side.select(*(F.col(name).alias(name) for name in side.columns), task)

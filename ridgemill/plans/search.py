@@ -67,6 +67,7 @@ def identify_in_bins(
 
     Bins are learnt from the gallery, unless ``model_dir`` holds those of ``learn_gallery_bins``.
     A template without a valid direction map can't be ruled out, and meets the whole other side.
+    Binning has its own cost, so below several thousand probes ``identify_probes`` is faster.
     """
     chosen = grouped_for_parsing(spark, data_dir, probe_name, gallery_name, "image_id", "dm", "xyt")
     sides = split_sides(chosen.withColumn("directions", map_values("dm")).drop("dm"))
@@ -84,7 +85,7 @@ def identify_in_bins(
     sides = replace(
         sides,
         probes=routed(sides.probes, visited, without_map=every_bin, always=unbinned),
-        gallery=routed(sides.gallery, 1, without_map=unbinned, always=[]),
+        gallery=stage(routed(sides.gallery, 1, without_map=unbinned, always=[])),
     )
     return matching.best_images(sides, top, "lane")
 
