@@ -1,25 +1,21 @@
 """Iterative operators on a graph of links ``a`` - ``b``.
 
-Each works in distributed passes that shrink the graph, and stages every pass in the shared folder,
-so a lost executor costs at most a part of one pass. A pass has a fixed cost, and long chains need
-many. So once a pass leaves no more than a counted, fixed number of links, one task finishes them.
+Each works in distributed passes until no link is open, whatever the size of the graph. Every pass
+is staged in the shared folder, so a lost executor costs at most a part of one pass.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+import logging
 from functools import reduce
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from ridgemill import settings
-from ridgemill.kernels.arrays import component_roots
 from ridgemill.operators.balance import look_up
 from ridgemill.operators.ranking import first_per_group
-from ridgemill.sources.workspace import stage, stage_counted
+from ridgemill.sources.workspace import release, stage, stage_counted
+
+log = logging.getLogger(__name__)
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -27,27 +23,12 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(ends))
 
 
-def _fits_one_task(links: DataFrame, open_links: int) -> bool:
-    return open_links <= settings.GRAPH_TAIL_LINKS.of(links.sparkSession)
-
-
-def _finish(tail: DataFrame, solve: Callable[[pa.Table], pa.Table], like: DataFrame) -> DataFrame:
-    """Solve a remainder of checked size in one task, giving rows shaped like ``like``."""
-    schema = like.schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            yield from solve(pa.Table.from_batches(received)).cast(arrow_schema).to_batches()
-
-    return tail.repartition(1).mapInArrow(run, schema)
-
-
-def _local_components(links: pa.Table) -> pa.Table:
-    ends = pa.concat_arrays(links["a"].chunks + links["b"].chunks).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    nodes = ends.dictionary
-    return pa.table({"node": nodes, "root": nodes.take(component_roots(a, b, len(nodes)))})
+def _succeed(earlier: DataFrame, later: DataFrame, number: int) -> tuple[DataFrame, int]:
+    """Stage and count the links that a pass leaves open, and free those it started from."""
+    later, open_links = stage_counted(later)
+    release(earlier)
+    log.info("pass %d leaves %d links open", number, open_links)
+    return later, open_links
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -58,105 +39,72 @@ def connected_components(links: DataFrame) -> DataFrame:
     contraction; Bögeholz, Brand and Todor, 2020).
     """
     links, merges = stage(links), []
-    for number in count():
+    for number in count(1):
         ranked = [F.struct(F.xxhash64(end, F.lit(number)), F.col(end).alias("id")) for end in "ab"]
         lowest = F.min(F.least(*ranked))["id"].alias("root")
         roots = stage(both_ways(links).groupBy(F.col("a").alias("node")).agg(lowest))
         merges.append(roots)
-        links, open_links = stage_counted(
+        contracted = (
             look_up(links, {end: roots.toDF(end, f"root_{end}") for end in "ab"})
             .where("root_a != root_b")
             .selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b")
             .distinct()
         )
-        if _fits_one_task(links, open_links):
+        links, open_links = _succeed(links, contracted, number)
+        if not open_links:
             break
-    if open_links:
-        merges.append(_finish(links, _local_components, roots))
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         joined = look_up(earlier, {"root": later.toDF("root", "final")}, "left", split_by="node")
-        return stage(joined.select("node", F.coalesce("final", "root").alias("root")))
+        followed = stage(joined.select("node", F.coalesce("final", "root").alias("root")))
+        release(later, earlier)
+        return followed
 
     return reduce(follow, reversed(merges))
 
 
-def _local_search(links: pa.Table) -> pa.Table:
-    """Breadth-first search from the links whose start carries labels."""
-    onward, frontier, found = defaultdict(list), {}, {}
-    for a, b, hops, lowest, highest in zip(*links.to_pydict().values()):
-        onward[a].append(b)
-        if hops is not None:
-            frontier[a] = hops, lowest, highest
-    while frontier:
-        reached = {}
-        for node, (hops, lowest, highest) in frontier.items():
-            for neighbour in onward[node]:
-                if neighbour not in found:
-                    _, low, high = reached.get(neighbour, (hops, lowest, highest))
-                    reached[neighbour] = hops + 1, min(low, lowest), max(high, highest)
-        found |= reached
-        frontier = reached
-    columns = [list(found), *([state[i] for state in found.values()] for i in range(3))]
-    return pa.table(columns, ["node", "hops", "lowest", "highest"])
-
-
 def nearest_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Search breadth first from all ``seeds`` (node, label) at once.
+    """Search breadth first from all ``seeds`` (node, label) at once, in one pass per hop.
 
     Gives each other ``node`` that they reach, the ``hops`` to its nearest seeds, and the
     ``lowest`` and ``highest`` label among those. Every pass drops the links into reached nodes.
     """
     frontier = seeds.selectExpr("node", "0 AS hops", "label AS lowest", "label AS highest")
 
-    def from_frontier(arcs: DataFrame, how: str) -> DataFrame:
-        return look_up(arcs, {"a": frontier.withColumnRenamed("node", "a")}, how, split_by="b")
-
     def still_open(arcs: DataFrame) -> DataFrame:
         reached = frontier.select(F.col("node").alias("b"))
         return look_up(arcs, {"b": reached}, "anti", split_by="a").select("a", "b")
 
     arcs, levels = stage(still_open(both_ways(stage(links)))), []
-    while True:
+    for number in count(1):
         frontier, newly_reached = stage_counted(
-            from_frontier(arcs, "inner")
+            look_up(arcs, {"a": frontier.withColumnRenamed("node", "a")}, split_by="b")
             .groupBy(F.col("b").alias("node"), (F.col("hops") + 1).alias("hops"))
             .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
         )
         levels.append(frontier)
         if not newly_reached:
             break
-        arcs, open_links = stage_counted(still_open(arcs))
-        if _fits_one_task(arcs, open_links):
-            levels.append(_finish(from_frontier(arcs, "left"), _local_search, frontier))
+        arcs, open_links = _succeed(arcs, still_open(arcs), number)
+        if not open_links:
             break
     return reduce(DataFrame.union, levels)
 
 
-def _local_matching(links: pa.Table) -> pa.Table:
-    links = links.sort_by([("weight", "descending"), ("a", "ascending"), ("b", "ascending")])
-    taken_a, taken_b, chosen = set(), set(), []
-    for row, (a, b) in enumerate(zip(links["a"].to_pylist(), links["b"].to_pylist())):
-        if a not in taken_a and b not in taken_b:
-            taken_a.add(a)
-            taken_b.add(b)
-            chosen.append(row)
-    return links.take(chosen)
-
-
 def greedy_matching(links: DataFrame) -> DataFrame:
     """The links (a, b, weight) that a greedy walk by weight, then a, then b, would pick.
 
     A link that comes first at both its ends is picked whatever happens elsewhere, so a pass picks
-    all of those at once and drops the links that touch them.
+    all of those at once and drops the links that touch them. The passes number at most half the
+    links of the longest chain of falling weights, rounded up.
     """
     columns, order = ["a", "b", "weight"], [F.desc("weight"), "a", "b"]
     links, picks = stage(links.select(columns)), []
-    while True:
+    for number in count(1):
         first_at_a, first_at_b = (first_per_group(links, [end], order) for end in "ab")
         picked = stage(first_at_a.join(first_at_b, columns))
         picks.append(picked)
         untouched = look_up(links, {end: picked.select(end) for end in "ab"}, "anti")
-        links, open_links = stage_counted(untouched.select(columns))
-        if _fits_one_task(links, open_links):
-            return reduce(DataFrame.union, [*picks, _finish(links, _local_matching, links)])
+        links, open_links = _succeed(links, untouched.select(columns), number)
+        if not open_links:
+            return reduce(DataFrame.union, picks)

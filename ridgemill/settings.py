@@ -27,8 +27,5 @@ BROADCAST_BYTES = Setting("spark.ridgemill.broadcast.bytes", 256 << 20)
 # task, and so small a lookup is broadcast. Keep it below spark.sql.autoBroadcastJoinThreshold.
 SMALL_BYTES = Setting("spark.ridgemill.skew.smallBytes", 8 << 20)
 
-# Graph jobs stop their distributed passes at this many open links and finish them in one task.
-GRAPH_TAIL_LINKS = Setting("spark.ridgemill.graph.tailLinks", 200_000)
-
 # Micro-batches that a streamed table takes in before they are folded into one part.
 COMPACT_AFTER = Setting("spark.ridgemill.stream.compactAfter", 32)

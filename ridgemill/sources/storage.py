@@ -26,6 +26,10 @@ class Folder:
     def mark(self, name: str) -> None:
         self._files.createNewFile(self._path.suffix(f"/{name}"))
 
+    def remove(self) -> None:
+        """Delete the folder. Only for one that this run has made under a name of its own."""
+        self._files.delete(self._path, True)
+
     def address(self) -> tuple[str, str, str]:
         """Scheme, authority and absolute path, resolved against the defaults as Spark does."""
         uri = self._files.makeQualified(self._path).toUri()

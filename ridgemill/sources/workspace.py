@@ -1,7 +1,10 @@
 """Where jobs write: their output folder, and scratch tables in the cluster's shared folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,9 @@ from ridgemill.sources.schemas import PARTITIONING, SCHEMAS
 from ridgemill.sources.storage import Folder
 from ridgemill.sources.tables import Table
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -30,11 +36,31 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/ridgemill/{application}/{uuid4().hex}"
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    earlier = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts lineage and outlives any executor."""
-    path = fresh_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, path = rows.sparkSession, fresh_folder(rows.sparkSession)
+    with _shuffles_freed(spark):
+        rows.write.parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _scratch_paths[staged] = path
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Delete scratch tables, as ``stage`` returned them, that nothing will read again."""
+    for table in staged:
+        Folder(table.sparkSession, _scratch_paths.pop(table)).remove()
 
 
 def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

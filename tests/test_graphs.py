@@ -1,37 +1,39 @@
-"""Graph jobs agree with a plain search, whether they run in passes or finish in one task."""
+"""Graph jobs agree with a plain search."""
 
+import logging
 import random
 
 import pytest
 
-from ridgemill import settings
 from ridgemill.plans import graphs
 from tests import brute_force
 from tests.invented import at
 from tests.support import assert_same_rows, input_rows, write_tables
 
 
-@pytest.fixture(scope="module")
-def chain_dir(tmp_path_factory) -> str:
-    """A long chain with rising scores and a label at either end, beside a hub with many spokes."""
+def _chain_beside_hub(folder, length: int) -> str:
+    """A chain with rising scores and a label at either end, beside a hub with many spokes."""
     names = [f"i{number}" for number in random.Random(5).sample(range(900), 900)]
-    chain, (hub, *spokes) = names[:601], names[601:]
+    chain, (hub, *spokes) = names[:length], names[length:]
     links = [(a, b, 40 + number) for number, (a, b) in enumerate(zip(chain, chain[1:]))]
     links = [(a, b, s) if s % 2 else (b, a, s) for a, b, s in links]
     links += [(hub, spoke, 50) for spoke in spokes]
     return write_tables(
-        tmp_path_factory.mktemp("chain"),
+        folder,
         images=[{"image_id": name, "loaded_at": at()} for name in names],
         score_history=[(f"s{number}", 1, *link, at()) for number, link in enumerate(links)],
         finger_labels=[(chain[0], 2, 1), (chain[-1], 1, 1)],
     )
 
 
-@pytest.fixture(params=["sample", "awkward", "chain", "awkward in passes"])
-def graph_dir(request, configure) -> str:
-    if request.param.endswith("in passes"):
-        configure(settings.GRAPH_TAIL_LINKS.key, 0)
-    return request.getfixturevalue(f"{request.param.split()[0]}_dir")
+@pytest.fixture(scope="module")
+def chain_dir(tmp_path_factory) -> str:
+    return _chain_beside_hub(tmp_path_factory.mktemp("chain"), 15)
+
+
+@pytest.fixture(params=["sample", "awkward", "chain"])
+def graph_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 def _rings_by_image(data_dir: str) -> dict[str, list[set[str]]]:
@@ -46,6 +48,13 @@ def test_clusters_are_the_connected_images(spark, graph_dir):
     assert_same_rows(graphs.identity_clusters(spark, graph_dir), expected)
 
 
+def test_a_long_chain_contracts_in_few_passes(spark, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "ridgemill"):
+        clusters = graphs.identity_clusters(spark, _chain_beside_hub(tmp_path, 601))
+    assert_same_rows(clusters.groupBy("cluster_id").count().select("count"), [(299,), (601,)])
+    assert 2 <= len(caplog.records) <= 16
+
+
 def test_labels_come_from_the_nearest_labelled_images(spark, graph_dir):
     labels = {row["image_id"]: row["finger_id"] for row in input_rows(graph_dir, "finger_labels")}
 
