@@ -114,15 +114,25 @@ def broadcast_if_fitting(lookup: DataFrame, facts: DataFrame) -> DataFrame:
     return F.broadcast(lookup)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of rows to broadcast: the setting, or less where the driver's heap is small."""
+    heap = spark.conf.get("spark.driver.memory", "1g").lower().removesuffix("b")
+    unit = heap[-1] if heap[-1].isalpha() else "m"
+    heap_bytes = int(heap.removesuffix(unit)) << 10 * (1 + "kmgt".index(unit))
+    return min(settings.BROADCAST_BYTES.of(spark), int(heap_bytes * _BROADCAST_SHARE_OF_HEAP))
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in memory, whatever its types."""
+    return F.octet_length(F.struct(*rows.columns).cast("string")) + 8 * len(rows.columns)
+
+
 def _deserves_broadcast(lookup: DataFrame, facts: DataFrame) -> bool:
     """Whether a lookup is far smaller than the facts, and its rows measure within the limit."""
-    spark = lookup.sparkSession
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    limit = min(settings.BROADCAST_BYTES.of(spark), heap * _BROADCAST_SHARE_OF_HEAP)
+    limit = broadcast_limit(lookup.sparkSession)
     if estimated_bytes(lookup) > min(limit, estimated_bytes(facts) * _BROADCAST_SHARE_OF_FACTS):
         return False
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(lookup.columns)
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0) <= limit
 
 
 def _salts(facts: DataFrame, key: str, hot: dict) -> Column:
