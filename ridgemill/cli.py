@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from ridgemill.jobs import JOBS, TOPICS
 from ridgemill.session import build_session
+from ridgemill.sources.workspace import scratch_scope
 
 # How a parameter is read from the command line, by its annotation. Others need the Python API.
 _OPTION_KINDS = {
@@ -61,8 +62,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("ridgemill").setLevel(logging.INFO)
 
     spark = build_session(f"ridgemill {name}")
-    result = JOBS[name](spark, **options)
-    if save:
-        result.write.parquet(save)
-        result = spark.read.parquet(save)
-    result.show(show, truncate=60)
+    with scratch_scope(spark):
+        result = JOBS[name](spark, **options)
+        if save:
+            result.write.parquet(save)
+            result = spark.read.parquet(save)
+        result.show(show, truncate=60)

@@ -115,7 +115,7 @@ def broadcast_if_fitting(lookup: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes of rows to broadcast: the setting, or less where the driver's heap is small."""
+    """The most bytes of rows to broadcast: the setting, or less if the driver's heap is small."""
     heap = spark.conf.get("spark.driver.memory", "1g").lower().removesuffix("b")
     unit = heap[-1] if heap[-1].isalpha() else "m"
     heap_bytes = int(heap.removesuffix(unit)) << 10 * (1 + "kmgt".index(unit))

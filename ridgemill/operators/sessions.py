@@ -1,5 +1,7 @@
 """Sessions of verification attempts against one claimed template."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +43,8 @@ def sessions_of(attempts: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def around(new: DataFrame, attempts: DataFrame, sessions: DataFrame, gap_seconds: int) -> DataFrame:
-    """The ``attempts`` of every session that the ``new`` ones, which they include, may change."""
+def spans_around(new: DataFrame, sessions: DataFrame, gap_seconds: int) -> DataFrame:
+    """Per template, ``since`` and ``until`` when its ``new`` attempts may change its sessions."""
 
     def spanned(rows: DataFrame, first: str, last: str) -> DataFrame:
         return rows.groupBy(KEY).agg(F.min(first).alias("since"), F.max(last).alias("until"))
@@ -51,9 +53,22 @@ def around(new: DataFrame, attempts: DataFrame, sessions: DataFrame, gap_seconds
     touched = sessions.join(reach, KEY).where(
         (F.col("last_at") + gap > F.col("since")) & (F.col("first_at") - gap < F.col("until"))
     )
-    spans = spanned(reach.union(touched.select(KEY, "first_at", "last_at")), "since", "until")
-    nearby = look_up(attempts, {KEY: spans}, split_by="request_id")
-    return nearby.where("requested_at BETWEEN since AND until").select(attempts.columns)
+    return spanned(reach.union(touched.select(KEY, "first_at", "last_at")), "since", "until")
+
+
+def near(earliest: datetime | None, latest: datetime | None, gap_seconds: int) -> Column:
+    """Whether a session comes within the gap of a time range; scans skip files by it."""
+    since, until = (F.lit(at and at.isoformat()).cast("timestamp_ntz") for at in (earliest, latest))
+    gap = _gap(gap_seconds)
+    return (F.col("last_at") > since - gap) & (F.col("first_at") < until + gap)
+
+
+def attempts_within(attempts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The distinct attempts in the spans. Only the partitions of their days are read."""
+    covered = F.explode(F.sequence(F.col("since").cast("date"), F.col("until").cast("date")))
+    days = [day for (day,) in spans.select(covered).distinct().collect()]
+    nearby = look_up(attempts.where(F.col("day").isin(days)), {KEY: spans}, split_by="request_id")
+    return nearby.where("requested_at BETWEEN since AND until").select(ATTEMPT_COLUMNS).distinct()
 
 
 def outermost(sessions: DataFrame) -> DataFrame:

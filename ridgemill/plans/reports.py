@@ -24,7 +24,7 @@ def report_matches(spark: SparkSession, data_dir: str, top: int = 10) -> DataFra
 def query_tables(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Run a Spark SQL statement over a folder's tables, which it names as they are stored."""
     for name in table_names(spark, data_dir) & set(re.findall(r"\w+", statement.lower())):
-        Workspace(spark, data_dir).current(name, data_dir).createOrReplaceTempView(name)
+        read_table(spark, data_dir, name, declared=False).createOrReplaceTempView(name)
     return spark.sql(statement)
 
 
@@ -45,4 +45,4 @@ def record_match_run(spark: SparkSession, data_dir: str, run_id: int) -> DataFra
         F.localtimestamp().alias("scored_at"),
     )
     log.info("recorded %d scores", history.append(rows, f"run-{run_id}"))
-    return history.read(f"run-{run_id}")
+    return history.read(history.files(f"run-{run_id}"))

@@ -4,36 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.operators import upserts
+from ridgemill.operators.merging import Fold, merge_into, merged
 from ridgemill.sources.inputs import read_table
 from ridgemill.sources.workspace import Workspace
 
 
+def _upsert(
+    workspace: Workspace, data_dir: str, puts: DataFrame, shape: Fold, fold: Fold
+) -> DataFrame:
+    """Merge puts into the folder's image table, which is first made or given their ``shape``."""
+    table, stored = workspace.table("images"), workspace.current("images", data_dir)
+    if table.exists() and set(stored.columns) == set(puts.columns):
+        merge_into(table, puts, ["image_id"], fold)
+    else:
+        table.replace(merged(shape(stored), puts, ["image_id"], fold))
+    return table.read()
+
+
 def upsert_image_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge keyed writes into the image table cell by cell: what a write doesn't set, stays.
 
-    If ``out_dir`` holds the table of an earlier run, the writes are merged into that one.
+    If ``out_dir`` holds the table of an earlier run, the writes are merged into that one. Only the
+    images that are written to are shuffled, and only their files are rewritten.
     """
+    puts = upserts.as_cells(upserts.put_versions(read_table(spark, data_dir, "image_puts")))
     workspace = Workspace(spark, out_dir)
-    stored = workspace.current("images", data_dir)
-    if "png_version" not in stored.columns:
-        stored = upserts.as_cells(upserts.stored_versions(stored))
-    written = upserts.as_cells(upserts.put_versions(read_table(spark, data_dir, "image_puts")))
-    merged = upserts.latest_cells(stored.unionByName(written))
-    return upserts.summarise(workspace.save("images", merged))
+    images = _upsert(workspace, data_dir, puts, upserts.in_cells, upserts.latest_cells)
+    return upserts.summarise(images)
 
 
 def upsert_image_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge keyed writes into the image table as whole rows, the last write winning.
 
-    If ``out_dir`` holds the table of an earlier run, the writes are merged into that one.
+    If ``out_dir`` holds the table of an earlier run, the writes are merged into that one. Only the
+    images that are written to are shuffled, and only their files are rewritten.
     """
+    puts = upserts.as_rows(upserts.put_versions(read_table(spark, data_dir, "image_puts")))
     workspace = Workspace(spark, out_dir)
-    stored = workspace.current("images", data_dir)
-    if "version" not in stored.columns:
-        stored = upserts.stored_versions(stored)
-    written = upserts.put_versions(read_table(spark, data_dir, "image_puts"))
-    merged = upserts.latest_rows(stored.select(written.columns).union(written))
-    return upserts.summarise(workspace.save("images", merged), "version.put_id")
+    images = _upsert(workspace, data_dir, puts, upserts.in_rows, upserts.latest_rows)
+    return upserts.summarise(images, "version.put_id")
 
 
 def write_put_chunks(
@@ -41,10 +50,16 @@ def write_put_chunks(
     data_dir: str,
     out_dir: str | None = None,
     chunk_size: int = upserts.CHUNK_SIZE,
+    sender: upserts.PutSender | None = None,
 ) -> DataFrame:
-    """Write every keyed write exactly once, in disjoint chunks, and describe the chunks."""
+    """Write every keyed write exactly once, in disjoint chunks, and describe the chunks.
+
+    With a ``sender``, each chunk is then also passed to ``sender(chunk_no, puts)`` on an executor.
+    """
     chunked = upserts.in_chunks(read_table(spark, data_dir, "image_puts"), chunk_size)
     stored = Workspace(spark, out_dir).save("put_chunks", chunked)
+    if sender:
+        upserts.send_chunks(stored, sender)
     return stored.groupBy("chunk_no").agg(
         F.min("put_id").alias("first_put_id"),
         F.max("put_id").alias("last_put_id"),

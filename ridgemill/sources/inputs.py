@@ -1,4 +1,4 @@
-"""Readers for the stored tables, as batches and as streams."""
+"""Readers for the stored tables. A name means the same rows to a batch job and to a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,22 +15,49 @@ def table_names(spark: SparkSession, data_dir: str) -> set[str]:
     }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table that an earlier job wrote to ``data_dir``, or else ``<name>.parquet`` there."""
-    written = Table(spark, f"{data_dir}/{name}", SCHEMAS.get(name), PARTITIONING.get(name, ()))
-    if written.exists():
+def table_in(spark: SparkSession, folder: str, name: str, declared: bool = False) -> Table:
+    """A written table, to be read with all its columns or only with the ``declared`` ones."""
+    partition_by = PARTITIONING.get(name, ())
+    schema = SCHEMAS.get(name) if declared or partition_by else None
+    return Table(spark, f"{folder}/{name}", schema, partition_by)
+
+
+def _written(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> Table | None:
+    table = table_in(spark, data_dir, name, declared)
+    if table.is_half_written():
+        raise OSError(f"{table.path} is being written; if that job has stopped, start it again")
+    return table if table.exists() else None
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
+    """Read a table that an earlier job wrote to ``data_dir``, or else ``<name>.parquet`` there.
+
+    Unless only the ``declared`` columns are wanted, a written table comes with all that it has.
+    """
+    if written := _written(spark, data_dir, name, declared):
         return written.read()
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def generation_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A word that changes whenever the table is replaced as a whole, and not when it grows."""
+    written = _written(spark, data_dir, name)
+    return written.about()["generation"] if written else "delivered"
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read ``<name>.parquet``, one file or a folder that files keep arriving in, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """The table that ``read_table`` reads, as a stream of its files, those that come later too."""
+    # By default, the file source would ignore a late file that is a week behind the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a single file only as a pattern. By default it would also ignore a
-    # late file whose modification time is a week behind the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
+    if written := _written(spark, data_dir, name):
+        # A file may be superseded before its turn. Its current rows then come in a later one.
+        return reader.option("ignoreMissingFiles", True).parquet(written.path)
+    if f"{name}.parquet" not in Folder(spark, data_dir):
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
+    # A single file can be given only as a pattern.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

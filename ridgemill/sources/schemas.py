@@ -35,7 +35,11 @@ SCHEMAS = {
     "finger_labels": "image_id string, finger_id bigint, subject_id bigint",
     "match_runs": "run_id bigint, started_at timestamp_ntz, probe_name string, gallery_name string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "binned_gallery": "template_id string, image_id string, xyt string, bin_no int",
+    "attempts": """
+        request_id bigint, claimed_template_id string, probe_template_id string,
+        requested_at timestamp_ntz, day date""",
 }
 
-# Tables that are written in partitions: a match reads only the two groups that it names.
-PARTITIONING = {"group_members": ["group_name"]}
+# Tables that are written in partitions, so that a job reads only the groups, bins or days it needs.
+PARTITIONING = {"group_members": ["group_name"], "binned_gallery": ["bin_no"], "attempts": ["day"]}

@@ -1,33 +1,61 @@
-"""Folder listings and marker files on whatever file system Spark itself writes to."""
+"""Folders and small files on whatever file system Spark itself writes to."""
+
+import copy
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """The names in a folder. An empty file there serves to mark something as done."""
+    """A path on one of Spark's file systems. ``folder / name`` is a folder or a file within it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._jvm, self._hadoop = spark._jvm, spark._jvm.org.apache.hadoop.fs
+        self.path = str(path).rstrip("/")
+        self._path = self._hadoop.Path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Folder":
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
+
+    def __contains__(self, name: str) -> bool:
+        return (self / name).exists()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
-        if not self._files.exists(self._path):
+        if not self._files.isDirectory(self._path):
             return []
-        entries = self._files.listStatus(self._path)
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path))
         # Joined in the JVM, even a long listing takes a single call to fetch.
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
-
-    def __contains__(self, name: str) -> bool:
-        return self._files.exists(self._path.suffix(f"/{name}"))
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def mark(self, name: str) -> None:
-        self._files.createNewFile(self._path.suffix(f"/{name}"))
+        """Create an empty file, as a sign that something is done."""
+        self._files.createNewFile((self / name)._path)
+
+    def write_text(self, text: str) -> None:
+        stream = self._files.create(self._path)
+        stream.write(text.encode())
+        stream.close()
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def move_to(self, target: "Folder") -> None:
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"can't move {self.path} to {target.path}")
 
     def remove(self) -> None:
-        """Delete the folder. Only for one that this run has made under a name of its own."""
+        """Delete this and all below it. Only for what this run has made itself."""
         self._files.delete(self._path, True)
 
     def address(self) -> tuple[str, str, str]:

@@ -1,31 +1,43 @@
-"""Parquet tables that a failed job can't damage.
+"""Tables as plain Parquet folders, in which any reader finds the current rows and no others.
 
-Every write goes to a new subfolder and counts only once its marker exists. So a reader sees the
-old rows or the new ones and never a half-written mix, a job may replace the table it is reading,
-and nothing is ever deleted. A table has one writer at a time.
+A write goes to a draft beside the table and is moved in only once it is complete. So a failed job
+leaves the old rows, and a job may replace the table that it is reading. If a job stops during the
+move, the next one on that folder finishes it. A folder has one writing job at a time.
+
+Files that a write supersedes are deleted if this run wrote them. Anything else is not this run's
+to delete, and is kept in ``_retired`` beside the table.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+import json
+from collections.abc import Callable, Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.sources.storage import Folder
 
+ABOUT, DRAFTS, PENDING, RETIRED = "_about.json", "_drafts", "_pending", "_retired"
+
+_SUPERSEDES = "_supersedes.json"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_made_in_this_run: set[str] = set()
+
 
-class Write(NamedTuple):
-    """One completed write; its fields, joined by dots, name its marker and its subfolder."""
+def paths_in(place: Folder) -> set[str]:
+    """A file's path, or those of a folder and all below it. Subfolders have = or no dot."""
+    paths = {place.path}
+    for name in place.names():
+        is_folder = "=" in name or "." not in name and not name.startswith("_")
+        paths |= paths_in(place / name) if is_folder else {f"{place.path}/{name}"}
+    return paths
 
-    number: str
-    kind: str
-    attempt: str
-    tag: str
 
-    @property
-    def name(self) -> str:
-        return ".".join(self)
+def _move(source: Folder, target: Folder) -> None:
+    own = paths_in(source) & _made_in_this_run
+    source.move_to(target)
+    _made_in_this_run.difference_update(own)
+    _made_in_this_run.update(target.path + path.removeprefix(source.path) for path in own)
 
 
 class Table:
@@ -38,46 +50,73 @@ class Table:
         schema: str | None = None,
         partition_by: Sequence[str] = (),
     ):
-        self.spark = spark
-        self.path = path
-        self._schema = schema
-        self._partition_by = list(partition_by)
-        self._markers = Folder(spark, f"{path}/_complete")
+        self.spark, self.path = spark, path
+        self._schema, self._partition_by = schema, list(partition_by)
+        parent, _, self._name = path.rpartition("/")
+        self._parent = Folder(spark, parent or ".")
+        self._folder, self._pending = self._parent / self._name, self._parent / PENDING / self._name
 
     def exists(self) -> bool:
-        return bool(self.live_paths())
+        return ABOUT in self._folder
 
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag has completed since the table was last dropped."""
-        return any(write.tag == tag for write in self._writes_since("drop"))
+    def is_half_written(self) -> bool:
+        return self._pending.exists()
 
-    def live_paths(self) -> list[str]:
-        """The Parquet folders that hold the current rows; all other subfolders are obsolete."""
-        writes = self._writes_since("replace", "drop")
-        return [self._folder(write) for write in writes if write.kind != "drop"]
+    def about(self) -> dict:
+        """What the table was last replaced with, and a ``generation`` that is new each time."""
+        return json.loads((self._folder / ABOUT).read_text())
 
-    def read(self, tag: str | None = None) -> DataFrame:
-        """The current rows, or only those that were written with ``tag``."""
-        if tag:
-            paths = [self._folder(w) for w in self._writes_since("drop") if w.tag == tag]
-        else:
-            paths = self.live_paths()
-        if not paths:
+    def files(self, tag: str | None = None) -> list[str]:
+        """The names of an unpartitioned table's files, or of those appended with ``tag``."""
+        names = (name for name in self._folder.names() if name.endswith(".parquet"))
+        return [name for name in names if not tag or name.startswith(f"{tag}.")]
+
+    def read(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or those in the named files."""
+        if not self.exists():
             raise FileNotFoundError(f"there is no table in {self.path}")
-        reader = self.spark.read.option("basePath", self.path)
-        if self._schema:
-            reader = reader.schema(self._schema)
-        rows = reader.parquet(*paths).drop("write")
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        if files:
+            return reader.parquet(*(f"{self.path}/{name}" for name in files))
+        rows = reader.parquet(self.path)
         # Spark reads an empty partition value back as null.
-        return rows.fillna("", self._partition_by) if self._partition_by else rows
+        rows = rows.fillna("", self._partition_by) if self._partition_by else rows
+        return rows if files is None else rows.limit(0)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> int:
+    def replace(self, rows: DataFrame, about: Mapping | None = None) -> int:
         """Make ``rows`` the whole table and return their number."""
-        return self._write(rows, "replace", tag)
+        writer, written = self._writer(rows)
+        self.replace_with(writer.parquet, about)
+        self._schema = rows.schema
+        return written.get["rows"]
+
+    def replace_with(self, fill: Callable[[str], None], about: Mapping | None = None) -> None:
+        """Let ``fill`` write rows or a model to a new folder, which then becomes the table."""
+        self._put_in_place(self._draft(fill), about)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add ``rows`` and return their number. A write whose ``tag`` is known adds nothing."""
-        return self._write(rows, "append", tag)
+        if tag and self.files(tag):
+            return 0
+        exists = self.exists()
+        if exists:
+            stored = self.read([])
+            rows = stored.unionByName(rows, allowMissingColumns=True).select(stored.columns)
+        writer, written = self._writer(rows)
+        if not exists:
+            self._put_in_place(self._draft(writer.parquet, tag))
+        elif tag:
+            self._swap_files(self._draft(writer.parquet, tag), [])
+        else:
+            before = paths_in(self._folder)
+            writer.option(_MARK_SUCCESS, False).mode("append").parquet(self.path)
+            _made_in_this_run.update(paths_in(self._folder) - before)
+        self._schema = rows.schema
+        return written.get["rows"]
+
+    def rewrite(self, files: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the named files, and leave all others as they are."""
+        self._swap_files(self._draft(rows.write.parquet), files)
 
     def create_if_absent(self, like: DataFrame) -> None:
         if not self.exists():
@@ -85,34 +124,61 @@ class Table:
 
     def drop_if_exists(self) -> None:
         if self.exists():
-            self.commit(lambda folder: None, "drop")
-
-    def commit(
-        self, fill: Callable[[str], None], kind: str = "replace", tag: str | None = None
-    ) -> None:
-        """Let ``fill`` write a new subfolder, with rows or a model, and then mark it complete."""
-        number = max((int(write.number) for write in self._writes()), default=0) + 1
-        write = Write(f"{number:09d}", kind, uuid4().hex[:8], tag or "untagged")
-        fill(self._folder(write))
-        self._markers.mark(write.name)
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> int:
-        if tag and self.has(tag):
-            return 0
+            self._discard(self._folder)
+
+    def finish_write(self) -> None:
+        """Move a complete draft in, if there is one. Every step can be repeated after a stop."""
+        names = self._pending.names()
+        if ABOUT in names:
+            self._discard(self._folder)
+            _move(self._pending, self._folder)
+            return
+        if _SUPERSEDES in names:
+            for name in names:
+                if name.endswith(".parquet"):
+                    _move(self._pending / name, self._folder / name)
+            for name in json.loads((self._pending / _SUPERSEDES).read_text()):
+                self._discard(self._folder / name)
+        self._discard(self._pending)
+
+    def _writer(self, rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        self.commit(counted.write.partitionBy(self._partition_by).parquet, kind, tag)
-        if kind == "replace" or not self._schema:
-            self._schema = rows.schema
-        return written.get["rows"]
-
-    def _writes(self) -> list[Write]:
-        return [Write(*name.split(".", 3)) for name in self._markers.names()]
-
-    def _writes_since(self, *kinds: str) -> list[Write]:
-        writes = self._writes()
-        start = max((i for i, write in enumerate(writes) if write.kind in kinds), default=0)
-        return writes[start:]
-
-    def _folder(self, write: Write) -> str:
-        return f"{self.path}/write={write.name}"
+        return counted.write.partitionBy(self._partition_by), written
+
+    def _draft(self, fill: Callable[[str], None], tag: str | None = None) -> Folder:
+        if not self.exists() and self._folder.names():
+            raise FileExistsError(f"{self.path} holds files that are no table of this library")
+        draft = self._parent / DRAFTS / uuid4().hex
+        try:
+            fill(draft.path)
+        except Exception:
+            draft.remove()
+            raise
+        for name in draft.names() if tag else ():
+            if name.endswith(".parquet"):
+                (draft / name).move_to(draft / f"{tag}.{name}")
+        return draft
+
+    def _put_in_place(self, draft: Folder, about: Mapping | None = None) -> None:
+        self._commit(draft, ABOUT, {**(about or {}), "generation": uuid4().hex})
+
+    def _swap_files(self, draft: Folder, superseded: Sequence[str]) -> None:
+        self._commit(draft, _SUPERSEDES, list(superseded))
+
+    def _commit(self, draft: Folder, note: str, content: dict | list) -> None:
+        (draft / note).write_text(json.dumps(content))
+        _made_in_this_run.update(paths_in(draft))
+        _move(draft, self._pending)
+        self.finish_write()
+
+    def _discard(self, old: Folder) -> None:
+        if not old.exists():
+            return
+        paths = paths_in(old)
+        if paths <= _made_in_this_run:
+            old.remove()
+            _made_in_this_run.difference_update(paths)
+        else:
+            name = old.path.rpartition("/")[2]
+            _move(old, self._parent / RETIRED / self._name / f"{uuid4().hex[:8]}.{name}")

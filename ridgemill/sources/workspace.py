@@ -3,19 +3,20 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ridgemill.sources.inputs import read_table
-from ridgemill.sources.schemas import PARTITIONING, SCHEMAS
+from ridgemill.sources.inputs import read_table, table_in
 from ridgemill.sources.storage import Folder
-from ridgemill.sources.tables import Table
+from ridgemill.sources.tables import PENDING, Table
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[str]] = ContextVar("scratch tables of the innermost scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +39,7 @@ def fresh_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
     earlier = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
@@ -50,6 +51,7 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts lineage and outlives any executor."""
     spark, path = rows.sparkSession, fresh_folder(rows.sparkSession)
+    _scope.get([]).append(path)
     with _shuffles_freed(spark):
         rows.write.parquet(path)
     staged = spark.read.schema(rows.schema).parquet(path)
@@ -63,6 +65,18 @@ def release(*staged: DataFrame) -> None:
         Folder(table.sparkSession, _scratch_paths.pop(table)).remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete all tables staged within a block when it ends, by when its results must be stored."""
+    token = _scope.set(paths := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for path in paths:
+            Folder(spark, path).remove()
+
+
 def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Stage ``rows`` and take the named aggregates in the same pass."""
     seen = Observation()
@@ -82,21 +96,21 @@ class Workspace:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else fresh_folder(spark)
         self._tables: dict[str, Table] = {}
+        for name in self.markers(PENDING).names() if folder else ():
+            self.table(name).finish_write()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
-            partition_by = PARTITIONING.get(name, ())
-            schema = SCHEMAS[name] if partition_by else None
-            self._tables[name] = Table(self.spark, self.path(name), schema, partition_by)
+            self._tables[name] = table_in(self.spark, self.folder, name)
         return self._tables[name]
 
     def current(self, name: str, data_dir: str) -> DataFrame:
-        """A table as last written here, with all its columns, or else as ``data_dir`` has it."""
+        """A table as last written here, or else as ``data_dir`` has it, with all its columns."""
         table = self.table(name)
-        return table.read() if table.exists() else read_table(self.spark, data_dir, name)
+        return table.read() if table.exists() else read_table(self.spark, data_dir, name, False)
 
     def markers(self, name: str) -> Folder:
         return Folder(self.spark, self.path(name))

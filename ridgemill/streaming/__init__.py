@@ -2,8 +2,8 @@
 
 Each reads a table's files as they arrive and keeps result tables in ``out_dir`` current. By default
 it works off what has arrived and stops; started again on the same folder, it carries on where it
-left off. With ``every`` (such as "1 minute") it keeps running, and ``results.read_current`` shows
-where it stands.
+left off. With ``every`` (such as "1 minute") it keeps running, and its tables, which any job or SQL
+client can read, show where it stands.
 
 Rows here may come weeks late and must still count, so no job uses a watermark.
 """

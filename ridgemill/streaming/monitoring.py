@@ -1,17 +1,20 @@
 """Watching templates and scores as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.operators import matching
+from ridgemill.operators.merging import merge_into
 from ridgemill.operators.scores import IMAGE_PAIR, MATCH_SCORE, is_comparison, is_complete
 from ridgemill.operators.tiling import Keep, Sides
 from ridgemill.plans.groups import PROBE
 from ridgemill.plans.matching import point_lists
 from ridgemill.sources.inputs import read_stream, read_table
 from ridgemill.sources.workspace import Workspace
-from ridgemill.streaming.results import FoldedTable, best_candidates
-from ridgemill.streaming.sinks import run_stream
+from ridgemill.streaming import folds
+from ridgemill.streaming.sinks import Batch, require_same_source, run_stream
 
 
 def stream_watchlist_hits(
@@ -26,7 +29,7 @@ def stream_watchlist_hits(
     """Compare each new template with the standing probe set, and raise a hit for every match.
 
     The watch list is fixed at the first start and kept with the hits. A template is not compared
-    with the watched templates of its own image.
+    with the watched templates of its own image, and one that is extracted again hits only once.
     """
     workspace = Workspace(spark, out_dir)
     watch_list, hits = workspace.table("watch_list"), workspace.table("watchlist_hits")
@@ -37,8 +40,8 @@ def stream_watchlist_hits(
     watched = watch_list.read()
     watched_count = watched.count()
 
-    def compare(templates: DataFrame, tag: str) -> None:
-        sides = Sides(watched, templates, watched_count, templates.count())
+    def compare(batch: Batch) -> None:
+        sides = Sides(watched, batch.rows, watched_count, batch.rows.count())
         matches = matching.match(sides, keep=Keep(differing="image_id", min_score=accept_score))
         found = matches.selectExpr(
             "gallery_template_id AS template_id",
@@ -47,7 +50,7 @@ def stream_watchlist_hits(
             "gallery_extracted_at AS extracted_at",
             "score",
         )
-        hits.append(found, tag)
+        merge_into(hits, found, ["template_id"], folds.latest_hits)
 
     arrivals = read_stream(spark, data_dir, "templates", files_per_batch)
     arrivals = arrivals.select("template_id", "image_id", "extracted_at", "xyt")
@@ -65,10 +68,10 @@ def stream_best_candidates(
 ) -> DataFrame:
     """Keep each probe's best candidates up to date, with the time each first had its score."""
     workspace = Workspace(spark, out_dir)
-    candidates = FoldedTable(workspace, "best_candidates")
+    candidates = workspace.table("best_candidates")
 
-    def update(scores: DataFrame, tag: str) -> None:
-        candidates.add(best_candidates(scores.withColumn("places", F.lit(top))), tag)
+    def update(batch: Batch) -> None:
+        merge_into(candidates, batch.rows, ["probe_id"], partial(folds.best_candidates, top=top))
 
     scores = read_stream(spark, data_dir, "score_history", files_per_batch).where(is_comparison())
     scores = scores.select(*IMAGE_PAIR, "score", F.col("scored_at").alias("reached_at"))
@@ -86,7 +89,7 @@ def stream_score_windows(
 ) -> DataFrame:
     """Monitor match runs by the hour: throughput, failed comparisons, hits and score levels."""
     workspace = Workspace(spark, out_dir)
-    hours = FoldedTable(workspace, "hourly_figures")
+    hours = workspace.table("hourly_figures")
     score = F.when(is_comparison(), F.col("score"))
     figures = (
         read_stream(spark, data_dir, "score_history", files_per_batch)
@@ -99,5 +102,10 @@ def stream_score_windows(
             F.max(score).alias("max_score"),
         )
     )
-    run_stream(figures, workspace, "score_windows", hours.add, every, mode="update")
+
+    def update(batch: Batch) -> None:
+        merge_into(hours, batch.rows, folds.RUN_HOUR, folds.fullest_hours)
+
+    require_same_source(workspace, "score_windows", data_dir, "score_history")
+    run_stream(figures, workspace, "score_windows", update, every, mode="update")
     return hours.read()

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.operators import matching, sessions
+from ridgemill.operators.balance import broadcast_if_fitting
+from ridgemill.operators.matching import CLAIM
+from ridgemill.operators.merging import merge_into
 from ridgemill.sources.inputs import read_stream, read_table
-from ridgemill.sources.workspace import Workspace
-from ridgemill.streaming.results import FoldedTable, add_up_days
-from ridgemill.streaming.sinks import run_stream
+from ridgemill.sources.workspace import Workspace, stage, stage_measured
+from ridgemill.streaming import folds
+from ridgemill.streaming.sinks import Batch, run_stream
 
 _DECISION_COUNTS = {"accepted": "accept", "rejected": "reject", "unresolved": "unknown"}
 
@@ -40,24 +43,29 @@ def stream_verify_requests(
     accept_score: int = matching.ACCEPT_SCORE,
 ) -> DataFrame:
     """Decide verification requests as they arrive, once each, and keep daily totals per station."""
-    workspace, templates = Workspace(spark, out_dir), read_table(spark, data_dir, "templates")
-    received, decisions = workspace.table("received_requests"), workspace.table("decisions")
-    totals = FoldedTable(workspace, "daily_totals")
-
-    def decide(requests: DataFrame, tag: str) -> None:
-        received.append(requests, tag)
-        decisions.append(matching.decide(received.read(tag), templates, accept_score), tag)
-        counted = decisions.read(tag).select(
-            "station_id",
-            F.col("requested_at").cast("date").alias("request_day"),
-            F.lit(1).alias("requests"),
-            *((F.col("decision") == d).cast("int").alias(n) for n, d in _DECISION_COUNTS.items()),
+    workspace = Workspace(spark, out_dir)
+    decisions, totals = workspace.table("decisions"), workspace.table("daily_totals")
+
+    def decide(batch: Batch) -> None:
+        requests, templates = stage(batch.rows), read_table(spark, data_dir, "templates")
+        named = stage(requests.select(F.explode(F.array(*CLAIM)).alias("template_id")).distinct())
+        needed = templates.join(broadcast_if_fitting(named, templates), "template_id")
+        needed = stage(needed.select("template_id", "xyt"))
+        decisions.append(matching.decide(requests, needed, accept_score), batch.tag)
+        counted = (
+            decisions.read(decisions.files(batch.tag))
+            .groupBy("station_id", F.col("requested_at").cast("date").alias("request_day"))
+            .agg(
+                F.count("*").alias("requests"),
+                *(F.count_if(F.col("decision") == d).alias(n) for n, d in _DECISION_COUNTS.items()),
+                F.lit(batch.number).cast("bigint").alias("last_batch"),
+            )
         )
-        totals.add(add_up_days(counted), tag)
+        merge_into(totals, counted, folds.STATION_DAY, folds.add_up_days)
 
     requests = _requests(spark, data_dir, files_per_batch)
     run_stream(requests, workspace, "verify_requests", decide, every)
-    return totals.read()
+    return totals.read().drop("last_batch")
 
 
 def stream_attempt_sessions(
@@ -72,21 +80,27 @@ def stream_attempt_sessions(
     """Spot bursts of repeated verification attempts against one enrolled print.
 
     A session lasts while each attempt follows the last within less than ``gap_seconds``. A late
-    attempt may extend a session or join two, so a batch rebuilds the sessions that it touches,
-    and a stored session is superseded by any later one that covers it.
+    attempt may extend a session or join two, so a batch rebuilds the sessions that it touches.
+    For that it reads only the attempts of their days, however long the stream has run.
     """
     workspace = Workspace(spark, out_dir)
-    attempts = workspace.table("attempts")
-    known = FoldedTable(workspace, "sessions")
+    attempts, known = workspace.table("attempts"), workspace.table("sessions")
 
-    def update(requests: DataFrame, tag: str) -> None:
-        attempts.append(requests.select(sessions.ATTEMPT_COLUMNS), tag)
-        affected = attempts.read(tag)
-        if known.parts.exists():
-            affected = sessions.around(affected, attempts.read(), known.parts.read(), gap_seconds)
-        known.add(sessions.sessions_of(affected, gap_seconds), tag)
+    def update(batch: Batch) -> None:
+        new, times = stage_measured(
+            batch.rows.distinct(), earliest=F.min("requested_at"), latest=F.max("requested_at")
+        )
+        attempts.append(new.withColumn("day", F.to_date("requested_at")).hint("rebalance", "day"))
+        if not known.exists():
+            known.replace(sessions.sessions_of(new, gap_seconds))
+            return
+        near = sessions.near(times["earliest"], times["latest"], gap_seconds)
+        spans = stage(sessions.spans_around(new, known.read().where(near), gap_seconds))
+        affected = stage(sessions.attempts_within(attempts.read(), spans))
+        rebuilt = sessions.sessions_of(affected, gap_seconds)
+        merge_into(known, rebuilt, [sessions.KEY], sessions.outermost, among=near)
 
-    requests = _requests(spark, data_dir, files_per_batch)
-    requests = requests.where(F.isnotnull("claimed_template_id"))
+    requests = read_stream(spark, data_dir, "verify_requests", files_per_batch)
+    requests = requests.where(F.isnotnull(sessions.KEY)).select(sessions.ATTEMPT_COLUMNS)
     run_stream(requests, workspace, "attempt_sessions", update, every)
     return known.read().where(F.col("attempts") >= min_attempts)

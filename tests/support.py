@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from ridgemill.sources.workspace import Workspace
+from ridgemill.sources.inputs import table_in
 
 TEXT, BYTES, LONG, TIME = pa.string(), pa.binary(), pa.int64(), pa.timestamp("us")
 _IMAGE = dict.fromkeys(["image_id", "gender", "pattern_class", "history"], TEXT)
@@ -82,7 +82,7 @@ def input_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def stored(spark, out_dir: str, name: str) -> DataFrame:
-    return Workspace(spark, out_dir).table(name).read()
+    return table_in(spark, out_dir, name).read()
 
 
 def files_in(folder: str | Path) -> dict[Path, int]:

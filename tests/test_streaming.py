@@ -3,7 +3,9 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,17 +13,26 @@ from pyspark.errors import StreamingQueryException
 from ridgemill import settings
 from ridgemill.sources.tables import Table
 from ridgemill.streaming import (
+    folds,
     images,
     images_sql,
     monitoring,
     monitoring_sql,
-    results,
+    sinks,
     verification,
     verification_sql,
 )
 from tests import awkward, brute_force
 from tests.invented import at, sidecar
-from tests.support import assert_same_rows, input_rows, plan_of, run_sql, stored, write_rows
+from tests.support import (
+    assert_same_rows,
+    files_in,
+    input_rows,
+    plan_of,
+    run_sql,
+    stored,
+    write_rows,
+)
 
 
 def latest_templates(data_dir: str) -> list[tuple]:
@@ -63,13 +74,22 @@ def _instalments(name: str, tables: dict[str, list]) -> list[list]:
 
 
 def _stop_after_first_write(patch: pytest.MonkeyPatch) -> None:
-    commit = Table.commit
+    finish = Table.finish_write
 
-    def commit_and_stop(table: Table, *arguments) -> None:
-        commit(table, *arguments)
+    def finish_and_stop(table: Table) -> None:
+        finish(table)
         raise RuntimeError("stopped on purpose")
 
-    patch.setattr(Table, "commit", commit_and_stop)
+    patch.setattr(Table, "finish_write", finish_and_stop)
+
+
+def _stop_after_all_writes(patch: pytest.MonkeyPatch) -> None:
+    @contextmanager
+    def stopping(spark):
+        yield
+        raise RuntimeError("stopped on purpose")
+
+    patch.setattr(sinks, "scratch_scope", stopping)
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -87,10 +107,11 @@ def test_stream_survives_restarts_and_a_stop_within_a_batch(
     job(spark, str(tmp_path), out_dir)
     for number, rows in enumerate(later, 1):
         write_rows(tmp_path / f"{name}.parquet/{number}.parquet", name, rows)
-    with pytest.MonkeyPatch.context() as patch:
-        _stop_after_first_write(patch)
-        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            job(spark, str(tmp_path), out_dir, files_per_batch=1)
+    for stop in (_stop_after_first_write, _stop_after_all_writes):
+        with pytest.MonkeyPatch.context() as patch:
+            stop(patch)
+            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                job(spark, str(tmp_path), out_dir, files_per_batch=1)
 
     expected = run_sql(awkward_dir, statement) if statement else latest_templates(awkward_dir)
     assert len(expected)
@@ -120,7 +141,7 @@ def test_a_kept_table_can_be_read_while_its_stream_runs(spark, tmp_path, out_dir
             arrive("best", 9)
             arrive("worst", 1)
             query.processAllAvailable()
-            current = results.read_current(spark, out_dir, "best_candidates")
+            current = spark.read.parquet(f"{out_dir}/best_candidates")
             assert_same_rows(current.select("place", "gallery_id"), [(1, "best"), (2, "first")])
         finally:
             query.stop()
@@ -128,8 +149,8 @@ def test_a_kept_table_can_be_read_while_its_stream_runs(spark, tmp_path, out_dir
 
 def test_a_busy_probe_is_cut_down_before_its_shuffle(spark):
     columns = ["id % 2 AS probe_id", "id AS gallery_id", "id AS score", "id AS reached_at"]
-    batch = spark.range(9).selectExpr(*columns, "3 AS places")
-    assert "row_number(), 3, Partial" in plan_of(results.best_candidates(batch))
+    batch = spark.range(9).selectExpr(*columns)
+    assert "row_number(), 3, Partial" in plan_of(folds.best_candidates(batch, 3))
 
 
 def test_a_file_waits_for_its_partner_across_restarts(spark, tmp_path, out_dir):
@@ -142,3 +163,41 @@ def test_a_file_waits_for_its_partner_across_restarts(spark, tmp_path, out_dir):
     loaded = images.stream_load_images(spark, str(tmp_path), out_dir)
     assert_same_rows(loaded.select("png_path", "ready_at"), [("/v/a.png", at(days=90))])
     assert stored(spark, out_dir, "waiting_files").isEmpty()
+
+
+def _spoil(files) -> None:
+    """Overwrite Parquet files on purpose, so that any job which still reads them fails."""
+    for path in files:
+        if path.suffix == ".parquet":
+            path.write_bytes(bytes(path.stat().st_size))
+
+
+def test_loading_neither_rewrites_nor_keeps_held_files_needlessly(spark, tmp_path, out_dir):
+    def arrive(name: str, content: bytes) -> int:
+        rows = [(f"/v/{name}", at(), content)]
+        write_rows(tmp_path / f"scan_files.parquet/{name}.parquet", "scan_files", rows)
+        return images.stream_load_images(spark, str(tmp_path), out_dir).count()
+
+    def holding(content: bytes) -> dict:
+        files = files_in(f"{out_dir}/held_files")
+        return {path: time for path, time in files.items() if content in path.read_bytes()}
+
+    arrive("a.png", b"first picture")
+    first = holding(b"first picture")
+    assert (arrive("b.png", b"second picture"), arrive("b.txt", sidecar())) == (0, 1)
+    assert holding(b"first picture") == first != {} == holding(b"second picture")
+
+
+def test_sessions_read_only_the_days_that_a_batch_touches(spark, tmp_path, out_dir):
+    def arrive(*minutes: int) -> list[tuple]:
+        rows = [(minute, 1, at(minutes=minute), "shown", "claimed") for minute in minutes]
+        file = tmp_path / f"verify_requests.parquet/{minutes[0]}.parquet"
+        write_rows(file, "verify_requests", rows)
+        found = verification.stream_attempt_sessions(spark, str(tmp_path), out_dir)
+        return sorted(row.attempts for row in found.collect())
+
+    assert arrive(60, 61, 62) == [3]
+    _spoil(files_in(Path(out_dir, "attempts")))
+    midnight = 10 * 24 * 60
+    assert arrive(midnight - 6, midnight - 3, midnight + 4) == [3]
+    assert arrive(midnight + 1) == [3, 4]

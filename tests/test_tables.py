@@ -1,14 +1,21 @@
 """A table shows completed writes only, and scratch data goes to the cluster's shared folder."""
 
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from ridgemill.sources.inputs import read_table
+from ridgemill import settings
+from ridgemill.operators.merging import merge_into, merged
+from ridgemill.sources import tables
+from ridgemill.sources.inputs import read_stream, read_table
+from ridgemill.sources.storage import Folder
 from ridgemill.sources.tables import Table
-from ridgemill.sources.workspace import Workspace, shared_folder, stage
+from ridgemill.sources.workspace import Workspace, release, scratch_scope, shared_folder, stage
 from tests.support import assert_same_rows, files_in, plan_of
 
 
@@ -23,20 +30,92 @@ def test_table_is_created_appended_to_replaced_and_dropped(spark, out_dir):
     assert table.replace(table.read().select((F.col("id") * 2).alias("id"))) == 3
     assert_same_rows(Table(spark, out_dir).read(), [(0,), (2,), (4,)])
 
-    written = files_in(out_dir)
+    assert_same_rows(spark.read.parquet(out_dir), [(0,), (2,), (4,)])
+    assert files_in(Path(out_dir).parent) == files_in(out_dir)
+
+    table.drop_if_exists()
     table.drop_if_exists()
     with pytest.raises(FileNotFoundError):
         table.read()
-    assert written.items() <= files_in(out_dir).items()
+    assert not files_in(Path(out_dir).parent)
+
+
+def test_what_this_run_did_not_write_is_kept(spark, tmp_path, monkeypatch):
+    Table(spark, f"{tmp_path}/t").replace(spark.range(3))
+    earlier = {path.name for path in files_in(tmp_path)}
+    monkeypatch.setattr(tables, "_made_in_this_run", set())
+    Table(spark, f"{tmp_path}/t").replace(spark.range(1))
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 1
+    assert {path.name for path in files_in(tmp_path / tables.RETIRED)} == earlier
+
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other/notes.txt").write_text("no table")
+    with pytest.raises(FileExistsError):
+        Table(spark, f"{tmp_path}/other").replace(spark.range(1))
+    Table(spark, f"{tmp_path}/other").drop_if_exists()
+    assert (tmp_path / "other/notes.txt").exists()
+
+
+@pytest.mark.parametrize("write", ["replace", "rewrite"])
+def test_a_write_that_stops_while_moving_in_is_finished_later(spark, out_dir, write):
+    table, move = Workspace(spark, out_dir).table("t"), Folder.move_to
+    table.replace(spark.range(3))
+
+    def move_but_not_in(source: Folder, target: Folder) -> None:
+        if tables.PENDING in source.path:
+            raise RuntimeError("stopped on purpose")
+        move(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Folder, "move_to", move_but_not_in)
+        superseded = [table.files()] if write == "rewrite" else []
+        getattr(table, write)(*superseded, spark.range(7, 9))
+    with pytest.raises(OSError, match="being written"):
+        read_table(spark, out_dir, "t")
+    assert_same_rows(Workspace(spark, out_dir).table("t").read(), [(7,), (8,)])
+
+
+def _highest(rows):
+    return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+
+def test_a_merge_shuffles_only_the_rows_of_changed_keys(spark):
+    stored, folded = spark.range(20_000).withColumn("value", F.lit(0)), Observation()
+
+    def fold(rows):
+        return _highest(rows.observe(folded, F.count("*").alias("rows")))
+
+    changes = spark.range(19_990, 20_005).withColumn("value", F.lit(1))
+    result = stage(merged(stored, changes, ["id"], fold))
+    assert_same_rows(result.groupBy("value").count(), [(0, 19_990), (1, 15)])
+    assert folded.get == {"rows": 25}
+
+
+def test_a_merge_rewrites_only_touched_files_until_small_ones_pile_up(spark, out_dir, configure):
+    table = Table(spark, out_dir)
+    table.replace(spark.range(60, numPartitions=6).withColumn("value", F.lit(0)))
+    before = set(table.files())
+    merge_into(table, spark.range(3).withColumn("value", F.lit(1)), ["id"], _highest)
+    assert len(before & set(table.files())) == 5
+
+    configure(settings.COMPACT_AFTER.key, 2)
+    merge_into(table, spark.range(60, 61).withColumn("value", F.lit(1)), ["id"], _highest)
+    assert not before & set(table.files())
+    assert_same_rows(table.read(), [(n, int(n < 3 or n == 60)) for n in range(61)])
+
+
+def test_a_missing_table_is_no_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_stream(spark, str(tmp_path), "templates")
 
 
 def test_a_failed_write_leaves_the_old_rows(spark, out_dir):
     table = Table(spark, out_dir)
     table.replace(spark.range(2))
     failing = spark.range(4).where(F.assert_true(F.col("id") < 3).isNull())
-    for write in (table.replace, table.append):
+    for write in (table.replace, table.append, partial(table.append, tag="retried")):
         with pytest.raises(PySparkException):
-            write(failing, "retried")
+            write(failing)
     assert table.append(spark.range(7, 8), "retried") == 1
     assert table.append(spark.range(7, 8), "retried") == 0
     assert_same_rows(table.read(), [(0,), (1,), (7,)])
@@ -55,6 +134,19 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_scratch_tables_are_freed_one_by_one_or_with_their_scope(spark):
+    def exists(path: str) -> bool:
+        return Folder(spark, path).exists()
+
+    (outside,) = stage(spark.range(1, numPartitions=1)).inputFiles()
+    with scratch_scope(spark):
+        staged = [stage(spark.range(1, numPartitions=1)) for _ in range(2)]
+        (first,), (second,) = (table.inputFiles() for table in staged)
+        release(staged[0])
+        assert exists(second) and not exists(first)
+    assert exists(outside) and not exists(second)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridgemill.functions.cells import cell_to_int
-from ridgemill.operators.upserts import send_chunks
 from ridgemill.plans import cells, groups, records, records_sql, templates, upserts, upserts_sql
 from tests import brute_force
 from tests.brute_force import md5
@@ -30,16 +29,15 @@ def test_puts_may_be_merged_in_overlapping_parts(spark, awkward_dir, tmp_path, j
 def test_chunks_are_disjoint_and_every_put_is_sent_once(spark, awkward_dir, out_dir, tmp_path):
     ids = sorted({put["put_id"] for put in input_rows(awkward_dir, "image_puts")})
     chunks = {start // 7: ids[start : start + 7] for start in range(0, len(ids), 7)}
-    described = upserts.write_put_chunks(spark, awkward_dir, out_dir, chunk_size=7)
-    assert_same_rows(
-        described.drop("images", "cells"), [(n, c[0], c[-1], len(c)) for n, c in chunks.items()]
-    )
 
     def send(chunk_no: int, puts: list) -> None:
         with open(tmp_path / f"{chunk_no}.sent", "x") as outbox:
             outbox.write(repr([put.put_id for put in puts]))
 
-    send_chunks(stored(spark, out_dir, "put_chunks"), send)
+    described = upserts.write_put_chunks(spark, awkward_dir, out_dir, chunk_size=7, sender=send)
+    assert_same_rows(
+        described.drop("images", "cells"), [(n, c[0], c[-1], len(c)) for n, c in chunks.items()]
+    )
     sent = {int(path.stem): path.read_text() for path in tmp_path.glob("*.sent")}
     assert sent == {number: repr(chunk) for number, chunk in chunks.items()}
 
@@ -78,8 +76,9 @@ def test_undecodable_cells_are_quarantined_with_their_bytes(spark, awkward_dir,
 
 
 def test_merging_the_same_run_again_changes_no_score(spark, awkward_dir, out_dir):
-    first, second = (cells.merge_latest_scores(spark, awkward_dir, out_dir) for _ in range(2))
-    assert_same_rows(second.drop("outcome"), first.drop("outcome"))
+    first = tuples(cells.merge_latest_scores(spark, awkward_dir, out_dir).drop("outcome"))
+    second = cells.merge_latest_scores(spark, awkward_dir, out_dir)
+    assert_same_rows(second.drop("outcome"), first)
     assert_same_rows(second.select("outcome").distinct(), [("confirmed",), ("kept",)])
 
 
