@@ -1,126 +1,77 @@
-"""Ridge flow as a vector, and k-means over it that gives the same bins on every run.
+"""Ridge flow as a vector, and bins of similar flow.
 
 A block's direction is a point on the unit circle at twice its angle, since a ridge runs both ways,
-or the origin if it has none. Tasks report how often each bin has each direction in each block.
-Those are whole numbers, so, unlike sums of floats, they don't depend on how rows are partitioned.
+or the origin if it has none.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgemill.functions.block_maps import DIRECTIONS, MAP_BLOCKS, MAP_SIDE, NO_DIRECTION
+from ridgemill.functions.block_maps import DIRECTIONS, MAP_BLOCKS, NO_DIRECTION
 from ridgemill.kernels.scoring import as_matrix
 
 WIDTH = 2 * MAP_BLOCKS
-# Ridges turn slowly, so every second block of every second row is enough to show the pattern.
-_COARSE = np.arange(MAP_BLOCKS).reshape(MAP_SIDE, MAP_SIDE)[::2, ::2].ravel().tolist()
-COARSE_WIDTH = 2 * len(_COARSE)
-# The point for each map value, starting with "no direction".
-_ANGLES = np.arange(DIRECTIONS) * 2 * np.pi / DIRECTIONS
-_POINTS = np.vstack([(0, 0), np.column_stack([np.cos(_ANGLES), np.sin(_ANGLES)])])
-
-_SEED_CANDIDATES_PER_BIN = 64
-_MAX_PASSES = 20
-_MIN_GAIN = 0.005
-
+MAX_BINS = 4096
+TOLERANCE = 1e-5
 
-def _vectors(maps: pa.Array) -> np.ndarray:
-    return _POINTS[as_matrix(maps) - NO_DIRECTION].reshape(-1, WIDTH)
+# The cosine and the sine for each map value, starting with "no direction".
+_ANGLES = np.arange(DIRECTIONS) * 2 * np.pi / DIRECTIONS
+_POINTS = np.array([[0, *np.cos(_ANGLES)], [0, *np.sin(_ANGLES)]])
+_MAPS_PER_TASK = 20_000
+_MAPS_AT_ONCE = 1024
 
 
-def coarse_vector(directions: Column) -> Column:
-    """The cosines of the coarse blocks, then their sines."""
+def flow_vector(directions: Column | str) -> Column:
+    """The cosines of all blocks, then their sines."""
 
     def coordinates(table: Column) -> Column:
-        return F.transform(F.lit(_COARSE), lambda block: table[directions[block] - NO_DIRECTION])
-
-    return F.concat(*(coordinates(F.lit(table.tolist())) for table in _POINTS.T))
+        return F.transform(directions, lambda value: table[value - NO_DIRECTION])
 
+    return F.concat(*(coordinates(F.lit(table.tolist())) for table in _POINTS))
 
-def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Taken to six decimals, so that exact ties are broken alike in every batch."""
-    lengths = np.einsum("ij,ij->i", vectors, vectors)[:, None] + (centres**2).sum(axis=1)
-    return np.round(lengths - 2 * vectors @ centres.T, 6)
 
+def fit(maps: DataFrame, bins: int, tolerance: float = TOLERANCE) -> np.ndarray:
+    """The centres of k-means over all maps, run until none moves by more than ``tolerance``.
 
-def _seeds(maps: DataFrame, bins: int) -> np.ndarray:
-    """Starting centres: from a fixed number of maps, those that each cut the distances most."""
-    wanted, ticket = bins * _SEED_CANDIDATES_PER_BIN, F.xxhash64("template_id")
-    drawn = maps.where(ticket % max(1, maps.count() // (2 * wanted)) == 0)
-    candidates = drawn.orderBy(ticket, "template_id").limit(wanted).toArrow()["directions"]
-    if not len(candidates):
-        return np.zeros((1, WIDTH))
-    vectors = _vectors(candidates.combine_chunks())
-    distances = _squared_distances(vectors, vectors)
-    shortest, chosen = np.full(len(vectors), np.inf), []
-    for _ in range(bins):
-        chosen.append(np.minimum(distances, shortest).sum(axis=1).argmin())
-        shortest = np.minimum(shortest, distances[chosen[-1]])
-    return vectors[chosen]
-
-
-def _tally(maps: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Counts ``[bin, block, map value]`` over all maps, each in the bin of its nearest centre."""
-    shape = (len(centres), MAP_BLOCKS, len(_POINTS))
-
-    def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(np.prod(shape), dtype=np.int64)
-        for batch in batches:
-            bins = _squared_distances(_vectors(batch[0]), centres).argmin(axis=1)
-            blocks = bins[:, None] * MAP_BLOCKS + np.arange(MAP_BLOCKS)
-            cells = blocks * len(_POINTS) + as_matrix(batch[0]) - NO_DIRECTION
-            counts += np.bincount(cells.ravel(), minlength=len(counts))
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "maps": counts[counts > 0]})
-
-    partial = maps.select("directions").mapInArrow(tally_partition, "cell bigint, maps bigint")
-    cells, totals = partial.groupBy("cell").sum("maps").toArrow().columns
-    counts = np.zeros(shape, dtype=np.int64)
-    counts.flat[cells.to_numpy()] = totals.to_numpy()
-    return counts
-
-
-def fit(maps: DataFrame, bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """The centres that define the bins, and the exact means of those bins.
-
-    Lloyd's passes run over all maps until one lowers the summed distances by almost nothing.
+    The maps' number alone decides how they are dealt to tasks, so any cluster draws the same seeds.
     """
-    means, cost = _seeds(maps, bins), np.inf
-    for _ in range(_MAX_PASSES):
-        centres, previous = means, cost
-        counts = _tally(maps, centres)
-        sizes, sums = counts[:, 0].sum(axis=1)[:, None], (counts @ _POINTS).reshape(-1, WIDTH)
-        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-        cost = counts[:, :, 1:].sum() - (sums * means).sum()
-        if cost >= previous * (1 - _MIN_GAIN):
-            break
-    return centres, means
-
-
-def assign(maps: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
-    """Each template's bin, that of its nearest centre, and its distance from the bin's mean."""
-
-    @F.arrow_udf("bin_no int, squared_distance double")
-    def place(batch: pa.Array) -> pa.Array:
-        vectors = _vectors(batch)
-        bins = _squared_distances(vectors, centres).argmin(axis=1)
-        columns = [bins.astype(np.int32), ((vectors - means[bins]) ** 2).sum(axis=1)]
-        return pa.StructArray.from_arrays(columns, ["bin_no", "squared_distance"])
-
-    return maps.withColumn("placed", place("directions")).select("template_id", "placed.*")
+    if not 2 <= bins <= MAX_BINS:
+        raise ValueError(f"there can be 2 to {MAX_BINS} bins")
+    if not (size := maps.count()):
+        return np.zeros((1, WIDTH))
+    dealt = maps.repartition(2 + size // _MAPS_PER_TASK, "template_id")
+    vectors = dealt.sortWithinPartitions("template_id").select(
+        array_to_vector(flow_vector("directions")).alias("features")
+    )
+    model = KMeans(k=bins, seed=0, tol=tolerance, maxIter=2**31 - 1).fit(vectors)
+    # The last digits depend on the order in which the tasks' sums arrive.
+    return np.round(model.clusterCenters(), 9)
 
 
 def nearest(directions: Column | str, centres: np.ndarray, count: int) -> Column:
-    """The ``count`` bins whose centres lie nearest to a map; null for a null map."""
+    """The ``count`` nearest bins of a map, each with its squared distance; null for a null map."""
+
+    def closest(maps: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        vectors = np.hstack(_POINTS[:, as_matrix(maps) - NO_DIRECTION])
+        lengths = np.einsum("ij,ij->i", vectors, vectors)[:, None] + (centres**2).sum(axis=1)
+        # Taken to six decimals, exact ties are broken alike in every batch.
+        distances = np.round(lengths - 2 * vectors @ centres.T, 6)
+        bins = distances.argsort(axis=1, kind="stable")[:, :count]
+        return bins.astype(np.int32), np.take_along_axis(distances, bins, axis=1)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<struct<bin_no: int, squared_distance: double>>")
     def rank(batch: pa.Array) -> pa.Array:
-        distances = _squared_distances(_vectors(batch.fill_null([0] * MAP_BLOCKS)), centres)
-        ranked = distances.argsort(axis=1, kind="stable")[:, :count]
-        return pa.array(ranked.tolist(), pa.list_(pa.int32()), mask=batch.is_null())
+        maps = batch.fill_null([0] * MAP_BLOCKS)
+        parts = (maps.slice(at, _MAPS_AT_ONCE) for at in range(0, len(maps), _MAPS_AT_ONCE))
+        bins, distances = map(np.concatenate, zip(*map(closest, parts)))
+        names = ["bin_no", "squared_distance"]
+        found = pa.StructArray.from_arrays([bins.ravel(), distances.ravel()], names)
+        starts = np.arange(len(maps) + 1, dtype=np.int32) * bins.shape[1]
+        return pa.ListArray.from_arrays(starts, found, mask=batch.is_null())
 
     return rank(directions)
 

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.functions.keys import is_held_out
-from ridgemill.functions.metadata import PATTERN_CLASSES, UNKNOWN
-from ridgemill.operators import flow_bins, matching
+from ridgemill.functions.metadata import PATTERN_CLASSES, UNKNOWN, known_code
+from ridgemill.operators import flow_bins, matching, upserts
 from ridgemill.operators.balance import broadcast_if_fitting, look_up
 from ridgemill.operators.matching import CLAIM
 from ridgemill.operators.scores import genuine_pairs, labelled_pairs
@@ -39,6 +39,7 @@ from ridgemill.sources.workspace import Workspace, stage
 # No score makes either answer certain.
 _MIN_PROBABILITY = 1e-5
 _PRIOR_WEIGHT = 1e-3
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def _saved_model(
@@ -52,10 +53,10 @@ def _saved_model(
     """The model saved in ``model_dir``, or else one that is trained now and saved."""
     store = Workspace(spark, model_dir or out_dir).table(name)
     if not model_dir:
-        store.commit(train().save)
+        store.replace_with(train().save)
     if not store.exists():
         raise FileNotFoundError(f"there is no model in {store.path}")
-    return kind.load(store.live_paths()[0])
+    return kind.load(store.path)
 
 
 def _training_set(rows: DataFrame, label: Column, width: int, labels: int) -> DataFrame:
@@ -77,7 +78,7 @@ def learn_pattern_class(
 ) -> DataFrame:
     """Learn to tell the pattern class from the direction map, to fill in missing classes.
 
-    The model is a multinomial logistic regression on the ridge flow.
+    The model is a multinomial logistic regression on the ridge flow in all 256 blocks.
     """
     templates = for_parsing(read_table(spark, data_dir, "templates"), "image_id", "dm")
     classified = with_pattern_class(templates, read_table(spark, data_dir, "images"))
@@ -88,18 +89,18 @@ def learn_pattern_class(
             is_held_out("image_id").alias("held_out"),
             "directions",
         )
-    ).withColumn("features", array_to_vector(flow_bins.coarse_vector(F.col("directions"))))
+    ).withColumn("features", array_to_vector(flow_bins.flow_vector("directions")))
     classes = F.lit(list(PATTERN_CLASSES))
 
     def train() -> Model:
         label = F.array_position(classes, F.col("known_class")) - 1
-        examples = _training_set(rows, label, flow_bins.COARSE_WIDTH, len(PATTERN_CLASSES))
+        examples = _training_set(rows, label, flow_bins.WIDTH, len(PATTERN_CLASSES))
         return LogisticRegression(
             family="multinomial",
             weightCol="weight",
             regParam=0.003,
             standardization=False,
-            maxIter=40,
+            maxIter=_UNTIL_CONVERGED,
             tol=1e-4,
         ).fit(examples)
 
@@ -114,25 +115,23 @@ def fill_pattern_classes(
     """Write the image table with lost or unreadable pattern classes replaced by predicted ones.
 
     An image takes the class of its latest template with a valid direction map. Returns the
-    changes, which are also added to ``filled_classes`` to tell them from observed classes.
+    changes; ``filled_classes`` keeps each image's last one, to tell them from observed classes.
+    Writes that were applied before don't undo a repair when they come again, but a newer one does.
     """
     workspace = Workspace(spark, out_dir)
-    images = Workspace(spark, data_dir).current("images", data_dir)
+    images, log = workspace.current("images", data_dir), workspace.table("filled_classes")
     predictions = learn_pattern_class(spark, data_dir, workspace.folder, model_dir)
-    unclassified = read_table(spark, data_dir, "templates").join(
-        predictions.where(F.isnull("known_class")), "template_id"
-    )
+    predicted = read_table(spark, data_dir, "templates").join(predictions, "template_id")
     changes = stage(
-        latest_per_image(unclassified)
-        .join(images, "image_id")
+        latest_per_image(predicted)
+        .join(images.where(known_code("pattern_class", PATTERN_CLASSES).isNull()), "image_id")
         .selectExpr("image_id", "pattern_class AS stored_class", "predicted_class")
     )
-    workspace.table("filled_classes").append(changes)
-    workspace.table("images").replace(
-        images.join(broadcast_if_fitting(changes, images), "image_id", "left")
-        .withColumn("pattern_class", F.coalesce("predicted_class", "pattern_class"))
-        .select(images.columns)
-    )
+    log.create_if_absent(changes)
+    log.replace(log.read().join(changes, "image_id", "anti").union(changes))
+    marked = images.join(broadcast_if_fitting(changes, images), "image_id", "left")
+    repaired = upserts.repair(marked, "pattern_class", F.col("predicted_class"))
+    workspace.table("images").replace(repaired.select(images.columns))
     return changes
 
 
@@ -237,18 +236,18 @@ def learn_gallery_bins(
     out_dir: str | None = None,
     model_dir: str | None = None,
     bins: int = 16,
+    tolerance: float = flow_bins.TOLERANCE,
 ) -> DataFrame:
     """Learn bins of similar ridge flow by k-means, so that a search can visit only some of them.
 
-    The mean of each bin is saved in ``bin_centres``. With ``model_dir``, templates such as new
-    probes are routed to the nearest saved centre.
+    It runs until no centre moves by ``tolerance``, when each is the mean of its bin. Templates are
+    placed by the centres that are saved in ``bin_centres``; with ``model_dir``, templates such as
+    new probes are routed by those of an earlier run.
     """
     maps = with_directions(for_parsing(read_table(spark, data_dir, "templates"), "dm"))
     table = Workspace(spark, model_dir or out_dir).table("bin_centres")
-    if model_dir:
-        centres = flow_bins.centres_from(table.read())
-        return flow_bins.assign(maps, centres, centres)
-    maps = stage(maps)
-    centres, means = flow_bins.fit(maps, bins)
-    table.replace(flow_bins.centre_table(spark, means))
-    return flow_bins.assign(maps, centres, means)
+    if not model_dir:
+        maps = stage(maps)
+        table.replace(flow_bins.centre_table(spark, flow_bins.fit(maps, bins, tolerance)))
+    nearest = flow_bins.nearest("directions", flow_bins.centres_from(table.read()), 1)
+    return maps.select("template_id", F.inline(nearest))

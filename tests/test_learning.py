@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from ridgemill.operators import flow_bins
 from ridgemill.plans import learning, learning_sql
 from tests import brute_force
 from tests.support import assert_same_rows, files_in, input_rows, run_sql, stored, write_tables
@@ -41,6 +42,19 @@ def test_pattern_class_is_right_for_most_held_out_prints(spark, collection, requ
     assert (unseen.predicted_class == unseen.known_class).mean() >= 0.8
 
 
+def test_every_block_of_a_map_has_its_own_features(spark):
+    maps = [([5 * (block == changed) for block in range(256)],) for changed in range(257)]
+    vectors = spark.createDataFrame(maps, "directions array<int>").select(
+        flow_bins.flow_vector("directions")
+    )
+    assert vectors.distinct().count() == 257
+
+
+def test_saved_centres_route_every_template_to_its_own_bin(spark, large_dir, out_dir):
+    learnt = learning.learn_gallery_bins(spark, large_dir, out_dir).toArrow()
+    assert_same_rows(learning.learn_gallery_bins(spark, large_dir, model_dir=out_dir), learnt)
+
+
 def test_erased_classes_are_restored_and_nothing_else_changes(spark, sample_dir, tmp_path, out_dir):
     images, prints = (input_rows(sample_dir, name) for name in ("images", "templates"))
     known = [image for image in images if image["pattern_class"] in set("ALRTW")]
