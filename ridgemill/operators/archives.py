@@ -22,9 +22,10 @@ _PLAIN_NAME = re.compile(rf"(?!(\.|\.\.|{RENAMED})$)[^/\\\x00-\x1f]+")
 _MAX_NAME_BYTES = 255
 _MAX_PATH_BYTES = 768
 
-_MEMBERS = pa.list_(
-    pa.struct({"member_path": pa.string(), "size_bytes": pa.int64(), "member_md5": pa.string()})
-)
+# Where a file was put: its archive's folder, and its path within that.
+PLACE = ("parcel_folder", "stored_as")
+_DESCRIPTION = {"member_path": pa.string(), "size_bytes": pa.int64(), "member_md5": pa.string()}
+_MEMBERS = pa.list_(pa.struct(_DESCRIPTION | dict.fromkeys(PLACE, pa.string())))
 
 
 def _is_plain(name: str) -> bool:
@@ -56,7 +57,7 @@ def _read_through(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
         return {"member_path": entry.filename, "size_bytes": content.tell(), "member_md5": digest}
 
 
-def _unpack_one(data: bytes, files: fs.FileSystem, folder: str) -> list[dict] | None:
+def _unpack_one(data: bytes, files: fs.FileSystem, root: str, folder: str) -> list[dict] | None:
     """Write an archive's files and describe them; if any entry is unreadable, write nothing."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(data))
@@ -65,12 +66,14 @@ def _unpack_one(data: bytes, files: fs.FileSystem, folder: str) -> list[dict] |
         # Damage surfaces as almost any kind of error. Failures to write, below, do stop the task.
         return None
     members = {entry.filename: found for entry, found in entries if not entry.is_dir()}
-    targets = [f"{folder}/{target}" for target in member_targets(list(members))]
+    targets = member_targets(list(members))
     for parent in set(map(posixpath.dirname, targets)):
-        files.create_dir(parent)
-    for path, target in zip(members, targets):
-        with archive.open(path) as content, files.open_output_stream(target, None) as written:
-            shutil.copyfileobj(content, written)
+        files.create_dir(f"{root}{folder}/{parent}".rstrip("/"))
+    for (path, found), target in zip(members.items(), targets):
+        with files.open_output_stream(f"{root}{folder}/{target}", None) as written:
+            with archive.open(path) as content:
+                shutil.copyfileobj(content, written)
+        found.update(zip(PLACE, (folder, target)))
     return list(members.values())
 
 
@@ -83,9 +86,9 @@ def unpack(archives: DataFrame, intake: Location) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_MEMBERS))
     def unpack_batch(names: pa.Array, contents: pa.Array) -> pa.Array:
         files, root = intake.open()
-        folders = (f"{root}{intake.path}/{archive_folder(name)}" for name in names.to_pylist())
+        folders = (f"{intake.path}/{archive_folder(name)}" for name in names.to_pylist())
         unpacked = [
-            _unpack_one(data.as_py(), files, folder) if data.is_valid else None
+            _unpack_one(data.as_py(), files, root, folder) if data.is_valid else None
             for data, folder in zip(contents, folders)
         ]
         return pa.array(unpacked, _MEMBERS)
@@ -102,5 +105,5 @@ def unpack(archives: DataFrame, intake: Location) -> DataFrame:
         opened.where(F.isnull("members") | (F.size("members") > 0))
         .select("archive_name", status.alias("status"), F.inline_outer("members"))
         .fillna({"member_path": ""})
-        .select("archive_name", "member_path", "status", "size_bytes", "member_md5")
+        .select("archive_name", "member_path", "status", "size_bytes", "member_md5", *PLACE)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.functions import metadata
-from ridgemill.functions.manifests import SIDECAR_ENDING, stem_of
+from ridgemill.functions.manifests import PICTURE_ENDING, SIDECAR_ENDING, listed_path, stem_of
 from ridgemill.functions.metadata import SIDECAR_FIELDS
 from ridgemill.operators import archives, ingest
 from ridgemill.operators.balance import look_up, shuffle_tasks, spread
@@ -39,7 +39,7 @@ def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = No
         ledger.replace(done.unionByName(archives.unpack(spread(pending, "archive_name"), intake)))
     else:
         ledger.replace(archives.unpack(spread(delivered, "archive_name"), intake))
-    return ledger.read()
+    return ledger.read().drop(*archives.PLACE)
 
 
 def _fetched(paths: DataFrame, location: Location, wanted: Column | bool = True) -> DataFrame:
@@ -53,15 +53,19 @@ def write_images(
     files: DataFrame,
     strict: bool = False,
     pictures_in: Location | None = None,
+    set_aside: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the tables ``images`` and ``load_rejects``; return the images without pictures.
 
     With ``pictures_in``, a picture is read from there by the task that writes its row, so its
-    bytes are never shuffled.
+    bytes are never shuffled. ``set_aside`` holds rejects (stem, reason) of an earlier step.
     """
     verdicts = stage(ingest.judge_records(ingest.listed_records(lines), files))
     images = workspace.table("images")
-    refused = workspace.table("load_rejects").replace(ingest.rejected(verdicts))
+    rejects = ingest.rejected(verdicts)
+    refused = workspace.table("load_rejects").replace(
+        rejects.union(set_aside) if set_aside else rejects
+    )
     if strict and refused:
         raise ValueError(f"{refused} records can't be loaded; see {workspace.path('load_rejects')}")
     pictures = ingest.accepted_pictures(verdicts, files)
@@ -93,10 +97,12 @@ def load_images(
     return write_images(Workspace(spark, out_dir), lines, files, strict)
 
 
-def _load_listed(workspace: Workspace, lines: DataFrame, location: Location) -> DataFrame:
+def _load_listed(
+    workspace: Workspace, lines: DataFrame, location: Location, set_aside: DataFrame | None = None
+) -> DataFrame:
     paths = ingest.listed_files(lines).select("file_path").distinct()
     files = stage(_fetched(paths, location, wanted=F.col("file_path").endswith(SIDECAR_ENDING)))
-    return write_images(workspace, lines, files, pictures_in=location)
+    return write_images(workspace, lines, files, pictures_in=location, set_aside=set_aside)
 
 
 def load_folder(spark: SparkSession, manifest: str, out_dir: str | None = None) -> DataFrame:
@@ -106,20 +112,33 @@ def load_folder(spark: SparkSession, manifest: str, out_dir: str | None = None)
 
 
 def load_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unpack the delivered archives and load the images that the lists inside them name."""
+    """Unpack the delivered archives and load the images that the lists inside them name.
+
+    Every listed file is loaded or has a row in ``load_rejects``. Names come from the sender and
+    must not lead out of the parcel, so beside the usual reasons there are 'outside_parcel' for such
+    a line, 'unsafe_list' for a list that couldn't keep its path, and 'no_record' for a listed file
+    that is neither picture nor sidecar.
+    """
     workspace = Workspace(spark, out_dir)
-    intake = Location.of(spark, workspace.path("intake"))
+    intake, path = Location.of(spark, workspace.path("intake")), F.col("file_path")
+    unpack_archives(spark, data_dir, workspace.folder)
     lists = (
-        unpack_archives(spark, data_dir, workspace.folder)
+        read_table(spark, workspace.folder, "unpacked_files")
         .where(F.col("member_path").endswith(folders.LIST_ENDING))
-        .select(F.concat_ws("/", F.lit(intake.path), "archive_name", "member_path"))
-        .toDF("file_path")
+        .withColumn("file_path", F.concat_ws("/", *archives.PLACE))
+    )
+    in_place = lists.where("stored_as = member_path").select("file_path", "parcel_folder")
+    fetched = folders.fetch_files(spread(in_place, "file_path"), intake)
+    inside = path.startswith(F.concat("parcel_folder", F.lit("/"))) & ~path.rlike(r"/\.\.(/|\z)")
+    is_record = path.endswith(PICTURE_ENDING) | path.endswith(SIDECAR_ENDING)
+    lines = stage(
+        folders.lines_of_lists(fetched, "parcel_folder")
+        .withColumn("file_path", listed_path("manifest_path", "line_text"))
+        .withColumn("reason", F.when(~inside, "outside_parcel").when(~is_record, "no_record"))
     )
-    # Names come from the sender, and must not lead to files outside the parcel.
-    climbs = r"(\A|[ /])\.\.(/|\z)"
-    lists = spread(lists.where(~F.col("file_path").rlike(climbs)), "file_path")
-    lines = folders.lines_of_lists(folders.fetch_files(lists, intake))
-    return _load_listed(workspace, stage(lines.where(~F.col("line_text").rlike(climbs))), intake)
+    set_aside = lines.select("file_path", "reason").dropna().distinct()
+    unsafe = lists.where("stored_as != member_path").select("file_path", F.lit("unsafe_list"))
+    return _load_listed(workspace, lines.where(F.isnull("reason")), intake, set_aside.union(unsafe))
 
 
 def catalog_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

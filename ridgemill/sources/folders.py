@@ -1,18 +1,27 @@
 """Deliveries that lie in folders, read into the shapes of the intake tables."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridgemill.functions.text import lenient_text
+from ridgemill.operators.balance import shuffle_tasks
 from ridgemill.sources.storage import Folder
+from ridgemill.sources.workspace import stage_measured
 
 LIST_ENDING = ".lst"
 _FILES_AT_ONCE = 64
+_REQUESTS_AT_ONCE = 16
+_ENTRY = pa.schema(
+    {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()}
+)
 
 
 class Location(NamedTuple):
@@ -64,31 +73,55 @@ def fetch_files(paths: DataFrame, location: Location, wanted: Column | bool = Tr
             with files.open_input_stream(root + path, compression=None) as stream:
                 return stream.readall()
 
-        for batch in batches:
-            for start in range(0, len(batch), _FILES_AT_ONCE):
-                rows = batch.slice(start, _FILES_AT_ONCE)
-                contents = map(read, rows["file_path"].to_pylist(), rows["_wanted"].to_pylist())
-                yield rows.append_column("file_bytes", pa.array(contents, pa.binary()))
+        # A remote store takes long to answer each request, so several are kept under way.
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+            each = map if isinstance(files, fs.LocalFileSystem) else pool.map
+            for batch in batches:
+                for start in range(0, len(batch), _FILES_AT_ONCE):
+                    rows = batch.slice(start, _FILES_AT_ONCE)
+                    found = each(read, rows["file_path"].to_pylist(), rows["_wanted"].to_pylist())
+                    yield rows.append_column("file_bytes", pa.array(found, pa.binary()))
 
     schema = listed.withColumn("file_bytes", F.lit(None).cast("binary")).schema
     return listed.mapInArrow(fetch, schema).drop("_wanted").dropna(subset="file_bytes")
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder. Spark passes over empty files and names starting with _ or ."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return files.select(
-        _source_path().alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    """Every file below a folder. Spark's own source would pass over empty and hidden ones.
 
+    Tasks list the tree one level at a time, so it is never held in one place.
+    """
+    location, tasks = Location.of(spark, folder), shuffle_tasks(spark)
 
-def lines_of_lists(files: DataFrame) -> DataFrame:
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = location.open()
+        for path in (path for batch in batches for path in batch[0].to_pylist()):
+            entries = files.get_file_info(fs.FileSelector(root + path))
+            columns = [
+                [entry.path.removeprefix(root) for entry in entries],
+                [entry.mtime for entry in entries],
+                [entry.type == fs.FileType.Directory for entry in entries],
+            ]
+            yield pa.record_batch(columns, schema=_ENTRY)
+
+    unlisted, levels = spark.range(1).select(F.lit(location.path).alias("file_path")), []
+    while True:
+        entries = unlisted.repartition(tasks).mapInArrow(list_folders, from_arrow_schema(_ENTRY))
+        entries, seen = stage_measured(entries, folders=F.count_if("is_folder"))
+        levels.append(entries.where("NOT is_folder"))
+        unlisted = entries.where("is_folder").select("file_path")
+        if not seen["folders"]:
+            break
+    listed = reduce(DataFrame.union, levels).repartition(tasks, "file_path")
+    return fetch_files(listed.selectExpr("file_path", "modified_at::timestamp_ntz"), location)
+
+
+def lines_of_lists(files: DataFrame, *kept: str) -> DataFrame:
     """The numbered lines of the checksum lists among ``files``."""
     text = F.regexp_replace(lenient_text(F.col("file_bytes")), r"\r?\n\z", "")
     lines = files.where(F.col("file_path").endswith(LIST_ENDING)).select(
         F.col("file_path").alias("manifest_path"),
         F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line_text"),
+        *kept,
     )
     return lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1)

@@ -68,9 +68,32 @@ def test_archives_load_by_their_own_lists_and_reach_no_other_parcel(spark, tmp_p
     path = f"{out_dir}/intake/one.zip/cards/a.png"
     assert_same_rows(loaded, [(path, "F", "L", "first", md5(b"picture"))])
     refused = [(f"{out_dir}/intake/two.zip/cards/a", "sidecar_not_listed")]
+    for line in prying.decode().split():
+        refused.append((f"{out_dir}/intake/two.zip/{line}", "outside_parcel"))
     assert_same_rows(stored(spark, out_dir, "load_rejects"), refused)
 
 
+def test_every_listed_file_of_an_oddly_named_parcel_is_loaded_or_refused(spark, tmp_path, out_dir):
+    members = [("cards/a.png", b"picture"), ("cards/a.txt", sidecar())]
+    members += [("cards/x.lst", b"cards/a.png\ncards/a.txt\n\ncards/a.doc")]
+    members += [("top.lst", b"cards/a.png"), ("../escaping.lst", b"cards/a.png")]
+    data_dir = write_tables(tmp_path, delivery_archives=[_signed("2025/two.zip", *members)])
+    loaded = intake.load_archives(spark, data_dir, out_dir)
+    assert_same_rows(loaded.select("png_md5"), [(md5(b"picture"),)])
+    reasons = stored(spark, out_dir, "load_rejects").select("reason")
+    assert_same_rows(reasons, zip(["no_record", "outside_parcel", "unsafe_list"]))
+
+
+def test_empty_and_hidden_files_are_catalogued(spark, tmp_path, out_dir):
+    files = {"cards/_a.png": b"one", "cards/.b.png": b"two", "cards/c.txt": b"", "_box/d": b"four"}
+    listed = "".join(f"{md5(data)}  {name}\n" for name, data in files.items())
+    for name, data in (files | {"cards/sums.lst": listed.encode()}).items():
+        (tmp_path / "v" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "v" / name).write_bytes(data)
+    assert intake.catalog_folder(spark, str(tmp_path / "v"), out_dir).count() == 5
+    assert_same_rows(intake.manifest_integrity(spark, out_dir).select("status"), [("ok",)] * 4)
+
+
 def test_load_keeps_picture_bytes_and_writes_rejects(spark, awkward_dir, out_dir):
     intake.load_images(spark, awkward_dir, out_dir)
     files = {row["file_path"]: row["file_bytes"] for row in input_rows(awkward_dir, "scan_files")}
