@@ -51,3 +51,9 @@ def coinciding_across(probe_texts: pa.Array, gallery_texts: pa.Array) -> list[np
     np.add.at(scores, (probes.owner[line], template), 1)
     own, other = _faults(probe_texts, "probe")[:, None], _faults(gallery_texts, "gallery print")
     return [scores, np.where(own.astype(bool), own, other)]
+
+
+def coinciding_if_any(probe_texts: pa.Array, gallery_texts: pa.Array) -> list[np.ndarray]:
+    """The same, except that an empty text fails like a missing one instead of scoring zero."""
+    sides = probe_texts, gallery_texts
+    return coinciding_across(*(pc.if_else(pc.equal(texts, ""), None, texts) for texts in sides))

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from ridgemill.functions.block_maps import DIRECTIONS, NO_DIRECTION
-from ridgemill.kernels.edges import FEATURES, Edges, build_edges, hits_across, hits_in_pairs
+from ridgemill.kernels.edges import Edges, build_edges, hits_across, hits_in_pairs
 
 TURN_TOLERANCE = 5
 # Rotations in order of preference when equally supported: 0, 1, -1, 2, -2, ..., 180.
@@ -43,16 +43,6 @@ def rotations_in_pairs(probes: Edges, gallery: Edges) -> list[np.ndarray]:
     return [scores, rotation, support.max(axis=0)]
 
 
-def set_similarities_across(probe_sets: pa.Array, gallery_sets: pa.Array) -> list[np.ndarray]:
-    """The share of their features that two templates have in common; no set may be empty."""
-    holds = np.zeros((FEATURES, len(probe_sets)), dtype=np.int16)
-    holds[probe_sets.flatten().to_numpy(), probe_sets.value_parent_indices().to_numpy()] = 1
-    sizes, other_sizes = (sets.value_lengths().to_numpy() for sets in (probe_sets, gallery_sets))
-    others = np.split(gallery_sets.flatten().to_numpy(), np.cumsum(other_sizes)[:-1])
-    shared = np.column_stack([holds[features].sum(axis=0, dtype=np.int16) for features in others])
-    return [shared / (sizes[:, None] + other_sizes - shared)]
-
-
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -1,16 +1,20 @@
 """Edges and their quantised features as tables, and the equi-joins that they allow."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgemill import settings
+from ridgemill.kernels import blocking
 from ridgemill.kernels.arrays import list_per_owner
 from ridgemill.kernels.edges import (
     ANGLE_BINS,
     ANGLE_STEP,
     ANGLE_TOLERANCE,
+    FEATURES,
     Edges,
     distinct_features,
     per_template,
@@ -54,6 +58,30 @@ def with_features(templates: DataFrame) -> DataFrame:
     return templates.withColumn("_found", features_of("xyt")).select(*templates.columns, "_found.*")
 
 
+def with_edge_codes(templates: DataFrame) -> DataFrame:
+    """Each template's edges as a list of integer ``codes``, in place of its ``xyt``."""
+
+    @F.arrow_udf("array<int>")
+    def codes_of(texts: pa.Array) -> pa.Array:
+        return per_template(texts, blocking.edge_codes)
+
+    return templates.withColumn("codes", codes_of("xyt")).drop("xyt")
+
+
+def count_holders(coded: DataFrame) -> np.ndarray:
+    """For each of the 11,700 features, how many of the templates hold it."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(FEATURES, np.int64)
+        for batch in batches:
+            holders += np.bincount(blocking.held_features(batch[0])[1], minlength=FEATURES)
+        yield pa.record_batch({"feature": np.flatnonzero(holders), "n": holders[holders > 0]})
+
+    tallies = coded.select("codes").mapInArrow(tally, "feature bigint, n bigint")
+    features, totals = tallies.groupBy("feature").sum("n").toArrow().columns
+    return np.bincount(features.to_numpy(), totals.to_numpy(), FEATURES)
+
+
 def feature_of(length_class: Column, bin_a: Column, bin_b: Column) -> Column:
     return ((length_class * ANGLE_BINS + bin_a) * ANGLE_BINS + bin_b).cast("int")
 

@@ -25,13 +25,15 @@ PAIR = ["probe_template_id", "gallery_template_id"]
 SCORE_COLUMNS = [*PAIR, "probe_id", "gallery_id", "score"]
 CLAIM = ["probe_template_id", "claimed_template_id"]
 
-EDGE_SCORE = Comparer("xyt", "score int", scoring.edge_scores_across)
-LINKED_SCORE = Comparer("xyt", "score int", linking.linked_scores_across)
+EDGE_SCORE = Comparer("xyt", "score int", scoring.edge_scores_across, "edges")
+LINKED_SCORE = Comparer("xyt", "score int", linking.linked_scores_across, "linked")
 DOT_PRODUCT = Comparer("embedding", "score double", scoring.dot_products_across)
 FLOW_LIKENESS = Comparer("directions", "likeness int", scoring.flow_likeness_across)
 
 _SCORE_OR_FAILURE = "score int, failure_reason string"
-OVERLAY = Comparer("xyt", _SCORE_OR_FAILURE, overlay.coinciding_across)
+OVERLAY = Comparer("xyt", _SCORE_OR_FAILURE, overlay.coinciding_across, "overlay")
+STRICT_OVERLAY = Comparer("xyt", _SCORE_OR_FAILURE, overlay.coinciding_if_any, "strict_overlay")
+SCORERS = {scorer.name: scorer for scorer in (EDGE_SCORE, LINKED_SCORE, OVERLAY, STRICT_OVERLAY)}
 
 Scorer = Callable[[str | None, str | None], int]
 
@@ -53,6 +55,10 @@ def one_by_one(scorer: Scorer) -> Comparer:
     return Comparer("xyt", _SCORE_OR_FAILURE, compare)
 
 
+def as_comparer(scorer: Scorer | Comparer) -> Comparer:
+    return scorer if isinstance(scorer, Comparer) else one_by_one(scorer)
+
+
 def group_roles(members: DataFrame, probe_name: str, gallery_name: str) -> DataFrame:
     """One row per template of either group: which sides it is on, and since when."""
     name = F.col("group_name")
@@ -80,10 +86,16 @@ def in_groups(
 def match(
     sides: Sides, comparer: Comparer = EDGE_SCORE, keep: Keep = Keep(), lane: str | None = None
 ) -> DataFrame:
-    """Rows of a score table, in which ``probe_id`` and ``gallery_id`` are the two images."""
-    return compare_all(sides, comparer, keep, lane).withColumnsRenamed(
+    """Rows of a score table, in which ``probe_id`` and ``gallery_id`` are the two images.
+
+    A pair for which the comparer gives a ``failure_reason`` has no score.
+    """
+    scores = compare_all(sides, comparer, keep, lane).withColumnsRenamed(
         {"probe_image_id": "probe_id", "gallery_image_id": "gallery_id"}
     )
+    if "failure_reason" not in scores.columns:
+        return scores
+    return scores.withColumn("score", F.when(F.isnull("failure_reason"), F.col("score")))
 
 
 def best_images(sides: Sides, top: int, lane: str | None = None) -> DataFrame:

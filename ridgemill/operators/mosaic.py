@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -17,8 +17,6 @@ from ridgemill.operators.templates import best_per_finger
 MIN_LINKED = 8
 SAME_SPOT_PIXELS = 10
 SAME_WAY_DEGREES = 30
-# A minutia that fewer than one impression in this many shows is taken for noise.
-RAREST = 5
 
 _CELL_PIXELS = 6
 _POINTS = pa.list_(pa.struct(dict.fromkeys([*minutiae.FIELDS, "sightings"], pa.int64())))
@@ -82,8 +80,12 @@ def _merge_neighbours(fingers: pa.Array) -> pa.Array:
     return list_per_owner(merged, owner[first], len(fingers))
 
 
-def merge_impressions(aligned: DataFrame) -> DataFrame:
-    """One row per finger, with the minutiae of all its fitting prints as one ``xyt``."""
+def merge_impressions(aligned: DataFrame, min_share: float = 0.0) -> DataFrame:
+    """One row per finger, with the minutiae of all its fitting prints as one ``xyt``.
+
+    ``dropped`` counts those that under ``min_share`` of the prints show, and any that would lie
+    beyond the four digits of the format.
+    """
     fingers = aligned.groupBy("finger_id", F.col("anchor_id").alias("anchor_template_id")).agg(
         F.count("*").alias("impressions"), F.count_if("fits").alias("merged")
     )
@@ -93,21 +95,23 @@ def merge_impressions(aligned: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("point")).alias("points"))
         .withColumn("points", F.arrow_udf(_merge_neighbours, from_arrow_type(_POINTS))("points"))
     )
-    attested = F.filter("points", lambda point: point["sightings"] * RAREST >= F.col("merged"))
-    # A mosaic may reach past the anchor's top or left edge; shifting it changes no edge.
+    attested = F.filter("points", lambda point: point["sightings"] / F.col("merged") >= min_share)
+
+    def place(point: Column) -> list[Column]:
+        # A mosaic may reach past the anchor's top or left edge; shifting it changes no edge.
+        return [point[axis] - F.col(f"{axis}0") for axis in "xy"]
+
+    fitting = F.filter("kept", lambda point: F.greatest(*place(point)) <= minutiae.FIELD_MAX)
     mosaics = (
         fingers.join(points, "finger_id")
-        .withColumn("points", attested)
-        .withColumns({f"{c}0": F.least(F.array_min(f"points.{c}"), F.lit(0)) for c in "xy"})
-    )
-    packed = F.transform(
-        "points",
-        lambda point: minutiae.pack(
-            *(F.least(point[c] - F.col(f"{c}0"), F.lit(minutiae.FIELD_MAX)) for c in "xy"),
-            point["theta"],
-            point["quality"],
-        ),
+        .withColumn("kept", attested)
+        .withColumns({f"{axis}0": F.least(F.array_min(f"kept.{axis}"), F.lit(0)) for axis in "xy"})
+        .withColumn("kept", fitting)
     )
+    packed = F.transform("kept", lambda p: minutiae.pack(*place(p), p["theta"], p["quality"]))
     return mosaics.select(
-        *fingers.columns, F.size("points").alias("minutiae"), minutiae.render(packed).alias("xyt")
+        *fingers.columns,
+        F.size("kept").alias("minutiae"),
+        (F.size("points") - F.size("kept")).alias("dropped"),
+        minutiae.render(packed).alias("xyt"),
     )

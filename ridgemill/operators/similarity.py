@@ -1,12 +1,12 @@
-"""Finding similar templates through the star index instead of comparing all pairs.
+"""Finding similar templates through an index of MinHash bands instead of comparing all pairs.
 
-Candidates come from an equi-join on stars and are then measured exactly, so every pair returned
-qualifies and only a few may be missed. The rare templates that the index can't vouch for, nearly
-starless or very noisy ones, are not left out: they are compared exhaustively, tile by tile.
+Candidates come from an equi-join on bands and are then measured exactly, so every pair returned
+qualifies. The recall that the caller asks for sets the number of bands, which is the same for
+every print, sparse or dense.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -14,46 +14,37 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgemill.kernels import scoring
 from ridgemill.kernels.arrays import list_per_owner
-from ridgemill.kernels.edges import Edges, distinct_features, per_template
-from ridgemill.kernels.stars import StarIndex
+from ridgemill.kernels.bands import MIN_SHARED_BANDS, BandIndex
+from ridgemill.kernels.edges import ANGLE_STEP, Edges, distinct_features, per_template
 from ridgemill.operators.balance import join_crowded, look_up
-from ridgemill.operators.matching import PAIR, SCORE, match, measure_pairs
-from ridgemill.operators.tiling import Comparer, Keep, Sides, compare_all
-from ridgemill.sources.workspace import stage, stage_measured
+from ridgemill.operators.matching import PAIR, SCORE, measure_pairs
+from ridgemill.sources.workspace import stage
 
 # Scores forgive some jitter, so their index is coarser than the features that sets consist of.
-SCORE_INDEX = StarIndex(length_step=9.5, angle_step=18, keys=256)
-FEATURE_INDEX = StarIndex(length_step=6, angle_step=12, keys=192)
-# In a large collection, most pairs that share a single star do so by chance.
-MIN_SHARED_STARS = 2
+SCORE_ANGLE_STEP = 18
 
-SET_SIMILARITY = Comparer("features", "similarity double", scoring.set_similarities_across)
 
-_LANES_PER_DOUBLING = 2
-_SERIALS = {"probe_serial": "a", "gallery_serial": "b"}
+def indexed(templates: DataFrame, index: BandIndex) -> DataFrame:
+    """Add each template's number of ``edges``, its ``features`` and its ``bands``."""
 
+    @F.arrow_udf("edges int, features array<int>, bands array<bigint>")
+    def index_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        orders = index.orders()
 
-def indexed(templates: DataFrame, index: StarIndex) -> DataFrame:
-    """Add each template's number of ``edges``, ``features`` and ``stars``, or flag it unindexed."""
+        def describe(edges: Edges) -> pa.Array:
+            owner, features, _ = distinct_features(edges)
+            columns = {
+                "edges": pa.array(edges.counts(), pa.int32()),
+                "features": list_per_owner(features.astype(np.int32), owner, edges.templates),
+                "bands": index.keys_of(edges, orders),
+            }
+            return pa.StructArray.from_arrays(columns.values(), list(columns))
 
-    def describe(edges: Edges) -> pa.Array:
-        owner, features, _ = distinct_features(edges)
-        columns = {
-            "edges": pa.array(edges.counts(), pa.int32()),
-            "features": list_per_owner(features.astype(np.int32), owner, edges.templates),
-            "stars": index.keys_of(edges),
-        }
-        return pa.StructArray.from_arrays(columns.values(), list(columns))
+        return (per_template(texts, describe) for texts in batches)
 
-    @F.arrow_udf("edges int, features array<int>, stars array<bigint>")
-    def index_batch(texts: pa.Array) -> pa.Array:
-        return per_template(texts, describe)
-
-    described = templates.withColumn("_found", index_batch.asNondeterministic()("xyt"))
-    unindexed = (F.size("_found.stars") == 0).alias("unindexed")
-    return described.select(*templates.columns, "_found.*", unindexed)
+    described = templates.withColumn("_found", index_batches.asNondeterministic()("xyt"))
+    return described.select(*templates.columns, "_found.*")
 
 
 class Families(NamedTuple):
@@ -65,16 +56,15 @@ class Families(NamedTuple):
 
     templates: DataFrame
     copies: DataFrame
-    counts: dict
 
     @staticmethod
-    def of(templates: DataFrame, content: Column, **counts: Column) -> "Families":
+    def of(templates: DataFrame, content: Column) -> "Families":
         numbered = {"serial": F.monotonically_increasing_id(), "digest": F.md5(content)}
-        templates, counts = stage_measured(templates.withColumns(numbered), **counts)
+        templates = stage(templates.withColumns(numbered))
         digests = templates.select(*numbered)
         heads = digests.groupBy("digest").agg(F.min("serial").alias("head"))
         members = look_up(digests, {"digest": heads}, split_by="serial")
-        return Families(templates, stage(members.where("serial != head").drop("digest")), counts)
+        return Families(templates, stage(members.where("serial != head").drop("digest")))
 
     def heads(self) -> DataFrame:
         return self.templates.join(self.copies, "serial", "anti")
@@ -88,45 +78,37 @@ class Families(NamedTuple):
         return join_crowded(halves, members.toDF("b", "other"), "b")
 
 
-def _sharing_a_star(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of the two sides' serials, once per star that they share."""
+def _candidates(left: DataFrame, right: DataFrame, wanted: str = "true") -> DataFrame:
+    """The ``wanted`` pairs ``a``, ``b`` of the two sides' serials that share enough bands."""
     first, second = (
-        side.select(F.col("serial").alias(name), F.explode("stars").alias("star"))
+        side.select(F.col("serial").alias(name), F.explode("bands").alias("band"))
         for side, name in ((left, "a"), (right, "b"))
     )
-    return join_crowded(first, second, "star").select("a", "b")
-
-
-def _candidates(sharing: DataFrame) -> DataFrame:
-    counted = sharing.groupBy("a", "b").count()
-    return stage(counted.where(F.col("count") >= MIN_SHARED_STARS).drop("count"))
+    counted = join_crowded(first, second, "band").where(wanted).groupBy("a", "b").count()
+    return stage(counted.where(F.col("count") >= MIN_SHARED_BANDS).drop("count"))
 
 
 def strong_matches(
-    templates: DataFrame, min_share: Fraction, min_edges: int, max_edges: int
+    templates: DataFrame,
+    min_share: Fraction,
+    edge_range: tuple[int, int],
+    recall: float,
+    jitter_degrees: float,
 ) -> DataFrame:
     """Pairs whose score reaches ``min_share`` of the larger of their edge counts.
 
-    ``templates`` has the columns template_id, xyt, is_probe and is_gallery.
+    ``templates`` has the columns template_id, xyt, is_probe and is_gallery. Compatible edges whose
+    angles differ by ``jitter_degrees`` on average share a cell of the index only some of the time,
+    which gives the set similarity that a pair at the threshold can be expected to have.
     """
-    usable = indexed(templates, SCORE_INDEX).where(F.col("edges").between(min_edges, max_edges))
-    families = Families.of(
-        usable.drop("features"),
-        F.struct("is_probe", "is_gallery", "xyt").cast("string"),
-        **{flag: F.count_if(flag) for flag in ("is_probe", "is_gallery", "unindexed")},
-    )
-    heads, counts = families.heads(), families.counts
-    sides = Sides.flagged_in(heads, counts["is_probe"], counts["is_gallery"])
-
-    candidates = _candidates(_sharing_a_star(sides.probes, sides.gallery))
-    parts = [measure_pairs(candidates, families.templates.select("serial", "xyt"), SCORE)]
-    lowest_strong = float(min_share * min_edges)
-    if counts["unindexed"]:
-        parts += [
-            match(rest, keep=Keep(min_score=lowest_strong)).withColumnsRenamed(_SERIALS)
-            for rest in sides.select("serial", "xyt", "unindexed").involving("unindexed")
-        ]
-    scored = reduce(DataFrame.unionByName, parts).where(F.col("score") >= lowest_strong)
+    common = float(min_share) * (1 - jitter_degrees / SCORE_ANGLE_STEP) ** 2
+    index = BandIndex.finding(common / (2 - common), recall, SCORE_ANGLE_STEP)
+    usable = indexed(templates, index).where(F.col("edges").between(*edge_range)).drop("features")
+    families = Families.of(usable, F.struct("is_probe", "is_gallery", "xyt").cast("string"))
+    heads = families.heads()
+    candidates = _candidates(heads.where("is_probe"), heads.where("is_gallery"))
+    scored = measure_pairs(candidates, families.templates.select("serial", "xyt"), SCORE)
+    scored = scored.where(F.col("score") >= float(min_share * edge_range[0]))
     needed = F.greatest("one.edges", "other.edges").cast("bigint") * min_share.numerator
     return (
         families.between_members(scored, "template_id", "edges")
@@ -136,51 +118,24 @@ def strong_matches(
     )
 
 
-def _similar_by_stars(families: Families) -> DataFrame:
-    heads, sets = families.heads(), families.templates.select("serial", "features")
-    candidates = _candidates(_sharing_a_star(heads, heads).where("a < b"))
-    pairs = look_up(candidates, {end: sets.toDF(end, f"features_{end}") for end in "ab"})
-    shared = F.size(F.array_intersect("features_a", "features_b"))
-    either = F.size("features_a") + F.size("features_b") - shared
-    return pairs.select("a", "b", (shared / either).alias("similarity"))
-
-
-def _similar_to_unindexed(families: Families, threshold: float) -> DataFrame:
-    """Compare the unindexed sets with every set whose size leaves room for ``threshold``."""
-
-    def lane(size: Column) -> Column:
-        return F.floor(F.log2(size) * _LANES_PER_DOUBLING)
-
-    heads, size = families.heads(), F.size("features")
-    reachable = F.sequence(lane(size * threshold), lane(size / threshold + 1))
-    laned = Sides(
-        heads.where("unindexed").select("serial", "features", F.explode(reachable).alias("lane")),
-        heads.select("serial", "unindexed", "features", lane(size).alias("lane")),
-        families.counts["unindexed"],
-        families.counts["usable"],
-    )
-    return (
-        compare_all(laned, SET_SIMILARITY, Keep(min_score=threshold), "lane")
-        .withColumnsRenamed(_SERIALS)
-        .where("NOT gallery_unindexed OR a < b")
-        .select("a", "b", "similarity")
-    )
-
-
-def similar_templates(templates: DataFrame, threshold: float, min_features: int) -> DataFrame:
+def similar_templates(
+    templates: DataFrame, threshold: float, min_features: int, recall: float
+) -> DataFrame:
     """Pairs of templates whose feature sets have a Jaccard similarity of ``threshold`` or more."""
     families = Families.of(
-        indexed(templates, FEATURE_INDEX)
+        indexed(templates, BandIndex.finding(threshold, recall, ANGLE_STEP))
         .where(F.size("features") >= max(1, min_features))
         .drop("xyt", "edges"),
         F.col("features").cast("string"),
-        unindexed=F.count_if("unindexed"),
-        usable=F.count("*"),
     )
+    heads, sets = families.heads(), families.templates.select("serial", "features")
+    both = {end: sets.toDF(end, f"features_{end}") for end in "ab"}
+    shared = F.size(F.array_intersect("features_a", "features_b"))
+    either = F.size("features_a") + F.size("features_b") - shared
     similar = (
-        _similar_by_stars(families)
+        look_up(_candidates(heads, heads, "a < b"), both)
+        .select("a", "b", (shared / either).alias("similarity"))
         .where(F.col("similarity") >= threshold)
-        .union(_similar_to_unindexed(families, threshold))
         .union(families.copies.select("head").distinct().select("head", "head", F.lit(1.0)))
     )
     pairs = families.between_members(similar, "template_id", "image_id")

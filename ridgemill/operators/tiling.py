@@ -78,12 +78,14 @@ def split_sides(rows: DataFrame) -> Sides:
 class Comparer:
     """``compare`` maps the ``reads`` column of both blocks to one matrix per column of ``gives``.
 
-    A matrix has a row per probe and a column per gallery row. The first one is the score.
+    A matrix has a row per probe and a column per gallery row. The first one is the score. A
+    ``name`` tells later jobs that stored scores came from this very comparer.
     """
 
     reads: str
     gives: str
     compare: Callable[[pa.Array, pa.Array], list[np.ndarray]]
+    name: str | None = None
 
 
 @dataclass(frozen=True)

@@ -1,15 +1,16 @@
 """Scoring a probe set against a gallery."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.functions.keys import is_drawn
 from ridgemill.functions.metadata import PATTERN_CLASSES, UNKNOWN
 from ridgemill.operators import edge_tables, matching
-from ridgemill.operators.balance import broadcast_if_fitting, spread
+from ridgemill.operators.balance import broadcast_if_fitting, look_up, spread
 from ridgemill.operators.matching import PAIR, SCORE_COLUMNS, group_roles, in_groups, match
 from ridgemill.operators.templates import with_pattern_class
 from ridgemill.operators.tiling import Comparer, Keep, Sides, compare_all, split_sides
@@ -44,12 +45,18 @@ def grouped_for_parsing(
 def write_scores(
     workspace: Workspace,
     sides: Sides,
+    groups: Sequence[str],
     comparer: Comparer = matching.EDGE_SCORE,
-    keep: Keep = Keep(),
+    differing: str | None = None,
 ) -> DataFrame:
-    """Replace the table ``scores`` by a match of the two sides and return its rows."""
+    """Replace the table ``scores`` by a match of the two sides and return its rows.
+
+    The table remembers its ``groups``, its scorer, and the column that its pairs are ``differing``
+    in, so that rows which are added later can be made in the same way.
+    """
     table = workspace.table("scores")
-    pairs = table.replace(match(sides, comparer, keep))
+    about = {"groups": list(groups), "scorer": comparer.name, "differing": differing}
+    pairs = table.replace(match(sides, comparer, Keep(differing)), about)
     counts = pairs, sides.probe_count, sides.gallery_count
     log.info("scored %d pairs of %d probes and %d gallery templates", *counts)
     return table.read()
@@ -70,8 +77,9 @@ def match_probe_gallery(
     that is in both groups unless ``exclude_self`` is set. An empty group gives an empty table.
     """
     sides = stored_sides(spark, data_dir, probe_name, gallery_name)
-    keep = Keep(differing="template_id" if exclude_self else None)
-    return write_scores(Workspace(spark, out_dir), sides, keep=keep).select(SCORE_COLUMNS)
+    groups, differing = (probe_name, gallery_name), "template_id" if exclude_self else None
+    scores = write_scores(Workspace(spark, out_dir), sides, groups, differing=differing)
+    return scores.select(SCORE_COLUMNS)
 
 
 def match_linked_edges(
@@ -87,8 +95,8 @@ def match_linked_edges(
     fingers stay near zero however noisy their prints are, and it holds at any rotation.
     """
     sides = stored_sides(spark, data_dir, probe_name, gallery_name)
-    scores = write_scores(Workspace(spark, out_dir), sides, matching.LINKED_SCORE)
-    return scores.select(SCORE_COLUMNS)
+    workspace, groups = Workspace(spark, out_dir), (probe_name, gallery_name)
+    return write_scores(workspace, sides, groups, matching.LINKED_SCORE).select(SCORE_COLUMNS)
 
 
 def match_edge_tables(
@@ -97,8 +105,9 @@ def match_edge_tables(
     probe_name: str = PROBE,
     gallery_name: str = GALLERY,
     edges_dir: str | None = None,
+    min_score: int = matching.ACCEPT_SCORE,
 ) -> DataFrame:
-    """Score by a binned equi-join of edge rows, returning only pairs with a compatible edge.
+    """Score by a binned equi-join of edge rows, returning only the pairs that reach ``min_score``.
 
     Scores equal those of ``match_probe_gallery``. ``turn_agreement`` is the length of the mean
     turn between compatible edges: near 1 if one rotation explains them, lower for chance. With
@@ -126,6 +135,7 @@ def match_edge_tables(
             F.count("*").cast("int").alias("score"),
             F.hypot(F.avg(F.cos(turn)), F.avg(F.sin(turn))).alias("turn_agreement"),
         )
+        .where(F.col("score") >= min_score)
     )
 
 
@@ -154,22 +164,27 @@ def match_custom_scorer(
     probe_name: str = PROBE,
     gallery_name: str = GALLERY,
     scorer: matching.Scorer | Comparer = matching.OVERLAY,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Match with a scorer of the caller's, recording failed pairs instead of aborting.
+    """Write the score table with a scorer of the caller's, recording the pairs that it fails on.
 
     ``scorer`` takes two ``xyt`` texts and returns an integer or raises. For speed it may instead be
     a ``Comparer`` that gives the scores and failure reasons of a whole tile. The default counts the
     minutiae that coincide when one print is laid over the other as it is.
     """
-    comparer = scorer if isinstance(scorer, Comparer) else matching.one_by_one(scorer)
-    sides = stored_sides(spark, data_dir, probe_name, gallery_name).select("template_id", "xyt")
-    failed = F.isnotnull("failure_reason")
-    score = F.when(~failed, F.col("score")).alias("score")
-    return match(sides, comparer).select(*PAIR, score, failed.alias("failed"), "failure_reason")
+    sides = stored_sides(spark, data_dir, probe_name, gallery_name)
+    workspace, groups = Workspace(spark, out_dir), (probe_name, gallery_name)
+    scores = write_scores(workspace, sides, groups, matching.as_comparer(scorer))
+    failed = F.isnotnull("failure_reason").alias("failed")
+    return scores.select(*PAIR, "score", failed, "failure_reason")
 
 
-def append_missing_scores(table: Table, sides: Sides) -> int:
+def append_missing_scores(table: Table, sides: Sides, groups: Sequence[str]) -> int:
     """Score the pairs that a complete score table lacks now that its groups have grown."""
+    about = table.about()
+    if about.get("groups") != list(groups) or about.get("scorer") not in matching.SCORERS:
+        raise ValueError(f"{table.path} holds other groups, or scores by a scorer of the caller's")
+    comparer, keep = matching.SCORERS[about["scorer"]], Keep(about["differing"])
     roles = F.create_map(*(part for key in PAIR for part in (F.lit(key), key)))
     scored = stage(table.read().select(F.explode(roles).alias("role", "template_id")).distinct())
 
@@ -178,8 +193,9 @@ def append_missing_scores(table: Table, sides: Sides) -> int:
         return known.withColumn("unscored", F.isnull("role")).drop("role")
 
     probes, gallery = map(flagged, (sides.probes, sides.gallery), PAIR)
-    of_probes, of_gallery = replace(sides, probes=probes, gallery=gallery).involving("unscored")
-    return table.append(match(of_probes).unionByName(match(of_gallery)))
+    parts = replace(sides, probes=probes, gallery=gallery).involving("unscored")
+    of_probes, of_gallery = (match(part, comparer, keep) for part in parts)
+    return table.append(of_probes.unionByName(of_gallery))
 
 
 def match_new_members(
@@ -194,29 +210,31 @@ def match_new_members(
 
     If ``out_dir`` has no score table, it first gets the one for the groups as they were before
     ``since``. Returns the rows added for members that joined from then on, and which side is new.
+    They are scored as the table's other rows were, and a table of other groups is refused.
     """
     roles = group_roles(read_table(spark, data_dir, "group_members"), probe_name, gallery_name)
     templates = point_lists(spark, data_dir)
     sides = split_sides(templates.join(broadcast_if_fitting(roles, templates), "template_id"))
 
-    def dated(side: DataFrame, joined_at: str) -> DataFrame:
-        is_new = F.col(joined_at) >= F.lit(since).cast("timestamp_ntz")
-        return side.select("template_id", "image_id", "xyt", is_new.alias("is_new"))
+    def is_new(side: str) -> Column:
+        return F.col(f"{side}_since") >= F.lit(since).cast("timestamp_ntz")
 
-    probes, gallery = dated(sides.probes, "probe_since"), dated(sides.gallery, "gallery_since")
-    sides = replace(sides, probes=probes, gallery=gallery)
-    table = Workspace(spark, out_dir).table("scores")
+    workspace, groups = Workspace(spark, out_dir), (probe_name, gallery_name)
+    table = workspace.table("scores")
     if not table.exists():
-        table.replace(match(sides.each(lambda side: side.where("NOT is_new"))))
-    log.info("added %d pairs", append_missing_scores(table, sides))
-
-    cause = (
-        F.when(~F.col("gallery_is_new"), "new_probe")
-        .when(~F.col("probe_is_new"), "new_gallery")
-        .otherwise("both")
-    )
-    added = table.read().where("probe_is_new OR gallery_is_new")
-    return added.select(*PAIR, cause.alias("cause"), "score")
+        probes, gallery = sides.probes.where(~is_new(PROBE)), sides.gallery.where(~is_new(GALLERY))
+        earlier = replace(sides, probes=probes, gallery=gallery)
+        write_scores(workspace, earlier.select(*templates.columns), groups)
+    count = append_missing_scores(table, sides.select(*templates.columns), groups)
+    log.info("added %d pairs", count)
+
+    joined = {
+        key: rows.select(F.col("template_id").alias(key), f"{side}_since")
+        for key, side, rows in zip(PAIR, (PROBE, GALLERY), (sides.probes, sides.gallery))
+    }
+    cause = F.when(~is_new(GALLERY), "new_probe").when(~is_new(PROBE), "new_gallery")
+    added = look_up(table.read(), joined).where(is_new(PROBE) | is_new(GALLERY))
+    return added.select(*PAIR, cause.otherwise("both").alias("cause"), "score")
 
 
 def match_dense_vectors(

@@ -29,11 +29,12 @@ IDS = "p AS probe_template_id, g AS gallery_template_id"
 
 MATCH_PROBE_GALLERY = f"WITH {all_pairs()} SELECT {IDS}, probe_id, gallery_id, score FROM scored"
 
-MATCH_EDGE_TABLES = f"""WITH {all_pairs()}
+PAIRS_WITH_EVIDENCE = f"""WITH {all_pairs()}
 SELECT {IDS}, count(*)::INT AS score,
        sqrt(avg(cos(radians(turn))) ** 2 + avg(sin(radians(turn))) ** 2) AS turn_agreement
 FROM hits GROUP BY p, g
 """
+MATCH_EDGE_TABLES = f"{PAIRS_WITH_EVIDENCE} HAVING count(*) >= 30"
 
 MATCH_WITHIN_CLASS = f"""WITH {all_pairs()}, {CLASSES}
 SELECT {IDS}, a.pattern_class AS probe_class, b.pattern_class AS gallery_class, score

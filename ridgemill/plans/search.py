@@ -1,22 +1,27 @@
 """Verifying claims one to one and searching a gallery one to many."""
 
-from dataclasses import replace
+import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgemill.functions.block_maps import map_values
 from ridgemill.functions.keys import exact_fraction
+from ridgemill.kernels import blocking
 from ridgemill.operators import edge_tables, flow_bins, matching, similarity
-from ridgemill.operators.balance import look_up, spread
+from ridgemill.operators.balance import spread
 from ridgemill.operators.matching import CLAIM, PAIR, SCORE, match, measure_pairs
 from ridgemill.operators.ranking import top_per_group
 from ridgemill.operators.templates import with_directions
-from ridgemill.operators.tiling import Keep, Sides, split_sides
+from ridgemill.operators.tiling import Comparer, Keep, Sides, split_sides
 from ridgemill.plans.groups import GALLERY, PROBE
 from ridgemill.plans.matching import grouped_for_parsing, point_lists, stored_sides
-from ridgemill.sources.inputs import read_table
-from ridgemill.sources.workspace import stage, stage_measured
+from ridgemill.sources.inputs import read_table, table_in
+from ridgemill.sources.workspace import Workspace, stage, stage_counted
+
+# The bin of the templates without a valid direction map, which every search visits.
+UNBINNED = -1
 
 
 def verify_pairs(
@@ -53,40 +58,77 @@ def identify_probes(
     return matching.best_images(stored_sides(spark, data_dir, probe_name, gallery_name), top)
 
 
-def identify_in_bins(
+def _with_flow(spark: SparkSession, data_dir: str, group_name: str) -> DataFrame:
+    chosen = grouped_for_parsing(spark, data_dir, group_name, group_name, "image_id", "dm", "xyt")
+    return chosen.select("template_id", "image_id", "xyt", map_values("dm").alias("directions"))
+
+
+def store_binned_gallery(
     spark: SparkSession,
     data_dir: str,
-    probe_name: str = PROBE,
+    out_dir: str | None = None,
     gallery_name: str = GALLERY,
-    top: int = 5,
-    bins: int = 16,
-    visited: int = 6,
+    bins: int | None = None,
+    tolerance: float = flow_bins.TOLERANCE,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """List each probe's best gallery images, searching only the bins of ridge flow nearest to it.
+    """Store a gallery partitioned into bins of similar ridge flow, for many searches to come.
 
-    Bins are learnt from the gallery, unless ``model_dir`` holds those of ``learn_gallery_bins``.
-    A template without a valid direction map can't be ruled out, and meets the whole other side.
-    Binning has its own cost, so below several thousand probes ``identify_probes`` is faster.
+    By default the bins grow with the root of the gallery's size, and are learnt from it until no
+    centre moves by ``tolerance``. ``model_dir`` may hold those of ``learn_gallery_bins`` instead.
+    Returns the size of each bin; bin -1 has the templates without a valid direction map.
     """
-    chosen = grouped_for_parsing(spark, data_dir, probe_name, gallery_name, "image_id", "dm", "xyt")
-    sides = split_sides(chosen.withColumn("directions", map_values("dm")).drop("dm"))
+    workspace = Workspace(spark, out_dir)
+    gallery, size = stage_counted(_with_flow(spark, data_dir, gallery_name))
     if model_dir:
         centres = flow_bins.centres_from(read_table(spark, model_dir, "bin_centres"))
     else:
-        _, centres = flow_bins.fit(sides.gallery.dropna(subset="directions"), bins)
-
-    def routed(side: DataFrame, count: int, without_map: list[int], always: list[int]) -> DataFrame:
-        nearest = F.coalesce(flow_bins.nearest("directions", centres, count), F.lit(without_map))
-        lanes = F.concat(nearest, F.lit(always))
-        return side.withColumn("lane", F.explode(lanes)).drop("directions")
-
-    every_bin, unbinned = list(range(len(centres))), [-1]
-    sides = replace(
-        sides,
-        probes=routed(sides.probes, visited, without_map=every_bin, always=unbinned),
-        gallery=stage(routed(sides.gallery, 1, without_map=unbinned, always=[])),
-    )
+        bins = bins or min(flow_bins.MAX_BINS, 4 + math.isqrt(size) // 2)
+        centres = flow_bins.fit(gallery.dropna(subset="directions"), bins, tolerance)
+    bin_no = F.coalesce(flow_bins.nearest("directions", centres, 1)[0]["bin_no"], F.lit(UNBINNED))
+    binned = gallery.withColumn("bin_no", bin_no).drop("directions").hint("rebalance", "bin_no")
+    table, routing = workspace.table("binned_gallery"), workspace.table("gallery_centres")
+    routing.replace(flow_bins.centre_table(spark, centres))
+    about = {"gallery": gallery_name, "templates": size, "centres": routing.about()["generation"]}
+    table.replace(binned, about)
+    return table.read().groupBy("bin_no").agg(F.count("*").alias("templates"))
+
+
+def identify_in_bins(
+    spark: SparkSession,
+    data_dir: str,
+    probe_name: str = PROBE,
+    gallery_name: str = GALLERY,
+    top: int = 5,
+    visited: int | None = None,
+    gallery_dir: str | None = None,
+) -> DataFrame:
+    """List each probe's best gallery images, searching only the bins of ridge flow nearest to it.
+
+    ``gallery_dir`` holds the result of ``store_binned_gallery``, of which only the visited bins are
+    read; without it, that job is run first. By default a probe visits 1.5 times the root of the
+    number of bins, a share that falls as the gallery grows. A template without a valid direction
+    map can't be ruled out, and meets the whole other side.
+    """
+    if not gallery_dir:
+        gallery_dir = Workspace(spark).folder
+        store_binned_gallery(spark, data_dir, gallery_dir, gallery_name)
+    gallery = read_table(spark, gallery_dir, "binned_gallery").withColumnRenamed("bin_no", "lane")
+    routing = table_in(spark, gallery_dir, "gallery_centres")
+    about = table_in(spark, gallery_dir, "binned_gallery").about()
+    if (about["gallery"], about["centres"]) != (gallery_name, routing.about()["generation"]):
+        raise ValueError(f"{gallery_dir} doesn't hold the bins of the group {gallery_name!r}")
+
+    centres = flow_bins.centres_from(routing.read())
+    visited = visited or math.ceil(1.5 * math.sqrt(len(centres)))
+    nearest = flow_bins.nearest("directions", centres, visited)
+    lanes = F.coalesce(nearest["bin_no"], F.sequence(F.lit(0), F.lit(len(centres) - 1)))
+    lane = F.explode(F.array_append(lanes, UNBINNED))
+    routed = _with_flow(spark, data_dir, probe_name).withColumn("lane", lane)
+    probes = stage(routed.drop("directions"))
+    visits = dict(probes.groupBy("lane").count().collect())
+    gallery = gallery.where(F.col("lane").isin(list(visits)))
+    sides = Sides(probes, gallery, visits.get(UNBINNED, 0), about["templates"])
     return matching.best_images(sides, top, "lane")
 
 
@@ -128,38 +170,16 @@ def match_blocked(
 
     A feature is a quantised edge. It says nothing about identity, and doesn't count, if more than
     ``common_holders`` templates and more than ``common_share`` of the gallery hold it. The pairs
-    that remain get their full score, the same as in ``match_probe_gallery``.
+    that remain get their full score, the same as in ``match_probe_gallery``. Pairs are counted
+    and scored inside their tile, so only those that remain ever become rows.
     """
     chosen = grouped_for_parsing(spark, data_dir, probe_name, gallery_name, "xyt")
-    numbered = chosen.withColumn("serial", F.monotonically_increasing_id())
-    described, counts = stage_measured(
-        edge_tables.with_features(numbered).drop("edge_counts"),
-        probes=F.count_if("is_probe"),
-        gallery=F.count_if("is_gallery"),
-        probe_features=F.sum(F.when(F.col("is_probe"), F.size("features"))),
-    )
-    sides = Sides.flagged_in(described, counts["probes"], counts["gallery"])
-    sides = sides.select("serial", "features")
-    sides = replace(sides, gallery=edge_tables.by_template(sides.gallery))
-    sides = sides.select("serial", F.explode("features").alias("feature"))
-
+    sides = split_sides(edge_tables.with_edge_codes(chosen))
     most_holders = max(common_holders, int(exact_fraction(common_share) * sides.gallery_count))
-    # There are only 11,700 features, so the common ones can be broadcast.
-    common = sides.gallery.groupBy("feature").count().where(F.col("count") > most_holders)
-    sides = replace(sides, probes=sides.probes.join(F.broadcast(common), "feature", "anti"))
-    named = described.select("serial", "template_id", "xyt")
-    both = {
-        f"{side}_serial": named.toDF(*(f"{side}_{column}" for column in named.columns))
-        for side in ("probe", "gallery")
-    }
-    candidates = stage(
-        edge_tables.join_on_feature(sides, counts["probe_features"] or 0)
-        .groupBy(*both)
-        .agg(F.count("*").cast("int").alias("shared_features"))
-        .where(F.col("shared_features") >= min_shared)
-    )
-    score = matching.measured("probe_xyt", "gallery_xyt", SCORE)["score"].alias("score")
-    return look_up(spread(candidates, *both), both).select(*PAIR, "shared_features", score)
+    common = edge_tables.count_holders(sides.gallery) > most_holders
+    compare = partial(blocking.blocked_scores, common, min_shared)
+    comparer = Comparer("codes", "shared_features int, score int", compare)
+    return match(sides, comparer, Keep(min_score=min_shared))
 
 
 def identify_approximate(
@@ -170,25 +190,33 @@ def identify_approximate(
     min_share: float = 0.4,
     min_edges: int = 20,
     max_edges: int = 500,
+    recall: float = 0.85,
+    jitter_degrees: float = 4.0,
 ) -> DataFrame:
     """Find the strong matches of a large probe set in a large gallery without scoring every pair.
 
     A match is strong if its score reaches ``min_share`` of the larger edge count. Prints outside
     the range of edge counts match by chance and take no part. Scores are exact and self pairs are
-    always found; of the other strong pairs a few per cent may be missed.
+    always found. A pair right at the threshold is found with about the probability ``recall`` if
+    its edges' angles differ by ``jitter_degrees`` on average, and a stronger one more surely.
     """
     chosen = grouped_for_parsing(spark, data_dir, probe_name, gallery_name, "xyt")
-    return similarity.strong_matches(chosen, exact_fraction(min_share), min_edges, max_edges)
+    share, edge_range = exact_fraction(min_share), (min_edges, max_edges)
+    return similarity.strong_matches(chosen, share, edge_range, recall, jitter_degrees)
 
 
 def find_duplicate_enrolments(
-    spark: SparkSession, data_dir: str, threshold: float = 0.2, min_features: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 0.2,
+    min_features: int = 20,
+    recall: float = 0.95,
 ) -> DataFrame:
     """Search the whole collection against itself for fingers that are enrolled more than once.
 
     ``similarity`` is the exact share of their edge features that two templates have in common.
-    Templates with equal features are always paired; of the other pairs that reach ``threshold``,
-    a few per cent may be missed.
+    Templates with equal features are always paired. A pair right at ``threshold`` is found with
+    the probability ``recall``, and a more similar one more surely.
     """
     templates = spread(point_lists(spark, data_dir), "template_id")
-    return similarity.similar_templates(templates, threshold, min_features)
+    return similarity.similar_templates(templates, threshold, min_features, recall)

@@ -179,15 +179,16 @@ def minutia_density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mosaic_finger_templates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_share: float = 0.0
 ) -> DataFrame:
     """Merge the impressions of each labelled finger into one more complete gallery template.
 
     Every impression is turned and shifted onto the finger's best print. Minutiae that then
     coincide are averaged, and those that only some impressions show are added. An impression that
-    fits nowhere, as with a wrong label, counts in ``impressions`` but not in ``merged``.
+    fits nowhere, as with a wrong label, counts in ``impressions`` but not in ``merged``. With
+    ``min_share``, minutiae that a smaller share of the merged prints show are ``dropped`` as noise.
     """
     templates = read_table(spark, data_dir, "templates")
     prints = stage(labelled_prints(templates, read_table(spark, data_dir, "finger_labels")))
     aligned = stage(mosaic.align_to_anchors(spread(prints, "template_id")))
-    return Workspace(spark, out_dir).save("mosaics", mosaic.merge_impressions(aligned))
+    return Workspace(spark, out_dir).save("mosaics", mosaic.merge_impressions(aligned, min_share))

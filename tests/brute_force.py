@@ -1,5 +1,6 @@
 """The definitions of the results in the plainest Python, sharing nothing with the library."""
 
+import cmath
 import hashlib
 import math
 import re
@@ -7,7 +8,7 @@ import struct
 import zlib
 from collections import defaultdict
 from functools import cache
-from itertools import product
+from itertools import permutations, product
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 RING = ((0, -1), (1, -1), (1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1))
@@ -167,6 +168,62 @@ def edge_score(probe_xyt: str | None, gallery_xyt: str | None) -> int:
     )
 
 
+@cache
+def _spans(xyt: str | None) -> list[tuple]:
+    """Each edge from both ends: its minutiae, its length and the angles that it makes with them."""
+    found = []
+    for a, b in permutations(sorted(minutiae(xyt)), 2):
+        if 0 < (length := math.sqrt((b[0] - a[0]) ** 2 + (b[1] - a[1]) ** 2)) <= 75:
+            direction = round(math.degrees(math.atan2(b[1] - a[1], b[0] - a[0])))
+            found.append((a, b, length, direction - a[2], direction - b[2]))
+    return found
+
+
+def _placement(links: list[tuple]) -> tuple[complex, complex, complex]:
+    claims = [(complex(*mine[:2]), complex(*theirs[:2])) for link in links for theirs, mine in link]
+    here, there = (sum(side) / len(claims) for side in zip(*claims))
+    turn = sum((theirs - there) * (mine - here).conjugate() for mine, theirs in claims) or 1
+    return turn / abs(turn), here, there
+
+
+def linked_score(probe_xyt: str | None, gallery_xyt: str | None) -> int:
+    """Cluster compatible edges by the minutiae they equate; add up those that fit the largest."""
+    by_length, clusters = defaultdict(list), {}
+    for span in _spans(probe_xyt):
+        by_length[int(span[2])].append(span)
+    links = [
+        ((c, a), (d, b))
+        for c, d, length, at_c, at_d in _spans(gallery_xyt)
+        if c < d
+        for near in range(int(length) - 3, int(length) + 4)
+        for a, b, own_length, at_a, at_b in by_length[near]
+        if abs(own_length - length) < 3
+        and degrees_apart(at_a, at_c) <= 11
+        and degrees_apart(at_b, at_d) <= 11
+    ]
+
+    def root(claim: tuple) -> tuple:
+        while claim != (claim := clusters.get(claim, claim)):
+            pass
+        return claim
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        clusters[high] = low
+    members = defaultdict(list)
+    for link in links:
+        members[root(link[0])].append(link)
+    if not members:
+        return 0
+    turn, here, there = _placement(members[max(members, key=lambda r: (len(members[r]), r))])
+
+    def fits(own_turn: complex, start: complex, end: complex) -> bool:
+        close = abs(there + turn * (start - here) - end) <= 10 + 0.1 * abs(start - here)
+        return close and abs(cmath.phase(own_turn / turn)) <= math.radians(15)
+
+    return sum(len(own) for own in members.values() if fits(*_placement(own)))
+
+
 def matching_pairs(history: list[dict]) -> dict[tuple[str, str], int]:
     """The best score of each ordered pair of different images, where it reaches 40."""
     best = {}

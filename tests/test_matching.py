@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from fractions import Fraction
 from itertools import product
 
@@ -65,9 +66,10 @@ def test_edge_scores_equal_brute_force_and_are_symmetric(spark, awkward_dir, out
 
 def test_unknown_group_replaces_the_scores_by_an_empty_table(spark, awkward_dir, out_dir):
     full = matching.match_probe_gallery(spark, awkward_dir, out_dir)
+    assert not full.isEmpty()
     empty = matching.match_probe_gallery(spark, awkward_dir, out_dir, probe_name="nobody")
     assert empty.dtypes == full.dtypes
-    assert stored(spark, out_dir, "scores").isEmpty() and not full.isEmpty()
+    assert stored(spark, out_dir, "scores").isEmpty()
 
 
 @pytest.mark.parametrize("job", [matching.match_within_class, search.identify_probes])
@@ -78,9 +80,9 @@ def test_pairs_are_formed_without_a_cross_join(spark, awkward_dir, job):
 
 def test_a_stored_edge_table_gives_the_same_scores(spark, awkward_dir, out_dir):
     templates.minutia_edges(spark, awkward_dir, out_dir)
-    found = matching.match_edge_tables(spark, awkward_dir, edges_dir=out_dir)
+    found = matching.match_edge_tables(spark, awkward_dir, edges_dir=out_dir, min_score=1)
     assert "Python" not in plan_of(found)
-    assert_same_rows(found, run_sql(awkward_dir, matching_sql.MATCH_EDGE_TABLES))
+    assert_same_rows(found, run_sql(awkward_dir, matching_sql.PAIRS_WITH_EVIDENCE))
 
 
 def test_default_custom_scorer_equals_its_sql(spark, data_dir):
@@ -143,6 +145,15 @@ def test_linked_score_finds_mates_at_any_rotation_and_ignores_noise(spark, tmp_p
     assert min(mates) >= 40 and max(strangers) <= 20
 
 
+def test_linked_scores_equal_brute_force(spark, sample_dir):
+    texts = {row["template_id"]: row["xyt"] for row in input_rows(sample_dir, "templates")}
+    found = matching.match_linked_edges(spark, sample_dir).toArrow()
+    pairs = run_sql(sample_dir, matching_sql.MATCH_PROBE_GALLERY).drop_columns("score")
+    assert_same_rows(found.drop_columns("score"), pairs)
+    for probe, gallery, *_, score in tuples(found):
+        assert score == brute_force.linked_score(texts[probe], texts[gallery])
+
+
 def test_linked_score_of_a_print_with_itself_counts_its_edges(spark, awkward_dir):
     texts = {row["template_id"]: row["xyt"] for row in input_rows(awkward_dir, "templates")}
     found = matching.match_linked_edges(spark, awkward_dir).toArrow()
@@ -155,7 +166,11 @@ def test_linked_score_of_a_print_with_itself_counts_its_edges(spark, awkward_dir
 
 def test_visiting_every_saved_bin_is_the_full_search(spark, awkward_dir, out_dir):
     learning.learn_gallery_bins(spark, awkward_dir, out_dir, bins=3)
-    found = search.identify_in_bins(spark, awkward_dir, visited=3, model_dir=out_dir)
+    search.store_binned_gallery(spark, awkward_dir, out_dir, model_dir=out_dir)
+    with pytest.raises(ValueError, match="audit"):
+        search.identify_in_bins(spark, awkward_dir, gallery_name="audit", gallery_dir=out_dir)
+    found = search.identify_in_bins(spark, awkward_dir, visited=3, gallery_dir=out_dir)
+    assert re.search(r"PartitionFilters: .*bin_no", plan_of(found))
     assert_same_rows(found, run_sql(awkward_dir, search_sql.IDENTIFY_PROBES))
 
 
@@ -176,7 +191,10 @@ def test_scorers_are_compared_on_the_labelled_claims(spark, data_dir):
     truth = {row[:2]: row[2] for row in tuples(run_sql(data_dir, learning_sql.LABELLED_CLAIMS))}
     aligned = tuples(run_sql(data_dir, search_sql.ALIGN_PAIRS))
     found = {row[0]: row[1:] for row in tuples(evaluation.compare_scorers(spark, data_dir))}
-    for scorer, column in (("edge_count", 2), ("consistent", 4)):
+    texts = {row["template_id"]: row["xyt"] for row in input_rows(data_dir, "templates")}
+    labelled = (row for row in aligned if truth[row[:2]] is not None)
+    aligned = [(*row, brute_force.linked_score(texts[row[0]], texts[row[1]])) for row in labelled]
+    for scorer, column in (("edge_count", 2), ("consistent", 4), ("linked", 5)):
         mates, others = ([r[column] for r in aligned if truth[r[:2]] is g] for g in (True, False))
         rates = {
             threshold: (
@@ -189,7 +207,6 @@ def test_scorers_are_compared_on_the_labelled_claims(spark, data_dir):
         area = brute_force.area_under_roc(mates, others)
         expected = len(mates), len(others), area, balanced, *map(float, rates[balanced])
         assert_same_rows([found[scorer]], [expected])
-    assert found["linked"][:2] == found["edge_count"][:2]
 
 
 def _assert_nearly_all(found, expected, certain, missing_share: float) -> None:
@@ -220,6 +237,39 @@ def test_duplicate_search_misses_few_similar_pairs(spark, collection, request):
     _assert_nearly_all(found, expected, lambda row: row[2] == 1, 0.1)
 
 
+def test_both_searches_find_very_sparse_and_very_dense_prints(spark, tmp_path):
+    rng = random.Random(8)
+
+    def far_apart_couples() -> invented.Points:
+        corners = product(range(0, 1200, 200), repeat=2)
+        return [
+            (x + rng.randrange(50), y + rng.randrange(50), rng.randrange(360), 50)
+            for x, y in corners
+            for _ in range(2)
+        ]
+
+    kinds = [far_apart_couples, lambda: invented.finger(rng, 80), lambda: invented.finger(rng, 150)]
+    fingers = [make() for make in kinds for _ in range(8)]
+    audit = {f"{number}-whole": points for number, points in enumerate(fingers)}
+    gallery = {f"{n}-part": points[: len(points) * 3 // 4] for n, points in enumerate(fingers)}
+    data_dir = _collection(tmp_path, audit=audit, gallery=gallery)
+    for job, statement, size in (
+        (search.identify_approximate, search_sql.ALL_STRONG_MATCHES, 16),
+        (search.find_duplicate_enrolments, search_sql.ALL_SIMILAR_TEMPLATES, 24),
+    ):
+        assert len(expected := run_sql(data_dir, statement)) == size
+        assert_same_rows(job(spark, data_dir), expected)
+
+
+def test_a_mosaic_drops_rare_minutiae_only_when_asked_and_counts_them(spark, tmp_path):
+    whole = [(x, y, (x * y) % 360, 70) for x, y in product(range(20, 260, 47), repeat=2)]
+    prints = {f"1-{number}": [*whole, (400, 30 * number, 0, 10)] for number in range(8)}
+    data_dir = _collection(tmp_path, gallery=prints)
+    for min_share, expected in ((0.0, (44, 0)), (0.2, (36, 8))):
+        mosaics = templates.mosaic_finger_templates(spark, data_dir, min_share=min_share)
+        assert mosaics.select("minutiae", "dropped").collect() == [expected]
+
+
 def test_mosaic_restores_what_partial_impressions_lack(spark, tmp_path):
     rng = random.Random(4)
     whole = invented.finger(rng, 60)
