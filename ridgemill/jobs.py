@@ -15,15 +15,17 @@ from ridgemill.plans import (
     scores,
     search,
     templates,
+    upkeep,
     upserts,
     workflow,
 )
-from ridgemill.streaming import images, monitoring, results, verification
+from ridgemill.streaming import images, monitoring, verification
 
 # These need nothing but the folder of the input tables.
 ON_INPUT_TABLES = {
     "whole analysis": (
         workflow.run_all_stages,
+        workflow.run_custom_stages,
         workflow.resume_stopped_run,
         workflow.draw_match_report,
     ),
@@ -75,6 +77,7 @@ ON_INPUT_TABLES = {
         search.verify_pairs,
         search.align_pairs,
         search.identify_probes,
+        search.store_binned_gallery,
         search.identify_in_bins,
         search.cascade_identify,
         search.match_blocked,
@@ -83,6 +86,7 @@ ON_INPUT_TABLES = {
     ),
     "stored scores": (
         cells.report_top_scores,
+        cells.publish_match_cells,
         cells.decode_score_cells,
         cells.encode_score_cells,
         cells.merge_latest_scores,
@@ -101,6 +105,7 @@ ON_INPUT_TABLES = {
         evaluation.error_rate_curve,
         evaluation.operating_thresholds,
         evaluation.compare_scorers,
+        evaluation.evaluate_extraction,
         evaluation.rank_accuracy_curve,
         evaluation.open_set_error_curve,
         evaluation.error_rates_by_cohort,
@@ -118,6 +123,9 @@ ON_INPUT_TABLES = {
         upserts.upsert_image_cells,
         upserts.upsert_image_rows,
         upserts.write_put_chunks,
+        upkeep.refresh_after_rescans,
+        upkeep.purge_expired_images,
+        upkeep.replace_score_table,
         records.rekey_retried_templates,
         records.flatten_group_records,
         records.nest_score_records,
@@ -149,7 +157,6 @@ TOPICS = ON_INPUT_TABLES | {
         reports.report_matches,
         reports.query_tables,
         reports.record_match_run,
-        results.read_current,
     ),
 }
 

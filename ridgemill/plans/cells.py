@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.functions.cells import hex_text, int_to_cell
+from ridgemill.functions.keys import pair_key
+from ridgemill.operators import publishing
+from ridgemill.operators.matching import PAIR, match
 from ridgemill.operators.scores import IMAGE_PAIR, decode_cells, is_complete
+from ridgemill.operators.upserts import CHUNK_SIZE
+from ridgemill.plans.groups import GALLERY, PROBE
+from ridgemill.plans.matching import stored_sides
+from ridgemill.sources.folders import Location
 from ridgemill.sources.inputs import read_table
 from ridgemill.sources.workspace import Workspace
 
@@ -32,6 +39,42 @@ def report_top_scores(spark: SparkSession, data_dir: str, top: int = 10) -> Data
     return spark.sql(TOP_SCORES_STATEMENT, cells=cells, top=top)
 
 
+def publish_match_cells(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    probe_name: str = PROBE,
+    gallery_name: str = GALLERY,
+    sender: publishing.Sender = publishing.write_chunk_file,
+    chunk_size: int = CHUNK_SIZE,
+    top: int = 10,
+) -> DataFrame:
+    """Match two groups, send the scores as byte cells in chunks, and report from what was stored.
+
+    ``sender(chunk, store)`` gets each chunk as an Arrow table, and a new folder that becomes the
+    table ``score_cells`` once all are sent. If it fails, so does the job, and the old table stays.
+    """
+    cells = match(stored_sides(spark, data_dir, probe_name, gallery_name)).select(
+        pair_key(*PAIR).cast("binary").alias("row_key"),
+        F.col("probe_id").cast("binary").alias("probe_cell"),
+        F.col("gallery_id").cast("binary").alias("gallery_cell"),
+        int_to_cell(F.col("score")).alias("score_cell"),
+        F.localtimestamp().alias("written_at"),
+    )
+
+    def fill(store: str) -> None:
+        cells.limit(0).write.parquet(store)
+        publishing.send_cells(cells, Location.of(spark, store), sender, chunk_size)
+
+    workspace = Workspace(spark, out_dir)
+    workspace.table("score_cells").replace_with(fill)
+    stored = decode_cells(read_table(spark, workspace.folder, "score_cells"))
+    totals = stored.agg(F.count("*").alias("stored_rows"), F.sum("score").alias("score_sum"))
+    return report_top_scores(spark, workspace.folder, top).withColumns(
+        {name: F.lit(total).cast("bigint") for name, total in totals.first().asDict().items()}
+    )
+
+
 def decode_score_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw score cells into a typed table, and quarantine undecodable rows with their bytes."""
     workspace, cells = Workspace(spark, out_dir), read_table(spark, data_dir, "score_cells")

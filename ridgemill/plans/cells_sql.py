@@ -1,5 +1,7 @@
 """The results of the score cell jobs in plain DuckDB SQL."""
 
+from ridgemill.plans.matching_sql import all_pairs
+
 _DECODED = """
 decoded AS (
     SELECT row_key, written_at, try(decode(probe_cell)) AS probe_id,
@@ -47,3 +49,10 @@ FROM latest
 WINDOW pair AS (PARTITION BY probe_id, gallery_id ORDER BY scored_at DESC, is_new DESC)
 QUALIFY row_number() OVER pair = 1
 """
+
+PUBLISH_MATCH_CELLS = f"""WITH {all_pairs()}
+SELECT row_number() OVER (ORDER BY score DESC, probe_id, gallery_id)::INT AS place,
+       probe_id AS probe, gallery_id AS gallery, score,
+       count(*) OVER () AS stored_rows, sum(score) OVER ()::BIGINT AS score_sum
+FROM scored QUALIFY place <= 10
+"""

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from ridgemill.functions.metadata import GENDERS, PATTERN_CLASSES, UNKNOWN, code_or_unknown
 from ridgemill.functions.minutiae import count_reliable, distinct_minutiae
 from ridgemill.operators import matching, scores
-from ridgemill.operators.balance import look_up
+from ridgemill.operators.balance import broadcast_if_fitting, look_up, spread
+from ridgemill.operators.extraction import POINT_LIST, Extractor, extract
+from ridgemill.operators.matching import CLAIM
 from ridgemill.operators.ranking import running_totals, sweep, top_per_group
 from ridgemill.operators.scores import MATCH_SCORE, from_both_ends
 from ridgemill.operators.templates import for_parsing, latest_per_image
@@ -99,6 +101,23 @@ def operating_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _separation(scored: DataFrame, group: str) -> DataFrame:
+    """Per group with both kinds of pairs: its area under the ROC curve and equal error point."""
+    curves = _with_errors(stage(_histogram(scored, group)), group)
+    beaten = F.expr("(impostor_pairs - false_matches + impostor_at / 2) / impostor_pairs")
+    balanced = F.min_by(F.struct("threshold", *_error_rates()), F.struct(_rate_gap(), "threshold"))
+    sizes = [group, "genuine_pairs", "impostor_pairs"]
+    return (
+        curves.where("genuine_pairs > 0 AND impostor_pairs > 0")
+        .groupBy(sizes)
+        .agg(
+            F.sum(beaten * F.col("genuine_at") / F.col("genuine_pairs")).alias("area_under_roc"),
+            balanced.alias("balanced"),
+        )
+        .select(*sizes, "area_under_roc", "balanced.*")
+    )
+
+
 def compare_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the built-in scorers on the labelled pairs among the verification requests.
 
@@ -114,19 +133,51 @@ def compare_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("score", "edge_count")
         .unpivot("genuine", ["edge_count", "consistent", "linked"], "scorer", "score")
     )
-    curves = _with_errors(stage(_histogram(scored, "scorer")), "scorer")
-    beaten = F.expr("(impostor_pairs - false_matches + impostor_at / 2) / impostor_pairs")
-    balanced = F.min_by(F.struct("threshold", *_error_rates()), F.struct(_rate_gap(), "threshold"))
-    sizes = ["scorer", "genuine_pairs", "impostor_pairs"]
-    return (
-        curves.where("genuine_pairs > 0 AND impostor_pairs > 0")
-        .groupBy(sizes)
-        .agg(
-            F.sum(beaten * F.col("genuine_at") / F.col("genuine_pairs")).alias("area_under_roc"),
-            balanced.alias("balanced"),
-        )
-        .select(*sizes, "area_under_roc", "balanced.*")
+    return _separation(scored, "scorer")
+
+
+def evaluate_extraction(
+    spark: SparkSession, data_dir: str, extractor: Extractor = POINT_LIST
+) -> DataFrame:
+    """Judge extraction and matching together, against the stored templates of the same images.
+
+    The labelled pairs of two images among the verification requests are scored once on their
+    'stored' point lists, and once on those that ``extractor`` finds in each 'picture'. A pair that
+    lacks a point list has failed and is left out of that source's rates. No table is changed.
+    """
+    templates, images = (read_table(spark, data_dir, name) for name in ("templates", "images"))
+    labels = read_table(spark, data_dir, "finger_labels").join(images, "image_id", "semi")
+    labelled = look_up(templates, {"image_id": labels}, split_by="template_id")
+    labelled = stage(labelled.select("template_id", "image_id", "finger_id"))
+    both = {key: labelled.toDF(key, end, f"{end}_finger") for key, end in zip(CLAIM, "ab")}
+    pairs = stage(
+        look_up(read_table(spark, data_dir, "verify_requests").select(CLAIM).distinct(), both)
+        .where("a != b")
+        .selectExpr(*CLAIM, "a", "b", "a_finger = b_finger AS genuine")
+    )
+    shown = stage(pairs.select(F.explode(F.array("a", "b")).alias("image_id")).distinct())
+    pictures = images.join(broadcast_if_fitting(shown, images), "image_id")
+    pictures = spread(pictures.select("image_id", "png"), "image_id", at_most=images)
+    found = stage(extract(pictures, extractor).select("image_id", "xyt"))
+    sources = {"stored": (CLAIM, templates), "picture": ("ab", found)}
+
+    def scored(source: str) -> DataFrame:
+        ends, texts = sources[source]
+        usable = texts.dropna(subset="xyt")
+        measured = matching.measure_pairs(pairs.select(*ends, "genuine"), usable, matching.SCORE)
+        return measured.select(F.lit(source).alias("source"), "genuine", "score")
+
+    outcomes = stage(scored("stored").union(scored("picture")))
+    every_source = spark.range(1).select(F.explode(F.lit(list(sources))).alias("source"))
+    sizes = outcomes.unionByName(every_source, allowMissingColumns=True).groupBy("source").agg(
+        (pairs.count() - F.count("score")).alias("failed_pairs"),
+        F.count_if(_genuine()).alias("genuine_pairs"),
+        F.count_if(~_genuine()).alias("impostor_pairs"),
+    )
+    figures = _separation(outcomes, "source").selectExpr(
+        "source", "area_under_roc AS auc", "bigint(threshold) AS threshold", *_error_rates()
     )
+    return sizes.join(figures, "source", "left")
 
 
 def rank_accuracy_curve(spark: SparkSession, data_dir: str, max_rank: int = 20) -> DataFrame:

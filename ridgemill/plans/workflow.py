@@ -1,23 +1,33 @@
 """The whole analysis in one go: load, extract, draw, match and report."""
 
+import hashlib
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgemill.operators.extraction import POINT_LIST
-from ridgemill.operators.matching import in_groups
+from ridgemill.operators.extraction import POINT_LIST, Extractor, reliable_only
+from ridgemill.operators.matching import EDGE_SCORE, STRICT_OVERLAY, Scorer, as_comparer, in_groups
 from ridgemill.operators.ranking import top_rows
-from ridgemill.operators.tiling import Keep, split_sides
+from ridgemill.operators.tiling import Comparer, split_sides
 from ridgemill.plans.extraction import write_templates
-from ridgemill.plans.groups import GALLERY, GALLERY_FRACTION, PROBE, PROBE_FRACTION, write_groups
+from ridgemill.plans.groups import (
+    GALLERY,
+    GALLERY_FRACTION,
+    PROBE,
+    PROBE_FRACTION,
+    two_groups,
+    write_groups,
+)
 from ridgemill.plans.intake import load_folder, load_images
 from ridgemill.plans.matching import point_lists, write_scores
 from ridgemill.plans.reports import report_matches
 from ridgemill.sources.folders import LIST_ENDING
-from ridgemill.sources.workspace import Workspace
+from ridgemill.sources.workspace import Workspace, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -25,17 +35,25 @@ log = logging.getLogger(__name__)
 STAGES = {"load": "images", "extract": "templates", "draw": "group_members", "match": "scores"}
 
 
+def _identity(plug_in: Extractor | Comparer) -> str:
+    return plug_in.name or hashlib.sha256(cloudpickle.dumps(vars(plug_in))).hexdigest()
+
+
+@dataclass(frozen=True)
 class Analysis:
     """The four stages over one output folder. They talk only through the tables they write."""
 
-    def __init__(self, workspace: Workspace, data_dir: str, fractions: Mapping[str, float]):
-        self._workspace = workspace
-        self._data_dir = data_dir
-        self._fractions = fractions
-        self.finished = workspace.markers("_finished")
+    workspace: Workspace
+    data_dir: str
+    fractions: Mapping[str, float]
+    extractor: Extractor = POINT_LIST
+    comparer: Comparer = EDGE_SCORE
 
     def output(self, stage: str) -> DataFrame:
-        return self._workspace.table(STAGES[stage]).read()
+        return self.workspace.table(STAGES[stage]).read()
+
+    def is_finished(self, stage: str) -> bool:
+        return self._mark(stage) in self.workspace.markers("_finished")
 
     def run(
         self, stages: Sequence[str], before_marking: Callable[[str], None] = lambda stage: None
@@ -43,32 +61,45 @@ class Analysis:
         """Run the unfinished ones of ``stages``, yielding each stage with 'ran' or 'skipped'."""
         steps = dict(zip(STAGES, (self._load, self._extract, self._draw, self._match)))
         for stage in stages:
-            if stage in self.finished:
+            if self.is_finished(stage):
                 yield stage, "skipped"
                 continue
-            steps[stage]()
+            with scratch_scope(self.workspace.spark):
+                steps[stage]()
             before_marking(stage)
-            self.finished.mark(stage)
+            self.workspace.markers("_finished").mark(self._mark(stage))
             yield stage, "ran"
 
+    def finish(self, stages: Sequence[str]) -> None:
+        for name, outcome in self.run(stages):
+            log.info("stage %s %s", name, outcome)
+
+    def _mark(self, stage: str) -> str:
+        """It names the arguments and the tables up to a stage, so any change there voids it."""
+        source, draw = str(self.data_dir), list(self.fractions.items())
+        arguments = source, _identity(self.extractor), draw, _identity(self.comparer)
+        tables = map(self.workspace.table, list(STAGES.values())[: list(STAGES).index(stage) + 1])
+        basis = [(a, t.exists() and t.about()["generation"]) for t, a in zip(tables, arguments)]
+        return f"{stage}-{hashlib.sha256(repr(basis).encode()).hexdigest()[:16]}"
+
     def _load(self) -> None:
-        load = load_folder if str(self._data_dir).endswith(LIST_ENDING) else load_images
-        load(self._workspace.spark, self._data_dir, self._workspace.folder)
+        load = load_folder if str(self.data_dir).endswith(LIST_ENDING) else load_images
+        load(self.workspace.spark, self.data_dir, self.workspace.folder)
 
     def _extract(self) -> None:
         pictures = self.output("load").select("image_id", "png_path", "png")
-        write_templates(self._workspace, pictures, POINT_LIST)
+        write_templates(self.workspace, pictures, self.extractor)
 
     def _draw(self) -> None:
         templates = self.output("extract").select("template_id", "image_id", "png_path")
-        write_groups(self._workspace, templates, self._fractions, F.col("png_path"))
+        write_groups(self.workspace, templates, self.fractions, F.col("png_path"))
 
     def _match(self) -> None:
         templates = self.output("extract").select(
             "template_id", "image_id", F.col("png_path").alias("path"), "xyt"
         )
-        chosen = in_groups(self.output("draw"), templates, PROBE, GALLERY)
-        write_scores(self._workspace, split_sides(chosen))
+        chosen = in_groups(self.output("draw"), templates, *self.fractions)
+        write_scores(self.workspace, split_sides(chosen), list(self.fractions), self.comparer)
 
 
 def run_all_stages(
@@ -79,26 +110,56 @@ def run_all_stages(
     probe_fraction: float = PROBE_FRACTION,
     gallery_fraction: float = GALLERY_FRACTION,
     top: int = 10,
+    probe_name: str = PROBE,
+    gallery_name: str = GALLERY,
+    extractor: Extractor = POINT_LIST,
+    scorer: Scorer | Comparer = EDGE_SCORE,
 ) -> DataFrame:
     """Run the analysis from delivered files to the best matches, skipping finished stages.
 
     ``data_dir`` holds the intake tables, or is the path of a checksum list in a delivery folder.
     A stage is marked finished only once its table is complete, so a stopped run is resumed by
     starting it again on the same ``out_dir``. With ``stage``, only that one of load, extract, draw
-    and match is run, and its table is returned instead of the report.
+    and match is run, and its table is returned instead of the report. A stage is run again if its
+    arguments, its table or an earlier table have changed since.
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; usage: --stage {'|'.join(STAGES)}")
-    fractions = {PROBE: probe_fraction, GALLERY: gallery_fraction}
-    analysis = Analysis(Workspace(spark, out_dir), data_dir, fractions)
-    for name, outcome in analysis.run([stage] if stage else STAGES):
-        log.info("stage %s %s", name, outcome)
+    fractions = two_groups(probe_name, probe_fraction, gallery_name, gallery_fraction)
+    workspace = Workspace(spark, out_dir)
+    analysis = Analysis(workspace, data_dir, fractions, extractor, as_comparer(scorer))
+    analysis.finish([stage] if stage else STAGES)
     if stage:
         return analysis.output(stage)
     scores = analysis.output("match").select("probe_path", "gallery_path", "score")
     return top_rows(scores, [F.desc("score"), "probe_path", "gallery_path"], top)
 
 
+def run_custom_stages(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    extractor: Extractor = reliable_only(POINT_LIST, 60),
+    scorer: Scorer | Comparer = STRICT_OVERLAY,
+    probe_name: str = PROBE,
+    probe_fraction: float = PROBE_FRACTION,
+    gallery_name: str = GALLERY,
+    gallery_fraction: float = GALLERY_FRACTION,
+) -> DataFrame:
+    """Run the analysis with a detector and a matcher of the caller's, and return every score.
+
+    A picture that the extractor fails on goes to ``extraction_failures``, and a pair that the
+    scorer fails on has its reason in ``scores``. The defaults keep the minutiae of quality 60 and
+    up, and count those that coincide when one print is laid over the other.
+    """
+    fractions = two_groups(probe_name, probe_fraction, gallery_name, gallery_fraction)
+    workspace = Workspace(spark, out_dir)
+    analysis = Analysis(workspace, data_dir, fractions, extractor, as_comparer(scorer))
+    analysis.finish(STAGES)
+    pair = "probe_path", "gallery_path", "probe_id", "gallery_id"
+    return analysis.output("match").select(*pair, "score", F.isnull("score").alias("failed"))
+
+
 class _Stopped(Exception):
     """Ends an attempt between writing a stage's table and marking the stage finished."""
 
@@ -128,7 +189,7 @@ def resume_stopped_run(
         except _Stopped:
             outcomes[stop] = "stopped"
         for stage, outcome in outcomes.items():
-            if stage in analysis.finished:
+            if analysis.is_finished(stage):
                 size = analysis.output(stage).agg(F.count("*"))
             else:
                 size = spark.sql("SELECT CAST(NULL AS bigint)")
@@ -154,5 +215,5 @@ def draw_match_report(
     fractions = {PROBE: probe_fraction, GALLERY: gallery_fraction}
     members = write_groups(workspace, templates.drop("xyt"), fractions, F.col("template_id"))
     sides = split_sides(in_groups(members, templates, PROBE, GALLERY))
-    write_scores(workspace, sides, keep=Keep(differing="image_id"))
+    write_scores(workspace, sides, list(fractions), differing="image_id")
     return report_matches(spark, workspace.folder, top)

@@ -18,6 +18,7 @@ from ridgemill.plans import (
     scores_sql,
     search_sql,
     templates_sql,
+    upkeep_sql,
     upserts_sql,
     workflow_sql,
 )
@@ -35,6 +36,7 @@ MODULES = (
     scores_sql,
     search_sql,
     templates_sql,
+    upkeep_sql,
     upserts_sql,
     workflow_sql,
     images_sql,
@@ -71,6 +73,9 @@ SPLIT_WHEN_LARGE = [
     "error_rate_curve",
     "false_match_hubs",
     "load_images",
+    "upsert_image_cells",
+    "upsert_image_rows",
+    "purge_expired_images",
 ]
 READ_LONG_TEXTS = [
     "parse_minutiae",
@@ -120,4 +125,4 @@ def test_job_equals_its_sql(result_of, name, tables):
 @pytest.mark.parametrize("name", [name for name in ALL_JOBS if name not in STATEMENTS])
 def test_job_without_sql_copes_with_empty_tables(result_of, name, tables):
     found, _ = result_of(name, tables)
-    assert len(found) == (12 if name == "resume_stopped_run" else 0)
+    assert len(found) == {"resume_stopped_run": 12, "evaluate_extraction": 2}.get(name, 0)

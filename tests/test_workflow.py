@@ -1,6 +1,7 @@
 """The whole analysis, its recovery after a stop, and the command line that starts it."""
 
 import logging
+import math
 import random
 from itertools import count, islice
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 
 from ridgemill import cli
 from ridgemill.jobs import JOBS
+from ridgemill.operators.extraction import per_picture
 from ridgemill.plans import intake_sql, matching, reports, workflow
 from tests import brute_force
 from tests.invented import at, png_of, ridge_picture, sidecar
@@ -81,6 +83,47 @@ def test_stages_run_singly_or_together_and_never_twice(spark, delivery_dir, out_
     assert files_in(out_dir) == after_all
 
 
+def test_the_default_plug_ins_keep_reliable_minutiae_and_overlay_them(spark, delivery_dir):
+    files = {row["file_path"]: row["file_bytes"] for row in input_rows(delivery_dir, "scan_files")}
+
+    def reliable(path: str) -> list[tuple]:
+        return [m for m in brute_force.minutiae(brute_force.extract(files[path])[2]) if m[3] >= 60]
+
+    def coincide(a: tuple, b: tuple) -> bool:
+        return math.dist(a[:2], b[:2]) <= 20 and brute_force.degrees_apart(a[2], b[2]) <= 20
+
+    def row(*paths: str) -> tuple:
+        probe, gallery = map(reliable, paths)
+        score = sum(any(coincide(a, b) for b in gallery) for a in probe)
+        outcome = (score, False) if probe and gallery else (None, True)
+        return *paths, *map(brute_force.md5, paths), *outcome
+
+    expected = [row(probe, gallery) for probe, gallery, _ in _by_hand(delivery_dir)["match"]]
+    assert_same_rows(workflow.run_custom_stages(spark, delivery_dir), expected)
+
+
+def test_a_stage_is_redone_only_if_its_plug_in_or_an_earlier_one_changes(
+    spark, delivery_dir, out_dir
+):
+    def describe(png: bytes) -> dict:
+        return {"xyt": "x" * png.index(b"PNG")}
+
+    def run(scorer, **more) -> set[tuple]:
+        more |= {"probe_name": "few", "probe_fraction": 0.3, "gallery_fraction": 1}
+        scores = workflow.run_custom_stages(spark, delivery_dir, out_dir, scorer=scorer, **more)
+        return set(tuples(scores.select("score", "failed")))
+
+    own = per_picture(describe, "xyt string")
+    assert run(lambda probe, gallery: len(probe + gallery), extractor=own) == {(2, False)}
+    assert "ValueError" in stored(spark, out_dir, "extraction_failures").first().failure_reason
+    assert reports.report_matches(spark, out_dir, top=1).first().score == 2
+    extracted = files_in(f"{out_dir}/templates")
+    assert run(lambda probe, gallery: int(probe), extractor=own) == {(None, True)}
+    assert "ValueError" in stored(spark, out_dir, "scores").first().failure_reason
+    assert files_in(f"{out_dir}/templates") == extracted
+    assert run(lambda probe, gallery: int(probe == "x")) == {(0, False)}
+
+
 def test_a_stage_that_fails_is_not_marked_finished(spark, delivery_dir, out_dir):
     with pytest.raises(ValueError, match="usage.*load.*extract.*draw.*match"):
         workflow.run_all_stages(spark, delivery_dir, out_dir, "polish")
