@@ -105,3 +105,8 @@ def range_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def hashes_of(values: pa.Array) -> np.ndarray:
     listed = values.to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, listed), np.uint64, len(listed))
+
+
+def scattered(keys: np.ndarray) -> np.ndarray:
+    """64-bit integers times 2**64 over the golden ratio, which makes their top bits a hash."""
+    return keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)

@@ -1,12 +1,14 @@
 """Hashed text features, and the fit of a cumulative-link model to a bounded sample of them."""
 
 from collections.abc import Callable
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ridgemill.llm.kernels.chunks import cut_before, hashes_of, owners, raw_bytes
+from ridgemill.kernels.arrays import run_starts
+from ridgemill.llm.kernels.chunks import cut_before, hashes_of, owners, raw_bytes, scattered
 
 BUCKET_BITS = 24
 
@@ -15,19 +17,35 @@ _BYTE_KINDS = np.array(
     [_BLANK if b <= 32 else _WORD if b > 127 or chr(b).isalnum() else _MARK for b in range(256)],
     np.uint8,
 )
-_BUCKET_MASK = (1 << BUCKET_BITS) - 1
-_IN_CAPITALS, _SAID_AGAIN = range(2)
+_IN_CAPITALS, _SAID_AGAIN = _STAND_INS = range(2)
 _SHARES = 1 / 16, 1 / 4
+_STEM_BYTES = 4, 6, 8
 _NEW_FEATURES_PER_ROUND = 64
 _TOLERANCE = 0.05
 
 
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _stems(words: pa.Array) -> list[np.ndarray]:
+    """Per stem length, the bucket of each word's first so many bytes, or -1 if it has fewer."""
+    data, offsets = raw_bytes(words)
+    padded = np.append(data, np.zeros(8, np.uint8))
+    heads = np.ndarray(len(data), "<u8", padded, strides=(1,))[offsets[:-1]]
+    return [
+        np.where(np.diff(offsets) >= n, _bucket(scattered(heads & np.uint64(256**n - 1))), -1)
+        for n in _STEM_BYTES
+    ]
+
+
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The features that are present, as the numbers of their texts and their hash buckets.
+    """The features that are present, as the numbers of their texts, in order, and their buckets.
 
-    Tokens are runs of letters and digits, in lower case, and runs of other marks. Two more stand for
-    any word in capitals and any token that repeats the one before. Each token is a feature, and so
-    is its making up a sixteenth, and a quarter, of the text.
+    Tokens are runs of letters and digits, and runs of other marks. Two more stand for any word in
+    capitals and any token that repeats the one before. Each token in lower case is a feature, and
+    so is its making up a sixteenth, and a quarter, of the text. So are its stems, through which a
+    rare word shares what was learnt about its relatives.
     """
     data, offsets = raw_bytes(texts)
     kinds = _BYTE_KINDS[data]
@@ -35,19 +53,23 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_token = kinds[raw_bytes(runs)[1][:-1]] != _BLANK
     coded, text = runs.filter(is_token).dictionary_encode(), owners(first_run)[is_token]
     spellings, which = coded.dictionary.view(pa.large_string()), coded.indices.to_numpy()
+    lowered = pc.utf8_lower(spellings)
 
-    buckets = (hashes_of(pc.utf8_lower(spellings)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-    tokens = text << BUCKET_BITS | buckets[which]
-    capitals = text[np.asarray(pc.utf8_is_upper(spellings), bool)[which]] << BUCKET_BITS
-    repeats = text[1:][tokens[1:] == tokens[:-1]] << BUCKET_BITS
-    marked = np.concatenate([tokens, capitals | _IN_CAPITALS, repeats | _SAID_AGAIN])
-    present, counts = np.unique(marked, return_counts=True)
+    tokens = text << 32 | which + len(_STAND_INS)
+    capitals = text[np.asarray(pc.utf8_is_upper(spellings), bool)[which]] << 32 | _IN_CAPITALS
+    repeats = text[1:][tokens[1:] == tokens[:-1]] << 32 | _SAID_AGAIN
+    present, counts = np.unique(np.concatenate([tokens, capitals, repeats]), return_counts=True)
+    row, token = present >> 32, present & 0xFFFFFFFF
 
-    n_tokens, features = np.bincount(text)[present >> BUCKET_BITS], [present]
+    whole = row << BUCKET_BITS | np.append(_STAND_INS, _bucket(hashes_of(lowered)))[token]
+    features, n_tokens = [whole], np.bincount(text)[row]
     for number, share in enumerate(_SHARES, 1):
-        features.append(present[counts >= share * n_tokens + 1] ^ number << BUCKET_BITS - 2)
-    features = np.concatenate(features)
-    return features >> BUCKET_BITS, features & _BUCKET_MASK
+        features.append(whole[counts >= share * n_tokens + 1] ^ number << BUCKET_BITS - 2)
+    for stems in _stems(lowered):
+        buckets = np.append([-1] * len(_STAND_INS), stems)[token]
+        features.append((row << BUCKET_BITS | buckets).compress(buckets >= 0))
+    features = np.sort(np.concatenate(features))
+    return np.divmod(features[run_starts(features)], 1 << BUCKET_BITS)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -73,13 +95,14 @@ def ordinal_loss(
 
 
 def _minimise(
-    smooth: Callable, point: np.ndarray, penalties: np.ndarray, scales: np.ndarray, tolerance: float
+    smooth: Callable, point: np.ndarray, penalties: np.ndarray, scales: np.ndarray
 ) -> np.ndarray:
     """Accelerated proximal descent on ``smooth + penalties * |point|``, until no slope is left."""
 
     def shrink(values: np.ndarray, by: np.ndarray) -> np.ndarray:
         return np.sign(values) * np.maximum(np.abs(values) - by, 0)
 
+    tolerances = _TOLERANCE * np.where(penalties > 0, penalties, 1)
     previous, age, step = point, 0, 1.0
     while True:
         ahead = point + age / (age + 3) * (point - previous)
@@ -94,20 +117,35 @@ def _minimise(
                 break
             step /= 2
         slope = np.where(trial, slope + penalties * np.sign(trial), shrink(slope, penalties))
-        if np.abs(slope).max() <= tolerance:
+        if np.all(np.abs(slope) <= tolerances):
             return trial
         overshot = (move / scales) @ (trial - point) < 0
         previous, point, age, step = point, trial, 0 if overshot else age + 1, 1.1 * step
 
 
+def _evidence(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width: int) -> np.ndarray:
+    """Per feature, its largest log odds ratio between two grades, less two standard errors."""
+    sizes, strongest = np.bincount(grades), np.zeros(width)
+    holders = [np.bincount(columns[(grades == k)[rows]], None, width) for k in range(len(sizes))]
+    for pair in combinations(range(len(sizes)), 2):
+        priors = sizes[list(pair)] / sizes[list(pair)].min() / 2
+        cells = [[holders[k] + p, sizes[k] - holders[k] + p] for k, p in zip(pair, priors)]
+        (a, b), (c, d) = cells
+        error = np.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
+        strongest = np.maximum(strongest, np.abs(np.log(a * d / (b * c))) - 2 * error)
+    return strongest
+
+
 def fit(
     rows: np.ndarray, buckets: np.ndarray, grades: np.ndarray, n_grades: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The buckets with a weight, their weights and the thresholds, under an L1 ``penalty``.
 
-    Most weights stay zero. So it solves for a working set, adds the features whose gradient beats
-    the penalty, and stops when there are none. One featureless example of each grade is added,
-    which keeps the thresholds finite and ordered whatever grades the sample lacks.
+    A feature's penalty is divided by the square of the evidence that it gives alone (adaptive
+    lasso; Zou, 2006), so a rare telling word outweighs many common ones. Most weights stay zero:
+    it solves for a working set, adds the features whose gradient beats their penalty, and stops
+    when there are none. One featureless example of each grade is added, which keeps the
+    thresholds finite and ordered whatever grades the sample lacks.
     """
     grades = np.concatenate([grades, np.arange(n_grades)])
     coded = pa.array(buckets).dictionary_encode()
@@ -115,6 +153,7 @@ def fit(
     shares = np.bincount(columns, minlength=len(seen)) / len(grades)
     weights, thresholds = np.zeros(len(seen)), np.arange(n_grades - 1.0)
     working = np.zeros(len(seen), bool)
+    evidence = _evidence(rows, columns, grades, len(seen)) ** 2
 
     def smooth(point: np.ndarray) -> tuple[float, np.ndarray]:
         cuts, values = np.split(point, [n_grades - 1])
@@ -127,15 +166,15 @@ def fit(
         used, means = working[columns], shares[working]
         at_row, at_column = rows[used], (np.cumsum(working) - 1)[columns[used]]
         start = np.concatenate([thresholds - means @ weights[working], weights[working]])
-        penalties = np.concatenate([np.zeros(n_grades - 1), np.full(len(means), penalty)])
+        penalties = np.concatenate([np.zeros(n_grades - 1), penalty / evidence[working]])
         scales = 1 / len(grades) / np.concatenate([np.ones(n_grades - 1), means * (1 - means)])
-        solved = _minimise(smooth, start, penalties, scales, _TOLERANCE * penalty)
+        solved = _minimise(smooth, start, penalties, scales)
         cuts, weights[working] = np.split(solved, [n_grades - 1])
         thresholds = cuts + means @ weights[working]
 
         scores = np.bincount(at_row, weights[working][at_column], len(grades))
         by_score = ordinal_loss(scores, thresholds, grades)[1]
-        pull = np.abs(np.bincount(columns, by_score[rows], len(seen))) * ~working
+        pull = np.abs(np.bincount(columns, by_score[rows], len(seen))) * evidence * ~working
         wanted = np.flatnonzero(pull > penalty * (1 + _TOLERANCE))
         if not len(wanted):
             return seen[weights != 0], weights[weights != 0], thresholds

@@ -1,9 +1,9 @@
 """A quality classifier for graded ratings: ordinal regression with a cumulative logit link.
 
 One set of weights over hashed text features gives each text a score, and ordered thresholds turn it
-into P(grade > k) for every k (McCullagh, 1980). Their sum is the expected grade, and any one of them
-is a tail probability to select by. The model is fitted to a bounded sample of the ratings and then
-applied to every row in the scan's own stage.
+into P(grade > k) for every k (McCullagh, 1980). Their sum is the expected grade, and any one of
+them is a tail probability to select by. The model is fitted to a bounded sample of the ratings and
+then applied to every row in the scan's own stage.
 """
 
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from ridgemill.llm.steps import bounded_sample
 from ridgemill.llm.text import or_empty
 
 MAX_EXAMPLES = 10_000
-PENALTY = 1.0
+PENALTY = 2.0
 
 
 def _valid_text() -> Column:
@@ -38,10 +38,10 @@ class QualityModel(NamedTuple):
     def grade(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
         """Per row: ``doc_id``, ``expected_grade``, ``tail_probability`` and ``kept``.
 
-        The tail is the probability of ``min_grade`` or better, and a row is kept if that is at least
-        ``min_probability``. Rows are graded one by one on their whole text, so a null or repeated id
-        changes nothing and no rows give none. A null or blank text is graded without features and
-        never kept. Other columns are ignored.
+        The tail is the probability of ``min_grade`` or better, and a row is kept if that is at
+        least ``min_probability``. Rows are graded one by one on their whole text, so a null or
+        repeated id changes nothing and no rows give none. A null or blank text is graded without
+        features and never kept. Other columns are ignored.
         """
         if not 1 <= min_grade <= len(self.thresholds):
             raise ValueError(f"min_grade must lie from 1 to {len(self.thresholds)}")
@@ -72,8 +72,7 @@ class QualityModel(NamedTuple):
 def _feature_lists(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         rows, buckets = ordinal.text_features(chunk["text"])
-        order = np.argsort(rows, kind="stable")
-        lists = list_per_owner(buckets[order].astype(np.int32), rows[order], len(chunk))
+        lists = list_per_owner(buckets.astype(np.int32), rows, len(chunk))
         yield pa.record_batch({"grade": chunk["grade"], "buckets": lists})
 
 
@@ -87,14 +86,15 @@ def fit_quality_model(
     """Fit to ``ratings`` (doc_id, grade), with grades from 0, the worst, to ``n_grades`` - 1.
 
     At most ``max_examples`` rated texts, drawn by a hash of their ids, reach the driver as lists of
-    features. ``penalty`` is the L1 cost of a unit of weight, against the summed log-likelihood.
+    features. ``penalty`` scales the L1 cost of the weights against the summed log-likelihood.
     Ratings with a null, an impossible grade or no document are left out, and a repeated one counts
     each time. Without any, all grades are equally likely for every text.
     """
     if n_grades < 2 or penalty <= 0:
         raise ValueError("there must be two grades or more, and a penalty above zero")
     usable = ratings.select("doc_id", F.col("grade").cast("int")).dropna()
-    sample = bounded_sample(usable.where(F.col("grade").between(0, n_grades - 1)), ["doc_id"], max_examples)
+    usable = usable.where(F.col("grade").between(0, n_grades - 1))
+    sample = bounded_sample(usable, ["doc_id"], max_examples)
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
