@@ -28,7 +28,8 @@ BLOCK_LINES = 512
 NO_ID = "-"
 ENTRY = pa.schema({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 
-_URL = r"(?s)\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*?)(:\d*)?([/?][^#]*)?(?:#|\z)"
+# Scheme and user, then the groups host, port, and path with arguments.
+_URL = r"\A\s*+(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*?)(:\d*)?([/?][^#]*)?(?:#|\z)"
 _KEY_CHARACTERS = 1024
 _OPEN_BLOCKS = 64
 

@@ -38,8 +38,8 @@ def encode_and_verify(
     docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write texts as token shards, and give each one's place, length and checksum as read back."""
-    shards = write_token_shards(docs, out_dir, _tokenizer(TRAINING_TOKENIZER, tokenizer_dir), END_ID)
-    return shards.documents().select(
+    tokenizer = _tokenizer(TRAINING_TOKENIZER, tokenizer_dir)
+    return write_token_shards(docs, out_dir, tokenizer, END_ID).documents().select(
         "doc_id",
         "start",
         F.expr("length(ids) div 4").alias("n_tokens"),

@@ -7,10 +7,10 @@ interpolation (MacKay and Peto, 1995):
     P(w | v)   = (count(v w)   + bigram_prior  * P(w))     / (count(v)   + bigram_prior)
     P(w | u v) = (count(u v w) + trigram_prior * P(w | v)) / (count(u v) + trigram_prior)
 
-A bigram node holds P(w | v) and its backoff weight as a context, and a trigram node holds the factor
-by which its probability exceeds the backed-off one, all as quantised logarithms. The backoff weight
-of u v is charged one token early, where u v is the bigram. A text's total is the same, and no
-lookup needs a second shard.
+A bigram node holds P(w | v) and its backoff weight as a context, and a trigram node holds the
+factor by which its probability exceeds the backed-off one, all as quantised logarithms. The backoff
+weight of u v is charged one token early, where u v is the bigram. A text's total is the same, and
+no lookup needs a second shard.
 """
 
 from collections.abc import Mapping

@@ -2,7 +2,7 @@
 
 A multinomial logistic regression over the words and word pairs of a paragraph names its licence
 family, or ``unknown``. Held-out examples calibrate its temperature and the unknown class's share. A
-prediction counts only if the paragraph also holds most word pairs of one of that family's templates.
+prediction counts only if the paragraph also holds most word pairs of one of the family's templates.
 
 The model's size is bounded by the catalogue's wordings, whatever the corpus. It is compiled into
 one expression of built-in functions, so a scan needs no shuffle, no join and no Python.
@@ -48,7 +48,8 @@ def _constant(value: object, schema: str) -> Column:
 
 
 def _table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.inline(_constant(rows, f"array<struct<{fields}>>")))
+    listed = _constant(rows, f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def _paragraphs(text: Column | str) -> Column:
@@ -179,7 +180,8 @@ def _variants(spark: SparkSession, classes: list[Family]) -> DataFrame:
     return (
         _table(spark, rows, "label: int, text: string, copies: int")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), "copies")))
-        .select("label", F.filter(terms("text"), stays).alias("words"), F.hash("text", "copy").alias("draw"))
+        .select("label", F.filter(terms("text"), stays), F.hash("text", "copy"))
+        .toDF("label", "words", "draw")
     )
 
 
@@ -197,9 +199,8 @@ def _background(docs: DataFrame, size: int) -> DataFrame:
 
 def _calibrate(held_out: DataFrame) -> tuple[float, float]:
     """The temperature and the shift of the unknown class's logit with the least log loss."""
-    logits = F.transform(
-        "logits", lambda x, label: x / F.col("temperature") + F.col("shift") * (label == 0).cast("int")
-    )
+    temperature, shift = F.col("temperature"), F.col("shift")
+    logits = F.transform("logits", lambda x, i: x / temperature + shift * (i == 0).cast("int"))
     best = (
         held_out.withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
         .withColumn("shift", F.explode(F.lit(_UNKNOWN_SHIFTS)))
@@ -254,6 +255,7 @@ def train_licence_model(
     for gram, weights in zip(vocabulary, fitted.coefficientMatrix.toArray().T / temperature):
         buckets[hashes[gram] % len(buckets)][gram] = np.round(weights, 3).tolist()
     templates = [[] for _ in classes]
-    for label, pairs in wordings(texts.NAME_TEMPLATES).select("label", _word_pairs("text")).collect():
+    paired = wordings(texts.NAME_TEMPLATES).select("label", _word_pairs("text"))
+    for label, pairs in paired.collect():
         templates[label].append(pairs)
     return LicenceModel(list(classes), intercepts.tolist(), buckets, templates)

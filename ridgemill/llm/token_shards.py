@@ -105,7 +105,7 @@ class TokenShards:
         return self._scan(read, "doc_id long, token_id long, occurrences long")
 
     def occurrences(self, token_id: int) -> DataFrame:
-        """Each ``position`` of an id in the stream, its ``doc_id`` and ``offset`` there: by select."""
+        """Each ``position`` of an id, with its ``doc_id`` and ``offset``: by select."""
 
         def read(shard: Shard) -> Iterator[dict]:
             found = shard.matrix.occurrences(token_id)
