@@ -7,8 +7,9 @@ text's ids. Most pieces are one pre-token; a few, such as "(12", hold several.
 
 import json
 import os
+import re
 from array import array
-from itertools import islice
+from itertools import compress, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +37,9 @@ _WORD_NORMALISERS = [
 _WIDE_BLANKS = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F]
 _WIDE_BLANKS += [0x3000]
 _WIDE_BLANK_ENDINGS = [int.from_bytes(chr(point).encode()[-2:]) for point in _WIDE_BLANKS]
+_LATIN_LETTERS = [int.from_bytes(chr(p).encode()) for p in range(0xC0, 0x100) if chr(p).isalpha()]
+_LATIN_LEAD = 0xC3
+_ONE_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def _splits_words(spec: dict) -> bool:
@@ -44,7 +48,9 @@ def _splits_words(spec: dict) -> bool:
         (spec["normalizer"] or {}).get("normalizers") == _WORD_NORMALISERS
         and split.get("pattern") == {"Regex": _WORD_PATTERN}
         and (split["behavior"], split["invert"]) == ("Removed", True)
-        and all(step["type"] == "ByteLevel" for step in others)
+        and [(step["type"], step.get("add_prefix_space")) for step in others]
+        == [("ByteLevel", False)]
+        and bool(spec["model"].get("end_of_word_suffix"))
     )
 
 
@@ -54,6 +60,19 @@ def _splits_bytes(spec: dict) -> bool:
     return spec["normalizer"] is None and split.get("type") == "ByteLevel" and bool(is_plain)
 
 
+def _folded(data: np.ndarray) -> np.ndarray:
+    """Line feeds as blanks, and A-Z lowered after a blank unless a combining mark may follow."""
+    data, following = data + (data == 10) * np.uint8(22), np.roll(data, -1)
+    is_initial = (data - 65 < 26) & (np.roll(data, 1) == 32)
+    return data + (is_initial & ((following < 128) | (following == _LATIN_LEAD))) * np.uint8(32)
+
+
+def _stands_apart(added: dict) -> bool:
+    """Whether an added token is matched as it is written, and neither in nor across words."""
+    flags, content = ("lstrip", "rstrip", "single_word", "normalized"), added["content"]
+    return not (any(map(added.get, flags)) or content[0].isalpha() or min(content) <= " ")
+
+
 class PieceEncoder:
     """A tokenizer with a bounded cache of the ids of pieces, as little-endian 32-bit integers.
 
@@ -67,42 +86,60 @@ class PieceEncoder:
         self._cache, self._capacity = {}, cache_pieces
 
         spec = json.loads(definition)
-        added = spec["added_tokens"]
-        reserved = "".join(token["content"] for token in added).encode()
-        literal = not any(t[flag] for t in added for flag in ("lstrip", "rstrip", "single_word"))
+        reserved = "".join(token["content"] for token in spec["added_tokens"]).encode()
         known = _splits_words(spec) or _splits_bytes(spec)
-        self._can_cut = known and literal and min(reserved, default=33) > 32
+        self._can_cut = known and all(map(_stands_apart, spec["added_tokens"]))
         self._marks = [mark for mark in b".,;:!?" if mark not in reserved]
+        self._by_word = self._can_cut and _splits_words(spec)
+        if self._by_word:
+            vocabulary, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+            self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def cut(self, texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
         """The pieces of all texts, and where those of each text begin.
 
-        A piece begins with a run of white space, or with punctuation after an ASCII letter.
+        A piece begins with a run of white space, or with punctuation after a Latin letter.
         """
         data, offsets = raw_bytes(texts)
+        if self._by_word:
+            data = _folded(data)
         begins = np.zeros(len(data), bool)
         if self._can_cut:
             earlier, later = data[:-1], data[1:]
             blank = (later == 32) | (later == 10)
             mark = np.logical_or.reduce([later == value for value in self._marks])
             begins[1:] = blank & (earlier > 32) | mark & ((earlier | 32) - 97 < 26)
-            doubtful = np.flatnonzero(blank & (earlier > 127)) + 1
-            endings = data[doubtful - 2].astype(np.uint16) << 8 | data[doubtful - 1]
-            begins[doubtful] = ~np.isin(endings, _WIDE_BLANK_ENDINGS)
+            wide = np.flatnonzero((blank | mark) & (earlier > 127))
+            endings = data[wide - 1].astype(np.uint16) << 8 | data[wide]
+            ends_word = blank[wide] & ~np.isin(endings, _WIDE_BLANK_ENDINGS)
+            begins[wide + 1] = ends_word | np.isin(endings, _LATIN_LETTERS)
         return cut_before(data, offsets, begins)
 
+    def _tokenize(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _tokenize_words(self, texts: list[str]) -> list[bytes]:
+        """Single words take half the time as one text, and their last tokens part them again."""
+        is_word = list(map(_ONE_WORD.fullmatch, texts))
+        (joined,) = self._tokenize(["".join(compress(texts, is_word))])
+        ends = 4 * np.flatnonzero(self._ends_word[np.frombuffer(joined, "<u4")]) + 4
+        words = (joined[start:stop] for start, stop in pairwise([0, *ends.tolist()]))
+        others = iter(self._tokenize([text for text, word in zip(texts, is_word) if not word]))
+        return [next(words if word else others) for word in is_word]
+
     def encode_pieces(self, pieces: pa.Array) -> pa.LargeBinaryArray:
         """The packed ids of each of some distinct pieces."""
+        tokenize = self._tokenize_words if self._by_word else self._tokenize
         keys = pieces.to_numpy(zero_copy_only=False)
-        found = list(map(self._cache.get, keys))
+        found = np.fromiter(map(self._cache.get, keys), object, len(keys))
         missing = [i for i, ids in enumerate(found) if ids is None]
         for start in range(0, len(missing), _PIECES_PER_CALL):
             part = missing[start : start + _PIECES_PER_CALL]
-            texts = [keys[i].decode(errors="replace") for i in part]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for i, encoding in zip(part, encodings):
-                found[i] = array("I", encoding.ids).tobytes()
-            self._remember({keys[i]: found[i] for i in part if len(keys[i]) <= LONGEST_KEPT_PIECE})
+            ids = tokenize([key.decode(errors="replace") for key in keys[part]])
+            found[part] = np.fromiter(ids, object, len(ids))
+            self._remember({k: v for k, v in zip(keys[part], ids) if len(k) <= LONGEST_KEPT_PIECE})
         return pa.array(found, pa.large_binary())
 
     def _remember(self, entries: dict[bytes, bytes]) -> None:
