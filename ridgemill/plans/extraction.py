@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.functions.keys import template_key
@@ -21,16 +21,21 @@ def _pictures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_templates(workspace: Workspace, pictures: DataFrame, extractor: Extractor) -> DataFrame:
     """Replace ``templates`` and ``extraction_failures``; return the outcome for every picture."""
-    outcomes = stage(extract(spread(pictures, "image_id"), extractor))
+    outcomes, seen = extract(spread(pictures, "image_id"), extractor), Observation()
     outcomes = outcomes.select(
         "image_id", template_key("image_id").alias("template_id"), *outcomes.columns[1:]
     )
-    templates = outcomes.where("ok").withColumn("extracted_at", F.localtimestamp())
-    failures = outcomes.where("NOT ok").select("image_id", "failure_reason")
-    made = workspace.table("templates").replace(templates.drop("ok", "failure_reason"))
-    failed = workspace.table("extraction_failures").replace(failures)
-    log.info("extracted %d templates from %d images", made, made + failed)
-    return outcomes
+    counted = outcomes.observe(seen, F.count_if("ok").alias("made"), F.count("*").alias("tried"))
+    templates, failures = workspace.table("templates"), workspace.table("extraction_failures")
+    templates.replace_where(
+        counted.withColumn("extracted_at", F.localtimestamp()),
+        "ok",
+        lambda failed: failures.replace(failed.select("image_id", "failure_reason")),
+    )
+    log.info("extracted %(made)d templates from %(tried)d images", seen.get)
+    failed = failures.read().withColumn("template_id", template_key("image_id"))
+    stored = templates.read().unionByName(failed, allowMissingColumns=True)
+    return stored.withColumn("ok", F.isnull("failure_reason")).select(outcomes.columns)
 
 
 def extract_templates(

@@ -94,6 +94,18 @@ class Table:
         """Let ``fill`` write rows or a model to a new folder, which then becomes the table."""
         self._put_in_place(self._draft(fill), about)
 
+    def replace_where(self, rows: DataFrame, flag: str, set_aside: Callable) -> None:
+        """Keep the rows with ``flag`` and pass the others to ``set_aside``, computing them once."""
+        both = self._draft(rows.write.partitionBy(flag).parquet)
+        written = self.spark.read.schema(rows.schema).parquet(both.path)
+        set_aside(written.where(~F.col(flag)).drop(flag))
+        if (kept := both / f"{flag}=true").exists():
+            self._put_in_place(kept)
+            self._schema = rows.drop(flag).schema
+        else:
+            self.replace(written.where(flag).drop(flag))
+        both.remove()
+
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add ``rows`` and return their number. A write whose ``tag`` is known adds nothing."""
         if tag and self.files(tag):
