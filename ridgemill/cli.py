@@ -3,12 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 
-from ridgemill.jobs import JOBS, TOPICS
+from ridgemill.jobs import TOPICS
 from ridgemill.session import build_session
 from ridgemill.sources.workspace import scratch_scope
 
+Topics = Mapping[str, Sequence[Callable]]
+
 # How a parameter is read from the command line, by its annotation. Others need the Python API.
 _OPTION_KINDS = {
     str: {},
@@ -21,9 +24,9 @@ _OPTION_KINDS = {
 }
 
 
-def _overview() -> str:
+def _overview(topics: Topics) -> str:
     lines = []
-    for topic, jobs in TOPICS.items():
+    for topic, jobs in topics.items():
         lines += ["", f"{topic}:"]
         lines += [f"  {job.__name__:<33}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
     return "\n".join(lines)
@@ -41,29 +44,31 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(option, default=parameter.default, help="[%(default)s]", **kind)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(topics: Topics = TOPICS) -> argparse.ArgumentParser:
     as_written = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("ridgemill", epilog=_overview(), formatter_class=as_written)
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    overview = _overview(topics)
+    parser = argparse.ArgumentParser("ridgemill", epilog=overview, formatter_class=as_written)
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for job in chain(*topics.values()):
         command = commands.add_parser(
-            name, description=inspect.getdoc(job), formatter_class=as_written
+            job.__name__, description=inspect.getdoc(job), formatter_class=as_written
         )
+        command.set_defaults(job=job)
         _add_parameters(command, job)
         command.add_argument("--save", metavar="PATH", help="new folder for the result as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    name, save, show = (options.pop(key) for key in ("job", "save", "show"))
+def main(arguments: Sequence[str] | None = None, topics: Topics = TOPICS) -> None:
+    options = vars(build_parser(topics).parse_args(arguments))
+    job, save, show = (options.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ridgemill").setLevel(logging.INFO)
 
-    spark = build_session(f"ridgemill {name}")
+    spark = build_session(f"ridgemill {job.__name__}")
     with scratch_scope(spark):
-        result = JOBS[name](spark, **options)
+        result = job(spark, **options)
         if save:
             result.write.parquet(save)
             result = spark.read.parquet(save)

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 8
 _SALTS_PER_TASK = 16
 _ROWS_PER_BLOCK = 800
+_BYTES_PER_BITMAP_WORD = 32
 
 # Per column, its hot values, each with the number of salts that it is split by.
 HotKeys = dict[str, dict]
@@ -127,6 +128,24 @@ def row_bytes(rows: DataFrame) -> Column:
     return F.octet_length(F.struct(*rows.columns).cast("string")) + 8 * len(rows.columns)
 
 
+def bitmap_bits(spark: SparkSession) -> int:
+    return 64 * max(1, broadcast_limit(spark) // _BYTES_PER_BITMAP_WORD)
+
+
+def mark_matches(facts: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``_may_match``, which holds for all facts whose key is in ``keys``, and for few others.
+
+    The facts aren't shuffled. The keys are hashed into a bitmap that can't outgrow the broadcast
+    limit; as it fills up, more facts are marked needlessly.
+    """
+    slot = F.pmod(F.xxhash64(*key), F.lit(bitmap_bits(facts.sparkSession)))
+    word, bit = F.shiftright(slot, 6), slot.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")
+    bitmap = keys.groupBy(word.alias("_word")).agg(bits)
+    joined = facts.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    return joined.select(*facts.columns, F.bit_get("_bits", bit).eqNullSafe(1).alias("_may_match"))
+
+
 def _deserves_broadcast(lookup: DataFrame, facts: DataFrame) -> bool:
     """Whether a lookup is far smaller than the facts, and its rows measure within the limit."""
     limit = broadcast_limit(lookup.sparkSession)
