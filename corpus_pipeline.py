@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgemill.llm import decontamination, jobs, mixing, quality_rules, simhash
 from ridgemill.session import build_session
 from ridgemill.sources.inputs import read_table
-from ridgemill.sources.workspace import Workspace
+from ridgemill.sources.workspace import Workspace, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,16 +57,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
 
-    Started again with the same ``out_dir``, it goes on after the last stage that finished.
+    Started again on the same two folders, it goes on after the last stage that finished.
     """
     workspace, docs = Workspace(spark, out_dir), read_table(spark, sf_dir, "documents")
+    source = str(sf_dir)
     for name, step in STAGES:
         table = workspace.table(name)
         if step is write_tokens:
             step = partial(step, out_dir=workspace.folder)
-        if not table.exists():
-            table.replace(step(spark, docs, sf_dir))
-        docs = table.read()
+        if not table.exists() or table.about().get("made_from") != source:
+            with scratch_scope(spark):
+                table.replace(step(spark, docs, sf_dir), {"made_from": source})
+        docs, source = table.read(), table.about()["generation"]
     return docs
 
 
