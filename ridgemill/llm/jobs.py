@@ -146,3 +146,11 @@ def count_document_tokens(
     docs = read_table(spark, data_dir, "documents")
     counts = count_tokens(docs, _tokenizer(COUNTING_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+TOPICS = {
+    "judging documents": (apply_quality_rules, grade_documents, score_with_ngrams, scan_licences),
+    "copies and leaks": (cluster_near_duplicates, flag_benchmark_leaks),
+    "the training set": (count_document_tokens, mix_sources, tokenize_documents),
+    "web archives": (archive_pages,),
+}
