@@ -56,18 +56,21 @@ def spans_around(new: DataFrame, sessions: DataFrame, gap_seconds: int) -> DataF
     return spanned(reach.union(touched.select(KEY, "first_at", "last_at")), "since", "until")
 
 
+def _time(at: datetime | None) -> Column:
+    return F.lit(at and at.isoformat()).cast("timestamp_ntz")
+
+
 def near(earliest: datetime | None, latest: datetime | None, gap_seconds: int) -> Column:
     """Whether a session comes within the gap of a time range; scans skip files by it."""
-    since, until = (F.lit(at and at.isoformat()).cast("timestamp_ntz") for at in (earliest, latest))
     gap = _gap(gap_seconds)
-    return (F.col("last_at") > since - gap) & (F.col("first_at") < until + gap)
+    return (F.col("last_at") > _time(earliest) - gap) & (F.col("first_at") < _time(latest) + gap)
 
 
 def attempts_within(attempts: DataFrame, spans: DataFrame) -> DataFrame:
-    """The distinct attempts in the spans. Only the partitions of their days are read."""
-    covered = F.explode(F.sequence(F.col("since").cast("date"), F.col("until").cast("date")))
-    days = [day for (day,) in spans.select(covered).distinct().collect()]
-    nearby = look_up(attempts.where(F.col("day").isin(days)), {KEY: spans}, split_by="request_id")
+    """The distinct attempts in the spans. The partitions of days before or after aren't read."""
+    days = (_time(at).cast("date") for at in spans.agg(F.min("since"), F.max("until")).first())
+    recent = attempts.where(F.col("day").between(*days))
+    nearby = look_up(recent, {KEY: spans}, split_by="request_id")
     return nearby.where("requested_at BETWEEN since AND until").select(ATTEMPT_COLUMNS).distinct()
 
 

@@ -20,6 +20,8 @@ from ridgemill.sources.storage import Folder
 ABOUT, DRAFTS, PENDING, RETIRED = "_about.json", "_drafts", "_pending", "_retired"
 
 _SUPERSEDES = "_supersedes.json"
+# Marks a table whose later files have more columns than its earlier ones.
+_WIDENED = "_widened"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _made_in_this_run: set[str] = set()
 
@@ -75,7 +77,10 @@ class Table:
         """The current rows, or those in the named files."""
         if not self.exists():
             raise FileNotFoundError(f"there is no table in {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        if self._schema:
+            reader = self.spark.read.schema(self._schema)
+        else:
+            reader = self.spark.read.option("mergeSchema", _WIDENED in self._folder)
         if files:
             return reader.parquet(*(f"{self.path}/{name}" for name in files))
         rows = reader.parquet(self.path)
@@ -107,17 +112,23 @@ class Table:
         both.remove()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Add ``rows`` and return their number. A write whose ``tag`` is known adds nothing."""
+        """Add ``rows`` and return their number. A write whose ``tag`` is known adds nothing.
+
+        A partitioned table takes no tags, and grows by Spark's own append.
+        """
         if tag and self.files(tag):
             return 0
         exists = self.exists()
         if exists:
             stored = self.read([])
-            rows = stored.unionByName(rows, allowMissingColumns=True).select(stored.columns)
+            rows = stored.unionByName(rows, allowMissingColumns=True)
+            if rows.columns != stored.columns and _WIDENED not in self._folder:
+                self._folder.mark(_WIDENED)
+                _made_in_this_run.add((self._folder / _WIDENED).path)
         writer, written = self._writer(rows)
         if not exists:
             self._put_in_place(self._draft(writer.parquet, tag))
-        elif tag:
+        elif not self._partition_by:
             self._swap_files(self._draft(writer.parquet, tag), [])
         else:
             before = paths_in(self._folder)
@@ -129,6 +140,7 @@ class Table:
     def rewrite(self, files: Sequence[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of the named files, and leave all others as they are."""
         self._swap_files(self._draft(rows.write.parquet), files)
+        self._schema = rows.schema
 
     def create_if_absent(self, like: DataFrame) -> None:
         if not self.exists():

@@ -40,6 +40,13 @@ def test_table_is_created_appended_to_replaced_and_dropped(spark, out_dir):
     assert not files_in(Path(out_dir).parent)
 
 
+def test_appended_rows_may_lack_columns_or_bring_new_ones(spark, out_dir):
+    Table(spark, out_dir).replace(spark.sql("SELECT 1 AS id, 'a' AS old"))
+    Table(spark, out_dir).append(spark.sql("SELECT 'b' AS new, 2 AS id"), "later")
+    rows = Table(spark, out_dir).read().select("id", "old", "new")
+    assert_same_rows(rows, [(1, "a", None), (2, None, "b")])
+
+
 def test_what_this_run_did_not_write_is_kept(spark, tmp_path, monkeypatch):
     Table(spark, f"{tmp_path}/t").replace(spark.range(3))
     earlier = {path.name for path in files_in(tmp_path)}
