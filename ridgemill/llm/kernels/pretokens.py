@@ -9,7 +9,8 @@ import json
 import os
 import re
 from array import array
-from itertools import compress, islice, pairwise
+from codecs import charmap_decode
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from ridgemill.llm.kernels.chunks import cut_before, from_raw_bytes, hashes_of,
 
 CACHE_PIECES = 600_000
 LONGEST_KEPT_PIECE = 64
-_PIECES_PER_CALL = 2048
+_PIECES_AT_ONCE = 1024
 
 # The split pattern and the normaliser of word-level BPE tokenizers that drop white space and case.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -39,7 +40,14 @@ _WIDE_BLANKS += [0x3000]
 _WIDE_BLANK_ENDINGS = [int.from_bytes(chr(point).encode()[-2:]) for point in _WIDE_BLANKS]
 _LATIN_LETTERS = [int.from_bytes(chr(p).encode()) for p in range(0xC0, 0x100) if chr(p).isalpha()]
 _LATIN_LEAD = 0xC3
-_ONE_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# A piece of Latin letters alone is one pre-token.
+_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLING = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def _splits_words(spec: dict) -> bool:
@@ -50,7 +58,6 @@ def _splits_words(spec: dict) -> bool:
         and (split["behavior"], split["invert"]) == ("Removed", True)
         and [(step["type"], step.get("add_prefix_space")) for step in others]
         == [("ByteLevel", False)]
-        and bool(spec["model"].get("end_of_word_suffix"))
     )
 
 
@@ -73,6 +80,23 @@ def _stands_apart(added: dict) -> bool:
     return not (any(map(added.get, flags)) or content[0].isalpha() or min(content) <= " ")
 
 
+class _Cache(dict):
+    """The ids of short pieces. Frequent ones turn up early, so the latest arrivals make room."""
+
+    def __init__(self, tokenize: Callable[[bytes], bytes], capacity: int):
+        super().__init__()
+        self._tokenize, self._capacity = tokenize, capacity
+
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = self._tokenize(piece)
+        if len(self) >= self._capacity:
+            for _ in range(len(self) // 8 + 1):
+                self.popitem()
+        if len(piece) <= LONGEST_KEPT_PIECE:
+            self[piece] = ids
+        return ids
+
+
 class PieceEncoder:
     """A tokenizer with a bounded cache of the ids of pieces, as little-endian 32-bit integers.
 
@@ -83,18 +107,14 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache, self._capacity = {}, cache_pieces
+        self._model, self._cache = self._tokenizer.model, _Cache(self._tokenize, cache_pieces)
 
         spec = json.loads(definition)
         reserved = "".join(token["content"] for token in spec["added_tokens"]).encode()
         known = _splits_words(spec) or _splits_bytes(spec)
         self._can_cut = known and all(map(_stands_apart, spec["added_tokens"]))
-        self._marks = [mark for mark in b".,;:!?" if mark not in reserved]
+        self._marks = [mark for mark in b".,;:!?#$%&*)" if mark not in reserved]
         self._by_word = self._can_cut and _splits_words(spec)
-        if self._by_word:
-            vocabulary, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
-            self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
-            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def cut(self, texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
         """The pieces of all texts, and where those of each text begin.
@@ -116,38 +136,23 @@ class PieceEncoder:
             begins[wide + 1] = ends_word | np.isin(endings, _LATIN_LETTERS)
         return cut_before(data, offsets, begins)
 
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-    def _tokenize_words(self, texts: list[str]) -> list[bytes]:
-        """Single words take half the time as one text, and their last tokens part them again."""
-        is_word = list(map(_ONE_WORD.fullmatch, texts))
-        (joined,) = self._tokenize(["".join(compress(texts, is_word))])
-        ends = 4 * np.flatnonzero(self._ends_word[np.frombuffer(joined, "<u4")]) + 4
-        words = (joined[start:stop] for start, stop in pairwise([0, *ends.tolist()]))
-        others = iter(self._tokenize([text for text, word in zip(texts, is_word) if not word]))
-        return [next(words if word else others) for word in is_word]
+    def _tokenize(self, piece: bytes) -> bytes:
+        """A plain word needs no normalising or splitting, which take most of the time."""
+        if self._can_cut and _WORD.fullmatch(piece):
+            word = piece.lstrip().decode().lower().encode() if self._by_word else piece
+            tokens = self._model.tokenize(charmap_decode(word, "strict", _BYTE_SPELLING)[0])
+            return array("I", [token.id for token in tokens]).tobytes()
+        texts = [piece.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
     def encode_pieces(self, pieces: pa.Array) -> pa.LargeBinaryArray:
         """The packed ids of each of some distinct pieces."""
-        tokenize = self._tokenize_words if self._by_word else self._tokenize
-        keys = pieces.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._cache.get, keys), object, len(keys))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            part = missing[start : start + _PIECES_PER_CALL]
-            ids = tokenize([key.decode(errors="replace") for key in keys[part]])
-            found[part] = np.fromiter(ids, object, len(ids))
-            self._remember({k: v for k, v in zip(keys[part], ids) if len(k) <= LONGEST_KEPT_PIECE})
-        return pa.array(found, pa.large_binary())
-
-    def _remember(self, entries: dict[bytes, bytes]) -> None:
-        if len(self._cache) + len(entries) > self._capacity:
-            # Frequent pieces turn up early, so the latest arrivals make room.
-            for key in list(islice(reversed(self._cache), len(entries) + self._capacity // 8)):
-                del self._cache[key]
-        self._cache.update(entries)
+        parts = [pa.array([], pa.large_binary())]
+        for start in range(0, len(pieces), _PIECES_AT_ONCE):
+            keys = pieces.slice(start, _PIECES_AT_ONCE).to_numpy(zero_copy_only=False)
+            parts.append(pa.array(list(map(self._cache.__getitem__, keys)), pa.large_binary()))
+        return pa.concat_arrays(parts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where those of each text begin."""

@@ -22,7 +22,7 @@ from tests.support import assert_same_rows
 
 WORDS, BYTES = jobs.TRAINING_TOKENIZER, jobs.COUNTING_TOKENIZER
 _TRICKY = [*" \n\t\r.,!?'sStJZé1(<|", " ", "\u0085", " ", "　", "́", "̌"]
-_TRICKY += ["\x1c", "Σ", "İ", "ぁ", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
+_TRICKY += ["\x1c", *"Σİぁàíß×÷É", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
 
 
 @cache
@@ -48,6 +48,14 @@ def test_pieces_encode_like_whole_texts(name, texts):
     assert found == [_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_no_character_beside_a_cut_changes_the_ids(name):
+    points = [*range(0x3100), *range(0x3100, 0xD800, 97), *range(0xE000, 0x20000, 31)]
+    texts = [f"a{c} J{c}. {c}\n\n{c}  É{c}#" for c in map(chr, points)]
+    ids, _ = _encoder(name).encode(pa.array(texts))
+    assert ids.tolist() == [token for text in texts for token in _ids(name, text)]
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts():
     spec = json.loads(_tokenizer(BYTES).to_str())
     spec["pre_tokenizer"]["add_prefix_space"] = True
