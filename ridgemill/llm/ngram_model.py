@@ -10,7 +10,7 @@ packed per chunk of texts, and only sums per document come back.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -39,7 +39,7 @@ from ridgemill.llm.kernels.trie import (
 from ridgemill.llm.text import or_empty
 from ridgemill.operators.balance import look_up, shuffle_tasks
 from ridgemill.sources.folders import Location
-from ridgemill.sources.workspace import Workspace, stage
+from ridgemill.sources.workspace import Workspace, stage, stage_counted
 
 FREQUENT_WORDS = 1 << 18
 SHARD_TOKENS = 1 << 20
@@ -51,9 +51,10 @@ _LONGEST_FREQUENT_WORD = 64
 _CHUNK_BYTES = 4 << 20
 _PACKED_BYTES_AT_ONCE = 2 << 20
 _SHARDS_PER_TASK_SLOT = 8
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-# Lifts are summed as integers, so that no order of addition changes a score.
-_LIFT_UNITS = 1 << 20
+_DOCUMENTS_PER_TASK = 1 << 19
+_ENTRIES_AT_ONCE = 1 << 20
+# Lifts are whole multiples of a power of two, so no order of addition changes their sum.
+_LIFT_UNITS = 1 << 30
 
 
 class Design(NamedTuple):
@@ -107,12 +108,12 @@ def _trigrams(ids: np.ndarray) -> np.ndarray:
     return trigram_keys(np.where(previous == BOUNDARY, NOTHING, np.roll(ids, 2)), previous, ids)
 
 
-def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """A stable order of trigrams by shard, and their shards in that order."""
-    hashes = (keys >> ID_BITS).view(np.uint64) * _GOLDEN >> np.uint64(32)
-    shards = (hashes * np.uint64(n_shards) >> np.uint64(32)).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    return order, shards[order].astype(np.int32)
+def _dealt(keys: np.ndarray, n_places: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash keys to places. Gives a stable order of the keys by place, and the places in it."""
+    hashes = chunks.scattered(keys) >> np.uint64(32)
+    places = (hashes * np.uint64(n_places) >> np.uint64(32)).astype(np.min_scalar_type(n_places))
+    order = np.argsort(places, kind="stable")
+    return order, places[order].astype(np.int32)
 
 
 def _pack(columns: list[np.ndarray], starts: np.ndarray) -> pa.Array:
@@ -131,11 +132,28 @@ def _unpack(run: Batches, n_columns: int) -> Iterator[tuple[pa.RecordBatch, np.n
             yield batch[rows], decode_varints(data).reshape(-1, n_columns).T
 
 
-def _sum_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts))
+def _sum_by_key(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")
     starts = run_starts(keys[order])
-    return keys[order[starts]], chunks.range_sums(counts[order], np.append(starts, len(keys)))
+    return keys[order[starts]], chunks.range_sums(values[order], np.append(starts, len(keys)))
+
+
+def _totals(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys of a stream of keys and values, each with its sum.
+
+    Parts are summed as they come, so memory follows the distinct keys, not the stream.
+    """
+    held, waiting = [(np.zeros(0, np.int64),) * 2], 0
+    for part in parts:
+        held.append(part)
+        if (waiting := waiting + len(part[0])) > max(_ENTRIES_AT_ONCE, len(held[0][0])):
+            held, waiting = [_sum_by_key(held)], 0
+    return _sum_by_key(held)
+
+
+def _lists(starts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
 class NgramModel:
@@ -171,19 +189,15 @@ class NgramModel:
             for chunk in text_chunks(batches, _CHUNK_BYTES):
                 ids, _, _ = _token_ids(chunk["text"], frequent.value)
                 keys, counts = np.unique(_trigrams(ids), return_counts=True)
-                order, shards = _by_shard(keys, n_shards)
+                order, shards = _dealt(keys >> ID_BITS, n_shards)
                 starts = run_starts(shards)
                 packed = _pack([*trigram_ids(keys[order]), counts[order]], starts)
                 yield pa.record_batch({"shard": shards[starts], "packed": packed})
 
         def build(batches: Batches) -> Batches:
             for shard, run in runs_by(batches, "shard"):
-                parts, waiting = [(np.zeros(0, np.int64),) * 2], 0
-                for _, (*ids, counts) in _unpack(run, 4):
-                    parts.append((trigram_keys(*ids), counts))
-                    if (waiting := waiting + len(counts)) > max(SHARD_TOKENS, len(parts[0][0])):
-                        parts, waiting = [_sum_counts(parts)], 0
-                keys, counts = _sum_counts(parts)
+                unpacked = (columns for _, columns in _unpack(run, 4))
+                keys, counts = _totals((trigram_keys(*ids), counts) for *ids, counts in unpacked)
                 file = NewFile(folder)
                 write_arrays(file, Trie.encode(keys, counts, Smoothing(*smoothing.value)))
                 file.publish(f"{shard}.trie")
@@ -200,45 +214,60 @@ class NgramModel:
             .mapInArrow(build, "trigrams long, bytes long")
         )
 
-    def _context_lifts(self, texts: DataFrame) -> DataFrame:
-        """Per ``key``, by how much the tries raise or lower the texts' score by unigrams."""
+    def _context_lifts(self, texts: DataFrame, n_texts: int) -> DataFrame:
+        """Sums that tell, per ``key``, how much the tries add to the texts' score by unigrams."""
         frequent, smoothing, folder = self._frequent, self._smoothing, self._tries
-        n_shards = self.design.n_shards
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        n_shards, n_groups = self.design.n_shards, cores + n_texts // _DOCUMENTS_PER_TASK
 
         def ask(batches: Batches) -> Batches:
             for chunk in text_chunks(batches, _CHUNK_BYTES):
                 ids, offsets, _ = _token_ids(chunk["text"], frequent.value)
-                order, shards = _by_shard(keys := _trigrams(ids), n_shards)
-                starts, runs = run_starts(shards), run_starts(shards, text := owners(offsets)[order])
-                first_run = np.append(np.searchsorted(runs, starts), len(runs)).astype(np.int32)
-                lengths = np.diff(runs, append=len(keys)).astype(np.int32)
+                keys = _trigrams(ids)
+                order, shards = _dealt(keys >> ID_BITS, n_shards)
+                text = owners(offsets)[order]
+                starts, runs = run_starts(shards), run_starts(shards, text)
+                first_run = np.searchsorted(runs, starts)
                 yield pa.record_batch(
                     {
                         "shard": shards[starts],
                         "packed": _pack([*trigram_ids(keys[order])], starts),
-                        "keys": pa.ListArray.from_arrays(first_run, chunk["key"].take(text[runs])),
-                        "lengths": pa.ListArray.from_arrays(first_run, lengths),
+                        "keys": _lists(first_run, chunk["key"].take(text[runs])),
+                        "lengths": _lists(first_run, np.diff(runs, append=len(keys)).astype("i4")),
                     }
                 )
 
+        def look_up_in(trie: Trie, run: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for rows, ids in _unpack(run, 3):
+                trigrams, which = np.unique(trigram_keys(*ids), return_inverse=True)
+                lifts = np.rint(trie.lifts(trigrams, Smoothing(*smoothing.value)) * _LIFT_UNITS)
+                runs = chunks.offsets_from(rows["lengths"].flatten().to_numpy())
+                sums = chunks.range_sums(lifts.astype(np.int64)[which], runs)
+                yield rows["keys"].flatten().to_numpy(), sums
+
         def answer(batches: Batches) -> Batches:
             for shard, run in runs_by(batches, "shard"):
-                trie = Trie(map_arrays(folder, f"{shard}.trie"))
-                for rows, ids in _unpack(run, 3):
-                    keys, which = np.unique(trigram_keys(*ids), return_inverse=True)
-                    lifts = np.rint(trie.lifts(keys, Smoothing(*smoothing.value)) * _LIFT_UNITS)
-                    runs = chunks.offsets_from(rows["lengths"].flatten().to_numpy())
-                    sums = chunks.range_sums(lifts.astype(np.int64)[which], runs)
-                    yield pa.record_batch({"key": rows["keys"].flatten(), "lift": sums})
+                for keys, sums in look_up_in(Trie(map_arrays(folder, f"{shard}.trie")), run):
+                    order, groups = _dealt(keys, n_groups)
+                    starts = run_starts(groups)
+                    lists = [_lists(starts, values[order]) for values in (keys, sums)]
+                    yield pa.record_batch([groups[starts], *lists], ["group", "keys", "lifts"])
+
+        def add_up(batches: Batches) -> Batches:
+            for _, run in runs_by(batches, "group"):
+                parts = ([rows[c].flatten().to_numpy() for c in ("keys", "lifts")] for rows in run)
+                keys, sums = _totals(parts)
+                yield pa.record_batch({"key": keys, "lift": sums / _LIFT_UNITS})
 
         # Any task can map any shard, so Spark may split the shard of a very frequent word pair.
         return (
             texts.mapInArrow(ask, "shard int, packed binary, keys array<long>, lengths array<int>")
             .hint("rebalance", "shard")
             .sortWithinPartitions("shard")
-            .mapInArrow(answer, "key long, lift long")
-            .groupBy("key")
-            .agg((F.sum("lift") / _LIFT_UNITS).alias("lift"))
+            .mapInArrow(answer, "group int, keys array<long>, lifts array<long>")
+            .hint("rebalance", "group")
+            .sortWithinPartitions("group")
+            .mapInArrow(add_up, "key long, lift double")
         )
 
     def _frequent_sums(self, texts: DataFrame) -> DataFrame:
@@ -276,8 +305,8 @@ class NgramModel:
         """
         key = F.xxhash64("doc_id", F.isnull("doc_id"), "text").alias("key")
         texts = docs.select(F.col("doc_id").cast("long"), key, or_empty("text").alias("text"))
-        lifts = stage(self._context_lifts(texts.drop("doc_id")))
-        rows = stage(self._frequent_sums(texts))
+        rows, n_texts = stage_counted(self._frequent_sums(texts))
+        lifts = stage(self._context_lifts(texts.drop("doc_id"), n_texts))
 
         rare = rows.select("key", F.explode("rare").alias("word"))
         counted = look_up(rare, {"word": self.vocabulary}, split_by="key")
@@ -317,9 +346,10 @@ def train_ngram_model(
     """
     if frequent_words + FIRST_WORD > 1 << ID_BITS:
         raise ValueError(f"token ids have {ID_BITS} bits")
-    workspace, texts = Workspace(docs.sparkSession, folder), docs.select(or_empty("text").alias("text"))
-    counts = texts.mapInArrow(_count_words, "word string, count long")
-    vocabulary = workspace.save("vocabulary", counts.groupBy("word").agg(F.sum("count").alias("count")))
+    workspace = Workspace(docs.sparkSession, folder)
+    texts = docs.select(or_empty("text").alias("text"))
+    tallies = texts.mapInArrow(_count_words, "word string, count long").groupBy("word")
+    vocabulary = workspace.save("vocabulary", tallies.agg(F.sum("count").alias("count")))
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     design = Design(
         tries=f"tries/{uuid4().hex}",
