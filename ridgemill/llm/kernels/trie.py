@@ -27,7 +27,7 @@ from ridgemill.llm.kernels.files import below, nested
 # Token ids: before a text's start, its start or end, any rare word, and the first frequent word.
 NOTHING, BOUNDARY, RARE, FIRST_WORD = range(4)
 ID_BITS = 21
-STEPS_PER_DECADE = 32
+STEPS_PER_DECADE = 256
 
 _ID_MASK = (1 << ID_BITS) - 1
 
@@ -56,8 +56,10 @@ def _runs(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sorted_keys[starts], owners(np.append(starts, len(sorted_keys)))
 
 
-def _quantised(ratios: np.ndarray) -> dict[str, np.ndarray]:
-    return PackedInts.encode(np.rint(np.log10(ratios) * STEPS_PER_DECADE).astype(np.int64))
+def _quantised(factors: np.ndarray) -> dict[str, np.ndarray]:
+    """The size of each logarithm in steps, rounded so that no probability is ever overstated."""
+    steps = np.floor(np.log10(factors) * STEPS_PER_DECADE + 1e-9)
+    return PackedInts.encode(np.abs(steps).astype(np.int64))
 
 
 class _Level:
@@ -102,6 +104,7 @@ class Trie:
         contexts, context_of = _runs(v)
         pair_counts = np.bincount(pair_of, counts)
         bigrams = (pair_counts + bigram_prior * unigrams[w]) / (token_counts[v] + bigram_prior)
+        backoffs = trigram_prior / (trigram_prior + (w != BOUNDARY) * pair_counts)
 
         whole = keys & _ID_MASK != NOTHING
         u, pair_of, counts = keys[whole] & _ID_MASK, pair_of[whole], counts[whole]
@@ -109,8 +112,8 @@ class Trie:
             **nested("level1", _Level.encode(np.zeros_like(contexts), contexts, 1)),
             **nested("level2", _Level.encode(context_of, w, len(contexts))),
             **nested("level3", _Level.encode(pair_of, u, len(pairs))),
-            **nested("surprisal", _quantised(1 / bigrams)),
-            **nested("backoff", _quantised(1 + (w != BOUNDARY) * pair_counts / trigram_prior)),
+            **nested("surprisal", _quantised(bigrams)),
+            **nested("backoff", _quantised(backoffs)),
             **nested("gain", _quantised(1 + counts / (trigram_prior * bigrams[pair_of]))),
         }
 

@@ -45,13 +45,13 @@ class PlainModel:
         return (self.seen[u, v, w] + prior * self.bigram(v, w)) / (self.followed[u, v] + prior)
 
     def quantised(self, u: str | None, v: str, w: str) -> float:
-        """The logarithm of ``trigram``, with each of its three stored factors rounded."""
+        """The logarithm of ``trigram``, with each of its three stored factors rounded down."""
         prior, bigram = self.priors[1], self.bigram(v, w)
         factors = [1 + self.seen[u, v, w] / (prior * bigram), prior / (self.followed[u, v] + prior)]
         factors += [bigram] if self.seen[v, w] else []
-        stored = sum(round(math.log10(factor) * STEPS_PER_DECADE) for factor in factors)
+        stored = sum(math.floor(math.log10(f) * STEPS_PER_DECADE + 1e-9) for f in factors)
         found = stored / STEPS_PER_DECADE + (0 if self.seen[v, w] else math.log10(bigram))
-        assert abs(found - math.log10(self.trigram(u, v, w))) <= 1.5 / STEPS_PER_DECADE
+        assert -1e-9 < math.log10(self.trigram(u, v, w)) - found <= 3 / STEPS_PER_DECADE
         return found
 
     def check(self, scored: list, rows: list[tuple]) -> None:
@@ -96,6 +96,7 @@ def test_the_job_learns_from_all_but_one_fold(spark, sample_dir):
     plain.check(scored, rows)
     assert {row.doc_id for row in scored if row.held_out} == held_out
     assert {row.train_tokens for row in scored} == {plain.words.total()}
+    assert all(row.score < 0 for row in scored)
     assert sum(row.score - row.base_score for row in scored if row.held_out) > 0
 
 
