@@ -49,6 +49,7 @@ TRIGRAM_PRIOR = 100.0
 _END = ""
 _LONGEST_FREQUENT_WORD = 64
 _CHUNK_BYTES = 4 << 20
+_CHUNKS_PER_LOOKUP = 4
 _PACKED_BYTES_AT_ONCE = 2 << 20
 _SHARDS_PER_TASK_SLOT = 8
 _DOCUMENTS_PER_TASK = 1 << 19
@@ -93,13 +94,20 @@ def _min_frequent_count(vocabulary: DataFrame, at_most: int) -> int:
     return int(top["count"].to_numpy()[too_many].max(initial=0)) + 1
 
 
-def _token_ids(texts: pa.Array, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The ids of all tokens, where those of each text begin, and the rare words among them."""
-    words, offsets = lower_words(texts)
-    places = pc.index_in(words, frequent.cast(words.type))
-    ids = places.fill_null(RARE - FIRST_WORD).to_numpy() + FIRST_WORD
-    rare = words.filter(places.is_null()).cast(pa.string())
-    return np.insert(ids, offsets[1:], BOUNDARY), offsets + np.arange(len(offsets)), rare
+def _encoded(batches: Batches, frequent: pa.Array) -> Iterator[tuple]:
+    """Each chunk, the ids of its tokens, where those of each text begin, and its rare words.
+
+    Arrow hashes the frequent words anew for every lookup, so several chunks share one.
+    """
+    for group in text_chunks(batches, _CHUNKS_PER_LOOKUP * _CHUNK_BYTES):
+        split = [(rows, *lower_words(rows["text"])) for rows in text_chunks([group], _CHUNK_BYTES)]
+        all_words = pa.chunked_array([words for _, words, _ in split])
+        found = pc.index_in(all_words, frequent.cast(all_words.type)).combine_chunks()
+        for chunk, words, offsets in split:
+            places, found = found[: len(words)], found[len(words) :]
+            ids = places.fill_null(RARE - FIRST_WORD).to_numpy() + FIRST_WORD
+            ids, rare = np.insert(ids, offsets[1:], BOUNDARY), words.filter(places.is_null())
+            yield chunk, ids, offsets + np.arange(len(offsets)), rare.cast(pa.string())
 
 
 def _trigrams(ids: np.ndarray) -> np.ndarray:
@@ -186,8 +194,7 @@ class NgramModel:
         n_shards = self.design.n_shards
 
         def count(batches: Batches) -> Batches:
-            for chunk in text_chunks(batches, _CHUNK_BYTES):
-                ids, _, _ = _token_ids(chunk["text"], frequent.value)
+            for _, ids, _, _ in _encoded(batches, frequent.value):
                 keys, counts = np.unique(_trigrams(ids), return_counts=True)
                 order, shards = _dealt(keys >> ID_BITS, n_shards)
                 starts = run_starts(shards)
@@ -221,8 +228,7 @@ class NgramModel:
         n_shards, n_groups = self.design.n_shards, cores + n_texts // _DOCUMENTS_PER_TASK
 
         def ask(batches: Batches) -> Batches:
-            for chunk in text_chunks(batches, _CHUNK_BYTES):
-                ids, offsets, _ = _token_ids(chunk["text"], frequent.value)
+            for chunk, ids, offsets, _ in _encoded(batches, frequent.value):
                 keys = _trigrams(ids)
                 order, shards = _dealt(keys >> ID_BITS, n_shards)
                 text = owners(offsets)[order]
@@ -278,8 +284,7 @@ class NgramModel:
             counts = Smoothing(*smoothing.value).counts.copy()
             counts[RARE] = 0
             logs = np.log10(counts + 1)
-            for chunk in text_chunks(batches, _CHUNK_BYTES):
-                ids, offsets, rare = _token_ids(chunk["text"], frequent.value)
+            for chunk, ids, offsets, rare in _encoded(batches, frequent.value):
                 first_rare = chunks.offsets_from(ids == RARE)[offsets].astype(np.int32)
                 yield pa.record_batch(
                     {
