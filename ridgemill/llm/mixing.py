@@ -56,7 +56,7 @@ def source_targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs
     gives a rate of words per weight for the others, and the highest such rate is the true one.
     """
     supply, weight = max_epochs * F.col("source_size"), F.col("weight")
-    everything = Window.partitionBy()
+    everything, by_name = Window.partitionBy(), Window.orderBy(F.asc_nulls_last("source"))
     filling = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "source_no")
     full = F.sum(supply).over(filling) - supply
     open_weight = F.sum(weight).over(everything) - F.sum(weight).over(filling) + weight
@@ -65,14 +65,16 @@ def source_targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs
     return (
         sizes.groupBy("source")
         .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+        .withColumn("source_no", F.row_number().over(by_name) - 1)
         .withColumn("weight", _weight(weights))
         .withColumn("rate", F.when(weight > 0, rate))
         .select("source", "source_no", "source_size", "weight", target.alias("target"))
     )
 
 
-def apportion(targets: DataFrame, max_epochs: int, block_words: int, shard_blocks: int) -> DataFrame:
+def apportion(
+    targets: DataFrame, max_epochs: int, block_words: int, shard_blocks: int
+) -> DataFrame:
     """Per ``shard`` and ``source_no``: its ``quota`` of blocks, and the ``first_block`` of those.
 
     Equal claims go to the earlier source. No source claims more blocks than its tape has.
@@ -116,10 +118,10 @@ def _select_blocks(
     laid = tape.where("size > 0").withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
     position = F.col("epoch") * F.col("source_size") + F.col("start")
     texts = by_stretch(laid, position, F.col("size"), "text")
-    runs = by_stretch(quotas, F.col("first_block") * block_words, F.col("quota") * block_words, "run")
+    runs = by_stretch(quotas, *(F.col(c) * block_words for c in ("first_block", "quota")), "run")
     begin, end = F.greatest("text_from", "run_from"), F.least("text_to", "run_to")
     return (
-        texts.join(runs, ["source_no", "stretch"])
+        texts.join(runs.hint("merge"), ["source_no", "stretch"])
         .where(begin < end)
         .groupBy("shard", "doc_id", "source", "source_no", "start", "size", "epoch")
         .agg(F.min(begin - position).alias("first_word"), F.sum(end - begin).alias("n_words"))
@@ -129,7 +131,7 @@ def _select_blocks(
 class Mix(NamedTuple):
     """A planned mix.
 
-    tape: one row per document, with its ``size``, its ``start`` on the tape and its source's figures.
+    tape: each document with its ``size``, its ``start`` on the tape and its source's figures.
     quotas: the blocks of each source in each shard.
     spans: per ``shard``, document and ``epoch``, the ``n_words`` it takes from ``first_word`` on.
     """
@@ -142,7 +144,7 @@ class Mix(NamedTuple):
         """The tape's rows with the words ``taken`` from each, repeats counted."""
         place = ["source_no", "start", "size"]
         totals = self.spans.groupBy(place).agg(F.sum("n_words").alias("taken"))
-        return self.tape.join(totals, place, "left").fillna(0, "taken")
+        return self.tape.join(totals.hint("merge"), place, "left").fillna(0, "taken")
 
 
 def plan_mix(

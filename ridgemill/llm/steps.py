@@ -55,6 +55,6 @@ def with_offsets(
     banded, keys = rows.withColumn("_band", band), [*group, "_band"]
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     start = F.col(f"{length}_before") + F.sum(length).over(earlier) - F.col(length)
-    return banded.join(band_offsets(banded, [length], group), keys).select(
-        *rows.columns, start.alias("start")
-    )
+    # The window needs this shuffle anyway, and Spark might broadcast exploded rows as if few.
+    offsets = band_offsets(banded, [length], group).hint("shuffle_hash")
+    return banded.join(offsets, keys).select(*rows.columns, start.alias("start"))
