@@ -12,6 +12,7 @@ Everything is built-in functions over ids and sizes. Only the table with one row
 ordered in a single task; blocks and documents are ranked in parallel bands.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ from ridgemill.sources.workspace import stage
 Weights = Sequence[float] | Mapping[str | None, float]
 
 _BAND_BITS = 12
+_BLOCKS_PER_ROOT = 128
 _BLOCKS_PER_STRETCH = 64
 _CLAIMS_PER_ROW = 4096
 
@@ -72,6 +74,10 @@ def source_targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs
     )
 
 
+def _total(targets: DataFrame) -> float:
+    return targets.agg(F.sum("target")).first()[0] or 0.0
+
+
 def apportion(
     targets: DataFrame, max_epochs: int, block_words: int, shard_blocks: int
 ) -> DataFrame:
@@ -79,7 +85,7 @@ def apportion(
 
     Equal claims go to the earlier source. No source claims more blocks than its tape has.
     """
-    house = int((targets.agg(F.sum("target")).first()[0] or 0) / block_words + 0.5)
+    house = int(_total(targets) / block_words + 0.5)
     last = _div(max_epochs * F.col("source_size") - 1, block_words)
     row_starts = F.sequence(F.lit(0).cast("long"), last, F.lit(_CLAIMS_PER_ROW))
     row_blocks = F.sequence("first", F.least(F.col("first") + _CLAIMS_PER_ROW - 1, last))
@@ -152,7 +158,7 @@ def plan_mix(
     weights: Weights,
     budget: float = 1.0,
     max_epochs: int = 1,
-    block_words: int = 128,
+    block_words: int | None = None,
     shard_blocks: int = 1 << 16,
     seed: int = 0,
 ) -> Mix:
@@ -163,13 +169,15 @@ def plan_mix(
     without words, or null, has size zero and is never taken. Every row is a document, whether its
     id is null or repeated. Other columns are ignored, and no rows give an empty plan.
 
-    Planning handles one small row per block, so give a large corpus longer blocks.
+    By default a block's length grows with the root of the mix's, so that quotas get finer relative
+    to it while there are ever fewer blocks per document to plan.
     """
-    if min(max_epochs, block_words, shard_blocks) < 1:
+    if min(max_epochs, block_words or 1, shard_blocks) < 1:
         raise ValueError("epochs, words per block and blocks per shard must be at least 1")
     sizes = stage(docs.select("doc_id", "source", word_count("text").alias("size")))
     targets = source_targets(sizes, weights, budget, max_epochs)
     sources = SideTable(targets.withColumn("key", _source_key()).drop("source"))
+    block_words = block_words or 1 + math.isqrt(int(_total(sources.rows))) // _BLOCKS_PER_ROOT
     quotas = stage(apportion(sources.rows, max_epochs, block_words, shard_blocks))
 
     drawn = sizes.withColumns({"key": _source_key(), "draw": F.xxhash64(F.lit(seed), "doc_id")})

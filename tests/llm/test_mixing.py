@@ -89,7 +89,12 @@ def test_odd_rows_are_taken_up_to_their_targets(rows, mix):
 
 def test_the_job_meets_its_targets(spark, sample_dir):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text", "source")
-    _check_taken(jobs.mix_sources(spark, sample_dir).collect(), rows, 128)
+    _check_taken(jobs.mix_sources(spark, sample_dir).collect(), rows, block_words=6)
+
+
+def test_even_a_tiny_corpus_comes_near_its_targets(spark):
+    rows = [(n, prose(n, 3 + n), "abcd"[n % 4]) for n in range(9)]
+    _check_taken(jobs.plan_training_mix(frame(spark, rows)).taken().collect(), rows, block_words=1)
 
 
 def test_only_the_seed_changes_the_selection(spark, rows, mix, without_broadcasts):
