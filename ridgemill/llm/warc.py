@@ -24,6 +24,7 @@ from ridgemill.llm.kernels.chunks import Batches, record_batches, text_chunks
 from ridgemill.llm.kernels.files import NewFile, open_file
 from ridgemill.llm.steps import SideTable
 from ridgemill.llm.text import or_empty
+from ridgemill.operators.balance import shuffle_tasks
 from ridgemill.sources.folders import Location
 from ridgemill.sources.workspace import Workspace, release, stage
 
@@ -167,10 +168,11 @@ class Archive:
             entries = (row for batch in batches for row in zip(*batch.to_pydict().values()))
             return record_batches(pages(entries), _PAGE)
 
+        # Entries are tiny beside their records, so Spark must not choose the tasks by their size.
         return (
             index.look_up(wanted.select(prefix.alias("prefix")))
             .withColumn("stretch", F.shiftright("offset", _STRETCH_BITS))
-            .repartition("file", "stretch")
+            .repartition(shuffle_tasks(wanted.sparkSession), "file", "stretch")
             .distinct()
             .sortWithinPartitions("file", "offset")
             .select(ENTRY.names)
