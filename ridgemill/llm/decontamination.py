@@ -7,8 +7,8 @@ shows every hash in that range (containment MinHash; Koslicki and Zabeti, 2019).
 partitioned by size, and a partition's upper bound sets its k (as in LSH Ensemble; Zhu et al.,
 2016). Candidates are then verified on the shingles themselves.
 
-Everything is built-in functions. While the sketches and the candidates are measured to fit a
-broadcast, no text and no unmatched hash is shuffled.
+Everything is built-in functions. Sketches and candidates are broadcast if they measure small
+enough, and else a bitmap of their keys is, so clean texts and unmatched hashes aren't shuffled.
 """
 
 import math

@@ -66,7 +66,7 @@ def _index_entries(prints: DataFrame, max_distance: int, shard_size: int) -> Dat
         entries = entries.toDF("fingerprint", "mask").withColumn("shard", shard)
         sizes = entries.where(divisible).groupBy("shard").count()
         crowded = SideTable(sizes.where(F.col("count") > shard_size))
-        if not crowded.size:
+        if not crowded.count:
             return entries
         masks = F.when(F.isnotnull("count") & divisible, longer).otherwise(F.array(mask))
         marked = crowded.join_to(entries, "shard", "left", split_by="fingerprint")

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgemill.operators.balance import broadcast_limit, look_up, row_bytes
+from ridgemill.operators.balance import (
+    bitmap_bits,
+    broadcast_limit,
+    look_up,
+    mark_matches,
+    row_bytes,
+)
 from ridgemill.operators.ranking import Order, band_offsets
 from ridgemill.sources.workspace import stage_measured
 
@@ -14,22 +20,32 @@ class SideTable:
     """A table that is computed once and measured, to be joined to a larger one."""
 
     def __init__(self, rows: DataFrame):
-        self.rows, measured = stage_measured(rows, size=F.sum(row_bytes(rows)))
-        self.size = measured["size"] or 0
+        self.rows, measured = stage_measured(rows, count=F.count("*"), size=F.sum(row_bytes(rows)))
+        self.count, self.size = measured["count"], measured["size"] or 0
 
     def join_to(
         self, facts: DataFrame, key: str, how: str = "inner", split_by: str | None = None
     ) -> DataFrame:
-        """Broadcast the table if its size allows, which spares ``facts`` their shuffle.
+        """An inner, left or anti join that shuffles as few of the ``facts`` as it can.
 
-        Otherwise both are shuffled. Where a key can be hot, ``split_by`` names a column of the
-        facts to salt it with.
+        The table is broadcast if its size allows. Otherwise a bitmap of its keys is, and only the
+        facts that may match are shuffled, unless the keys are too many even for that. Where a key
+        can be hot, ``split_by`` names a column of the facts to salt it with.
         """
+
+        def shuffled(rows: DataFrame) -> DataFrame:
+            if split_by:
+                return look_up(rows, {key: self.rows}, how, split_by)
+            return rows.join(self.rows, key, how)
+
         if self.size <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), key, how)
-        if split_by:
-            return look_up(facts, {key: self.rows}, how, split_by)
-        return facts.join(self.rows, key, how)
+        if 2 * self.count > bitmap_bits(facts.sparkSession):
+            return shuffled(facts)
+        marked = mark_matches(facts, self.rows, [key])
+        joined = shuffled(marked.where("_may_match").drop("_may_match"))
+        others = marked.where("NOT _may_match").drop("_may_match")
+        return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
 
 def packed(rows: DataFrame, *columns: Column) -> DataFrame:

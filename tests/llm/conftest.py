@@ -6,7 +6,7 @@ from ridgemill import settings
 @pytest.fixture
 def without_broadcasts(configure) -> None:
     """Send every join down the path that it takes when its side tables are too large."""
-    configure(settings.BROADCAST_BYTES.key, -1)
+    configure(settings.BROADCAST_BYTES.key, 64)
     configure(settings.SMALL_BYTES.key, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
