@@ -352,6 +352,8 @@ def train_ngram_model(
     if frequent_words + FIRST_WORD > 1 << ID_BITS:
         raise ValueError(f"token ids have {ID_BITS} bits")
     workspace = Workspace(docs.sparkSession, folder)
+    # The design is written last, so a model whose training was stopped can't be loaded.
+    workspace.table("design").drop_if_exists()
     texts = docs.select(or_empty("text").alias("text"))
     tallies = texts.mapInArrow(_count_words, "word string, count long").groupBy("word")
     vocabulary = workspace.save("vocabulary", tallies.agg(F.sum("count").alias("count")))
