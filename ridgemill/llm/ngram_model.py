@@ -243,21 +243,22 @@ class NgramModel:
                     }
                 )
 
-        def look_up_in(trie: Trie, run: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for rows, ids in _unpack(run, 3):
-                trigrams, which = np.unique(trigram_keys(*ids), return_inverse=True)
-                lifts = np.rint(trie.lifts(trigrams, Smoothing(*smoothing.value)) * _LIFT_UNITS)
-                runs = chunks.offsets_from(rows["lengths"].flatten().to_numpy())
-                sums = chunks.range_sums(lifts.astype(np.int64)[which], runs)
-                yield rows["keys"].flatten().to_numpy(), sums
+        def answers(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for shard, run in runs_by(batches, "shard"):
+                trie = Trie(map_arrays(folder, f"{shard}.trie"))
+                for rows, ids in _unpack(run, 3):
+                    trigrams, which = np.unique(trigram_keys(*ids), return_inverse=True)
+                    lifts = np.rint(trie.lifts(trigrams, Smoothing(*smoothing.value)) * _LIFT_UNITS)
+                    runs = chunks.offsets_from(rows["lengths"].flatten().to_numpy())
+                    sums = chunks.range_sums(lifts.astype(np.int64)[which], runs)
+                    yield rows["keys"].flatten().to_numpy(), sums
 
         def answer(batches: Batches) -> Batches:
-            for shard, run in runs_by(batches, "shard"):
-                for keys, sums in look_up_in(Trie(map_arrays(folder, f"{shard}.trie")), run):
-                    order, groups = _dealt(keys, n_groups)
-                    starts = run_starts(groups)
-                    lists = [_lists(starts, values[order]) for values in (keys, sums)]
-                    yield pa.record_batch([groups[starts], *lists], ["group", "keys", "lifts"])
+            keys, sums = _totals(answers(batches))
+            order, groups = _dealt(keys, n_groups)
+            starts = run_starts(groups)
+            lists = [_lists(starts, values[order]) for values in (keys, sums)]
+            yield pa.record_batch([groups[starts], *lists], ["group", "keys", "lifts"])
 
         def add_up(batches: Batches) -> Batches:
             for _, run in runs_by(batches, "group"):
