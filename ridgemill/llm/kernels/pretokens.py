@@ -80,6 +80,25 @@ def _stands_apart(added: dict) -> bool:
     return not (any(map(added.get, flags)) or content[0].isalpha() or min(content) <= " ")
 
 
+def _tokenizing(definition: str, knows_words: bool, folds: bool) -> Callable[[bytes], bytes]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    model = tokenizer.model
+
+    def tokenize(piece: bytes) -> bytes:
+        # A plain word needs no normalising or splitting, which take most of the time.
+        if knows_words and _WORD.fullmatch(piece):
+            word = piece.lstrip().decode().lower().encode() if folds else piece
+            tokens = model.tokenize(charmap_decode(word, "strict", _BYTE_SPELLING)[0])
+            return array("I", [token.id for token in tokens]).tobytes()
+        texts = [piece.decode(errors="replace")]
+        (encoding,) = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    return tokenize
+
+
 class _Cache(dict):
     """The ids of short pieces. Frequent ones turn up early, so the latest arrivals make room."""
 
@@ -104,17 +123,13 @@ class PieceEncoder:
     """
 
     def __init__(self, definition: str, cache_pieces: int = CACHE_PIECES):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model, self._cache = self._tokenizer.model, _Cache(self._tokenize, cache_pieces)
-
         spec = json.loads(definition)
         reserved = "".join(token["content"] for token in spec["added_tokens"]).encode()
         known = _splits_words(spec) or _splits_bytes(spec)
         self._can_cut = known and all(map(_stands_apart, spec["added_tokens"]))
         self._marks = [mark for mark in b".,;:!?#$%&*)" if mark not in reserved]
         self._by_word = self._can_cut and _splits_words(spec)
+        self._cache = _Cache(_tokenizing(definition, self._can_cut, self._by_word), cache_pieces)
 
     def cut(self, texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
         """The pieces of all texts, and where those of each text begin.
@@ -136,16 +151,6 @@ class PieceEncoder:
             begins[wide + 1] = ends_word | np.isin(endings, _LATIN_LETTERS)
         return cut_before(data, offsets, begins)
 
-    def _tokenize(self, piece: bytes) -> bytes:
-        """A plain word needs no normalising or splitting, which take most of the time."""
-        if self._can_cut and _WORD.fullmatch(piece):
-            word = piece.lstrip().decode().lower().encode() if self._by_word else piece
-            tokens = self._model.tokenize(charmap_decode(word, "strict", _BYTE_SPELLING)[0])
-            return array("I", [token.id for token in tokens]).tobytes()
-        texts = [piece.decode(errors="replace")]
-        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
-
     def encode_pieces(self, pieces: pa.Array) -> pa.LargeBinaryArray:
         """The packed ids of each of some distinct pieces."""
         parts = [pa.array([], pa.large_binary())]

@@ -14,14 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.kernels.arrays import bounded_slices
-from ridgemill.llm.kernels.chunks import (
-    CHUNK_BYTES,
-    Batches,
-    from_raw_bytes,
-    offsets_from,
-    runs_by,
-    text_chunks,
-)
+from ridgemill.llm.kernels.chunks import Batches, from_raw_bytes, offsets_from, runs_by, text_chunks
 from ridgemill.llm.kernels.files import NewFile, map_arrays, write_arrays
 from ridgemill.llm.kernels.pretokens import share_tokenizer, worker_encoder
 from ridgemill.llm.kernels.wavelet import WaveletMatrix
@@ -33,6 +26,7 @@ from ridgemill.sources.workspace import Workspace, stage
 
 SHARD_TOKENS = 1 << 21
 
+_CHUNK_BYTES = 4 << 20
 _TASKS_PER_BAND = 256
 _TOKENS_PER_BATCH = 1 << 19
 _STRETCH_BITS = 21
@@ -164,7 +158,7 @@ def write_token_shards(
 
     def shards(batches: Batches) -> Iterator[list[tuple]]:
         pending, size = [], 0
-        for chunk in text_chunks(batches, min(CHUNK_BYTES, shard_tokens)):
+        for chunk in text_chunks(batches, min(_CHUNK_BYTES, 2 * shard_tokens)):
             ids, bounds = worker_encoder(tokenizer).encode(chunk["text"])
             ids = np.insert(ids, bounds[1:], end_id)
             pending.append((chunk["doc_id"], np.diff(bounds) + 1, ids))
