@@ -18,7 +18,9 @@ _BYTE_KINDS = np.array(
     np.uint8,
 )
 _IN_CAPITALS, _SAID_AGAIN = _STAND_INS = range(2)
-_SHARES = 1 / 16, 1 / 4
+# A level of frequency is reached with that share of a text's tokens and so many more.
+_TOKEN_LEVELS = (0, 1), (1 / 16, 1), (1 / 4, 1)
+_STEM_LEVELS = (0, 1), (1 / 256, 0), (1 / 256, 1)
 _STEM_BYTES = 4, 6, 8
 _NEW_FEATURES_PER_ROUND = 64
 _TOLERANCE = 0.05
@@ -43,9 +45,9 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The features that are present, as the numbers of their texts, in order, and their buckets.
 
     Tokens are runs of letters and digits, and runs of other marks. Two more stand for any word in
-    capitals and any token that repeats the one before. Each token in lower case is a feature, and
-    so is its making up a sixteenth, and a quarter, of the text. So are its stems, through which a
-    rare word shares what was learnt about its relatives.
+    capitals and any token that repeats the one before. A token in lower case gives a feature for
+    each level of frequency that it reaches, which tells a habit from the stray word that any long
+    text has. So do its stems, through which a rare word shares what was learnt about its relatives.
     """
     data, offsets = raw_bytes(texts)
     kinds = _BYTE_KINDS[data]
@@ -60,14 +62,22 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     repeats = text[1:][tokens[1:] == tokens[:-1]] << 32 | _SAID_AGAIN
     present, counts = np.unique(np.concatenate([tokens, capitals, repeats]), return_counts=True)
     row, token = present >> 32, present & 0xFFFFFFFF
+    n_tokens = np.bincount(text)
+
+    def by_level(keys: np.ndarray, tally: np.ndarray, levels: tuple) -> list[np.ndarray]:
+        lengths = n_tokens[keys >> BUCKET_BITS]
+        return [
+            keys[tally >= share * lengths + more] ^ number << BUCKET_BITS - 2
+            for number, (share, more) in enumerate(levels)
+        ]
 
     whole = row << BUCKET_BITS | np.append(_STAND_INS, _bucket(hashes_of(lowered)))[token]
-    features, n_tokens = [whole], np.bincount(text)[row]
-    for number, share in enumerate(_SHARES, 1):
-        features.append(whole[counts >= share * n_tokens + 1] ^ number << BUCKET_BITS - 2)
+    features = by_level(whole, counts, _TOKEN_LEVELS)
     for stems in _stems(lowered):
         buckets = np.append([-1] * len(_STAND_INS), stems)[token]
-        features.append((row << BUCKET_BITS | buckets).compress(buckets >= 0))
+        has_stem = buckets >= 0
+        keys, stem = np.unique((row << BUCKET_BITS | buckets)[has_stem], return_inverse=True)
+        features += by_level(keys, np.bincount(stem, counts[has_stem]), _STEM_LEVELS)
     features = np.sort(np.concatenate(features))
     return np.divmod(features[run_starts(features)], 1 << BUCKET_BITS)
 

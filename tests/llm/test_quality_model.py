@@ -34,6 +34,22 @@ def test_the_fit_recovers_weights_and_thresholds():
     assert cuts == pytest.approx(thresholds, abs=0.1)
 
 
+def test_a_stem_gives_more_features_the_more_of_a_text_it_makes_up():
+    def features(text: str) -> set[int]:
+        return set(ordinal.text_features(pa.array([text]))[1])
+
+    def shared_by_relatives(n_words: int, n_relatives: int) -> int:
+        plain = prose(1, n_words)
+        first, second = (
+            features(plain + "".join(f" zzyz{ending}" for ending in endings[:n_relatives]))
+            for endings in ("ab", "cd")
+        )
+        return len((first & second) - features(plain))
+
+    cases = (2000, 2), (100, 1), (100, 2)
+    assert [shared_by_relatives(*case) for case in cases] == [1, 2, 3]
+
+
 def test_held_out_documents_are_graded_in_order(spark, large_dir):
     docs = spark.read.parquet(f"{large_dir}/documents.parquet")
     ratings = jobs.grades_of(spark.read.parquet(f"{large_dir}/labels.parquet"))
@@ -43,8 +59,7 @@ def test_held_out_documents_are_graded_in_order(spark, large_dir):
     assert not plan_has(graded, "Exchange")
     held_out = graded.join(ratings.where("doc_id % 3 = 0"), "doc_id").toPandas().groupby("grade")
     junk, toxic, clean = held_out["kept"].mean()
-    # The 250 toxic examples show only a part of the rarer insults.
-    assert junk < 0.01 and toxic < 0.2 and clean > 0.99
+    assert junk < 0.01 and toxic < 0.03 and clean > 0.99
     assert held_out["expected_grade"].mean().tolist() == pytest.approx([0, 1, 2], abs=0.2)
 
 
