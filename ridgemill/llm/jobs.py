@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.llm import decontamination, mixing, quality_rules, simhash
-from ridgemill.llm.licences import train_licence_model
+from ridgemill.llm.licences import LicenceModel, train_licence_model
 from ridgemill.llm.ngram_model import train_ngram_model
-from ridgemill.llm.quality_model import fit_quality_model
+from ridgemill.llm.quality_model import QualityModel, fit_quality_model
 from ridgemill.llm.token_counts import count_tokens
 from ridgemill.llm.token_shards import write_token_shards
 from ridgemill.llm.warc import write_archive
@@ -100,10 +100,18 @@ def cluster_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the licence families whose notices each document holds."""
+def scan_licences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Name the licence families whose notices each document holds.
+
+    The model is trained anew, unless ``model_dir`` names an earlier run's ``out_dir``.
+    """
     docs = read_table(spark, data_dir, "documents")
-    return train_licence_model(docs).scan(docs)
+    model = LicenceModel.load(spark, model_dir) if model_dir else train_licence_model(docs)
+    if out_dir:
+        model.save(spark, out_dir)
+    return model.scan(docs)
 
 
 def score_with_ngrams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,10 +141,22 @@ def grades_of(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
-def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the labels as ordered grades, and keep the documents that are probably clean."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return fit_quality_model(docs, grades_of(labels), len(GRADES)).grade(docs, min_grade=CLEAN)
+def grade_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Learn the labels as ordered grades, and keep the documents that are probably clean.
+
+    With an earlier run's ``out_dir`` as ``model_dir``, its model is used and no labels are needed.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    if model_dir:
+        model = QualityModel.load(spark, model_dir)
+    else:
+        ratings = grades_of(read_table(spark, data_dir, "labels"))
+        model = fit_quality_model(docs, ratings, len(GRADES))
+    if out_dir:
+        model.save(spark, out_dir)
+    return model.grade(docs, min_grade=CLEAN)
 
 
 def count_document_tokens(

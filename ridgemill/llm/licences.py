@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ridgemill.llm import licence_texts as texts
 from ridgemill.llm.licence_texts import FAMILIES, Family
 from ridgemill.llm.quality_rules import STOP_WORDS
+from ridgemill.llm.saved_models import load_fields, save_fields
 from ridgemill.llm.steps import bounded_sample
 from ridgemill.llm.text import let, or_empty, shingles, terms
 from ridgemill.sources.workspace import release, stage
@@ -40,6 +41,7 @@ _WORDS_DROPPED = 0.1
 _HELD_OUT_EVERY = 4
 _TEMPERATURES = [0.5, 0.7, 1.0, 1.4, 2.0]
 _UNKNOWN_SHIFTS = [-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0]
+_SAVED_AS = "licence_model"
 
 
 def _constant(value: object, schema: str) -> Column:
@@ -87,6 +89,13 @@ class LicenceModel(NamedTuple):
     buckets: list[dict[str, list[float]]]
     templates: list[list[list[str]]]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_fields(spark, folder, _SAVED_AS, self._asdict())
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "LicenceModel":
+        return LicenceModel(**load_fields(spark, folder, _SAVED_AS))
+
     def findings(self, text: Column | str, min_probability: float = MIN_PROBABILITY) -> Column:
         """Per paragraph with a likely family: ``probability``, ``similarity`` and ``family``."""
         slots = [{gram: number for number, gram in enumerate(bucket)} for bucket in self.buckets]

@@ -11,18 +11,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgemill.kernels.arrays import list_per_owner
 from ridgemill.llm.kernels import ordinal
 from ridgemill.llm.kernels.chunks import Batches, text_chunks
+from ridgemill.llm.saved_models import load_fields, save_fields
 from ridgemill.llm.steps import bounded_sample
 from ridgemill.llm.text import or_empty
 
 MAX_EXAMPLES = 10_000
 PENALTY = 2.0
 
+_SAVED_AS = "quality_model"
+
 
 def _valid_text() -> Column:
     return F.make_valid_utf8(or_empty("text")).alias("text")
@@ -35,6 +38,15 @@ class QualityModel(NamedTuple):
     weights: np.ndarray
     thresholds: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        fields = {name: values.tolist() for name, values in self._asdict().items()}
+        save_fields(spark, folder, _SAVED_AS, fields)
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "QualityModel":
+        fields = load_fields(spark, folder, _SAVED_AS)
+        return QualityModel(**{name: np.array(values) for name, values in fields.items()})
+
     def grade(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
         """Per row: ``doc_id``, ``expected_grade``, ``tail_probability`` and ``kept``.
 

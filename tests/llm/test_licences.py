@@ -4,8 +4,10 @@ from collections import Counter
 
 import pytest
 
+from ridgemill.llm import jobs
 from ridgemill.llm.licences import UNKNOWN, LicenceModel, train_licence_model
 from tests.llm.corpus import frame, odd_rows, plan_has, prose, stored_rows
+from tests.support import assert_same_rows
 
 # Made-up notices and near misses, in wordings that aren't among the training examples.
 NOTICES = {
@@ -64,6 +66,13 @@ def test_the_corpus_has_exactly_its_planted_notices(model, sample_dir, sample_do
     assert not plan_has(scanned, "Exchange|Join|Python|Arrow")
 
 
+def test_a_saved_model_scans_alike(spark, model, sample_dir, sample_docs, out_dir):
+    model.save(spark, out_dir)
+    assert LicenceModel.load(spark, out_dir) == model
+    scanned = jobs.scan_licences(spark, sample_dir, model_dir=out_dir)
+    assert_same_rows(scanned, model.scan(sample_docs))
+
+
 def test_a_prediction_without_its_template_is_not_reported(spark, model):
     docs = frame(spark, [(1, "Mozilla MPL public source license form")])
     assert model.scan(docs).select("licences", "n_unconfirmed").first() == ([], 1)

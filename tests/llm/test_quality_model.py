@@ -8,8 +8,9 @@ import pytest
 
 from ridgemill.llm import jobs
 from ridgemill.llm.kernels import ordinal
-from ridgemill.llm.quality_model import fit_quality_model
+from ridgemill.llm.quality_model import QualityModel, fit_quality_model
 from tests.llm.corpus import frame, odd_rows, plan_has, prose
+from tests.support import assert_same_rows
 
 RATINGS = pa.schema({"doc_id": pa.int64(), "grade": pa.int32()})
 
@@ -68,6 +69,16 @@ def test_the_job_grades_every_document(spark, sample_dir, sample_docs):
     assert len(graded) == sample_docs.count() and 0.7 < graded["kept"].mean() < 0.85
 
 
+def test_a_saved_model_grades_a_corpus_without_labels(
+    spark, sample_dir, sample_docs, tmp_path, out_dir
+):
+    sample_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(FileNotFoundError):
+        jobs.grade_documents(spark, str(tmp_path), model_dir=out_dir)
+    first = jobs.grade_documents(spark, sample_dir, out_dir)
+    assert_same_rows(jobs.grade_documents(spark, str(tmp_path), model_dir=out_dir), first)
+
+
 def test_odd_rows_and_ratings(spark):
     # Made-up ratings, by which one marker word spoils a text.
     made = [(1000 + n, prose(n) + " zzyzx" * (n % 2)) for n in range(80)]
@@ -84,8 +95,9 @@ def test_odd_rows_and_ratings(spark):
     assert kept.isdisjoint({-20, -13, -6, 2000, *range(1001, 1080, 2)})
 
 
-def test_empty_tables(spark):
-    model = fit_quality_model(frame(spark, []), frame(spark, [], RATINGS), 3)
+def test_empty_tables(spark, out_dir):
+    fit_quality_model(frame(spark, []), frame(spark, [], RATINGS), 3).save(spark, out_dir)
+    model = QualityModel.load(spark, out_dir)
     assert model.grade(frame(spark, []), 2).isEmpty()
     (row,) = model.grade(frame(spark, [(1, prose(1))]), 2).collect()
     assert (row.expected_grade, row.tail_probability) == pytest.approx((1, 1 / 3), abs=0.05)
