@@ -133,17 +133,30 @@ def _minimise(
         previous, point, age, step = point, trial, 0 if overshot else age + 1, 1.1 * step
 
 
-def _evidence(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width: int) -> np.ndarray:
-    """Per feature, its largest log odds ratio between two grades, less two standard errors."""
-    sizes, strongest = np.bincount(grades), np.zeros(width)
-    holders = [np.bincount(columns[(grades == k)[rows]], None, width) for k in range(len(sizes))]
+def _recurring(buckets: np.ndarray) -> np.ndarray:
+    ordered = np.sort(buckets)
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    return again[run_starts(again)]
+
+
+def _evidence(
+    rows: np.ndarray, buckets: np.ndarray, grades: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that tell grades apart, which one example alone never does, and how well.
+
+    That is their largest log odds ratio between two grades, less two standard errors.
+    """
+    sizes, seen = np.bincount(grades), _recurring(buckets)
+    by_grade = (np.sort(buckets[(grades == k)[rows]]) for k in range(len(sizes)))
+    holders = [held.searchsorted(seen, "right") - held.searchsorted(seen) for held in by_grade]
+    strongest = np.zeros(len(seen))
     for pair in combinations(range(len(sizes)), 2):
         priors = sizes[list(pair)] / sizes[list(pair)].min() / 2
         cells = [[holders[k] + p, sizes[k] - holders[k] + p] for k, p in zip(pair, priors)]
         (a, b), (c, d) = cells
         error = np.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
         strongest = np.maximum(strongest, np.abs(np.log(a * d / (b * c))) - 2 * error)
-    return strongest
+    return seen[strongest > 0], strongest[strongest > 0]
 
 
 def fit(
@@ -158,12 +171,12 @@ def fit(
     thresholds finite and ordered whatever grades the sample lacks.
     """
     grades = np.concatenate([grades, np.arange(n_grades)])
-    coded = pa.array(buckets).dictionary_encode()
-    seen, columns = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    seen, evidence = _evidence(rows, buckets, grades)
+    places = pc.index_in(buckets, pa.array(seen))
+    rows, columns = rows[np.asarray(places.is_valid(), bool)], places.drop_null().to_numpy()
     shares = np.bincount(columns, minlength=len(seen)) / len(grades)
     weights, thresholds = np.zeros(len(seen)), np.arange(n_grades - 1.0)
-    working = np.zeros(len(seen), bool)
-    evidence = _evidence(rows, columns, grades, len(seen)) ** 2
+    working, evidence = np.zeros(len(seen), bool), evidence**2
 
     def smooth(point: np.ndarray) -> tuple[float, np.ndarray]:
         cuts, values = np.split(point, [n_grades - 1])

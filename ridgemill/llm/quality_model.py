@@ -117,5 +117,5 @@ def fit_quality_model(
         .toArrow()
     )
     lists, grades = examples["buckets"].combine_chunks(), examples["grade"].to_numpy()
-    rows = pc.list_parent_indices(lists).to_numpy()
+    rows = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
     return QualityModel(*ordinal.fit(rows, lists.flatten().to_numpy(), grades, n_grades, penalty))
