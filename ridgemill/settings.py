@@ -27,5 +27,5 @@ BROADCAST_BYTES = Setting("spark.ridgemill.broadcast.bytes", 256 << 20)
 # task, and so small a lookup is broadcast. Keep it below spark.sql.autoBroadcastJoinThreshold.
 SMALL_BYTES = Setting("spark.ridgemill.skew.smallBytes", 8 << 20)
 
-# Small files that a keyed table may gather before a merge rewrites them along with what it touches.
+# Small files that a table may gather before a merge or a stream's next batch rewrites them.
 COMPACT_AFTER = Setting("spark.ridgemill.merge.compactAfter", 32)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridgemill.operators import matching, sessions
 from ridgemill.operators.balance import broadcast_if_fitting
 from ridgemill.operators.matching import CLAIM
-from ridgemill.operators.merging import merge_into
+from ridgemill.operators.merging import append_batch, merge_into
 from ridgemill.sources.inputs import read_stream, read_table
 from ridgemill.sources.workspace import Workspace, stage, stage_measured
 from ridgemill.streaming import folds
@@ -51,7 +51,7 @@ def stream_verify_requests(
         named = stage(requests.select(F.explode(F.array(*CLAIM)).alias("template_id")).distinct())
         needed = templates.join(broadcast_if_fitting(named, templates), "template_id")
         needed = stage(needed.select("template_id", "xyt"))
-        decisions.append(matching.decide(requests, needed, accept_score), batch.tag)
+        append_batch(decisions, matching.decide(requests, needed, accept_score), batch.tag)
         counted = (
             decisions.read(decisions.files(batch.tag))
             .groupBy("station_id", F.col("requested_at").cast("date").alias("request_day"))

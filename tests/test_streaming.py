@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ridgemill import settings
+from ridgemill.operators.merging import append_batch
 from ridgemill.sources.tables import Table
 from ridgemill.streaming import (
     folds,
@@ -147,6 +148,15 @@ def test_a_kept_table_can_be_read_while_its_stream_runs(spark, tmp_path, out_dir
             query.stop()
 
 
+def test_many_batches_leave_few_files_and_a_replay_adds_nothing(spark, out_dir, configure):
+    configure(settings.COMPACT_AFTER.key, 2)
+    for number in sorted([*range(8)] * 2):
+        table = Table(spark, f"{out_dir}/log")
+        append_batch(table, spark.range(number, number + 1, numPartitions=1), f"log-{number}")
+        assert len(table.files()) <= 3
+    assert_same_rows(spark.read.parquet(table.path), zip(range(8)))
+
+
 def test_a_busy_probe_is_cut_down_before_its_shuffle(spark):
     columns = ["id % 2 AS probe_id", "id AS gallery_id", "id AS score", "id AS reached_at"]
     batch = spark.range(9).selectExpr(*columns)
