@@ -82,11 +82,13 @@ def encode_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def decode_varints(data: np.ndarray) -> np.ndarray:
     at = np.flatnonzero(data < 128)
     values, continued = data[at].astype(np.uint32), np.ones(len(at), bool)
-    for shift in range(7, 32, 7):
+    for shift in range(7, 63, 7):
         at -= 1
         digits = data.take(at, mode="wrap")
         continued &= digits >= 128
         if not continued.any():
             break
-        values |= ((digits & 127) * continued).astype(np.uint32) << shift
+        if shift + 7 > 32:
+            values = values.astype(np.int64, copy=False)
+        values |= ((digits & 127) * continued).astype(values.dtype) << shift
     return values

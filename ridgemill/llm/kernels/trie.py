@@ -13,7 +13,7 @@ weight of u v is charged one token early, where u v is the bigram. A text's tota
 no lookup needs a second shard.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,36 +24,54 @@ from ridgemill.llm.kernels.chunks import offsets_from, owners
 from ridgemill.llm.kernels.elias_fano import EliasFano
 from ridgemill.llm.kernels.files import below, nested
 
-# Token ids: before a text's start, its start or end, any rare word, and the first frequent word.
-NOTHING, BOUNDARY, RARE, FIRST_WORD = range(4)
-ID_BITS = 21
+# Token ids: before a text's start, its start or end, a word never trained on, and the first word.
+NOTHING, BOUNDARY, UNSEEN, FIRST_WORD = range(4)
 STEPS_PER_DECADE = 256
 
-_ID_MASK = (1 << ID_BITS) - 1
+# The ids v, w and u of some trigrams, in the order of the levels.
+Trigrams = Sequence[np.ndarray]
 
 
 class Smoothing(NamedTuple):
-    """The priors' strengths, and per token id its count and its unigram probability."""
+    """The priors' strengths, the unigrams' denominator, and the runs of ids with equal counts."""
 
     bigram_prior: float
     trigram_prior: float
-    counts: np.ndarray
-    unigrams: np.ndarray
+    mass: int
+    first_ids: np.ndarray
+    run_counts: np.ndarray
 
+    def counts(self, ids: np.ndarray) -> np.ndarray:
+        return self.run_counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
 
-def trigram_keys(u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """One integer per trigram, which sorts in the order of the trie."""
-    return (v.astype(np.int64) << ID_BITS | w) << ID_BITS | u
+    def unigrams(self, ids: np.ndarray) -> np.ndarray:
+        return (self.counts(ids) + 1) / self.mass
 
 
-def trigram_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return keys & _ID_MASK, keys >> 2 * ID_BITS, keys >> ID_BITS & _ID_MASK
+def _span(values: np.ndarray) -> int:
+    return int(values.max(initial=0)) + 1
 
 
-def _runs(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and for each key its number among them."""
-    starts = run_starts(sorted_keys)
-    return sorted_keys[starts], owners(np.append(starts, len(sorted_keys)))
+def sort_keys(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """One integer per row that sorts as its columns do. Keys of two calls can't be compared.
+
+    Values too wide to share 63 bits are replaced by their ranks.
+    """
+    keys = first.astype(np.int64, copy=False)
+    for column in others:
+        if _span(keys) * _span(column) >= 1 << 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        if _span(keys) * _span(column) >= 1 << 63:
+            column = np.unique(column, return_inverse=True)[1]
+        keys = keys * _span(column) + column
+    return keys
+
+
+def _runs(*sorted_columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The columns of the distinct rows, and for each row its number among them."""
+    starts = run_starts(*sorted_columns)
+    numbers = owners(np.append(starts, len(sorted_columns[0])))
+    return *(column[starts] for column in sorted_columns), numbers
 
 
 def _quantised(factors: np.ndarray) -> dict[str, np.ndarray]:
@@ -96,42 +114,43 @@ class Trie:
         self._surprisal, self._backoff, self._gain = (PackedInts(below(n, arrays)) for n in names)
 
     @staticmethod
-    def encode(keys: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> dict[str, np.ndarray]:
-        """Build from sorted distinct trigram keys, which must be all those of their bigrams."""
-        bigram_prior, trigram_prior, token_counts, unigrams = smoothing
-        pairs, pair_of = _runs(keys >> ID_BITS)
-        v, w = pairs >> ID_BITS, pairs & _ID_MASK
+    def encode(ids: Trigrams, counts: np.ndarray, smoothing: Smoothing) -> dict[str, np.ndarray]:
+        """Build from sorted distinct trigrams, which must be all those of their bigrams."""
+        bigram_prior, trigram_prior = smoothing.bigram_prior, smoothing.trigram_prior
+        v, w, u = (column.astype(np.int64, copy=False) for column in ids)
+        v, w, pair_of = _runs(v, w)
         contexts, context_of = _runs(v)
         pair_counts = np.bincount(pair_of, counts)
-        bigrams = (pair_counts + bigram_prior * unigrams[w]) / (token_counts[v] + bigram_prior)
+        followed = smoothing.counts(contexts)[context_of]
+        bigrams = (pair_counts + bigram_prior * smoothing.unigrams(w)) / (followed + bigram_prior)
         backoffs = trigram_prior / (trigram_prior + (w != BOUNDARY) * pair_counts)
 
-        whole = keys & _ID_MASK != NOTHING
-        u, pair_of, counts = keys[whole] & _ID_MASK, pair_of[whole], counts[whole]
+        whole = u != NOTHING
+        u, pair_of, counts = u[whole], pair_of[whole], counts[whole]
         return {
             **nested("level1", _Level.encode(np.zeros_like(contexts), contexts, 1)),
             **nested("level2", _Level.encode(context_of, w, len(contexts))),
-            **nested("level3", _Level.encode(pair_of, u, len(pairs))),
+            **nested("level3", _Level.encode(pair_of, u, len(w))),
             **nested("surprisal", _quantised(bigrams)),
             **nested("backoff", _quantised(backoffs)),
             **nested("gain", _quantised(1 + counts / (trigram_prior * bigrams[pair_of]))),
         }
 
-    def lifts(self, keys: np.ndarray, smoothing: Smoothing) -> np.ndarray:
-        """For sorted trigram keys, what each adds to a text's log10 probability by unigrams."""
-        bigram_prior, _, token_counts, unigrams = smoothing
-        pairs, pair_of = _runs(keys >> ID_BITS)
-        v, w = pairs >> ID_BITS, pairs & _ID_MASK
+    def lifts(self, ids: Trigrams, smoothing: Smoothing) -> np.ndarray:
+        """For sorted trigrams, what each adds to a text's log10 probability by unigrams."""
+        v, w, u = (column.astype(np.int64, copy=False) for column in ids)
+        v, w, pair_of = _runs(v, w)
         contexts, context_of = _runs(v)
 
         first, second, third = self._levels
         context_nodes = first.child(np.array([0]), np.zeros_like(contexts), contexts)
         pair_nodes = second.child(context_nodes, context_of, w)
-        trigram_nodes = third.child(pair_nodes, pair_of, keys & _ID_MASK)
+        trigram_nodes = third.child(pair_nodes, pair_of, u)
 
-        lifts, seen = np.log10(bigram_prior / (token_counts[v] + bigram_prior)), pair_nodes >= 0
+        prior, seen = smoothing.bigram_prior, pair_nodes >= 0
+        lifts = np.log10(prior / (smoothing.counts(contexts) + prior))[context_of]
         steps = self._surprisal[pair_nodes[seen]] + self._backoff[pair_nodes[seen]]
-        lifts[seen] = -steps / STEPS_PER_DECADE - np.log10(unigrams[w[seen]])
+        lifts[seen] = -steps / STEPS_PER_DECADE - np.log10(smoothing.unigrams(w[seen]))
         lifts, seen = lifts[pair_of], trigram_nodes >= 0
         lifts[seen] += self._gain[trigram_nodes[seen]] / STEPS_PER_DECADE
         return lifts

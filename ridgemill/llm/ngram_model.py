@@ -1,8 +1,8 @@
 """A trigram language model that is trained on a whole corpus and grows with it.
 
 Tokens are the words between ASCII white space, with A-Z lowered, and one end per text. Every word
-is counted. Frequent words have ids of their own in the n-grams. The others share the class RARE
-there, and within it are told apart by their counts, so the probabilities sum to one.
+of the training texts has an id of its own, which is its rank by count. The ids of frequent words
+are broadcast, and the others come by a join with the vocabulary; no score depends on which.
 
 No n-gram is pruned. They are hashed by their last two tokens into shards of bounded size, each a
 memory-mapped trie (``kernels.trie``). A task never holds the model: n-grams travel to their shard,
@@ -10,7 +10,7 @@ packed per chunk of texts, and only sums per document come back.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -28,18 +28,17 @@ from ridgemill.llm.kernels.files import NewFile, map_arrays, write_arrays
 from ridgemill.llm.kernels.trie import (
     BOUNDARY,
     FIRST_WORD,
-    ID_BITS,
     NOTHING,
-    RARE,
+    UNSEEN,
     Smoothing,
     Trie,
-    trigram_ids,
-    trigram_keys,
+    Trigrams,
+    sort_keys,
 )
 from ridgemill.llm.text import or_empty
-from ridgemill.operators.balance import look_up, shuffle_tasks
+from ridgemill.operators.balance import shuffle_tasks
 from ridgemill.sources.folders import Location
-from ridgemill.sources.workspace import Workspace, stage, stage_counted
+from ridgemill.sources.workspace import Workspace, release, stage, stage_counted
 
 FREQUENT_WORDS = 1 << 18
 SHARD_TOKENS = 1 << 20
@@ -56,6 +55,9 @@ _DOCUMENTS_PER_TASK = 1 << 19
 _ENTRIES_AT_ONCE = 1 << 20
 # Lifts are whole multiples of a power of two, so no order of addition changes their sum.
 _LIFT_UNITS = 1 << 30
+# Spark's increasing ids hold a row's place in so many bits, and its partition above them.
+_PLACE_BITS = 33
+_ENCODED = "first_key long, doc_ids array<long>, packed binary"
 
 
 class Design(NamedTuple):
@@ -65,7 +67,7 @@ class Design(NamedTuple):
     n_shards: int
     n_tokens: int
     n_distinct: int
-    min_frequent_count: int
+    frequent_words: int
     bigram_prior: float
     trigram_prior: float
 
@@ -82,38 +84,62 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": [_END], "count": [len(chunk)]})
 
 
-def _may_be_frequent(vocabulary: DataFrame) -> DataFrame:
-    return vocabulary.where(F.octet_length("word").between(1, _LONGEST_FREQUENT_WORD))
-
-
-def _min_frequent_count(vocabulary: DataFrame, at_most: int) -> int:
-    """The lowest count that no more than ``at_most`` words reach."""
-    histogram = _may_be_frequent(vocabulary).groupBy("count").agg(F.count("*").alias("words"))
-    top = histogram.orderBy(F.desc("count")).limit(at_most + 1).toArrow()
-    too_many = np.cumsum(top["words"].to_numpy()) > at_most
-    return int(top["count"].to_numpy()[too_many].max(initial=0)) + 1
+def _save_vocabulary(workspace: Workspace, texts: DataFrame) -> DataFrame:
+    """Store each ``word`` with its ``count`` and ``id``. All tasks share in the numbering."""
+    tallies = texts.mapInArrow(_count_words, "word string, count long").groupBy("word")
+    ranked = stage(
+        tallies.agg(F.sum("count").alias("count"))
+        .orderBy(F.when(F.col("word") != _END, -F.col("count")).asc_nulls_first(), "word")
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    part = F.shiftright("number", _PLACE_BITS)
+    sizes = dict(ranked.groupBy(part).count().collect())
+    before = chunks.offsets_from([sizes.get(n, 0) for n in range(max(sizes, default=0))])
+    rank = F.lit(before.tolist())[part] + F.col("number") % (1 << _PLACE_BITS)
+    ids = F.when(F.col("word") == _END, BOUNDARY).otherwise(rank - 1 + FIRST_WORD)
+    vocabulary = workspace.save("vocabulary", ranked.select("word", "count", ids.alias("id")))
+    release(ranked)
+    return vocabulary
 
 
-def _encoded(batches: Batches, frequent: pa.Array) -> Iterator[tuple]:
-    """Each chunk, the ids of its tokens, where those of each text begin, and its rare words.
+def _split(batches: Batches, frequent: pa.RecordBatch, first_spare: int) -> Batches:
+    """A row per chunk, whose distinct ``rare`` words stand in as the ids from ``first_spare`` on.
 
     Arrow hashes the frequent words anew for every lookup, so several chunks share one.
     """
+    whole = np.zeros(1, np.int64)
     for group in text_chunks(batches, _CHUNKS_PER_LOOKUP * _CHUNK_BYTES):
         split = [(rows, *lower_words(rows["text"])) for rows in text_chunks([group], _CHUNK_BYTES)]
         all_words = pa.chunked_array([words for _, words, _ in split])
-        found = pc.index_in(all_words, frequent.cast(all_words.type)).combine_chunks()
+        found = pc.index_in(all_words, frequent["word"].cast(all_words.type)).combine_chunks()
         for chunk, words, offsets in split:
             places, found = found[: len(words)], found[len(words) :]
-            ids = places.fill_null(RARE - FIRST_WORD).to_numpy() + FIRST_WORD
-            ids, rare = np.insert(ids, offsets[1:], BOUNDARY), words.filter(places.is_null())
-            yield chunk, ids, offsets + np.arange(len(offsets)), rare.cast(pa.string())
-
-
-def _trigrams(ids: np.ndarray) -> np.ndarray:
-    """The key of the trigram that ends at each token. One text's end is the next one's start."""
+            ids = frequent["id"].take(places).fill_null(UNSEEN).to_numpy().copy()
+            rare = words.filter(places.is_null()).dictionary_encode()
+            ids[ids == UNSEEN] = rare.indices.to_numpy().astype(np.int64) + first_spare
+            yield pa.record_batch(
+                {
+                    "first_key": chunk["key"][:1],
+                    "doc_ids": _lists(whole, chunk["doc_id"]),
+                    "packed": _pack([np.insert(ids, offsets[1:], BOUNDARY)], whole),
+                    "rare": _lists(whole, rare.dictionary.cast(pa.string())),
+                }
+            )
+
+
+def _decoded(batches: Batches) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """Each chunk's first key, its ``doc_id`` values, its token ids, and where each text begins."""
+    for batch in batches:
+        for row in (batch.slice(at, 1) for at in range(len(batch))):
+            (ids,) = _columns(row["packed"], 1)
+            offsets = np.append(0, np.flatnonzero(ids == BOUNDARY) + 1)
+            yield row["first_key"][0].as_py(), row["doc_ids"].flatten(), ids, offsets
+
+
+def _trigrams(ids: np.ndarray) -> Trigrams:
+    """The trigram that ends at each token. One text's end is the next one's start."""
     previous = np.roll(ids, 1)
-    return trigram_keys(np.where(previous == BOUNDARY, NOTHING, np.roll(ids, 2)), previous, ids)
+    return previous, ids, np.where(previous == BOUNDARY, NOTHING, np.roll(ids, 2))
 
 
 def _dealt(keys: np.ndarray, n_places: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,35 +150,52 @@ def _dealt(keys: np.ndarray, n_places: int) -> tuple[np.ndarray, np.ndarray]:
     return order, places[order].astype(np.int32)
 
 
+def _sharded(trigrams: Trigrams, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Deal trigrams to shards by their last two tokens."""
+    return _dealt((trigrams[0].astype(np.int64) << 32) + trigrams[1], n_shards)
+
+
 def _pack(columns: list[np.ndarray], starts: np.ndarray) -> pa.Array:
-    """Rows of small integers as variable-length bytes, in one value per run of rows."""
-    data, sizes = encode_varints(np.stack(columns, 1, dtype=np.uint32, casting="unsafe").ravel())
+    """Rows of integers as variable-length bytes, in one value per run of rows."""
+    kind = np.min_scalar_type(max(column.max() for column in columns))
+    data, sizes = encode_varints(np.stack(columns, 1, dtype=kind, casting="unsafe").ravel())
     lengths = np.add.reduceat(sizes, starts * len(columns), dtype=np.int64)
     return chunks.from_raw_bytes(data, chunks.offsets_from(lengths)).cast(pa.binary())
 
 
+def _columns(packed: pa.Array, n_columns: int) -> np.ndarray:
+    return decode_varints(chunks.raw_bytes(packed)[0]).reshape(-1, n_columns).T
+
+
 def _unpack(run: Batches, n_columns: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Bounded slices of a shard's rows, each with the columns that are packed in them."""
     for batch in run:
         sizes = pc.binary_length(batch["packed"]).to_numpy()
         for rows in bounded_slices(sizes, _PACKED_BYTES_AT_ONCE):
-            data, _ = chunks.raw_bytes(batch["packed"][rows])
-            yield batch[rows], decode_varints(data).reshape(-1, n_columns).T
+            yield batch[rows], _columns(batch["packed"][rows], n_columns)
 
 
-def _sum_by_key(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
+def _grouped(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The sorted distinct rows, an order that sorts all rows, and where each group begins in it."""
+    keys = sort_keys(*columns)
+    order = np.argsort(keys)
     starts = run_starts(keys[order])
-    return keys[order[starts]], chunks.range_sums(values[order], np.append(starts, len(keys)))
+    firsts = order[starts]
+    return [column[firsts] for column in columns], order, np.append(starts, len(keys))
+
+
+def _sum_by_key(parts: list[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    *columns, values = map(np.concatenate, zip(*parts))
+    distinct, order, offsets = _grouped(columns)
+    return [*distinct, chunks.range_sums(values[order], offsets)]
 
 
-def _totals(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _totals(parts: Iterable[Sequence[np.ndarray]], key_columns: int = 1) -> list[np.ndarray]:
     """The sorted distinct keys of a stream of keys and values, each with its sum.
 
     Parts are summed as they come, so memory follows the distinct keys, not the stream.
     """
-    held, waiting = [(np.zeros(0, np.int64),) * 2], 0
+    held, waiting = [[np.zeros(0, np.uint32)] * (key_columns + 1)], 0
     for part in parts:
         held.append(part)
         if (waiting := waiting + len(part[0])) > max(_ENTRIES_AT_ONCE, len(held[0][0])):
@@ -165,22 +208,25 @@ def _lists(starts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
 
 
 class NgramModel:
-    """A trained model: its table of word counts, and its tries in the shared file system."""
+    """A trained model: its table of words, and its tries in the shared file system."""
 
     def __init__(self, workspace: Workspace, vocabulary: DataFrame, design: Design):
         spark = workspace.spark
         self.vocabulary, self.design = vocabulary, design
         self._tries = Location.of(spark, workspace.path(design.tries))
 
-        frequent = _may_be_frequent(vocabulary).where(F.col("count") >= design.min_frequent_count)
-        frequent = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-        n_texts = vocabulary.where(F.col("word") == _END).agg(F.sum("count")).first()[0] or 0
-        counts = np.concatenate([[0, n_texts, 0], frequent["count"].to_numpy()])
-        masses = counts + 1.0
-        counts[RARE] = design.n_tokens - counts.sum()
-        masses[RARE] = max(design.mass - masses[FIRST_WORD:].sum() - masses[BOUNDARY], 1)
-        smoothing = design.bigram_prior, design.trigram_prior, counts, masses / design.mass
-        self._frequent = spark.sparkContext.broadcast(frequent["word"].combine_chunks())
+        words = vocabulary.where(F.col("id") >= FIRST_WORD)
+        is_short = F.octet_length("word") <= _LONGEST_FREQUENT_WORD
+        frequent = words.where(is_short & (F.col("id") < FIRST_WORD + design.frequent_words))
+        frequent = frequent.select("word", "id").toArrow().sort_by("id")
+        frequent = {name: frequent[name].combine_chunks() for name in frequent.column_names}
+        # Among n tokens there are fewer than sqrt(2 n) different counts.
+        runs = words.groupBy("count").agg(F.min("id").alias("id")).toArrow().sort_by("id")
+        n_texts = vocabulary.where(F.col("id") == BOUNDARY).agg(F.sum("count")).first()[0] or 0
+        first_ids = np.concatenate([[NOTHING, BOUNDARY, UNSEEN], runs["id"].to_numpy()])
+        counts = np.concatenate([[0, n_texts, 0], runs["count"].to_numpy()])
+        smoothing = design.bigram_prior, design.trigram_prior, design.mass, first_ids, counts
+        self._frequent = spark.sparkContext.broadcast(pa.record_batch(frequent))
         self._smoothing = spark.sparkContext.broadcast(smoothing)
 
     @staticmethod
@@ -189,57 +235,85 @@ class NgramModel:
         design = Design(**workspace.table("design").read().first().asDict())
         return NgramModel(workspace, workspace.table("vocabulary").read(), design)
 
+    def _encode(self, texts: DataFrame) -> DataFrame:
+        """Stage the ids of all tokens, by chunk. Its texts have the keys from ``first_key`` on."""
+        frequent, first_spare = self._frequent, FIRST_WORD + self.design.frequent_words
+
+        def split(batches: Batches) -> Batches:
+            return _split(batches, frequent.value, first_spare)
+
+        def fill_in(chunk: pa.Table, found: pa.Table) -> pa.Table:
+            (ids,) = _columns(chunk["packed"].combine_chunks(), 1).astype(np.int64)
+            rare = np.flatnonzero(ids >= first_spare)
+            places = ids[rare] - first_spare
+            own_ids = np.full(places.max(initial=0) + 1, UNSEEN)
+            own_ids[found["place"].to_numpy()] = found["id"].to_numpy()
+            ids[rare] = own_ids[places]
+            packed = _pack([ids], np.zeros(1, np.int64))
+            return chunk.drop_columns("packed").append_column("packed", packed)
+
+        keyed = texts.withColumn("key", F.monotonically_increasing_id())
+        drafts = stage(keyed.mapInArrow(split, f"{_ENCODED}, rare array<string>"))
+        # A chunk asks for a word only once, so no word is a hot key.
+        asked = drafts.select("first_key", F.posexplode("rare")).toDF("asker", "place", "word")
+        found = asked.hint("merge").join(self.vocabulary, "word").select("asker", "place", "id")
+        by_chunk = drafts.drop("rare").groupBy("first_key").cogroup(found.groupBy("asker"))
+        encoded = stage(by_chunk.applyInArrow(fill_in, _ENCODED))
+        release(drafts)
+        return encoded
+
     def _write_tries(self, texts: DataFrame) -> None:
-        frequent, smoothing, folder = self._frequent, self._smoothing, self._tries
-        n_shards = self.design.n_shards
+        smoothing, folder, n_shards = self._smoothing, self._tries, self.design.n_shards
 
         def count(batches: Batches) -> Batches:
-            for _, ids, _, _ in _encoded(batches, frequent.value):
-                keys, counts = np.unique(_trigrams(ids), return_counts=True)
-                order, shards = _dealt(keys >> ID_BITS, n_shards)
+            for _, _, ids, _ in _decoded(batches):
+                trigrams, _, offsets = _grouped(_trigrams(ids))
+                order, shards = _sharded(trigrams, n_shards)
                 starts = run_starts(shards)
-                packed = _pack([*trigram_ids(keys[order]), counts[order]], starts)
+                packed = _pack([column[order] for column in (*trigrams, np.diff(offsets))], starts)
                 yield pa.record_batch({"shard": shards[starts], "packed": packed})
 
         def build(batches: Batches) -> Batches:
             for shard, run in runs_by(batches, "shard"):
-                unpacked = (columns for _, columns in _unpack(run, 4))
-                keys, counts = _totals((trigram_keys(*ids), counts) for *ids, counts in unpacked)
+                *trigrams, counts = _totals((columns for _, columns in _unpack(run, 4)), 3)
                 file = NewFile(folder)
-                write_arrays(file, Trie.encode(keys, counts, Smoothing(*smoothing.value)))
+                write_arrays(file, Trie.encode(trigrams, counts, Smoothing(*smoothing.value)))
                 file.publish(f"{shard}.trie")
-                yield pa.record_batch({"trigrams": [len(keys)], "bytes": [file.size]})
+                yield pa.record_batch({"trigrams": [len(counts)], "bytes": [file.size]})
 
         spark = texts.sparkSession
+        encoded = self._encode(texts.withColumn("doc_id", F.lit(None).cast("long")))
         every_shard = spark.range(n_shards).selectExpr("int(id)", "binary('')")
         tasks = min(n_shards, _SHARDS_PER_TASK_SLOT * shuffle_tasks(spark))
         stage(
-            texts.mapInArrow(count, "shard int, packed binary")
+            encoded.mapInArrow(count, "shard int, packed binary")
             .union(every_shard)
             .repartitionById(tasks, "shard")
             .sortWithinPartitions("shard")
             .mapInArrow(build, "trigrams long, bytes long")
         )
+        release(encoded)
 
-    def _context_lifts(self, texts: DataFrame, n_texts: int) -> DataFrame:
+    def _context_lifts(self, encoded: DataFrame, n_texts: int) -> DataFrame:
         """Sums that tell, per ``key``, how much the tries add to the texts' score by unigrams."""
-        frequent, smoothing, folder = self._frequent, self._smoothing, self._tries
-        cores = texts.sparkSession.sparkContext.defaultParallelism
+        smoothing, folder = self._smoothing, self._tries
+        cores = encoded.sparkSession.sparkContext.defaultParallelism
         n_shards, n_groups = self.design.n_shards, cores + n_texts // _DOCUMENTS_PER_TASK
 
         def ask(batches: Batches) -> Batches:
-            for chunk, ids, offsets, _ in _encoded(batches, frequent.value):
-                keys = _trigrams(ids)
-                order, shards = _dealt(keys >> ID_BITS, n_shards)
+            for first_key, _, ids, offsets in _decoded(batches):
+                trigrams = _trigrams(ids)
+                order, shards = _sharded(trigrams, n_shards)
                 text = owners(offsets)[order]
                 starts, runs = run_starts(shards), run_starts(shards, text)
                 first_run = np.searchsorted(runs, starts)
                 yield pa.record_batch(
                     {
                         "shard": shards[starts],
-                        "packed": _pack([*trigram_ids(keys[order])], starts),
-                        "keys": _lists(first_run, chunk["key"].take(text[runs])),
-                        "lengths": _lists(first_run, np.diff(runs, append=len(keys)).astype("i4")),
+                        "packed": _pack([column[order] for column in trigrams], starts),
+                        "first_key": np.full(len(starts), first_key),
+                        "n_texts": np.diff(first_run, append=len(runs)),
+                        "texts": _pack([text[runs], np.diff(runs, append=len(ids))], first_run),
                     }
                 )
 
@@ -247,14 +321,16 @@ class NgramModel:
             for shard, run in runs_by(batches, "shard"):
                 trie = Trie(map_arrays(folder, f"{shard}.trie"))
                 for rows, ids in _unpack(run, 3):
-                    trigrams, which = np.unique(trigram_keys(*ids), return_inverse=True)
-                    lifts = np.rint(trie.lifts(trigrams, Smoothing(*smoothing.value)) * _LIFT_UNITS)
-                    runs = chunks.offsets_from(rows["lengths"].flatten().to_numpy())
-                    sums = chunks.range_sums(lifts.astype(np.int64)[which], runs)
-                    yield rows["keys"].flatten().to_numpy(), sums
+                    trigrams, order, offsets = _grouped(ids)
+                    found = np.rint(trie.lifts(trigrams, Smoothing(*smoothing.value)) * _LIFT_UNITS)
+                    lifts = np.empty(len(order), np.int64)
+                    lifts[order] = np.repeat(found.astype(np.int64), np.diff(offsets))
+                    text, lengths = _columns(rows["texts"], 2)
+                    firsts = np.repeat(rows["first_key"].to_numpy(), rows["n_texts"].to_numpy())
+                    yield firsts + text, chunks.range_sums(lifts, chunks.offsets_from(lengths))
 
         def answer(batches: Batches) -> Batches:
-            keys, sums = _totals(answers(batches))
+            keys, sums = (column.astype(np.int64) for column in _totals(answers(batches)))
             order, groups = _dealt(keys, n_groups)
             starts = run_starts(groups)
             lists = [_lists(starts, values[order]) for values in (keys, sums)]
@@ -266,9 +342,10 @@ class NgramModel:
                 keys, sums = _totals(parts)
                 yield pa.record_batch({"key": keys, "lift": sums / _LIFT_UNITS})
 
+        question = "shard int, packed binary, first_key long, n_texts long, texts binary"
         # Any task can map any shard, so Spark may split the shard of a very frequent word pair.
         return (
-            texts.mapInArrow(ask, "shard int, packed binary, keys array<long>, lengths array<int>")
+            encoded.mapInArrow(ask, question)
             .hint("rebalance", "shard")
             .sortWithinPartitions("shard")
             .mapInArrow(answer, "group int, keys array<long>, lifts array<long>")
@@ -277,63 +354,41 @@ class NgramModel:
             .mapInArrow(add_up, "key long, lift double")
         )
 
-    def _frequent_sums(self, texts: DataFrame) -> DataFrame:
-        """Per row: the sum of log10(count + 1) over its frequent tokens, and its ``rare`` words."""
-        frequent, smoothing = self._frequent, self._smoothing
+    def _base_scores(self, encoded: DataFrame) -> DataFrame:
+        """Per text: its tokens, those seen in training, and its score by add-one unigrams."""
+        smoothing, log_mass = self._smoothing, math.log10(self.design.mass)
 
         def add_up(batches: Batches) -> Batches:
-            counts = Smoothing(*smoothing.value).counts.copy()
-            counts[RARE] = 0
-            logs = np.log10(counts + 1)
-            for chunk, ids, offsets, rare in _encoded(batches, frequent.value):
-                first_rare = chunks.offsets_from(ids == RARE)[offsets].astype(np.int32)
+            for first_key, doc_ids, ids, offsets in _decoded(batches):
+                counts, n_tokens = Smoothing(*smoothing.value).counts(ids), np.diff(offsets)
+                logs = np.add.reduceat(np.log10(counts + 1), offsets[:-1])
                 yield pa.record_batch(
                     {
-                        "doc_id": chunk["doc_id"],
-                        "key": chunk["key"],
-                        "n_tokens": np.diff(offsets),
-                        "known": chunks.range_sums(counts[ids] > 0, offsets),
-                        "logs": np.add.reduceat(logs[ids], offsets[:-1]),
-                        "rare": pa.ListArray.from_arrays(first_rare, rare),
+                        "doc_id": doc_ids,
+                        "key": first_key + np.arange(len(doc_ids)),
+                        "n_tokens": n_tokens,
+                        "n_known": chunks.range_sums(counts > 0, offsets),
+                        "base_score": logs - n_tokens * log_mass,
                     }
                 )
 
-        sums = "n_tokens long, known long, logs double, rare array<string>"
-        return texts.mapInArrow(add_up, f"doc_id long, key long, {sums}")
+        sums = "n_tokens long, n_known long, base_score double"
+        return encoded.mapInArrow(add_up, f"doc_id long, key long, {sums}")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of its text.
 
         ``base_score`` is that by add-one unigrams, and ``score`` that by the trigram model. A null
         or empty text is its end token alone. Every row is scored, whether its id is null or
-        repeated; a 64-bit hash of id and text tells rows apart. Other columns are ignored, and no
-        rows give none.
+        repeated. Other columns are ignored, and no rows give none.
         """
-        key = F.xxhash64("doc_id", F.isnull("doc_id"), "text").alias("key")
-        texts = docs.select(F.col("doc_id").cast("long"), key, or_empty("text").alias("text"))
-        rows, n_texts = stage_counted(self._frequent_sums(texts))
-        lifts = stage(self._context_lifts(texts.drop("doc_id"), n_texts))
-
-        rare = rows.select("key", F.explode("rare").alias("word"))
-        counted = look_up(rare, {"word": self.vocabulary}, split_by="key")
-        parts = [
-            counted.selectExpr("key", "1 AS rare_known", "log10(count + 1) AS rare_logs"),
-            rows.selectExpr("key", "1 AS copies"),
-        ]
-        for part in parts:
-            lifts = lifts.unionByName(part, allowMissingColumns=True)
-        per_copy = [
-            (F.zeroifnull(F.sum(name)) / F.sum("copies")).alias(name)
-            for name in ("lift", "rare_known", "rare_logs")
-        ]
-        base = F.expr("logs + rare_logs") - F.col("n_tokens") * math.log10(self.design.mass)
-        return rows.join(lifts.groupBy("key").agg(*per_copy), "key").select(
-            "doc_id",
-            "n_tokens",
-            F.expr("known + bigint(rare_known)").alias("n_known"),
-            base.alias("base_score"),
-            (base + F.col("lift")).alias("score"),
-        )
+        texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+        encoded = self._encode(texts)
+        rows, n_texts = stage_counted(self._base_scores(encoded))
+        lifts = stage(self._context_lifts(encoded, n_texts))
+        release(encoded)
+        scored = rows.join(lifts.groupBy("key").agg(F.sum("lift").alias("lift")), "key")
+        return scored.withColumn("score", F.expr("base_score + lift")).drop("key", "lift")
 
 
 def train_ngram_model(
@@ -346,25 +401,22 @@ def train_ngram_model(
 ) -> NgramModel:
     """Learn from the whole ``text`` of every row, and store the model in ``folder``.
 
-    At most ``frequent_words`` words, of up to 64 bytes, get their own ids; only they are broadcast.
-    There is a shard for every ``shard_tokens`` tokens. A null text counts as empty, a repeated row
-    counts each time, and no rows give a model to which every token is unknown.
+    The ids of at most ``frequent_words`` words, of up to 64 bytes, are broadcast, which only saves
+    work. There is a shard for every ``shard_tokens`` tokens. A null text counts as empty, a
+    repeated row counts each time, and no rows give a model to which every token is unknown.
     """
-    if frequent_words + FIRST_WORD > 1 << ID_BITS:
-        raise ValueError(f"token ids have {ID_BITS} bits")
     workspace = Workspace(docs.sparkSession, folder)
     # The design is written last, so a model whose training was stopped can't be loaded.
     workspace.table("design").drop_if_exists()
     texts = docs.select(or_empty("text").alias("text"))
-    tallies = texts.mapInArrow(_count_words, "word string, count long").groupBy("word")
-    vocabulary = workspace.save("vocabulary", tallies.agg(F.sum("count").alias("count")))
+    vocabulary = _save_vocabulary(workspace, texts)
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     design = Design(
         tries=f"tries/{uuid4().hex}",
         n_shards=n_tokens // shard_tokens + 1,
         n_tokens=n_tokens,
         n_distinct=n_distinct,
-        min_frequent_count=_min_frequent_count(vocabulary, frequent_words),
+        frequent_words=frequent_words,
         bigram_prior=float(bigram_prior),
         trigram_prior=float(trigram_prior),
     )

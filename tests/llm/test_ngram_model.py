@@ -5,34 +5,31 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from ridgemill.llm import jobs, ngram_model
-from ridgemill.llm.kernels.trie import STEPS_PER_DECADE
+from ridgemill.llm.kernels.trie import FIRST_WORD, STEPS_PER_DECADE, Smoothing, Trie
 from ridgemill.llm.ngram_model import NgramModel, train_ngram_model
 from tests.llm.corpus import frame, lower_words_of, odd_rows, prose, stored_rows
 from tests.support import assert_same_rows
 
-START, END, RARE = " start", " end", " rare"
+START, END, UNSEEN = " start", " end", " unseen"
 
 
 class PlainModel:
-    def __init__(self, texts: list, min_count: int, bigram_prior: float, trigram_prior: float):
+    def __init__(self, texts: list, bigram_prior: float, trigram_prior: float):
         self.words = Counter(word for text in texts for word in [*lower_words_of(text), END])
         self.mass = self.words.total() + len(self.words) + 1
-        self.unigrams = {
-            word: (count + 1) / self.mass
-            for word, count in self.words.items()
-            if word == END or count >= min_count and len(word.encode()) <= 64
-        }
-        self.unigrams[RARE] = 1 - math.fsum(self.unigrams.values())
+        self.unigrams = {word: (count + 1) / self.mass for word, count in self.words.items()}
+        self.unigrams[UNSEEN] = 1 / self.mass
         self.priors, self.seen, self.followed = (bigram_prior, trigram_prior), Counter(), Counter()
         for u, v, w in (trigram for text in texts for trigram in self.trigrams(text)):
             self.seen.update([(v, w), (u, v, w)] if u else [(v, w)])
             self.followed.update([v, (u, v)] if u else [v])
 
     def trigrams(self, text: str | None) -> list[tuple]:
-        classes = [word if word in self.unigrams else RARE for word in lower_words_of(text)]
+        classes = [word if word in self.unigrams else UNSEEN for word in lower_words_of(text)]
         padded = [None, START, *classes, END]
         return list(zip(padded, padded[1:], padded[2:]))
 
@@ -59,8 +56,6 @@ class PlainModel:
             counts = [self.words[word] for word in [*lower_words_of(text), END]]
             base = math.fsum(math.log10((count + 1) / self.mass) for count in counts)
             score = math.fsum(self.quantised(*trigram) for trigram in self.trigrams(text))
-            rare = [self.words[w] + 1 for w in lower_words_of(text) if w not in self.unigrams]
-            score += math.fsum(math.log10(n / self.mass / self.unigrams[RARE]) for n in rare)
             return str(doc_id), len(counts), sum(map(bool, counts)), base, score
 
         expected = sorted(figures(*row) for row in rows)
@@ -71,7 +66,7 @@ class PlainModel:
 
 
 def test_the_formulas_give_probabilities():
-    plain = PlainModel([prose(n) for n in range(5)], 2, 7.0, 3.0)
+    plain = PlainModel([prose(n) for n in range(5)], 7.0, 3.0)
     for u, v, _ in [*plain.trigrams(prose(0))[:6], ("the", "the", None)]:
         assert math.fsum(plain.trigram(u, v, w) for w in plain.unigrams) == pytest.approx(1)
 
@@ -82,16 +77,41 @@ def test_odd_rows_over_many_shards_with_rare_words(spark, out_dir, without_broad
     train_ngram_model(frame(spark, training), out_dir, 200, 500, bigram_prior=7, trigram_prior=3)
     model = NgramModel.load(spark, out_dir)
     assert len(list(Path(out_dir).rglob("*.trie"))) == model.design.n_shards > 80
-    plain = PlainModel([row[1] for row in training], model.design.min_frequent_count, 7, 3)
-    assert 100 < len(plain.unigrams) <= 202 < len(plain.words)
+    plain = PlainModel([row[1] for row in training], 7, 3)
+    assert 100 < len(model._frequent.value) <= 200 < len(plain.words)
     plain.check(model.score(frame(spark, rows)).collect(), rows)
 
 
+@pytest.mark.parametrize("frequent_words", [0, 2])
+def test_words_that_are_not_broadcast_keep_their_own_ngrams(spark, configure, frequent_words):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    training = [(1, "the red fox of the blue jay of the"), (2, "of the " * 5), (3, prose(1))]
+    rows = [*training, (4, "the red fox"), (5, "the red jay"), (6, "the red newt")]
+    model = train_ngram_model(frame(spark, training), None, frequent_words, 50, 7, 3)
+    scored = model.score(frame(spark, rows)).collect()
+    scores = {row.doc_id: row.score for row in scored}
+    assert scores[4] > scores[5]
+    PlainModel([text for _, text in training], 7, 3).check(scored, rows)
+
+
+@pytest.mark.parametrize("first_id", [1 << 21, 1 << 32, 1 << 45])
+def test_wide_ids_score_as_narrow_ones(first_id):
+    def lifts(first: int) -> list[float]:
+        ids = np.random.default_rng(0).integers(0, 12, 500) + first
+        packed = ngram_model._pack(list(ngram_model._trigrams(ids)), np.array([0]))
+        trigrams, _, offsets = ngram_model._grouped(ngram_model._columns(packed, 3))
+        smoothing = Smoothing(7, 3, 513, *np.unique(ids, return_counts=True))
+        trie = Trie(Trie.encode(trigrams, np.diff(offsets), smoothing))
+        return trie.lifts(trigrams, smoothing).tolist()
+
+    assert lifts(first_id) == lifts(FIRST_WORD)
+
+
 def test_the_job_learns_from_all_but_one_fold(spark, sample_dir):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     texts = [text for doc_id, text in rows if doc_id not in held_out]
-    plain = PlainModel(texts, 1, ngram_model.BIGRAM_PRIOR, ngram_model.TRIGRAM_PRIOR)
+    plain = PlainModel(texts, ngram_model.BIGRAM_PRIOR, ngram_model.TRIGRAM_PRIOR)
     scored = jobs.score_with_ngrams(spark, sample_dir).collect()
     plain.check(scored, rows)
     assert {row.doc_id for row in scored if row.held_out} == held_out
