@@ -3,6 +3,7 @@
 import math
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,6 +95,37 @@ def store_binned_gallery(
     return table.read().groupBy("bin_no").agg(F.count("*").alias("templates"))
 
 
+def _best_with_lanes(sides: Sides, top: int) -> DataFrame:
+    """The lists of a full search, with the ``lane`` of each listed image's best template."""
+    lane = F.max_by("gallery_lane", F.struct("score", "gallery_lane"))
+    per_image = (
+        match(sides, keep=Keep(differing="image_id", best=top, best_of="image_id"))
+        .groupBy("probe_template_id", "gallery_id")
+        .agg(F.max("score").alias("score"), lane.alias("lane"))
+    )
+    return top_per_group(per_image, ["probe_template_id"], [F.desc("score"), "gallery_id"], top)
+
+
+def _bins_needed(lists: DataFrame, probes: DataFrame, centres: np.ndarray, recall: float) -> int:
+    """The fewest nearest bins that hold ``recall`` of the listed images, and of the first places.
+
+    Other probes will fare a little differently, so two standard errors are taken off each share.
+    """
+    order = flow_bins.nearest("directions", centres, len(centres))["bin_no"]
+    routes = probes.select("template_id", order).toDF("probe_template_id", "order")
+    depth = F.array_position("order", F.col("lane"))
+    by_probe = lists.join(routes, "probe_template_id").groupBy("probe_template_id")
+    depths = by_probe.agg(F.collect_list(depth), F.min_by(depth, "place")).collect()
+    if len(depths) < 2 or recall == 1:
+        return len(centres)
+    visited = np.arange(1, len(centres) + 1)
+    kept = np.array(
+        [[(visited[:, None] >= every).mean(1), visited >= first] for _, every, first in depths]
+    )
+    assured = kept.mean(0) - 2 * kept.std(0, ddof=1) / math.sqrt(len(kept))
+    return int(visited[(assured >= recall).all(0)][0])
+
+
 def identify_in_bins(
     spark: SparkSession,
     data_dir: str,
@@ -102,14 +134,21 @@ def identify_in_bins(
     top: int = 5,
     visited: int | None = None,
     gallery_dir: str | None = None,
+    recall: float = 0.95,
+    trial_probes: int = 128,
 ) -> DataFrame:
     """List each probe's best gallery images, searching only the bins of ridge flow nearest to it.
 
     ``gallery_dir`` holds the result of ``store_binned_gallery``, of which only the visited bins are
-    read; without it, that job is run first. By default a probe visits 1.5 times the root of the
-    number of bins, a share that falls as the gallery grows. A template without a valid direction
-    map can't be ruled out, and meets the whole other side.
+    read; without it, that job is run first. A template without a valid direction map can't be
+    ruled out, and meets the whole other side.
+
+    Unless ``visited`` fixes the number of bins, ``trial_probes`` random probes search the whole
+    gallery and keep their exact lists. The others visit as many bins as it takes to find the share
+    ``recall`` of those lists' images, and of their first places. A recall of 1 visits every bin.
     """
+    if not 0 < recall <= 1:
+        raise ValueError("recall must be above 0 and at most 1")
     if not gallery_dir:
         gallery_dir = Workspace(spark).folder
         store_binned_gallery(spark, data_dir, gallery_dir, gallery_name)
@@ -120,16 +159,24 @@ def identify_in_bins(
         raise ValueError(f"{gallery_dir} doesn't hold the bins of the group {gallery_name!r}")
 
     centres = flow_bins.centres_from(routing.read())
-    visited = visited or math.ceil(1.5 * math.sqrt(len(centres)))
+    waiting, exact = _with_flow(spark, data_dir, probe_name), None
+    if not visited:
+        waiting = stage(waiting)
+        drawn = waiting.dropna(subset="directions").orderBy(F.xxhash64("template_id"))
+        trial, size = stage_counted(drawn.limit(trial_probes))
+        everything = Sides(trial.drop("directions"), gallery, size, about["templates"])
+        exact = stage(_best_with_lanes(everything, top))
+        visited = _bins_needed(exact, trial, centres, recall)
+        waiting = waiting.join(trial, "template_id", "anti")
     nearest = flow_bins.nearest("directions", centres, visited)
     lanes = F.coalesce(nearest["bin_no"], F.sequence(F.lit(0), F.lit(len(centres) - 1)))
     lane = F.explode(F.array_append(lanes, UNBINNED))
-    routed = _with_flow(spark, data_dir, probe_name).withColumn("lane", lane)
-    probes = stage(routed.drop("directions"))
+    probes = stage(waiting.withColumn("lane", lane).drop("directions"))
     visits = dict(probes.groupBy("lane").count().collect())
     gallery = gallery.where(F.col("lane").isin(list(visits)))
     sides = Sides(probes, gallery, visits.get(UNBINNED, 0), about["templates"])
-    return matching.best_images(sides, top, "lane")
+    found = matching.best_images(sides, top, "lane")
+    return found if exact is None else found.unionByName(exact.drop("lane"))
 
 
 def cascade_identify(

@@ -187,6 +187,16 @@ def test_visiting_the_nearest_bins_finds_most_mates(spark, large_dir):
     assert len(full & binned) >= 0.9 * len(full) > 20
 
 
+def test_a_search_of_many_bins_keeps_its_recall(spark, large_dir, out_dir):
+    assert search.store_binned_gallery(spark, large_dir, out_dir, bins=96).count() >= 80
+    full = tuples(search.identify_probes(spark, large_dir, "audit"))
+    lists = search.identify_in_bins(spark, large_dir, "audit", gallery_dir=out_dir, trial_probes=30)
+    found = set(tuples(lists.drop("place")))
+    for places in (1, 5):
+        expected = {(probe, image, score) for probe, place, image, score in full if place <= places}
+        assert len(found & expected) >= 0.9 * len(expected) > 100
+
+
 def test_scorers_are_compared_on_the_labelled_claims(spark, data_dir):
     truth = {row[:2]: row[2] for row in tuples(run_sql(data_dir, learning_sql.LABELLED_CLAIMS))}
     aligned = tuples(run_sql(data_dir, search_sql.ALIGN_PAIRS))
