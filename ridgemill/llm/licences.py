@@ -1,8 +1,9 @@
 """Finding licence notices with a trained paragraph classifier, confirmed against templates.
 
-A multinomial logistic regression over the words and word pairs of a paragraph names its licence
-family, or ``unknown``. Held-out examples calibrate its temperature and the unknown class's share. A
-prediction counts only if the paragraph also holds most word pairs of one of the family's templates.
+A multinomial logistic regression over the words and word pairs of a paragraph names the licence
+families that are likelier than ``unknown``. Held-out examples calibrate its temperature and the
+unknown class's share. A prediction counts only if the paragraph also holds most word pairs of one
+of the family's templates.
 
 The model's size is bounded by the catalogue's wordings, whatever the corpus. It is compiled into
 one expression of built-in functions, so a scan needs no shuffle, no join and no Python.
@@ -36,6 +37,8 @@ MIN_SIMILARITY = 0.75
 # A paragraph ends at a blank line, or with a sentence at the end of a line.
 _PARAGRAPH_END = r"[.!?]\r?\n|\n[ \t\r]*+\n"
 _LEGAL_TALK = r"(?i)licen[cs]|copyright|©|rights|rechte|droits|derechos|public domain|permi[st]"
+# Any notice lifts many families above unknown. A further one is named if it has half a template.
+_NAMED_SIMILARITY = 0.5
 _EXAMPLES_PER_CLASS = 400
 _WORDS_DROPPED = 0.1
 _HELD_OUT_EVERY = 4
@@ -97,7 +100,12 @@ class LicenceModel(NamedTuple):
         return LicenceModel(**load_fields(spark, folder, _SAVED_AS))
 
     def findings(self, text: Column | str, min_probability: float = MIN_PROBABILITY) -> Column:
-        """Per paragraph with a likely family: ``probability``, ``similarity`` and ``family``."""
+        """Per paragraph and family that it names: ``probability``, ``similarity`` and ``family``.
+
+        A family must reach ``min_probability`` against the unknown class alone, since notices in
+        one paragraph share their probability. A template says nothing if likelier families account
+        for all its word pairs that are present, as CC BY-NC does for CC BY.
+        """
         slots = [{gram: number for number, gram in enumerate(bucket)} for bucket in self.buckets]
         slots = _constant(slots, "array<map<string, int>>")
         weights = [list(bucket.values()) for bucket in self.buckets]
@@ -112,34 +120,55 @@ class LicenceModel(NamedTuple):
             row = weights[at % len(self.buckets)][F.floor(at / len(self.buckets))]
             return F.zip_with(logits, row, lambda logit, weight: logit + weight)
 
+        def likely(probabilities: Column) -> Column:
+            def beats_unknown(family: Column) -> Column:
+                needed = min_probability * (family["p"] + probabilities[0])
+                return (family["label"] > 0) & (family["p"] >= needed)
+
+            each = F.transform(probabilities, lambda p, i: F.struct(p.alias("p"), i.alias("label")))
+            return F.sort_array(F.filter(each, beats_unknown), asc=False)
+
+        def described(finding: Column) -> Column:
+            return F.struct(
+                finding["p"].alias("probability"),
+                finding["similarity"].alias("similarity"),
+                F.lit(self.classes)[finding["label"]].alias("family"),
+            )
+
         def classify(paragraph: Column) -> Column:
-            def similarity(label: Column) -> Column:
-                def best(pairs: Column) -> Column:
-                    shares = F.transform(
-                        templates[label], lambda t: F.size(F.array_intersect(pairs, t)) / F.size(t)
-                    )
-                    return F.array_max(shares)
-
-                return let(_word_pairs(paragraph), best)
-
-            def finding(probabilities: Column) -> Column:
-                top = F.array_max(probabilities)
-                label = F.array_position(probabilities, top) - 1
-                fields = F.struct(
-                    top.alias("probability"),
-                    similarity(label).alias("similarity"),
-                    F.lit(self.classes)[label].alias("family"),
-                )
-                return F.when((label > 0) & (top >= min_probability), fields)
+            def named(candidates: Column, pairs: Column) -> Column:
+                def add_if_named(found: Column, candidate: Column) -> Column:
+                    likelier = F.transform(found["label"], lambda label: templates[label])
+                    taken = F.flatten(F.flatten(likelier))
+
+                    def share(template: Column) -> Column:
+                        held = F.array_intersect(pairs, template)
+                        is_new = F.size(F.array_except(held, taken)) > 0
+                        return F.when(is_new, F.size(held) / F.size(template)).otherwise(0.0)
+
+                    def extended(similarity: Column) -> Column:
+                        finding = candidate.withField("similarity", similarity)
+                        is_named = (F.size(found) == 0) | (similarity >= _NAMED_SIMILARITY)
+                        return F.when(is_named, F.concat(found, F.array(finding))).otherwise(found)
+
+                    shares = F.transform(templates[candidate["label"]], share)
+                    return let(F.array_max(shares), extended)
+
+                none = _constant([], "array<struct<p: double, label: int, similarity: double>>")
+                return F.transform(F.aggregate(candidates, none, add_if_named), described)
+
+            def compare(candidates: Column) -> Column:
+                found = let(_word_pairs(paragraph), lambda pairs: named(candidates, pairs))
+                return F.when(F.size(candidates) > 0, found)
 
             def judge(known: Column) -> Column:
                 logits = F.aggregate(known, _constant(self.intercepts, "array<double>"), add)
-                return F.when(F.size(known) > 0, let(_softmax(logits), finding))
+                return F.when(F.size(known) > 0, let(let(_softmax(logits), likely), compare))
 
             places = F.transform(_ngrams(terms(paragraph)), place)
             return let(F.array_distinct(F.array_compact(places)), judge)
 
-        return F.array_compact(F.transform(_paragraphs(text), classify))
+        return F.flatten(F.array_compact(F.transform(_paragraphs(text), classify)))
 
     def scan(
         self,

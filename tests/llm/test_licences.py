@@ -48,6 +48,20 @@ def test_unseen_wordings_alone_and_within_a_paragraph(spark, model, between):
     assert {text: found[n] for n, text in enumerate(NOTICES)} == NOTICES
 
 
+def test_every_notice_of_a_paragraph_is_reported(spark, model):
+    # These notices are made up for the test.
+    expected = {
+        "All rights reserved. Licensed under the MIT License.": ["mit", "proprietary"],
+        "Licensed under the MIT License or the Apache License, Version 2.0.": ["apache", "mit"],
+        "Text under CC BY 4.0, photos under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
+        "Photos under CC BY-NC 4.0.": ["cc-by-nc"],
+        "Released under the GNU Lesser General Public License, version 3.": ["lgpl"],
+    }
+    found = sorted(model.scan(frame(spark, list(enumerate(expected)))).collect())
+    assert {text: row.licences for text, row in zip(expected, found)} == expected
+    assert not any(row.n_unconfirmed for row in found)
+
+
 def test_the_corpus_has_exactly_its_planted_notices(model, sample_dir, sample_docs):
     marks = {
         "apache": "APACHE LICENSE",
