@@ -1,8 +1,9 @@
 """Exact token counts in the scan's own stage, by looking pre-tokens up in two tiers.
 
 The first tier is a broadcast hash table with the lengths of the most frequent pre-tokens. What it
-lacks goes to the worker's cache, and only what that lacks too goes to the tokenizer. No pre-token
-is ever shuffled. Both tiers only save work: whatever they hold, the counts are the same.
+lacks goes to the worker's cache, and only what that lacks too goes to the tokenizer. Only each
+task's most frequent pre-tokens are shuffled, to choose the table. Both tiers only save work:
+whatever they hold, the counts are the same.
 """
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridgemill.llm.kernels.chunks import Batches, range_sums, text_chunks
 from ridgemill.llm.kernels.pretokens import (
@@ -19,56 +21,71 @@ from ridgemill.llm.kernels.pretokens import (
     share_tokenizer,
     worker_encoder,
 )
-from ridgemill.llm.steps import bounded_sample
 from ridgemill.llm.text import or_empty
 
 TABLE_PIECES = 1 << 18
-SAMPLE_DOCUMENTS = 8000
+
+_TALLIED_AT_ONCE = 1 << 20
 
 
 def _lengths(encoder: PieceEncoder, pieces: pa.Array) -> np.ndarray:
     return pc.binary_length(encoder.encode_pieces(pieces)).to_numpy() // 4
 
 
-def _length_table(sample: DataFrame, tokenizer: Broadcast, size: int) -> dict[str, np.ndarray]:
-    """The sample's ``size`` most frequent pieces, of at most 64 bytes each, as a hash table."""
+def _commonest(tallies: list[pa.Table], size: int) -> pa.Table:
+    seen = pa.concat_tables(tallies).group_by("values", use_threads=False)
+    seen = seen.aggregate([("counts", "sum")]).rename_columns(["values", "counts"])
+    return seen.sort_by([("counts", "descending")])[:size]
+
 
-    def frequent(batches: Batches) -> Batches:
+def _length_table(texts: DataFrame, tokenizer: Broadcast, size: int) -> dict[str, np.ndarray]:
+    """The ``size`` most frequent pieces of the tasks' top lists, of up to 64 bytes, as a table."""
+
+    def tally(batches: Batches) -> Batches:
         encoder, tallies = worker_encoder(tokenizer), []
         for chunk in text_chunks(batches):
             pieces, _ = encoder.cut(chunk["text"])
             short = pieces.filter(pc.less_equal(pc.binary_length(pieces), LONGEST_KEPT_PIECE))
-            seen = pa.concat_tables([*tallies, pa.Table.from_struct_array(short.value_counts())])
-            seen = seen.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-            seen = seen.rename_columns(["values", "counts"]).sort_by([("counts", "descending")])
-            tallies = [seen[: 2 * size]]
-        for top in (batch for tally in tallies for batch in tally[:size].to_batches()):
+            tallies.append(pa.Table.from_struct_array(short.value_counts()))
+            if sum(map(len, tallies)) > 2 * size + _TALLIED_AT_ONCE:
+                tallies = [_commonest(tallies, 2 * size)]
+        for top in _commonest(tallies, size).to_batches() if tallies else ():
             pieces = top["values"].cast(pa.binary())
+            yield pa.record_batch({"piece": pieces, "count": top["counts"]})
+
+    def measure(batches: Batches) -> Batches:
+        encoder = worker_encoder(tokenizer)
+        for pieces in (batch["piece"] for batch in batches):
             yield pa.record_batch({"piece": pieces, "length": _lengths(encoder, pieces)})
 
-    found = sample.coalesce(1).mapInArrow(frequent, "piece binary, length long").toArrow()
+    found = (
+        texts.select("text")
+        .mapInArrow(tally, "piece binary, count long")
+        .groupBy("piece")
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"), "piece")
+        .limit(size)
+        .mapInArrow(measure, "piece binary, length long")
+        .toArrow()
+    )
     return LengthTable.encode(found["piece"].combine_chunks(), found["length"].to_numpy())
 
 
 def count_tokens(
-    docs: DataFrame,
-    tokenizer_path: str,
-    table_pieces: int = TABLE_PIECES,
-    sample_documents: int = SAMPLE_DOCUMENTS,
+    docs: DataFrame, tokenizer_path: str, table_pieces: int = TABLE_PIECES
 ) -> DataFrame:
     """Per row: ``doc_id``, and ``n_bytes`` and ``n_tokens`` of its whole text.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library. No special tokens are added, and
     their strings within a text count as one token each. The broadcast table has at most
-    ``table_pieces`` entries, chosen from ``sample_documents`` texts.
+    ``table_pieces`` entries, chosen in a first pass over all texts.
 
     A null text counts zero. Rows are counted one by one, so a null or repeated id changes nothing
     and no rows give none. Other columns are ignored.
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", or_empty("text").alias("text"))
     tokenizer = share_tokenizer(spark, tokenizer_path)
-    sample = bounded_sample(texts, ["doc_id"], sample_documents)
-    shared_table = spark.sparkContext.broadcast(_length_table(sample, tokenizer, table_pieces))
+    shared_table = spark.sparkContext.broadcast(_length_table(texts, tokenizer, table_pieces))
 
     def count(batches: Batches) -> Batches:
         encoder, table = worker_encoder(tokenizer), LengthTable(shared_table.value)

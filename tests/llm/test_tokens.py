@@ -77,6 +77,20 @@ def test_counts_of_odd_rows_do_not_depend_on_the_table(spark, table_pieces):
     assert_same_rows(counts, expected)
 
 
+def test_the_table_is_chosen_from_all_texts(spark, monkeypatch):
+    chosen, encode = [], LengthTable.encode
+
+    def watched(pieces, lengths):
+        chosen.extend(pieces.to_pylist())
+        return encode(pieces, lengths)
+
+    monkeypatch.setattr(LengthTable, "encode", watched)
+    words = [f" q{letter}" for letter in "abcdefghijklmnopqrst"]
+    texts = [word * 50 for word in words] + [f" {n}" for n in range(40_000)]
+    count_tokens(frame(spark, list(enumerate(texts))), tokenizer_path(BYTES), len(words))
+    assert sorted(chosen) == [word.encode() for word in words]
+
+
 def test_the_counting_job_is_exact_and_shuffles_nothing(spark, sample_dir):
     counts = jobs.count_document_tokens(spark, sample_dir)
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
