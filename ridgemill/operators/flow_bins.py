@@ -4,6 +4,8 @@ A block's direction is a point on the unit circle at twice its angle, since a ri
 or the origin if it has none.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -25,8 +27,10 @@ _MAPS_PER_TASK = 20_000
 _MAPS_AT_ONCE = 1024
 
 
-def flow_vector(directions: Column | str) -> Column:
-    """The cosines of all blocks, then their sines."""
+def flow_vector(directions: Column | str, axes: np.ndarray | None = None) -> Column:
+    """The cosines of all blocks, then their sines; or that vector along the columns of ``axes``."""
+    if axes is not None:
+        return _flow_along(directions, axes)
 
     def coordinates(table: Column) -> Column:
         return F.transform(directions, lambda value: table[value - NO_DIRECTION])
@@ -34,6 +38,24 @@ def flow_vector(directions: Column | str) -> Column:
     return F.concat(*(coordinates(F.lit(table.tolist())) for table in _POINTS))
 
 
+def flow_matrices(maps: pa.Array) -> Iterator[np.ndarray]:
+    """The flow vectors of a batch of maps, as the rows of matrices of bounded size."""
+    for at in range(0, len(maps), _MAPS_AT_ONCE):
+        yield np.hstack(_POINTS.take(as_matrix(maps.slice(at, _MAPS_AT_ONCE)) - NO_DIRECTION, 1))
+
+
+def _flow_along(directions: Column | str, axes: np.ndarray) -> Column:
+    @F.arrow_udf("array<double>")
+    def project(batch: pa.Array) -> pa.Array:
+        maps = batch.fill_null([0] * MAP_BLOCKS)
+        # The last digits depend on a map's place in its batch.
+        projected = np.concatenate([np.round(part @ axes, 9) for part in flow_matrices(maps)])
+        starts = np.arange(len(maps) + 1, dtype=np.int32) * axes.shape[1]
+        return pa.ListArray.from_arrays(starts, projected.ravel(), mask=batch.is_null())
+
+    return project(directions)
+
+
 def fit(maps: DataFrame, bins: int, tolerance: float = TOLERANCE) -> np.ndarray:
     """The centres of k-means over all maps, run until none moves by more than ``tolerance``.
 

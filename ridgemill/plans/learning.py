@@ -24,6 +24,7 @@ from ridgemill.functions.keys import is_held_out
 from ridgemill.functions.metadata import PATTERN_CLASSES, UNKNOWN, known_code
 from ridgemill.operators import flow_bins, matching, upserts
 from ridgemill.operators.balance import broadcast_if_fitting, look_up
+from ridgemill.operators.flow_classifier import FlowClassifier, principal_axes, with_features
 from ridgemill.operators.matching import CLAIM
 from ridgemill.operators.scores import genuine_pairs, labelled_pairs
 from ridgemill.operators.templates import (
@@ -59,13 +60,17 @@ def _saved_model(
     return kind.load(store.path)
 
 
+def _training_rows(rows: DataFrame, label: Column) -> DataFrame:
+    return rows.where(~F.col("held_out") & label.isNotNull())
+
+
 def _training_set(rows: DataFrame, label: Column, width: int, labels: int) -> DataFrame:
     """The labelled rows that aren't held out, as weighted examples.
 
     One nearly weightless blank example per label serves as a prior, so that a model exists even
     for a collection that lacks some label, or all of them.
     """
-    examples = rows.where(~F.col("held_out") & label.isNotNull()).select(
+    examples = _training_rows(rows, label).select(
         "features", label.cast("double").alias("label"), F.lit(1.0).alias("weight")
     )
     blank = array_to_vector(F.array_repeat(F.lit(0.0), width))
@@ -89,13 +94,17 @@ def learn_pattern_class(
             is_held_out("image_id").alias("held_out"),
             "directions",
         )
-    ).withColumn("features", array_to_vector(flow_bins.flow_vector("directions")))
+    )
     classes = F.lit(list(PATTERN_CLASSES))
 
     def train() -> Model:
         label = F.array_position(classes, F.col("known_class")) - 1
-        examples = _training_set(rows, label, flow_bins.WIDTH, len(PATTERN_CLASSES))
-        return LogisticRegression(
+        labelled = _training_rows(rows, label)
+        axes = principal_axes(labelled)
+        examples = _training_set(
+            with_features(labelled, axes), label, flow_bins.WIDTH, len(PATTERN_CLASSES)
+        )
+        regression = LogisticRegression(
             family="multinomial",
             weightCol="weight",
             regParam=0.003,
@@ -103,8 +112,9 @@ def learn_pattern_class(
             maxIter=_UNTIL_CONVERGED,
             tol=1e-4,
         ).fit(examples)
+        return FlowClassifier(regression, axes)
 
-    model = _saved_model(spark, "class_model", LogisticRegressionModel, train, out_dir, model_dir)
+    model = _saved_model(spark, "class_model", FlowClassifier, train, out_dir, model_dir)
     predicted = classes[F.col("prediction").cast("int")].alias("predicted_class")
     return model.transform(rows).select("template_id", "known_class", "held_out", predicted)
 

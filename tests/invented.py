@@ -94,6 +94,38 @@ def xyt_of(points: Points) -> str:
     return "".join("%d %d %d %d\n" % point for point in points)
 
 
+def direction_map(rng: random.Random, pattern_class: str) -> list[int]:
+    """Smooth ridge flow around the cores and deltas of a class, slightly shifted and turned."""
+    cores, deltas = {
+        "A": ([], []),
+        "L": ([7 + 6j], [12 + 12j]),
+        "R": ([9 + 6j], [4 + 12j]),
+        "T": ([8 + 6j], [8 + 11j]),
+        "W": ([8 + 6j, 8 + 9j], [3 + 13j, 13 + 13j]),
+    }[pattern_class]
+    shift, turn = complex(rng.gauss(0, 1), rng.gauss(0, 1)), rng.gauss(0, 0.3)
+
+    def direction(block: complex) -> int:
+        angle = turn + sum(cmath.phase(block - core) for core in cores)
+        angle -= sum(cmath.phase(block - delta) for delta in deltas)
+        return round(angle * 8 / math.pi + rng.gauss(0, 0.3)) % 16
+
+    return [direction(complex(x, y) + shift) for y in range(16) for x in range(16)]
+
+
+def classified_prints(count: int) -> dict[str, list[dict]]:
+    """Images and templates. Every tenth image has lost its class, and some have a wrong one."""
+    rng, images, templates = random.Random(1), [], []
+    for number in range(count):
+        true_class = rng.choice("ALRTW")
+        noted = rng.choice("ALRTW") if rng.random() < 0.15 else true_class
+        image = {"image_id": f"{true_class}{number}"}
+        images.append(image | {"pattern_class": noted if number % 10 else None, "loaded_at": START})
+        dm = map_text(direction_map(rng, true_class))
+        templates.append(image | {"template_id": f"t{number}", "dm": dm, "extracted_at": START})
+    return {"images": images, "templates": templates}
+
+
 def map_text(values: list[int], width: int = 1) -> str:
     rows = (values[start : start + 16] for start in range(0, len(values), 16))
     return "".join(" ".join(f"{value:{width}d}" for value in row) + "\n" for row in rows)

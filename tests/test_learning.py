@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from ridgemill.operators import flow_bins
 from ridgemill.plans import learning, learning_sql
-from tests import brute_force
+from tests import brute_force, invented
 from tests.support import assert_same_rows, files_in, input_rows, run_sql, stored, write_tables
 
 # Each job, with SQL for the columns of its result that don't come from the model.
@@ -72,6 +73,31 @@ def test_erased_classes_are_restored_and_nothing_else_changes(spark, sample_dir,
     assert_same_rows(stored(spark, out_dir, "images"), [image.values() for image in images])
 
 
+@pytest.fixture(scope="module")
+def classified_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("classified"), **invented.classified_prints(3000))
+
+
+@pytest.fixture
+def fits(monkeypatch) -> list:
+    """The logistic regressions that a test has fitted so far."""
+    models, fit = [], LogisticRegression.fit
+
+    def recorded(estimator, examples):
+        models.append(fit(estimator, examples))
+        return models[-1]
+
+    monkeypatch.setattr(LogisticRegression, "fit", recorded)
+    return models
+
+
+def test_lost_classes_are_filled_after_a_few_dozen_passes(spark, classified_dir, fits):
+    changes = learning.fill_pattern_classes(spark, classified_dir).collect()
+    assert len(changes) == 300
+    assert sum(row.predicted_class == row.image_id[0] for row in changes) >= 285
+    assert sum(model.summary.totalIterations for model in fits) <= 60
+
+
 def test_calibration_rises_with_the_score_and_beats_the_base_rate(spark, large_dir):
     curve = learning.learn_score_calibration(spark, large_dir).toPandas().sort_values("score")
     assert curve.probability.is_monotonic_increasing
