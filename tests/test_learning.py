@@ -5,7 +5,9 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from ridgemill.operators import flow_bins
+from ridgemill.operators.flow_classifier import FlowClassifier
 from ridgemill.plans import learning, learning_sql
+from ridgemill.sources.workspace import Workspace
 from tests import brute_force, invented
 from tests.support import assert_same_rows, files_in, input_rows, run_sql, stored, write_tables
 
@@ -98,6 +100,27 @@ def test_lost_classes_are_filled_after_a_few_dozen_passes(spark, classified_dir,
     assert sum(model.summary.totalIterations for model in fits) <= 60
 
 
+def test_principal_axes_give_the_plain_model_in_fewer_passes_and_both_can_be_reused(
+    spark, classified_dir, out_dir, fits, monkeypatch
+):
+    learnt = learning.learn_pattern_class(spark, classified_dir, out_dir).toArrow()
+    assert_same_rows(learning.learn_pattern_class(spark, classified_dir, model_dir=out_dir), learnt)
+    store = Workspace(spark, out_dir).table("class_model")
+    axes = FlowClassifier.load(store.path).axes
+    assert np.allclose(axes @ axes.T, np.eye(flow_bins.WIDTH))
+
+    monkeypatch.setattr(learning, "principal_axes", lambda maps: None)
+    learning.learn_pattern_class(spark, classified_dir)
+    rotated, plain = fits
+    assert rotated.summary.totalIterations <= 60 < plain.summary.totalIterations
+    assert rotated.summary.objectiveHistory[-1] == pytest.approx(
+        plain.summary.objectiveHistory[-1], rel=1e-3
+    )
+
+    store.replace_with(plain.save)
+    assert_same_rows(learning.learn_pattern_class(spark, classified_dir, model_dir=out_dir), learnt)
+
+
 def test_calibration_rises_with_the_score_and_beats_the_base_rate(spark, large_dir):
     curve = learning.learn_score_calibration(spark, large_dir).toPandas().sort_values("score")
     assert curve.probability.is_monotonic_increasing
