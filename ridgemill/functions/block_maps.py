@@ -13,23 +13,31 @@ NO_DIRECTION = -1
 VALUE_RANGES = {"dm": (-1, 15), "qm": (0, 4), "lcm": (0, 1), "lfm": (0, 1), "hcm": (0, 1)}
 
 
+def parse(name: str) -> Column:
+    """The words of map column ``name`` as integers, not checked yet."""
+    # Splitting at plain blanks is much faster than splitting by a pattern.
+    text = F.col(name)
+    for space in "\n\r\t\f\v":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "").try_cast("array<int>")
+
+
+def is_valid(name: str, values: Column) -> Column:
+    """Whether the parsed ``values`` are a whole map of kind ``name``."""
+    lowest, highest = VALUE_RANGES[name]
+    # The search for an absent value yields null if the list holds a null. A lambda could tell
+    # that too, but Spark would interpret it value by value.
+    filled = F.array_contains(values, highest + 1).isNotNull()
+    complete = (F.size(values) == MAP_BLOCKS) & filled
+    return complete & (F.array_min(values) >= lowest) & (F.array_max(values) <= highest)
+
+
 def if_valid(name: str) -> Column:
     """A list holding the values of map column ``name``, or an empty list if the map is invalid.
 
     Exploding it keeps the valid rows and parses each once; a filter would parse them twice.
     """
-    lowest, highest = VALUE_RANGES[name]
-
-    def is_valid(values: Column) -> Column:
-        complete = (F.size(values) == MAP_BLOCKS) & ~F.exists(values, lambda v: v.isNull())
-        return complete & (F.array_min(values) >= lowest) & (F.array_max(values) <= highest)
-
-    # Splitting at plain blanks is much faster than splitting by a pattern.
-    text = F.col(name)
-    for space in "\n\r\t\f\v":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    tokens = F.array_remove(F.split(text, " "), "")
-    return F.filter(F.array(tokens.try_cast("array<int>")), is_valid)
+    return F.filter(F.array(parse(name)), lambda values: is_valid(name, values))
 
 
 def map_values(name: str) -> Column:

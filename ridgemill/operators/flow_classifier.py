@@ -14,6 +14,7 @@ from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridgemill.kernels.scoring import as_matrix
 from ridgemill.operators.flow_bins import WIDTH, flow_matrices, flow_vector
@@ -78,7 +79,26 @@ class FlowClassifier(Model):
         self.regression, self.axes = regression, axes
 
     def _transform(self, maps: DataFrame) -> DataFrame:
-        return self.regression.transform(with_features(maps, self.axes))
+        """Add the columns that the regression would, from its weights turned back to the blocks.
+
+        That takes one sum per class instead of one per axis. The maps themselves are turned only
+        if ``features`` is read.
+        """
+        rows = with_features(maps, self.axes)
+        if self.axes is None:
+            return self.regression.transform(rows)
+        weights = self.axes @ self.regression.coefficientMatrix.toArray().T
+        intercepts = self.regression.interceptVector.toArray().tolist()
+        margins = [F.col("_sums")[label] + intercept for label, intercept in enumerate(intercepts)]
+        highest = F.greatest(*margins)
+        odds = [F.exp(margin - highest) for margin in margins]
+        outputs = {
+            "rawPrediction": array_to_vector(F.array(*margins)),
+            "probability": array_to_vector(F.array(*(part / sum(odds) for part in odds))),
+            "prediction": F.array_position(F.array(*margins), highest) - 1.0,
+        }
+        summed = rows.withColumn("_sums", flow_vector("directions", weights))
+        return summed.withColumns(outputs).drop("_sums")
 
     def save(self, path: str) -> None:
         self.regression.save(path)

@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
-from ridgemill.operators import flow_bins
-from ridgemill.operators.flow_classifier import FlowClassifier
+from ridgemill.operators import flow_bins, flow_classifier
+from ridgemill.operators.flow_classifier import FlowClassifier, with_features
+from ridgemill.operators.templates import with_directions
 from ridgemill.plans import learning, learning_sql
+from ridgemill.sources.inputs import read_table
 from ridgemill.sources.workspace import Workspace
 from tests import brute_force, invented
 from tests.support import assert_same_rows, files_in, input_rows, run_sql, stored, write_tables
@@ -121,6 +124,44 @@ def test_principal_axes_give_the_plain_model_in_fewer_passes_and_both_can_be_reu
     assert_same_rows(learning.learn_pattern_class(spark, classified_dir, model_dir=out_dir), learnt)
 
 
+def test_the_regressions_answers_are_given_without_turning_every_map(
+    spark, classified_dir, out_dir, monkeypatch
+):
+    learning.learn_pattern_class(spark, classified_dir, out_dir)
+    model = FlowClassifier.load(Workspace(spark, out_dir).table("class_model").path)
+    maps = with_directions(read_table(spark, classified_dir, "templates"))
+    expected = model.regression.transform(with_features(maps, model.axes))
+
+    def only_sums_per_class(directions, axes):
+        if axes.shape[1] > model.regression.numClasses:
+            return F.raise_error("a whole map was turned").cast("array<double>")
+        return flow_bins.flow_vector(directions, axes)
+
+    monkeypatch.setattr(flow_classifier, "flow_vector", only_sums_per_class)
+    found = model.transform(maps)
+    assert found.dtypes == expected.dtypes
+
+    def answers(rows) -> np.ndarray:
+        chosen = rows.select("template_id", "rawPrediction", "probability", "prediction")
+        return np.array([np.hstack(row[1:]) for row in sorted(chosen.collect())])
+
+    assert np.allclose(answers(found), answers(expected), rtol=0, atol=1e-7)
+
+
+def test_maps_are_parsed_once_by_generated_code_and_only_whole_ones_are_kept(spark, capsys):
+    # Made-up maps, most of them spoilt on purpose in their last block.
+    endings = ["-1", "15\r\n", "\t+07", "16", "17", "-2", "x", "1.0", "4294967297", "", "1 1"]
+    texts = [(ending, "3 " * 255 + ending) for ending in endings] + [("missing", None)]
+    maps = with_directions(spark.createDataFrame(texts, "ending string, dm string"))
+    kept = {"-1": -1, "15\r\n": 15, "\t+07": 7}
+    assert dict(maps.collect()) == {ending: [3] * 255 + [last] for ending, last in kept.items()}
+
+    maps.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("split(") == 1
+    assert "lambdafunction" not in plan
+
+
 def test_calibration_rises_with_the_score_and_beats_the_base_rate(spark, large_dir):
     curve = learning.learn_score_calibration(spark, large_dir).toPandas().sort_values("score")
     assert curve.probability.is_monotonic_increasing
