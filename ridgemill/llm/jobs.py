score_with_ngrams (op8): score training texts as their tries are built

Symptom: Training and scoring shuffled 6.1 times the bytes that the job read.
Evidence: On 0.51 GB the training texts were encoded once to train and again to score (535 and 614 MB of shuffle), and their trigrams went to the same shards twice (728 and 823 MB).
Fix: With train_ngram_model(with_scores=True), the task that builds a trie also looks up the trigrams it received, and the answers are summed to one row per text; only held-out texts go through score(). A shard crowded by a common word pair still gets summed counts and is asked afterwards by many tasks.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1414 -> 1168 s, shuffle 3.25 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.28 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 143 -> 101 MB; at 6 GB of input CPU 9974 -> 7570 s, shuffle 36.60 -> 28.34 GB, spill 0.00 -> 0.00 GB, read 34.68 -> 31.59 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 407 -> 508 MB; with hot keys, at 0.6 GB of input CPU 647 -> 605 s, shuffle 1.01 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.03 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -119,8 +119,9 @@ def score_with_ngrams(spark: SparkSession, data_dir: str, out_dir: str | None =
     docs = read_table(spark, data_dir, "documents")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
     held_out = fold.eqNullSafe(HELD_OUT_FOLD)
-    model = train_ngram_model(docs.where(~held_out), out_dir)
-    return model.score(docs).select(
+    model = train_ngram_model(docs.where(~held_out), out_dir, with_scores=True)
+    scores = model.training_scores.unionByName(model.score(docs.where(held_out)))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

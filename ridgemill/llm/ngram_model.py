@@ -6,7 +6,8 @@ are broadcast, and the others come by a join with the vocabulary; no score depen
 
 No n-gram is pruned. They are hashed by their last two tokens into shards of bounded size, each a
 memory-mapped trie (``kernels.trie``). A task never holds the model: n-grams travel to their shard,
-packed per chunk of texts, and only sums per document come back.
+packed per chunk of texts, and only sums per document come back. The training texts can be scored
+on the same trip that builds the tries.
 """
 
 import math
@@ -51,6 +52,8 @@ _CHUNK_BYTES = 4 << 20
 _CHUNKS_PER_LOOKUP = 4
 _PACKED_BYTES_AT_ONCE = 2 << 20
 _SHARDS_PER_TASK_SLOT = 8
+# A shard is crowded for a chunk that sends it more than so many even shares of its trigrams.
+_MOST_SHARES = 2
 _DOCUMENTS_PER_TASK = 1 << 19
 _ENTRIES_AT_ONCE = 1 << 20
 # Lifts are whole multiples of a power of two, so no order of addition changes their sum.
@@ -58,6 +61,8 @@ _LIFT_UNITS = 1 << 30
 # Spark's increasing ids hold a row's place in so many bits, and its partition above them.
 _PLACE_BITS = 33
 _ENCODED = "first_key long, doc_ids array<long>, packed binary"
+_QUESTIONS = "shard int, packed binary, first_key long, n_texts long, texts binary"
+_ANSWERS = "group int, keys array<long>, lifts array<long>"
 
 
 class Design(NamedTuple):
@@ -207,12 +212,114 @@ def _lists(starts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
+def _crowded(shards: np.ndarray, n_shards: int) -> np.ndarray:
+    """Which of the sorted ``shards`` of a chunk's trigrams are crowded.
+
+    The other trigrams of all chunks add up to ``_MOST_SHARES`` average shards in any one, at most.
+    """
+    sizes = np.diff(run_starts(shards), append=len(shards))
+    return np.repeat(sizes * n_shards > _MOST_SHARES * len(shards), sizes)
+
+
+def _counts(trigrams: Trigrams, n_shards: int) -> pa.RecordBatch:
+    """A row per shard with its distinct trigrams and their counts. It names no texts."""
+    trigrams, _, offsets = _grouped(trigrams)
+    order, shards = _sharded(trigrams, n_shards)
+    starts = run_starts(shards)
+    return pa.record_batch(
+        {
+            "shard": shards[starts],
+            "packed": _pack([column[order] for column in (*trigrams, np.diff(offsets))], starts),
+            "first_key": pa.nulls(len(starts), pa.int64()),
+            "n_texts": pa.nulls(len(starts), pa.int64()),
+            "texts": pa.nulls(len(starts), pa.binary()),
+        }
+    )
+
+
+def _questions(
+    first_key: int, offsets: np.ndarray, trigrams: Trigrams, order: np.ndarray, shards: np.ndarray
+) -> pa.RecordBatch:
+    """A row per shard with the chunk's trigrams in ``order``, and how many each text has there."""
+    text = owners(offsets)[order]
+    starts, runs = run_starts(shards), run_starts(shards, text)
+    first_run = np.searchsorted(runs, starts)
+    return pa.record_batch(
+        {
+            "shard": shards[starts],
+            "packed": _pack([column[order] for column in trigrams], starts),
+            "first_key": np.full(len(starts), first_key),
+            "n_texts": np.diff(first_run, append=len(runs)),
+            "texts": _pack([text[runs], np.diff(runs, append=len(order))], first_run),
+        }
+    )
+
+
+def _tallies(run: Batches, questions: list[pa.RecordBatch]) -> Iterator[Sequence[np.ndarray]]:
+    """Trigrams with counts, from a shard's rows of counts and then its ``questions``, now kept."""
+    for rows in run:
+        n_counts = rows["first_key"].null_count
+        yield from (columns for _, columns in _unpack([rows[:n_counts]], 4))
+        if n_counts < len(rows):
+            questions.append(rows[n_counts:])
+    for _, trigrams in _unpack(questions, 3):
+        yield *trigrams, np.ones(len(trigrams[0]), np.uint8)
+
+
+def _lift_sums(
+    questions: Batches, folder: Location, smoothing: Smoothing
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for shard, run in runs_by(questions, "shard"):
+        trie = Trie(map_arrays(folder, f"{shard}.trie"))
+        for rows, ids in _unpack(run, 3):
+            trigrams, order, offsets = _grouped(ids)
+            found = np.rint(trie.lifts(trigrams, smoothing) * _LIFT_UNITS)
+            lifts = np.empty(len(order), np.int64)
+            lifts[order] = np.repeat(found.astype(np.int64), np.diff(offsets))
+            text, lengths = _columns(rows["texts"], 2)
+            firsts = np.repeat(rows["first_key"].to_numpy(), rows["n_texts"].to_numpy())
+            yield firsts + text, chunks.range_sums(lifts, chunks.offsets_from(lengths))
+
+
+def _answers(
+    questions: Batches, folder: Location, smoothing: Smoothing, n_groups: int
+) -> pa.RecordBatch:
+    """Look questions up in the tries. Gives a row per group of texts, with a sum for each text."""
+    totals = _totals(_lift_sums(questions, folder, smoothing))
+    keys, sums = (column.astype(np.int64) for column in totals)
+    order, groups = _dealt(keys, n_groups)
+    starts = run_starts(groups)
+    lists = [_lists(starts, values[order]) for values in (keys, sums)]
+    return pa.record_batch([groups[starts], *lists], ["group", "keys", "lifts"])
+
+
+def _groups_for(spark: SparkSession, n_texts: int, n_shards: int) -> int:
+    """The tasks that add up answers. Each holds a sum per text, and may read one per shard."""
+    for_reading = min(shuffle_tasks(spark), n_texts * n_shards // _ENTRIES_AT_ONCE)
+    return spark.sparkContext.defaultParallelism + n_texts // _DOCUMENTS_PER_TASK + for_reading
+
+
+def _added_up(answers: DataFrame, n_groups: int) -> DataFrame:
+    """The ``lift`` of each ``key`` over all shards. Groups are hashes of keys, so none is hot."""
+
+    def add_up(batches: Batches) -> Batches:
+        parts = ([rows[c].flatten().to_numpy() for c in ("keys", "lifts")] for rows in batches)
+        keys, sums = _totals(parts)
+        yield pa.record_batch({"key": keys.astype(np.int64), "lift": sums / _LIFT_UNITS})
+
+    return answers.repartitionById(n_groups, "group").mapInArrow(add_up, "key long, lift double")
+
+
 class NgramModel:
-    """A trained model: its table of words, and its tries in the shared file system."""
+    """A trained model: its table of words, and its tries in the shared file system.
+
+    Just after training ``with_scores``, ``training_scores`` is what ``score`` gives for its rows.
+    """
 
     def __init__(self, workspace: Workspace, vocabulary: DataFrame, design: Design):
         spark = workspace.spark
         self.vocabulary, self.design = vocabulary, design
+        self.training_scores: DataFrame | None = None
         self._tries = Location.of(spark, workspace.path(design.tries))
 
         words = vocabulary.where(F.col("id") >= FIRST_WORD)
@@ -226,6 +333,7 @@ class NgramModel:
         first_ids = np.concatenate([[NOTHING, BOUNDARY, UNSEEN], runs["id"].to_numpy()])
         counts = np.concatenate([[0, n_texts, 0], runs["count"].to_numpy()])
         smoothing = design.bigram_prior, design.trigram_prior, design.mass, first_ids, counts
+        self._n_texts = n_texts
         self._frequent = spark.sparkContext.broadcast(pa.record_batch(frequent))
         self._smoothing = spark.sparkContext.broadcast(smoothing)
 
@@ -262,97 +370,83 @@ class NgramModel:
         release(drafts)
         return encoded
 
-    def _write_tries(self, texts: DataFrame) -> None:
-        smoothing, folder, n_shards = self._smoothing, self._tries, self.design.n_shards
+    def _write_tries(self, texts: DataFrame, with_scores: bool) -> None:
+        """Build the tries and, ``with_scores``, look the texts' trigrams up where they are counted.
+
+        A crowded shard gets only counts, and is asked afterwards, when many tasks can share it.
+        """
+        spark, smoothing, folder = texts.sparkSession, self._smoothing, self._tries
+        n_shards = self.design.n_shards
+        n_groups = _groups_for(spark, self._n_texts, n_shards)
 
         def count(batches: Batches) -> Batches:
             for _, _, ids, _ in _decoded(batches):
-                trigrams, _, offsets = _grouped(_trigrams(ids))
+                yield _counts(_trigrams(ids), n_shards)
+
+        def count_or_ask(batches: Batches) -> Batches:
+            for first_key, _, ids, offsets in _decoded(batches):
+                trigrams = _trigrams(ids)
                 order, shards = _sharded(trigrams, n_shards)
-                starts = run_starts(shards)
-                packed = _pack([column[order] for column in (*trigrams, np.diff(offsets))], starts)
-                yield pa.record_batch({"shard": shards[starts], "packed": packed})
+                if (crowded := _crowded(shards, n_shards)).any():
+                    yield _counts([column[order[crowded]] for column in trigrams], n_shards)
+                    order, shards = order[~crowded], shards[~crowded]
+                if len(order):
+                    yield _questions(first_key, offsets, trigrams, order, shards)
+
+        def write(shard: int, tallies: Iterable[Sequence[np.ndarray]]) -> None:
+            *trigrams, counts = _totals(tallies, 3)
+            file = NewFile(folder)
+            write_arrays(file, Trie.encode(trigrams, counts, Smoothing(*smoothing.value)))
+            file.publish(f"{shard}.trie")
 
         def build(batches: Batches) -> Batches:
             for shard, run in runs_by(batches, "shard"):
-                *trigrams, counts = _totals((columns for _, columns in _unpack(run, 4)), 3)
-                file = NewFile(folder)
-                write_arrays(file, Trie.encode(trigrams, counts, Smoothing(*smoothing.value)))
-                file.publish(f"{shard}.trie")
-                yield pa.record_batch({"trigrams": [len(counts)], "bytes": [file.size]})
-
-        spark = texts.sparkSession
-        encoded = self._encode(texts.withColumn("doc_id", F.lit(None).cast("long")))
-        every_shard = spark.range(n_shards).selectExpr("int(id)", "binary('')")
+                questions = []
+                write(shard, _tallies(run, questions))
+                yield _answers(questions, folder, Smoothing(*smoothing.value), n_groups)
+
+        encoded = self._encode(texts)
+        every_shard = spark.range(n_shards).selectExpr("int(id) AS shard", "binary('') AS packed")
         tasks = min(n_shards, _SHARDS_PER_TASK_SLOT * shuffle_tasks(spark))
-        stage(
-            encoded.mapInArrow(count, "shard int, packed binary")
-            .union(every_shard)
+        answers = (
+            encoded.mapInArrow(count_or_ask if with_scores else count, _QUESTIONS)
+            .unionByName(every_shard, allowMissingColumns=True)
             .repartitionById(tasks, "shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(build, "trigrams long, bytes long")
+            .sortWithinPartitions("shard", F.asc_nulls_first("first_key"))
+            .mapInArrow(build, _ANSWERS)
         )
+        lifts = stage(_added_up(answers, n_groups))
+        if with_scores:
+            self.training_scores = self._scores(encoded, uncrowded_lifts=lifts)
         release(encoded)
 
-    def _context_lifts(self, encoded: DataFrame, n_texts: int) -> DataFrame:
+    def _context_lifts(self, encoded: DataFrame, n_texts: int, only_crowded: bool) -> DataFrame:
         """Sums that tell, per ``key``, how much the tries add to the texts' score by unigrams."""
         smoothing, folder = self._smoothing, self._tries
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
-        n_shards, n_groups = self.design.n_shards, cores + n_texts // _DOCUMENTS_PER_TASK
+        n_shards = self.design.n_shards
+        n_groups = _groups_for(encoded.sparkSession, n_texts, n_shards)
 
         def ask(batches: Batches) -> Batches:
             for first_key, _, ids, offsets in _decoded(batches):
                 trigrams = _trigrams(ids)
                 order, shards = _sharded(trigrams, n_shards)
-                text = owners(offsets)[order]
-                starts, runs = run_starts(shards), run_starts(shards, text)
-                first_run = np.searchsorted(runs, starts)
-                yield pa.record_batch(
-                    {
-                        "shard": shards[starts],
-                        "packed": _pack([column[order] for column in trigrams], starts),
-                        "first_key": np.full(len(starts), first_key),
-                        "n_texts": np.diff(first_run, append=len(runs)),
-                        "texts": _pack([text[runs], np.diff(runs, append=len(ids))], first_run),
-                    }
-                )
-
-        def answers(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for shard, run in runs_by(batches, "shard"):
-                trie = Trie(map_arrays(folder, f"{shard}.trie"))
-                for rows, ids in _unpack(run, 3):
-                    trigrams, order, offsets = _grouped(ids)
-                    found = np.rint(trie.lifts(trigrams, Smoothing(*smoothing.value)) * _LIFT_UNITS)
-                    lifts = np.empty(len(order), np.int64)
-                    lifts[order] = np.repeat(found.astype(np.int64), np.diff(offsets))
-                    text, lengths = _columns(rows["texts"], 2)
-                    firsts = np.repeat(rows["first_key"].to_numpy(), rows["n_texts"].to_numpy())
-                    yield firsts + text, chunks.range_sums(lifts, chunks.offsets_from(lengths))
+                if only_crowded:
+                    crowded = _crowded(shards, n_shards)
+                    order, shards = order[crowded], shards[crowded]
+                if len(order):
+                    yield _questions(first_key, offsets, trigrams, order, shards)
 
         def answer(batches: Batches) -> Batches:
-            keys, sums = (column.astype(np.int64) for column in _totals(answers(batches)))
-            order, groups = _dealt(keys, n_groups)
-            starts = run_starts(groups)
-            lists = [_lists(starts, values[order]) for values in (keys, sums)]
-            yield pa.record_batch([groups[starts], *lists], ["group", "keys", "lifts"])
-
-        def add_up(batches: Batches) -> Batches:
-            for _, run in runs_by(batches, "group"):
-                parts = ([rows[c].flatten().to_numpy() for c in ("keys", "lifts")] for rows in run)
-                keys, sums = _totals(parts)
-                yield pa.record_batch({"key": keys, "lift": sums / _LIFT_UNITS})
+            yield _answers(batches, folder, Smoothing(*smoothing.value), n_groups)
 
-        question = "shard int, packed binary, first_key long, n_texts long, texts binary"
         # Any task can map any shard, so Spark may split the shard of a very frequent word pair.
-        return (
-            encoded.mapInArrow(ask, question)
+        answers = (
+            encoded.mapInArrow(ask, _QUESTIONS)
             .hint("rebalance", "shard")
             .sortWithinPartitions("shard")
-            .mapInArrow(answer, "group int, keys array<long>, lifts array<long>")
-            .hint("rebalance", "group")
-            .sortWithinPartitions("group")
-            .mapInArrow(add_up, "key long, lift double")
+            .mapInArrow(answer, _ANSWERS)
         )
+        return _added_up(answers, n_groups)
 
     def _base_scores(self, encoded: DataFrame) -> DataFrame:
         """Per text: its tokens, those seen in training, and its score by add-one unigrams."""
@@ -375,6 +469,16 @@ class NgramModel:
         sums = "n_tokens long, n_known long, base_score double"
         return encoded.mapInArrow(add_up, f"doc_id long, key long, {sums}")
 
+    def _scores(self, encoded: DataFrame, uncrowded_lifts: DataFrame | None = None) -> DataFrame:
+        """Both scores per text. Given the lifts from the others, only crowded shards are asked."""
+        only_crowded = uncrowded_lifts is not None
+        rows, n_texts = stage_counted(self._base_scores(encoded))
+        lifts = stage(self._context_lifts(encoded, n_texts, only_crowded))
+        if only_crowded:
+            lifts = lifts.union(uncrowded_lifts)
+        scored = rows.join(lifts.groupBy("key").agg(F.sum("lift").alias("lift")), "key")
+        return scored.withColumn("score", F.expr("base_score + lift")).drop("key", "lift")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of its text.
 
@@ -384,11 +488,9 @@ class NgramModel:
         """
         texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
         encoded = self._encode(texts)
-        rows, n_texts = stage_counted(self._base_scores(encoded))
-        lifts = stage(self._context_lifts(encoded, n_texts))
+        scores = self._scores(encoded)
         release(encoded)
-        scored = rows.join(lifts.groupBy("key").agg(F.sum("lift").alias("lift")), "key")
-        return scored.withColumn("score", F.expr("base_score + lift")).drop("key", "lift")
+        return scores
 
 
 def train_ngram_model(
@@ -398,12 +500,16 @@ def train_ngram_model(
     shard_tokens: int = SHARD_TOKENS,
     bigram_prior: float = BIGRAM_PRIOR,
     trigram_prior: float = TRIGRAM_PRIOR,
+    with_scores: bool = False,
 ) -> NgramModel:
     """Learn from the whole ``text`` of every row, and store the model in ``folder``.
 
     The ids of at most ``frequent_words`` words, of up to 64 bytes, are broadcast, which only saves
     work. There is a shard for every ``shard_tokens`` tokens. A null text counts as empty, a
     repeated row counts each time, and no rows give a model to which every token is unknown.
+
+    ``with_scores``, the rows need a ``doc_id`` and are scored too, as ``training_scores``. That
+    spares the second encoding and shuffle of their trigrams that ``score`` would take.
     """
     workspace = Workspace(docs.sparkSession, folder)
     # The design is written last, so a model whose training was stopped can't be loaded.
@@ -421,7 +527,8 @@ def train_ngram_model(
         trigram_prior=float(trigram_prior),
     )
     model = NgramModel(workspace, vocabulary, design)
-    model._write_tries(texts)
+    doc_id = (F.col("doc_id") if with_scores else F.lit(None)).cast("long").alias("doc_id")
+    model._write_tries(docs.select(doc_id, or_empty("text").alias("text")), with_scores)
     fields = (F.lit(value).alias(name) for name, value in design._asdict().items())
     workspace.save("design", docs.sparkSession.range(1, numPartitions=1).select(*fields))
     return model

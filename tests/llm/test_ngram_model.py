@@ -12,7 +12,7 @@ from ridgemill.llm import jobs, ngram_model
 from ridgemill.llm.kernels.trie import FIRST_WORD, STEPS_PER_DECADE, Smoothing, Trie
 from ridgemill.llm.ngram_model import NgramModel, train_ngram_model
 from tests.llm.corpus import frame, lower_words_of, odd_rows, prose, stored_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 START, END, UNSEEN = " start", " end", " unseen"
 
@@ -82,6 +82,43 @@ def test_odd_rows_over_many_shards_with_rare_words(spark, out_dir, without_broad
     plain.check(model.score(frame(spark, rows)).collect(), rows)
 
 
+@pytest.mark.parametrize("rows_per_batch", [3, 10_000])
+def test_scoring_while_training_changes_no_trie_and_no_score(
+    spark, configure, tmp_path, rows_per_batch
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    docs = frame(spark, odd_rows() + [(700, "of the " * 3000), (None, None), (700, "")])
+    apart = train_ngram_model(docs.select("text"), tmp_path / "apart", 200, 4000)
+    at_once = train_ngram_model(docs, tmp_path / "at_once", 200, 4000, with_scores=True)
+
+    def tries(name: str) -> dict[str, bytes]:
+        return {path.name: path.read_bytes() for path in (tmp_path / name).rglob("*.trie")}
+
+    assert tries("at_once") == tries("apart") and len(tries("apart")) > 8
+    assert tuples(at_once.training_scores) == tuples(apart.score(docs))
+
+
+def test_a_common_word_pair_is_not_held_by_the_task_that_builds_its_shard():
+    words = np.random.default_rng(0).integers(0, 5000, 80_000)
+    ids = np.concatenate([words, np.tile([1, 2], 10_000)]) + FIRST_WORD
+    _, shards = ngram_model._sharded(ngram_model._trigrams(ids), 100)
+    held = np.bincount(shards[~ngram_model._crowded(shards, 100)])
+    assert held.max() <= 2 * len(ids) / 100 and held.sum() > 0.95 * len(words)
+
+
+def test_the_job_encodes_each_text_once(spark, tmp_path, monkeypatch):
+    rows = odd_rows() + [(None, None), (None, prose(3))]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    encode, sizes = NgramModel._encode, []
+
+    def counting(model: NgramModel, texts):
+        sizes.append(texts.count())
+        return encode(model, texts)
+
+    monkeypatch.setattr(NgramModel, "_encode", counting)
+    assert jobs.score_with_ngrams(spark, str(tmp_path)).count() == sum(sizes) == len(rows)
+
+
 @pytest.mark.parametrize("frequent_words", [0, 2])
 def test_words_that_are_not_broadcast_keep_their_own_ngrams(spark, configure, frequent_words):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -124,3 +161,7 @@ def test_empty_tables(spark):
     model = train_ngram_model(frame(spark, []))
     assert model.score(frame(spark, [])).isEmpty()
     assert_same_rows(model.score(frame(spark, [(1, "two words")])), [(1, 3, 0, 0.0, 0.0)])
+
+
+def test_no_training_rows_give_no_training_scores(spark):
+    assert train_ngram_model(frame(spark, []), with_scores=True).training_scores.isEmpty()
