false_match_hubs: shuffle only the pairs of prints with a false match

Symptom: The job shuffled four times the bytes of its tables to report on 1,041 of 26,400 labelled prints.
Evidence: On a million scores, all pairs crossed three shuffles (52, 48 and 38 MB), to drop repeats and fetch both labels, before prints without a false match were filtered out.
Fix: The matching scores are labelled first to find the hubs. A bitmap of the hubs, which cannot outgrow the broadcast limit, then drops other scores at the scan; the exact counting that follows is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 249 -> 204 s, shuffle 0.78 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.32 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 344 -> 243 MB; at 6 GB of input CPU 1086 -> 746 s, shuffle 11.99 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 5.20 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 172 MB; with hot keys, at 1 GB of input CPU 263 -> 337 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -146,6 +146,24 @@ def mark_matches(facts: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataF
     return joined.select(*facts.columns, F.bit_get("_bits", bit).eqNullSafe(1).alias("_may_match"))
 
 
+def may_be_among(column: str, keys: DataFrame) -> Column:
+    """A condition that holds if ``column`` is in the one column of ``keys``, and seldom otherwise.
+
+    It tests a bitmap of bounded size, as ``mark_matches`` does. But as a filter it is moved down to
+    the scan of ``column``, so the rows that fail it never reach a shuffle on the way.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(value), F.lit(bitmap_bits(keys.sparkSession)))
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+        return F.shiftright(slot, 6), bit
+
+    word, bit = place(keys[0])
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    word, bit = place(F.col(column).outer())
+    return bitmap.where((F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)).exists()
+
+
 def _deserves_broadcast(lookup: DataFrame, facts: DataFrame) -> bool:
     """Whether a lookup is far smaller than the facts, and its rows measure within the limit."""
     limit = broadcast_limit(lookup.sparkSession)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridgemill.functions.metadata import GENDERS, PATTERN_CLASSES, UNKNOWN, code_or_unknown
 from ridgemill.functions.minutiae import count_reliable, distinct_minutiae
 from ridgemill.operators import matching, scores
-from ridgemill.operators.balance import broadcast_if_fitting, look_up, spread
+from ridgemill.operators.balance import broadcast_if_fitting, look_up, may_be_among, spread
 from ridgemill.operators.extraction import POINT_LIST, Extractor, extract
 from ridgemill.operators.matching import CLAIM
 from ridgemill.operators.ranking import running_totals, sweep, top_per_group
@@ -291,9 +291,15 @@ def error_rate_uncertainty(
 def false_match_hubs(
     spark: SparkSession, data_dir: str, match_score: int = MATCH_SCORE
 ) -> DataFrame:
-    """Find the prints that cause false matches, and with how many other fingers they do."""
-    ends = from_both_ends(_pairs(spark, data_dir).where(~_genuine()), "id", "finger")
+    """Find the prints that cause false matches, and with how many other fingers they do.
+
+    The few matching scores tell which prints those are, and only their pairs are then counted.
+    """
     is_false = F.col("score") >= match_score
+    mistakes = scores.labelled_comparisons(*_inputs(spark, data_dir)).where(~_genuine() & is_false)
+    hubs = stage(from_both_ends(mistakes, "id").select("own_id"))
+    has_hub = may_be_among("probe_id", hubs) | may_be_among("gallery_id", hubs)
+    ends = from_both_ends(_pairs(spark, data_dir).where(~_genuine() & has_hub), "id", "finger")
     counts = {
         "impostor_pairs": F.count("*"),
         "false_as_probe": F.count_if(is_false & (F.col("side") == "probe")),
