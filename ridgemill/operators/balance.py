candidate_lists: shuffle the scores once, by probe

Symptom: The job wrote nearly three times its input to shuffles and read over four times as much back.
Evidence: On a million scores, the shuffle by pair (52 MB) was read twice, and it scattered each probe so widely that the top-ten cut still sent 783,033 rows (42 MB) through a second shuffle.
Fix: Ordinary probes are partitioned once, then deduplicated, counted and ranked in place. Probes that a sample shows to be hot keep the plan that spreads them by pair, as do tables too small to be sampled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 322 -> 311 s, shuffle 1.16 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.33 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 252 -> 117 MB; at 6 GB of input CPU 1017 -> 601 s, shuffle 8.33 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 2.00 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 331 -> 290 s, shuffle 1.05 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.35 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 252 -> 117 MB.

@@ -78,6 +78,21 @@ def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     return dict(hot)
 
 
+def gather_unless_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by key, and those of hot keys, left where they are.
+
+    Steps that group the former by ``key`` need no further shuffle. A small table isn't searched
+    for hot keys, so all of it is left. Null keys are in neither part.
+    """
+    spark, keyed = rows.sparkSession, rows.where(F.isnotnull(key))
+    hot = list(hot_keys(keyed, key).get(key, ()))
+    may_be_hot = F.lit(True) if _is_small(keyed) else F.col(key).isin(hot)
+    # An ordinary key may fill up to half a usual task, so the other keys get only the other half.
+    deserved = min(2 * shuffle_tasks(spark), estimated_bytes(keyed) // _COSTLY_BYTES_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, deserved)
+    return keyed.where(~may_be_hot).repartition(tasks, key), keyed.where(may_be_hot)
+
+
 def look_up(
     facts: DataFrame,
     lookups: Mapping[str, DataFrame],

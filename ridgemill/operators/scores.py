@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridgemill.functions.cells import cell_to_int
 from ridgemill.functions.text import strict_text
 from ridgemill.operators.balance import look_up
+from ridgemill.operators.ranking import first_per_group
 
 # The stored score from which two prints are taken to show the same finger.
 MATCH_SCORE = 40
@@ -21,9 +22,17 @@ def is_comparison() -> Column:
     return is_complete() & (F.col("probe_id") != F.col("gallery_id"))
 
 
-def best_per_pair(scores: DataFrame) -> DataFrame:
-    """Each ordered pair of two different images once, with its highest score."""
-    return scores.where(is_comparison()).groupBy(IMAGE_PAIR).agg(F.max("score").alias("score"))
+def best_per_pair(scores: DataFrame, gathered: bool = False) -> DataFrame:
+    """Each ordered pair of two different images once, with its highest score.
+
+    Scores that are ``gathered`` by one of the ids are sorted in place. An aggregate would hold them
+    twice in the same task, for its partial and its final step.
+    """
+    comparisons = scores.where(is_comparison())
+    if gathered:
+        best = first_per_group(comparisons, IMAGE_PAIR, [F.desc("score")])
+        return best.select(*IMAGE_PAIR, "score")
+    return comparisons.groupBy(IMAGE_PAIR).agg(F.max("score").alias("score"))
 
 
 def undirected(scores: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgemill.operators import scores
-from ridgemill.operators.balance import look_up
+from ridgemill.operators.balance import gather_unless_hot, look_up
 from ridgemill.operators.ranking import top_per_group
 from ridgemill.operators.scores import IMAGE_PAIR, MATCH_SCORE
 from ridgemill.sources.inputs import read_table
@@ -22,16 +22,28 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_lists(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """List each probe's best candidates, with the ``margin`` by which each leads the next."""
-    pairs = scores.best_per_pair(_history(spark, data_dir))
+    """List each probe's best candidates, with the ``margin`` by which each leads the next.
+
+    One shuffle by probe serves every step. Only a probe with too many scores for one task, such as
+    a calibration print, is spread by pair, and each task hands on its best and its count.
+    """
+    ordinary, hot = gather_unless_hot(_history(spark, data_dir), "probe_id")
+    ordinary, hot = scores.best_per_pair(ordinary, gathered=True), scores.best_per_pair(hot)
     best_first = [F.desc("score"), "gallery_id"]
-    following = F.lead("score").over(Window.partitionBy("probe_id").orderBy(best_first))
-    counts = pairs.groupBy("probe_id").agg(F.count("score").alias("candidates"))
+    ranking = Window.partitionBy("probe_id").orderBy(best_first)
+    whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def leading(pairs: DataFrame) -> DataFrame:
+        return (
+            top_per_group(pairs, ["probe_id"], best_first, top + 1)
+            .withColumn("margin", F.col("score").cast("bigint") - F.lead("score").over(ranking))
+            .where(F.col("place") <= top)
+        )
+
+    hot_counts = hot.groupBy("probe_id").agg(F.count("score").alias("candidates"))
     return (
-        top_per_group(pairs, ["probe_id"], best_first, top + 1)
-        .withColumn("margin", F.col("score").cast("bigint") - following)
-        .where(F.col("place") <= top)
-        .join(counts, "probe_id")
+        leading(ordinary.withColumn("candidates", F.count("score").over(whole)))
+        .unionByName(leading(hot).join(hot_counts, "probe_id"))
         .select("probe_id", "place", "gallery_id", "score", "margin", "candidates")
     )
 

@@ -72,6 +72,7 @@ SPLIT_WHEN_LARGE = [
     "group_overlap",
     "error_rate_curve",
     "false_match_hubs",
+    "candidate_lists",
     "load_images",
     "upsert_image_cells",
     "upsert_image_rows",

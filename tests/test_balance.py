@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgemill import settings
-from ridgemill.operators.balance import hot_keys, join_crowded, look_up
+from ridgemill.operators.balance import gather_unless_hot, hot_keys, join_crowded, look_up
 from ridgemill.operators.ranking import running_totals, top_per_group
 from ridgemill.operators.tiling import Grid, Sides
 from tests.support import assert_same_rows, plan_of
@@ -35,6 +35,15 @@ def test_only_the_hot_key_is_found(spark):
     assert {column: list(values) for column, values in hot.items()} == {"key": [7]}
 
 
+@pytest.mark.parametrize("hot_key", ["7", "null"])
+def test_a_hot_key_is_not_gathered_in_one_task(spark, hot_key):
+    facts = _facts(spark, hot_key)
+    ordinary, hot = gather_unless_hot(facts, "key")
+    assert _largest_share(ordinary) < 2 / ordinary.rdd.getNumPartitions()
+    assert_same_rows(hot, facts.where(f"key = {hot_key}"))
+    assert_same_rows(ordinary.union(hot), facts.dropna())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_the_plain_join(spark, how):
     facts, lookup = _facts(spark), spark.range(4000).selectExpr("id AS key", "-id AS value")

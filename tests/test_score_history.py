@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame
 from ridgemill import settings
 from ridgemill.plans.evaluation import false_match_hubs
 from ridgemill.plans.evaluation_sql import FALSE_MATCH_HUBS
+from ridgemill.plans.scores import candidate_lists
+from ridgemill.plans.scores_sql import CANDIDATE_LISTS
 from tests.support import assert_same_rows, run_sql, write_tables
 
+SHUFFLE_BY_PAIR = r"Exchange hashpartitioning\(probe_id\S+ gallery_id"
+
 
 @pytest.fixture(scope="module")
 def history_dir(tmp_path_factory) -> str:
@@ -35,10 +39,10 @@ def as_if_large(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
-def steps_of(rows: DataFrame, capsys) -> list[str]:
-    """The lines of a plan. Each step is followed by those that feed it."""
+def plan_tree(rows: DataFrame, capsys) -> str:
+    """A plan in which each step is followed by those that feed it."""
     rows.explain()
-    return [line.lstrip(" :+-") for line in capsys.readouterr().out.splitlines()]
+    return capsys.readouterr().out
 
 
 @pytest.mark.parametrize("bitmap_bytes", [0, 1 << 20], ids=["full bitmap", "roomy bitmap"])
@@ -56,6 +60,22 @@ def test_without_false_matches_there_is_no_hub(spark, history_dir):
 def test_scores_without_a_hub_are_dropped_before_the_first_shuffle(
     spark, history_dir, as_if_large, capsys
 ):
-    plan = "\n".join(steps_of(false_match_hubs(spark, history_dir), capsys))
-    (unshuffled,) = re.findall(r"hashpartitioning\(probe_id\S+ gallery_id(.*?)FileScan", plan, re.S)
+    plan = plan_tree(false_match_hubs(spark, history_dir), capsys)
+    (unshuffled,) = re.findall(f"{SHUFFLE_BY_PAIR}(.*?)FileScan", plan, re.S)
     assert unshuffled.count("ExistenceJoin") == 2 and "Exchange" not in unshuffled
+
+
+@pytest.mark.parametrize("small_bytes", [0, 1 << 30], ids=["large", "small"])
+def test_candidates_are_listed_exactly(spark, history_dir, configure, small_bytes):
+    configure(settings.SMALL_BYTES.key, small_bytes)
+    assert_same_rows(candidate_lists(spark, history_dir), run_sql(history_dir, CANDIDATE_LISTS))
+
+
+def test_candidates_of_ordinary_probes_take_one_shuffle(spark, tmp_path, as_if_large, capsys):
+    history = [(str(n), 1, f"probe {n % 50}", f"image {n % 31}", n % 7) for n in range(1000)]
+    lists = candidate_lists(spark, write_tables(tmp_path, score_history=history))
+    assert plan_tree(lists, capsys).count("Exchange") == 1
+
+
+def test_candidates_of_a_hot_probe_are_spread_by_pair(spark, history_dir, as_if_large, capsys):
+    assert re.search(SHUFFLE_BY_PAIR, plan_tree(candidate_lists(spark, history_dir), capsys))
