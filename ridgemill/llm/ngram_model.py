score_with_ngrams (op8): sum the word tallies once before ranking them

Symptom: The job read more shuffle data than it wrote.
Evidence: On 0.51 GB, sampling the ranges for the vocabulary's sort read and summed the 223 MB of word tallies a second time.
Fix: The word totals (37 MB) go to a scratch table, which the sort samples and reads instead.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1414 -> 1168 s, shuffle 3.25 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.28 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 143 -> 101 MB; at 6 GB of input CPU 9974 -> 7570 s, shuffle 36.60 -> 28.34 GB, spill 0.00 -> 0.00 GB, read 34.68 -> 31.59 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 407 -> 508 MB; with hot keys, at 0.6 GB of input CPU 647 -> 605 s, shuffle 1.01 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.03 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -92,18 +92,17 @@ def _count_words(batches: Batches) -> Batches:
 def _save_vocabulary(workspace: Workspace, texts: DataFrame) -> DataFrame:
     """Store each ``word`` with its ``count`` and ``id``. All tasks share in the numbering."""
     tallies = texts.mapInArrow(_count_words, "word string, count long").groupBy("word")
-    ranked = stage(
-        tallies.agg(F.sum("count").alias("count"))
-        .orderBy(F.when(F.col("word") != _END, -F.col("count")).asc_nulls_first(), "word")
-        .withColumn("number", F.monotonically_increasing_id())
-    )
+    # A global sort reads its input twice, and the totals are far fewer than the tallies.
+    totals = stage(tallies.agg(F.sum("count").alias("count")))
+    by_rank = F.when(F.col("word") != _END, -F.col("count")).asc_nulls_first(), "word"
+    ranked = stage(totals.orderBy(*by_rank).withColumn("number", F.monotonically_increasing_id()))
     part = F.shiftright("number", _PLACE_BITS)
     sizes = dict(ranked.groupBy(part).count().collect())
     before = chunks.offsets_from([sizes.get(n, 0) for n in range(max(sizes, default=0))])
     rank = F.lit(before.tolist())[part] + F.col("number") % (1 << _PLACE_BITS)
     ids = F.when(F.col("word") == _END, BOUNDARY).otherwise(rank - 1 + FIRST_WORD)
     vocabulary = workspace.save("vocabulary", ranked.select("word", "count", ids.alias("id")))
-    release(ranked)
+    release(totals, ranked)
     return vocabulary
 
 

@@ -12,7 +12,7 @@ from ridgemill.llm import jobs, ngram_model
 from ridgemill.llm.kernels.trie import FIRST_WORD, STEPS_PER_DECADE, Smoothing, Trie
 from ridgemill.llm.ngram_model import NgramModel, train_ngram_model
 from tests.llm.corpus import frame, lower_words_of, odd_rows, prose, stored_rows
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, tuples
 
 START, END, UNSEEN = " start", " end", " unseen"
 
@@ -119,6 +119,21 @@ def test_the_job_encodes_each_text_once(spark, tmp_path, monkeypatch):
     assert jobs.score_with_ngrams(spark, str(tmp_path)).count() == sum(sizes) == len(rows)
 
 
+def test_ranking_the_words_does_not_sum_their_tallies_again(spark, monkeypatch):
+    stage, plans = ngram_model.stage, []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(ngram_model, "stage", recording)
+    model = train_ngram_model(frame(spark, [(1, "b a c B"), (1, None), (None, "")]))
+    (ranking,) = (plan for plan in plans if "rangepartitioning" in plan)
+    assert "Aggregate" not in ranking
+    by_id = model.vocabulary.orderBy("id").select("word", "count").collect()
+    assert by_id == [("", 3), ("b", 2), ("a", 1), ("c", 1)]
+
+
 @pytest.mark.parametrize("frequent_words", [0, 2])
 def test_words_that_are_not_broadcast_keep_their_own_ngrams(spark, configure, frequent_words):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
